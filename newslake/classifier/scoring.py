@@ -24,7 +24,7 @@ def sectioned_articles(store: Store) -> DataFrame:
     sections = views.article_sections(store).withColumn("has_section", F.lit(True))
     articles = views.articles(store, "pub_date", "abstract", "lead_paragraph").join(sections, "article_id", "left")
     label = F.when(is_filled("section_name"), F.col("section_name"))
-    return articles.withColumn("section_name", label).withColumnRenamed("article_id", "_id")
+    return articles.withColumn("section_name", label).withColumnRenamed("article_id", "_id").fillna(False)
 
 
 def no_predictions(rows: DataFrame) -> DataFrame:

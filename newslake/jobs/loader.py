@@ -115,7 +115,7 @@ def add_facts(load: Load) -> None:
         rows = flatten_headline(load.documents, ["_id", "arrival", *key]).withColumnRenamed("_id", "article_id")
         after = highest_id(load.store.read("headlines"), "highlight_id")
         numbered = assign_sequential_ids(rows, "highlight_id", ["arrival"], load.scratch, after)
-        load.add("headlines", numbered)
+        load.add("headlines", load.route.with_defaults(numbered, HEADLINE_FIELDS))
         return numbered
 
     sections, headlines = run_together(load.store.spark, [add_sections, add_headlines])

@@ -104,6 +104,9 @@ def repair_facts(store: Store) -> DataFrame:
     return store.read("rejected_facts", [batch])
 
 
+ALL_REPAIRS = (merge_authors, merge_keywords, merge_sections, repair_facts)
+
+
 def merge_duplicate_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the authors that are stored under several ids, and list the links afterwards."""
     return merge_authors(Store(spark, data_dir).working_copy()).drop("loaded_at")

@@ -19,7 +19,7 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
     return materialize(with_group_size(memberships, ["group"], "group_size").where(F.col("group_size") > 1))
 
 
-def _partners(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
+def with_partners(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each row of ``left``, its member as ``a``, once for every member ``b`` of its group in ``right``.
 
     A large group is cut into blocks, and each pair of blocks is a join key of its own. So no key yields much
@@ -38,7 +38,7 @@ def member_pairs(shared: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
 
     Only for results that list every such pair themselves.
     """
-    return _partners(shared, shared, block_size).where(F.col("a") < F.col("b"))
+    return with_partners(shared, shared, block_size).where(F.col("a") < F.col("b"))
 
 
 def frequent_pairs(shared: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -77,7 +77,7 @@ def partner_counts(shared: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     largest = F.max(F.struct("group_size", "group"))
     homes = shared.groupBy("member").agg(largest["group"].alias("home"), (largest["group_size"] - 1).alias("partners"))
     away = lookup(shared, homes.drop("partners"), ["member"]).where(F.col("group") != F.col("home"))
-    met_away = _partners(away, shared, block_size).select("a", "b", "home").distinct()
+    met_away = with_partners(away, shared, block_size).select("a", "b", "home").distinct()
     only_away = met_away.join(shared.selectExpr("group as home", "member as b"), ["home", "b"], "left_anti")
     counted = homes.drop("home").union(only_away.select("a", F.lit(1)))
     return counted.groupBy("member").agg(F.sum("partners").alias("partners"))
