@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from newslake.functions.text import as_column
-from newslake.schemas import record
+from newslake.schemas import INT, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _PYTHON_STRINGS = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
 
-# Possessive quantifiers keep these patterns linear, and off the stack, on cells of any length.
-_QUOTED = r"""'(?:[^'\\\r\n]++|\\.)*+'|"(?:[^"\\\r\n]++|\\.)*+\""""
-_ONLY_LITERAL_TOKENS = rf"(?s)\A(?:{_QUOTED}|[-+.eE\d\s\[\]{{}},:]++|None|True|False)*+\z"
+# Possessive quantifiers keep these patterns linear, and off the stack, on text of any length.
+_QUOTED = r"""'(?:[^'\\\n]++|\\.)*+'|"(?:[^"\\\n]++|\\.)*+\""""
+_UP_TO_NEXT_WORD = rf"(?s)\G((?:[\s,:\[\]{{}}\d.eE+-]++|{_QUOTED})*+)(?:None|True|False)"
+_TRAILING_COMMA = rf"""(?s)({_QUOTED}|['"].*+|[\[{{]\s*+,)|,(?=\s*+[\]}}])"""
 _ESCAPE_OR_RUN = r"(?s)[^\\]++|\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|.?)"
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
+_NEXT_CSV_FIELD = r'\G,("(?:[^"]++|"")*+"|(?!")[^,\n]*+)(?=,|\z)'
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -28,19 +29,33 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def from_whole_json(text: Column | str, data_type: DataType, options: dict[str, str] = _STRICT_JSON) -> Column:
-    """The text as ``data_type`` if it is one complete JSON value, otherwise null.
+def _enclose(text: Column | str, last: str) -> Column:
+    """Put text into an object whose second key a parser only reaches if the text is exactly one value."""
+    return F.concat(F.lit('{"value":'), text, F.lit(f',"closed":[{last}]}}'))
 
-    The text is parsed inside an outer object whose last key is only reached when the value ends exactly
-    where the text does. A field of the wrong type becomes null without spoiling the rest.
+
+def _enclosed_value(enclosed: Column, data_type: DataType, options: dict[str, str]) -> Column:
+    """The value of an enclosed text, or null if its syntax is damaged.
+
+    The parser also reports a field of the wrong type as damage. Only then is the text read a second time,
+    skipping the value, to tell the two apart.
     """
+    options = options | {"columnNameOfCorruptRecord": "damage"}
+    typed = record(["value", "closed", "damage"], value=data_type, closed=ArrayType(INT))
+
+    def is_whole(parsed: Column) -> Column:
+        return parsed["closed"].isNotNull() & parsed["damage"].isNull()
 
-    def parse(enclosed: Column) -> Column:
-        outcome = F.from_json(enclosed, "closed boolean, damage string", options | {"columnNameOfCorruptRecord": "damage"})
-        whole = outcome == F.expr("named_struct('closed', true, 'damage', cast(null as string))")
-        return F.when(whole, F.from_json(enclosed, record(["value"], value=data_type), options)["value"])
+    def parse(text: Column) -> Column:
+        well_formed = _once(F.from_json(text, typed[1:], options), is_whole)
+        return _once(F.from_json(text, typed, options), lambda row: F.when(is_whole(row) | well_formed, row["value"]))
 
-    return _once(F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}')), parse)
+    return _once(enclosed, parse)
+
+
+def from_whole_json(text: Column | str, data_type: DataType) -> Column:
+    """The text as ``data_type`` if it is one complete JSON value. A field of the wrong type is just null."""
+    return _enclosed_value(_enclose(text, "null"), data_type, _STRICT_JSON)
 
 
 def _json_escape(piece: Column) -> Column:
@@ -50,7 +65,7 @@ def _json_escape(piece: Column) -> Column:
     return (
         F.when(piece.rlike(r"""\A(?:[^\\]|\\[\\'"bfnrtuxU]?\z)"""), piece)
         .when(piece.startswith("\\x"), F.concat(F.lit("\\u00"), digits))
-        .when(piece.rlike(r"\A\\U0000"), F.concat(F.lit("\\u"), F.substring(digits, 5, 4)))
+        .when(piece.startswith("\\U0000"), F.concat(F.lit("\\u"), F.substring(digits, 5, 4)))
         .when(piece.startswith("\\U"), F.decode(F.unhex(digits), "UTF-32"))
         .when(piece.rlike(r"\A\\[0-7]"), F.concat(F.lit("\\u"), octal))
         .when(piece == "\\a", "\a")
@@ -60,25 +75,20 @@ def _json_escape(piece: Column) -> Column:
     )
 
 
-def _replace_unquoted(text: Column, first: str, rest: str, replacement: str) -> Column:
-    """Replace the character ``first`` followed by the pattern ``rest``, but never inside quotes."""
-    skipped = rf"""(?:[^'"{first}]++|{_QUOTED}|{first}(?!{rest}))*+"""
-    return F.regexp_replace(text, rf"(?s)\G({skipped}){first}{rest}", f"$1{replacement}")
-
-
 def from_python_literal(cell: Column | str, data_type: DataType) -> Column:
     """A cell holding Python's spelling of dicts, lists, text and numbers, as ``data_type``.
 
-    It is null unless the whole cell is such a literal of that shape. Only what lies outside quotes is
-    rewritten to JSON, so a title like ``'Options: None left'`` comes through untouched.
+    It is null unless the whole cell is such a literal of that shape. One scan from the start turns each bare
+    ``None`` into JSON's null, and ``True`` and ``False`` too, as no declared field is boolean. It steps over
+    quotes, so a title like ``'Options: None left'`` is untouched. At anything that is not Python it stops,
+    which leaves the enclosing ``None`` in place and so fails the cell.
     """
     cell = as_column(cell)
-    pieces = F.regexp_extract_all(cell, F.lit(_ESCAPE_OR_RUN), 0)
-    text = F.when(cell.contains("\\"), F.array_join(F.transform(pieces, _json_escape), "")).otherwise(cell)
-    for word, json_word in (("None", "null"), ("True", "true"), ("False", "false")):
-        text = _replace_unquoted(text, word[0], word[1:], json_word)
-    text = _replace_unquoted(text, ",", r"(?<![\[{],)(?=\s*+[\]}])", "")
-    return F.when(cell.rlike(_ONLY_LITERAL_TOKENS), from_whole_json(text, data_type, _PYTHON_STRINGS))
+    pieces = F.regexp_extract_all(F.regexp_replace(cell, _TRAILING_COMMA, "$1"), F.lit(_ESCAPE_OR_RUN), 0)
+    unusual = cell.contains("\\") | cell.rlike(r",\s*+[\]}]")
+    tidy = F.when(unusual, F.array_join(F.transform(pieces, _json_escape), "")).otherwise(cell)
+    as_json = F.regexp_replace(_enclose(tidy, "None"), _UP_TO_NEXT_WORD, "$1null")
+    return _enclosed_value(as_json, data_type, _PYTHON_STRINGS)
 
 
 def from_python_dicts(cell: Column | str, entry: StructType) -> Column:
@@ -90,8 +100,19 @@ def from_python_dicts(cell: Column | str, entry: StructType) -> Column:
 def from_whole_csv(line: Column | str, names: Sequence[str]) -> Column:
     """A struct of the line's fields if it is a CSV record of exactly these; empty fields are null.
 
-    A quoted field may hold commas, line breaks and doubled quotes. A backslash is plain text.
+    A quoted field may hold commas, line breaks and doubled quotes. A backslash is plain text. The scan stops
+    at the first damage, so only the fields of a whole record add up to the line again.
     """
-    line = as_column(line)
-    whole = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(names) - 1}}}\z")
-    return F.when(whole, F.from_csv(line, ", ".join(f"`{name}` string" for name in names), {"escape": '"'}))
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+
+    def named(values: Column) -> Column:
+        return F.struct(*(values[place].alias(name) for place, name in enumerate(names)))
+
+    def record_of(fields: Column) -> Column:
+        whole = (F.size(fields) == len(names)) & (F.array_join(fields, ",") == as_column(line))
+        return F.when(whole, _once(F.transform(fields, unquote), named))
+
+    return _once(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_CSV_FIELD), 1), record_of)

@@ -19,17 +19,23 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
     return materialize(with_group_size(memberships, ["group"], "group_size").where(F.col("group_size") > 1))
 
 
-def with_partners(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each row of ``left``, its member as ``a``, once for every member ``b`` of its group in ``right``.
+def _block_join(firsts: DataFrame, seconds: DataFrame, block_size: int) -> DataFrame:
+    """Join members ``a`` to members ``b`` by group. Both sides give the group's ``size_a`` and ``size_b``.
 
-    A large group is cut into blocks, and each pair of blocks is a join key of its own. So no key yields much
-    more than ``block_size`` squared rows, and the group's work spreads over the cluster.
+    Each side of a large group is cut into blocks, and every pair of blocks is a join key of its own. So no
+    key yields much more than ``block_size`` squared rows, and the group's work spreads over the cluster. The
+    hint rules out a broadcast, for which Spark would go by the size before the blocks are copied.
     """
-    blocks = F.ceil(F.col("group_size") / block_size)
-    own_block, every_block = F.pmod(F.xxhash64("member"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    firsts = left.select("*", own_block.alias("block_a"), every_block.alias("block_b"))
-    seconds = right.select("group", F.col("member").alias("b"), every_block.alias("block_a"), own_block.alias("block_b"))
-    paired = firsts.withColumnRenamed("member", "a").join(seconds, ["group", "block_a", "block_b"])
+
+    def keyed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.ceil(F.col(f"size_{side}") / block_size) for side in (own, other))
+        return rows.select(
+            "*",
+            F.pmod(F.xxhash64(own), own_blocks).alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"block_{other}"),
+        ).drop("size_a", "size_b")
+
+    paired = keyed(firsts, "a", "b").join(keyed(seconds, "b", "a").hint("merge"), ["group", "block_a", "block_b"])
     return paired.drop("block_a", "block_b")
 
 
@@ -38,7 +44,17 @@ def member_pairs(shared: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
 
     Only for results that list every such pair themselves.
     """
-    return with_partners(shared, shared, block_size).where(F.col("a") < F.col("b"))
+    sized = shared.withColumns({"size_a": F.col("group_size"), "size_b": F.col("group_size")})
+    seconds = sized.selectExpr("group", "member as b", "size_a", "size_b")
+    return _block_join(sized.withColumnRenamed("member", "a"), seconds, block_size).where(F.col("a") < F.col("b"))
+
+
+def with_partners(chosen: DataFrame, shared: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Some ``chosen`` rows of ``shared_groups``, their member as ``a``, once for every other member ``b``."""
+    sizes = chosen.groupBy("group").agg(F.count("*").alias("size_a"), F.max("group_size").alias("size_b"))
+    firsts = lookup(chosen.withColumnRenamed("member", "a"), sizes, ["group"])
+    seconds = lookup(shared.selectExpr("group", "member as b"), sizes, ["group"])
+    return _block_join(firsts, seconds, block_size).where(F.col("a") != F.col("b"))
 
 
 def frequent_pairs(shared: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -55,7 +71,8 @@ def frequent_pairs(shared: DataFrame, min_shared: int, block_size: int = BLOCK_S
 
     largest = top_rows(large, ["member"], [F.desc("group_size"), "group"], min_shared - 1)
     held_back = materialize(largest.select("group", "member"))
-    listed = member_pairs(shared.join(held_back, ["group", "member"], "left_anti"), block_size)
+    remaining = shared.select("group", "member").join(held_back, ["group", "member"], "left_anti")
+    listed = member_pairs(shared_groups(remaining), block_size)
     candidates = materialize(listed.groupBy("a", "b").agg(F.count("*").alias("shared")))
 
     def held_back_in_common(holder: str, other: str) -> DataFrame:

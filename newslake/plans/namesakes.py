@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from newslake.functions.dates import utc_year
 from newslake.functions.text import is_filled
 from newslake.operators.cleaning import union_batches
-from newslake.operators.keys import lookup, with_group_size
-from newslake.operators.overlaps import with_partners
+from newslake.operators.keys import lookup
+from newslake.operators.overlaps import shared_groups, with_partners
 from newslake.plans import views
 from newslake.schemas import AUTHOR_NAMES
 from newslake.sources.folders import materialize
@@ -73,9 +73,9 @@ def _contested_works(credits: DataFrame, evidence: Evidence) -> DataFrame:
 def _traits(store: Store, credits: DataFrame, works: DataFrame) -> DataFrame:
     """Each work once for every ``trait`` of it: its desk, its year, each coauthor and each term."""
     signed = credits.join(works, "article_id", "left_semi").selectExpr("article_id as group", "name as member")
-    bylines = with_group_size(signed.distinct(), ["group"], "group_size")
+    bylines = shared_groups(signed.distinct())
     own = bylines.join(works.selectExpr("article_id as group", "name as member"), ["group", "member"], "left_semi")
-    coauthors = with_partners(own, bylines).where("a != b").selectExpr("a as name", "group as article_id", "b as coauthor")
+    coauthors = with_partners(own, bylines).selectExpr("a as name", "group as article_id", "b as coauthor")
     terms = views.article_terms(store, ["keyword_value"], within=works.select("article_id").distinct())
     sources = {
         "news_desk": works.where(is_filled("news_desk")),

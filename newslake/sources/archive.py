@@ -25,14 +25,19 @@ class Month(NamedTuple):
         return cls(run_date.year - 1, 12) if run_date.month == 1 else cls(run_date.year, run_date.month - 1)
 
 
-def landed_months(spark: SparkSession, landing: str) -> list[Month]:
-    """The months that have a folder, ascending."""
+def landed_months(spark: SparkSession, landing: str) -> dict[Month, str]:
+    """The months that have landed, ascending, each with its folder."""
 
-    def numbers(folder: str, prefix: str) -> list[int]:
-        return [int(name.removeprefix(prefix)) for name in list_names(spark, folder) if name.startswith(prefix)]
+    def numbered(parent: str, prefix: str) -> list[tuple[int, str]]:
+        names = [name for name in list_names(spark, parent) if name.startswith(prefix)]
+        return [(int(name.removeprefix(prefix)), f"{parent}/{name}") for name in names]
 
-    years = numbers(landing, "year=")
-    return sorted(Month(year, month) for year in years for month in numbers(f"{landing}/year={year}", "month="))
+    folders = [
+        (Month(year, month), folder)
+        for year, year_folder in numbered(landing, "year=")
+        for month, folder in numbered(year_folder, "month=")
+    ]
+    return dict(sorted(folders))
 
 
 def read_archive_month(spark: SparkSession, landing: str, month: Month, multi_line: bool = False) -> DataFrame:
@@ -41,7 +46,7 @@ def read_archive_month(spark: SparkSession, landing: str, month: Month, multi_li
     A file holds one response per line, or with ``multi_line`` a single one in any layout. ``arrival``
     orders the documents by their ``doc_seq`` or, where they carry none, by file name and place in the file.
     """
-    folders = [f"{landing}/year={month.year}/month={month.month}"] if month in landed_months(spark, landing) else []
+    folders = [folder for landed, folder in landed_months(spark, landing).items() if landed == month]
     responses = spark.read.json(folders, response_of(_NUMBERED_DOCUMENT), multiLine=multi_line, mode="FAILFAST")
     place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
     return (
