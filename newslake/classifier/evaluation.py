@@ -11,12 +11,13 @@ from newslake.classifier.model import (
     ALL_FEATURES,
     DESK_PREFIX,
     SMOOTHING,
+    count_tokens,
+    fit_to_counts,
+    is_desk_token,
     predict_section,
     save_classifier,
-    tokens_sql,
-    train_classifier,
 )
-from newslake.classifier.scoring import best_predicted_first, classification_metrics, no_predictions, sectioned_articles
+from newslake.classifier.scoring import best_predicted_first, classification_metrics, sectioned_articles
 from newslake.operators.cleaning import no_rows, union_batches
 from newslake.operators.ranking import top_rows
 from newslake.plans import views
@@ -38,18 +39,14 @@ def _split_by_date(articles: DataFrame, cutoff: datetime) -> tuple[DataFrame, Da
     return articles.where(F.col("pub_date") < cutoff), articles.where(F.col("pub_date") >= cutoff)
 
 
-def _learn_then_predict(training: DataFrame, unseen: DataFrame) -> DataFrame:
-    model = train_classifier(training)
-    return predict_section(model, unseen) if model else no_predictions(unseen)
-
-
 def classifier_holdout(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Precision and recall per section on the articles from ``cutoff`` on, having learned from earlier ones."""
-    earlier, later = _split_by_date(materialize(_labelled_articles(Store(spark, data_dir))), cutoff)
-    confusion = _learn_then_predict(earlier, later).groupBy("section_name", "predicted_section_name").count()
+    earlier, later = _split_by_date(_labelled_articles(Store(spark, data_dir)), cutoff)
+    counts = count_tokens(earlier)
+    confusion = predict_section(fit_to_counts(counts), later).groupBy("section_name", "predicted_section_name").count()
     tallies = union_batches(
         [
-            earlier.groupBy("section_name").agg(F.count("*").alias("train_count")),
+            counts.where(is_desk_token()).selectExpr("section_name", "occurrences as train_count"),
             confusion.selectExpr("section_name", "count as test_count"),
             confusion.selectExpr(
                 "predicted_section_name as section_name",
@@ -72,11 +69,16 @@ def classifier_confusion(spark: SparkSession, data_dir: str, folds: int = 3) ->
 
     An article's fold is a hash of its id, so it is the same in every run.
     """
-    articles = materialize(_labelled_articles(Store(spark, data_dir)))
-    fold = F.pmod(F.xxhash64("_id"), F.lit(folds))
-    steps = [partial(_learn_then_predict, articles.where(fold != k), articles.where(fold == k)) for k in range(folds)]
+    labelled = _labelled_articles(Store(spark, data_dir))
+    articles = materialize(labelled.withColumn("fold", F.pmod(F.xxhash64("_id"), F.lit(folds))).drop("_id"))
+    counts = count_tokens(articles, by=["fold"])
+
+    def held_out(fold: int) -> DataFrame:
+        inside = F.col("fold") == fold
+        return predict_section(fit_to_counts(counts.where(~inside)), articles.where(inside))
+
     return (
-        union_batches(run_together(spark, steps))
+        union_batches(run_together(spark, [partial(held_out, fold) for fold in range(folds)]))
         .groupBy("section_name", "predicted_section_name")
         .agg(F.count("*").alias("num_articles"))
         .withColumn("section_total", F.sum("num_articles").over(Window.partitionBy("section_name")))
@@ -91,13 +93,14 @@ def choose_features(store: Store, results: Database, cutoff: datetime = DEFAULT_
     spark = store.spark
     report = no_rows(spark, "features string, train_count bigint, test_count bigint, accuracy double, chosen boolean")
     with Scratch(spark) as scratch:
-        earlier, later = _split_by_date(scratch.save(_labelled_articles(store)), cutoff)
-        train_count, test_count = earlier.count(), later.count()
+        earlier, later = _split_by_date(_labelled_articles(store), cutoff)
+        counts, later = run_together(spark, [partial(count_tokens, earlier), partial(scratch.save, later)])
+        train_count, test_count = counts.where(is_desk_token()).agg(F.sum("occurrences")).first()[0], later.count()
         if not (train_count and test_count):
             return report
 
         def trial(features: tuple[str, ...]) -> tuple[PipelineModel, float]:
-            model = train_classifier(earlier, features)
+            model = fit_to_counts(counts, features)
             correct = F.count_if(F.col("section_name") == F.col("predicted_section_name"))
             return model, predict_section(model, later).agg(correct).first()[0] / test_count
 
@@ -129,18 +132,16 @@ def classifier_telling_features(spark: SparkSession, data_dir: str, limit: int =
     far that lies above its weight in all other sections together. Features are ranked by ``evidence``, the
     log odds times the likelihood, so that a word seen once does not outrank one that decides many articles.
     """
-    tokens = _labelled_articles(Store(spark, data_dir)).select("section_name", F.explode(F.expr(tokens_sql())).alias("token"))
-    counts = materialize(tokens.groupBy("section_name", "token").agg(F.count("*").alias("occurrences")))
+    counts = count_tokens(_labelled_articles(Store(spark, data_dir)))
     all_tokens, vocabulary = counts.agg(F.sum("occurrences"), F.count_distinct("token")).first()
     sections = counts.groupBy("section_name").agg(F.sum("occurrences").alias("section_tokens"))
 
     elsewhere = F.sum("occurrences").over(Window.partitionBy("token")) - F.col("occurrences")
     inside = F.log((F.col("occurrences") + SMOOTHING) / (F.col("section_tokens") + SMOOTHING * vocabulary))
     outside = F.log((elsewhere + SMOOTHING) / (all_tokens - F.col("section_tokens") + SMOOTHING * vocabulary))
-    is_desk = F.col("token").startswith(DESK_PREFIX)
     weights = counts.join(sections, "section_name").select(
         "section_name",
-        F.when(is_desk, "desk").otherwise("word").alias("feature_kind"),
+        F.when(is_desk_token(), "desk").otherwise("word").alias("feature_kind"),
         F.regexp_replace("token", f"^{DESK_PREFIX}", "").alias("feature"),
         "occurrences",
         inside.alias("log_likelihood"),

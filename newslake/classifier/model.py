@@ -1,65 +1,103 @@
 """Training, saving and applying the section classifier: multinomial naive Bayes over words and the desk.
 
-Naive Bayes learns from summed counts in a fixed number of passes, and its size depends on the vocabulary
-and the sections but not on the number of articles.
+Naive Bayes needs nothing of the articles but how often each token occurs in each section. So training reads
+the text once, to count, and any number of models can then be fitted to those counts. A model's size depends
+on the vocabulary and the sections, not on the number of articles.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newslake.operators.cleaning import no_rows, union_batches
+from newslake.session import run_together
 from newslake.sources.database import Database
+from newslake.sources.folders import materialize
 
 MODEL = "section_classifier"
-DESK_PREFIX = "desk:"
+ALL_FEATURES = ("text", "desk")
 VOCABULARY_SIZE = 1 << 18
 SMOOTHING = 0.3
+# No word can look like a desk's token, since words hold no colon.
+DESK_PREFIX = "desk:"
 
-# The tokens that each feature contributes. No word can look like a desk, since words hold no colon.
-_TOKENS = {
-    "text": r"regexp_extract_all(lower(concat_ws(' ', abstract, lead_paragraph)), r'[\p{L}\p{M}\p{N}]+', 0)",
-    "desk": f"array(concat('{DESK_PREFIX}', coalesce(news_desk, '')))",
-}
-ALL_FEATURES = tuple(_TOKENS)
+_WORDS = r"regexp_extract_all(lower(concat_ws(' ', abstract, lead_paragraph)), r'(?U)\w+', 0)"
+_PREDICTION = "predicted_section_name string, probability double, probabilities map<string,double>"
 
 
 def tokens_sql(features: Sequence[str] = ALL_FEATURES) -> str:
-    """The SQL expression for a row's tokens. Without the desk, every row gets that of a missing desk.
+    """The SQL expression for a row's tokens: its words, and exactly one token for its desk.
 
-    So there is always a token, and a model of no features at all guesses the commonest section.
+    If the desk is not a feature, every row has the token of a missing desk. So no row is without tokens, and
+    a model of no features at all guesses the commonest section.
     """
-    parts = [_TOKENS[feature] for feature in features]
-    return f"concat({', '.join(parts if 'desk' in features else [*parts, f'array({DESK_PREFIX!r})'])})"
+    desk = "coalesce(news_desk, '')" if "desk" in features else "''"
+    return f"concat({_WORDS if 'text' in features else 'array()'}, array('{DESK_PREFIX}' || {desk}))"
 
 
-def train_classifier(rows: DataFrame, features: Sequence[str] = ALL_FEATURES) -> PipelineModel | None:
-    """Learn ``section_name`` from the rows that have one; ``None`` if there are no such rows.
+def is_desk_token() -> Column:
+    """Whether the column ``token`` stands for a desk rather than a word."""
+    return F.col("token").startswith(DESK_PREFIX)
+
 
-    The rows are read several times, so pass a stored table rather than a costly query.
+def count_tokens(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``occurrences`` of each ``token`` per ``section_name`` and ``by``, computed once.
+
+    Rows without a section name are skipped.
     """
-    labelled = rows.where(F.isnotnull("section_name"))
-    if labelled.isEmpty():
+    tokens = rows.where(F.isnotnull("section_name")).withColumn("token", F.explode(F.expr(tokens_sql())))
+    return materialize(tokens.groupBy(*by, "section_name", "token").agg(F.count("*").alias("occurrences")))
+
+
+def fit_to_counts(counts: DataFrame, features: Sequence[str] = ALL_FEATURES) -> PipelineModel | None:
+    """The model of the articles behind some rows of ``count_tokens``; ``None`` if there are none.
+
+    It learns from one mean article per section, weighted by the section's size, which gives the same sums as
+    the articles themselves. The label has a name of its own, so scoring never reads a row's section name.
+    """
+    if counts.isEmpty():
         return None
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {tokens_sql(features)} AS _tokens FROM __THIS__"),
-        CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=VOCABULARY_SIZE),
-        StringIndexer(inputCol="_section", outputCol="_label", stringOrderType="alphabetAsc"),
-        NaiveBayes(
-            featuresCol="_features",
-            labelCol="_label",
-            probabilityCol="_probabilities",
-            predictionCol="",
-            rawPredictionCol="",
-            smoothing=SMOOTHING,
-        ),
-    ]
-    # The label gets a name of its own, so scoring never reads a section_name that the rows may carry.
-    return Pipeline(stages=stages).fit(labelled.withColumnRenamed("section_name", "_section"))
+    counts = counts.withColumnRenamed("section_name", "_section")
+    sizes = counts.where(is_desk_token()).groupBy("_section").agg(F.sum("occurrences").alias("articles"))
+    if "text" not in features:
+        counts = counts.where(is_desk_token())
+    if "desk" not in features:
+        counts = counts.withColumn("token", F.when(is_desk_token(), DESK_PREFIX).otherwise(F.col("token")))
+    counts = counts.withColumn("_tokens", F.array("token"))
+    commonest = counts.groupBy("_tokens").sum("occurrences").orderBy(F.desc("sum(occurrences)"), "_tokens")
+
+    vectorize = CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=VOCABULARY_SIZE)
+    index = StringIndexer(inputCol="_section", outputCol="_label", stringOrderType="alphabetAsc")
+    vectorizer, indexer = run_together(
+        counts.sparkSession, [lambda: vectorize.fit(commonest.limit(VOCABULARY_SIZE)), lambda: index.fit(sizes)]
+    )
+    mean_articles = (
+        vectorizer.transform(counts.join(sizes, "_section"))
+        .groupBy("_section", "articles")
+        .agg(Summarizer.sum(F.col("_features"), F.col("occurrences") / F.col("articles")).alias("_features"))
+    )
+    bayes = NaiveBayes(
+        featuresCol="_features",
+        labelCol="_label",
+        weightCol="articles",
+        probabilityCol="_probabilities",
+        predictionCol="",
+        rawPredictionCol="",
+        smoothing=SMOOTHING,
+    )
+    tokenizer = SQLTransformer(statement=f"SELECT *, {tokens_sql(features)} AS _tokens FROM __THIS__")
+    return PipelineModel([tokenizer, vectorizer, indexer, bayes.fit(indexer.transform(mean_articles))])
+
+
+def train_classifier(rows: DataFrame, features: Sequence[str] = ALL_FEATURES) -> PipelineModel | None:
+    """Learn ``section_name`` from the rows that have one; ``None`` if there are no such rows."""
+    return fit_to_counts(count_tokens(rows), features)
 
 
 def save_classifier(results: Database, model: PipelineModel) -> None:
@@ -74,12 +112,16 @@ def load_classifier(results: Database) -> PipelineModel:
     return PipelineModel.load(*results.locations(MODEL))
 
 
-def predict_section(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict_section(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Score a table or a stream. Null text and unseen words or desks are fine.
 
     Adds ``probabilities`` by section, the likeliest as ``predicted_section_name``, and its ``probability``.
+    Without a model the result has those columns and no rows.
     """
-    sections = F.lit(list(model.stages[2].labelsArray[0]))
+    if model is None:
+        return union_batches([rows.limit(0), no_rows(rows.sparkSession, _PREDICTION)])
+    _, _, indexer, _ = model.stages
+    sections = F.lit(list(indexer.labelsArray[0]))
     scored = model.transform(rows).select(*rows.columns, vector_to_array("_probabilities").alias("_chances"))
     best = F.array_max("_chances")
     return scored.select(

@@ -1,15 +1,16 @@
 """The jobs that train the classifier, store its predictions and measure them per section."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.classifier.model import load_classifier, predict_section, save_classifier, train_classifier
 from newslake.functions.text import is_filled
-from newslake.operators.cleaning import no_rows, union_batches
+from newslake.operators.sizing import spread
 from newslake.plans import views
-from newslake.plans.reports import training_rows
+from newslake.plans.reports import classification_input, training_rows
 from newslake.sources.database import Database
-from newslake.sources.folders import Scratch, materialize
+from newslake.sources.folders import Scratch
 from newslake.sources.store import Store
 
 RESULTS = "classifications_results"
@@ -22,17 +23,12 @@ def sectioned_articles(store: Store) -> DataFrame:
     ``section_name`` is null unless the article is labelled, that is, has a section with a non-empty name.
     """
     sections = views.article_sections(store).withColumn("has_section", F.lit(True))
-    articles = views.articles(store, "pub_date", "abstract", "lead_paragraph").join(sections, "article_id", "left")
+    texts = views.articles(store, "pub_date", "abstract", "lead_paragraph")
+    articles = spread(texts.join(sections, "article_id", "left"))
     label = F.when(is_filled("section_name"), F.col("section_name"))
     return articles.withColumn("section_name", label).withColumnRenamed("article_id", "_id").fillna(False)
 
 
-def no_predictions(rows: DataFrame) -> DataFrame:
-    """What scoring gives when there was nothing to learn from: its columns, and no rows."""
-    added = "predicted_section_name string, probability double, probabilities map<string,double>"
-    return union_batches([rows.limit(0), no_rows(rows.sparkSession, added)])
-
-
 def unpack_predictions(scored: DataFrame) -> DataFrame:
     """Predictions as they are published: the name without double quotes, its probability to three places.
 
@@ -67,43 +63,44 @@ def best_predicted_first(metrics: DataFrame) -> DataFrame:
     return metrics.orderBy(F.desc("correct_predictions"), "group_name")
 
 
-def retrain_and_score(results: Database, training: DataFrame) -> None:
-    """Replace the saved model, its predictions for the training rows, and the metrics computed from those.
-
-    Rows without a section name are skipped. If none is left, no model is built and both tables are empty.
-    """
-    labelled = training.where(F.isnotnull("section_name"))
-    model = train_classifier(labelled)
+def retrain(results: Database, training: DataFrame) -> PipelineModel | None:
+    """Train a model and make it the saved one. With no labelled row there is none, and nothing is saved."""
+    model = train_classifier(training)
     if model:
         save_classifier(results, model)
-    scored = predict_section(load_classifier(results), labelled) if model else no_predictions(labelled)
-    stored = results.replace(RESULTS, unpack_predictions(scored))
-    results.replace(METRICS, classification_metrics(stored, "predicted_label"))
+    return model
 
 
-def _classified(spark: SparkSession, data_dir: str) -> Database:
-    results = Database.temporary(spark)
-    with Scratch(spark) as scratch:
-        retrain_and_score(results, scratch.save(training_rows(Store(spark, data_dir))))
-    return results
+def store_predictions(results: Database, model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """Replace the results table with the labelled rows and the model's predictions for them."""
+    return results.replace(RESULTS, unpack_predictions(predict_section(model, rows.where(F.isnotnull("section_name")))))
+
+
+def retrain_and_score(results: Database, training: DataFrame) -> DataFrame:
+    """Replace the saved model, its predictions for the training rows, and their metrics, which are returned."""
+    predictions = store_predictions(results, retrain(results, training), training)
+    return results.replace(METRICS, classification_metrics(predictions, "predicted_label"))
 
 
 def classify_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the training table, score that same table, and return the metrics per section."""
-    return best_predicted_first(_classified(spark, data_dir).read(METRICS))
+    with Scratch(spark) as scratch:
+        training = scratch.save(classification_input(Store(spark, data_dir)))
+        return best_predicted_first(retrain_and_score(Database.temporary(spark), training))
 
 
 def predict_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with the saved classifier's prediction and its probability for each section."""
-    predictions = _classified(spark, data_dir).read(RESULTS)
-    return predictions.select("_id", "section_name", "news_desk", "predicted_section_name", "probability", "probabilities")
+    results = Database.temporary(spark)
+    with Scratch(spark) as scratch:
+        training = scratch.save(training_rows(Store(spark, data_dir)))
+        saved = retrain(results, training) and load_classifier(results)
+        return store_predictions(results, saved, training).drop("abstract", "lead_paragraph", "predicted_label")
 
 
 def suggest_missing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all labelled articles, and propose a section for each article that has none or a blank one."""
-    articles = materialize(sectioned_articles(Store(spark, data_dir)))
-    model = train_classifier(articles)
-    unlabelled = articles.where(F.isnull("section_name"))
-    scored = predict_section(model, unlabelled) if model else no_predictions(unlabelled)
+    articles = sectioned_articles(Store(spark, data_dir))
+    scored = predict_section(train_classifier(articles), articles.where(F.isnull("section_name")))
     reason = F.when(F.col("has_section"), "blank_name").otherwise("no_section")
     return scored.select("_id", reason.alias("reason"), "predicted_section_name", "probability")

@@ -35,11 +35,11 @@ def backfill(spark: SparkSession, store: str, source: str) -> None:
     backfill_store(spark, source, store)
 
 
-def import_exports(spark: SparkSession, results: str, source: str) -> None:
-    """Import article.csv, section.csv and keywords.csv."""
-    database, records = Database(spark, results), exports.Exports.from_files(spark, source)
-    for job in (exports.import_sections, exports.import_articles, exports.import_keywords):
-        job(database, records)
+def import_exports(spark: SparkSession, store: str, results: str, source: str) -> None:
+    """Import article.csv, section.csv and keywords.csv, and load their articles."""
+    imported = Database(spark, results)
+    exports.import_exports(imported, exports.Exports.from_files(spark, source))
+    exports.load_imported_articles(Store.create_if_absent(spark, store), imported)
 
 
 def load_month(spark: SparkSession, store: str, source: str, run_date: date, multi_line: bool) -> None:
@@ -79,11 +79,16 @@ def catalog(spark: SparkSession, store: str, results: str) -> None:
 
 
 def repair(spark: SparkSession, store: str) -> None:
-    """Merge repeated authors, keywords and sections, and restore one fact per article."""
+    """Merge repeated authors, keywords and sections, restore one fact per article and tidy the headlines."""
     for job in maintenance.ALL_REPAIRS:
         job(Store(spark, store))
 
 
+def merge_files(spark: SparkSession, store: str) -> None:
+    """Rewrite the tables that many loads have split into small files."""
+    maintenance.merge_batches(Store(spark, store))
+
+
 def check(spark: SparkSession, store: str) -> None:
     """Fail if the store repeats a key or holds an orphan."""
     require_integrity(Store(spark, store))
@@ -100,6 +105,7 @@ COMMANDS = (
     month_end,
     catalog,
     repair,
+    merge_files,
     check,
 )
 

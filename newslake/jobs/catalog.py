@@ -45,7 +45,7 @@ def _term_lists(store: Store) -> DataFrame:
 def publish_catalog(store: Store, results: Database) -> DataFrame:
     """Replace the table ``article_catalog``, with one folder per publication month, and return it.
 
-    Rows are spread by ranges of month and id: a large month is written by many tasks, a small one by one.
+    Rebalancing has a large month written by many tasks and a small one by a single task, into one file.
     """
     catalog = (
         views.articles(store, "pub_date", "word_count")
@@ -63,8 +63,8 @@ def publish_catalog(store: Store, results: Database) -> DataFrame:
             *(F.coalesce(name, F.array()).alias(name) for name in ("author_names", "keyword_values")),
         )
     )
-    spread = catalog.repartitionByRange("publication_month", "_id")
-    return results.replace("article_catalog", spread, partition_by=["publication_month"]).select(catalog.columns)
+    by_month = catalog.hint("rebalance", "publication_month")
+    return results.replace("article_catalog", by_month, partition_by=["publication_month"]).select(catalog.columns)
 
 
 def article_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,22 +3,26 @@
 The imports take records as ``bulk_load_csv`` reads them from files or ``split_records`` from recorded lines.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslake.functions.dates import leading_date
+from newslake.functions.dates import leading_date, utc_date, utc_midnight
 from newslake.functions.numbers import int_or_null, rounded_count
 from newslake.functions.text import strip_last_character
+from newslake.jobs.loader import HISTORY, Load, add_articles, add_facts, add_keyword_uses, load_documents
 from newslake.operators.cleaning import drop_blank_rows, is_header_row, swap_columns, union_batches
-from newslake.operators.keys import enforce_foreign_key, enforce_primary_key
-from newslake.schemas import KEYWORD_FIELDS, SECTION_NAMES
+from newslake.operators.keys import enforce_foreign_key, enforce_primary_key, lookup
+from newslake.plans.loads import added_articles
+from newslake.schemas import HEADLINE, KEYWORD_FIELDS, SECTION_NAMES
 from newslake.session import run_together
 from newslake.sources.csv_files import bulk_load_csv, split_records
 from newslake.sources.database import Database
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.folders import Scratch
+from newslake.sources.store import Store
 
 # The columns declared for each export. The article file itself has the first two the other way around.
 ARTICLE_LAYOUT = (
@@ -128,7 +132,31 @@ def import_keywords(database: Database, exports: Exports) -> None:
     uses = _first_per_number(exports.keywords, "keyword_id").withColumn("keyword_rank", int_or_null("keyword_rank"))
     exported = _with_flaw(exports.articles).where(F.isnull("reason")).select(F.col("_id").alias("article_id"))
     links = database.replace("keywords", uses).select("article_id", "keyword_id")
-    database.replace("article_keywords", links.join(exported, "article_id", "left_semi"))
+    database.replace("article_keywords", lookup(links, exported.distinct(), ["article_id"]))
+
+
+def import_exports(database: Database, exports: Exports) -> None:
+    """Run all three imports."""
+    imports = (import_articles, import_sections, import_keywords)
+    run_together(database.spark, [partial(job, database, exports) for job in imports])
+
+
+def load_imported_articles(store: Store, imported: Database) -> str | None:
+    """Add imported articles to the store, where reports can see them. Returns the load's label, if any.
+
+    The exports' numeric ids are their own, so sections are matched by name and keywords numbered afresh, as
+    for the history. The exports have no bylines, and each article gets an empty headline.
+    """
+    articles = imported.read("articles").join(imported.read("sections"), "section_id", "left")
+    documents = articles.withColumns(
+        {"arrival": F.col("_id"), "pub_date": utc_midnight("pub_date"), "headline": F.lit(None).cast(HEADLINE)}
+    )
+
+    def add_imported_keywords(load: Load) -> None:
+        uses = imported.read("keywords").withColumnRenamed("keyword_id", "arrival")
+        add_keyword_uses(load, uses.join(load.documents.selectExpr("_id as article_id"), "article_id"))
+
+    return load_documents(store, documents, HISTORY, steps=[add_articles, add_facts, add_imported_keywords])
 
 
 def _recorded_exports(spark: SparkSession, data_dir: str) -> Exports:
@@ -161,3 +189,11 @@ def import_keyword_export(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.temporary(spark)
     import_keywords(database, _recorded_exports(spark, data_dir))
     return database.read("article_keywords").join(database.read("keywords").drop("article_id"), "keyword_id")
+
+
+def load_exports_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the exports, add their articles to the store, and list those with their sections and keyword counts."""
+    store, imported = Store(spark, data_dir).working_copy(), Database.temporary(spark)
+    import_exports(imported, _recorded_exports(spark, data_dir))
+    added = added_articles(store, [load_imported_articles(store, imported)])
+    return added.select("_id", utc_date("pub_date").alias("pub_date"), "word_count", *SECTION_NAMES, "num_keywords")

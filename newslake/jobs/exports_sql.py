@@ -64,3 +64,10 @@ FROM (
 )
 WHERE keyword_id IS NOT NULL AND article_id IN (SELECT f[14] FROM flawed WHERE flaw IS NULL OR flaw = 'unknown_section')
 """
+
+LOAD_EXPORTS_INTO_STORE = f"""
+SELECT _id, pub_date, word_count, section_name, subsection_name, news_desk, count(keyword_id) AS num_keywords
+FROM ({IMPORT_ARTICLE_EXPORT}) ANTI JOIN articles USING (_id)
+    LEFT JOIN ({IMPORT_SECTION_EXPORT}) USING (section_id) LEFT JOIN ({IMPORT_KEYWORD_EXPORT}) ON article_id = _id
+GROUP BY ALL
+"""

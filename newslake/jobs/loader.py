@@ -84,11 +84,14 @@ def add_authors(load: Load) -> None:
 
 def add_keywords(load: Load) -> None:
     """The keywords that the store lacks, and one link per article and keyword."""
+    uses = explode_keywords(load.documents, ["_id", "arrival"])
+    add_keyword_uses(load, uses.selectExpr("_id as article_id", "(arrival, position) as arrival", *KEYWORD_FIELDS))
+
+
+def add_keyword_uses(load: Load, uses: DataFrame) -> None:
+    """``add_keywords`` for flat rows of ``article_id``, ``arrival`` and the keyword's fields."""
     key, text = load.route.keyword_key, (*TERM, "major")
-    stored = load.route.with_defaults(load.store.read("keywords"), text)
-    uses = load.route.with_defaults(explode_keywords(load.documents, ["_id", "arrival"]), text).select(
-        F.col("_id").alias("article_id"), F.struct("arrival", "position").alias("arrival"), *KEYWORD_FIELDS
-    )
+    stored, uses = (load.route.with_defaults(rows, text) for rows in (load.store.read("keywords"), uses))
     if key is None:
         keywords = assign_sequential_ids(uses, "keyword_id", ["arrival"], load.scratch, highest_id(stored, "keyword_id"))
         links = keywords

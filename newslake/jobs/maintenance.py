@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.functions.text import all_of
+from newslake.operators.cleaning import empty_to_null
 from newslake.operators.keys import enforce_primary_key, lookup
-from newslake.schemas import AUTHOR_NAMES, SECTION_NAMES, TERM
+from newslake.schemas import AUTHOR_NAMES, HEADLINE_FIELDS, SECTION_NAMES, STORE_TABLES, TERM
 from newslake.sources.folders import Scratch, materialize
 from newslake.sources.store import Store
 
@@ -104,7 +105,31 @@ def repair_facts(store: Store) -> DataFrame:
     return store.read("rejected_facts", [batch])
 
 
-ALL_REPAIRS = (merge_authors, merge_keywords, merge_sections, repair_facts)
+def tidy_headlines(store: Store) -> None:
+    """Spell a missing headline field as null throughout, and drop the headlines that nothing refers to.
+
+    Loaders have written ``''`` and, in the fields beside the main title, the text ``'None'``. A headline stays
+    if a fact points to it, or if it names a stored article that has no fact and so could still get one.
+    """
+    store.recover()
+    facts = store.read("article_facts")
+    in_facts = facts.select("highlight_id", F.lit(True).alias("in_fact")).distinct()
+    articles = store.read("articles").select(F.col("_id").alias("article_id"), F.lit(True).alias("awaits_fact"))
+    without_fact = articles.join(facts.select("article_id").distinct(), "article_id", "left_anti")
+    headlines = store.read("headlines").join(in_facts, "highlight_id", "left")
+    needed = lookup(headlines, without_fact, ["article_id"], "left").where("in_fact or awaits_fact")
+    store.replace("headlines", empty_to_null(needed, HEADLINE_FIELDS).replace("None", None, list(HEADLINE_FIELDS[1:])))
+
+
+ALL_REPAIRS = (merge_authors, merge_keywords, merge_sections, repair_facts, tidy_headlines)
+
+
+def merge_batches(store: Store, max_batches: int = 32) -> None:
+    """Rewrite each table that loads have split into more than ``max_batches`` folders as evenly sized files."""
+    store.recover()
+    for table in STORE_TABLES:
+        if len(store.locations(table)) > max_batches:
+            store.replace(table, store.read(table).hint("rebalance"))
 
 
 def merge_duplicate_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +160,10 @@ def repair_repeated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir).working_copy()
     removed = repair_facts(store).groupBy("article_id").agg(F.count("*").alias("removed_facts"))
     return store.read("article_facts").join(removed, "article_id", "left").fillna(0, ["removed_facts"])
+
+
+def clean_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give missing headline fields one spelling, drop unused headlines, and list those that remain."""
+    store = Store(spark, data_dir).working_copy()
+    tidy_headlines(store)
+    return store.read("headlines").drop("loaded_at")

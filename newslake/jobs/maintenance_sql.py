@@ -36,3 +36,12 @@ WHERE article_id IN (SELECT _id FROM articles) AND section_id IN (SELECT section
     AND highlight_id IN (SELECT highlight_id FROM headlines)
 ORDER BY highlight_id, section_id
 """
+
+CLEAN_HEADLINES = """
+SELECT highlight_id, nullif(main, '') AS main,
+    nullif(nullif(COLUMNS(['kicker', 'content_kicker', 'print_headline', 'name', 'seo', 'sub']), ''), 'None'),
+    article_id
+FROM headlines
+WHERE highlight_id IN (SELECT highlight_id FROM article_facts)
+    OR article_id IN (SELECT _id FROM articles EXCEPT SELECT article_id FROM article_facts)
+"""

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.operators.keys import lookup, with_group_size
+from newslake.operators.overlaps import with_partners
 from newslake.sources.folders import Scratch, materialize
 
 _ITERATIONS_PER_SAVE = 5
+# An id and a score each: some tens of megabytes.
+_MAX_BROADCAST_SCORES = 250_000
 
 
 def star_edges(memberships: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     """Edges ``a``, ``b`` from each member to its group's lowest. They connect a group as all its pairs would."""
-    lowest = memberships.groupBy(*group).agg(F.min(member).alias("b"))
-    return lookup(memberships, lowest, group).select(F.col(member).alias("a"), "b")
+    ends = memberships.groupBy(*group).agg(F.min(member).alias("b"), F.max(member).alias("highest"))
+    return lookup(memberships, ends.where("b < highest"), group).select(F.col(member).alias("a"), "b")
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -58,28 +61,48 @@ def label_components(nodes: DataFrame, key: str, edges: DataFrame, label: str) -
     return with_group_size(labelled.withColumn(label, F.coalesce(label, key)), [label], "group_size")
 
 
-def page_rank(shared: DataFrame, iterations: int, damping: float) -> DataFrame:
+def _hops(shared: DataFrame, members: DataFrame, direct: bool) -> list[DataFrame]:
+    """The tables of ``source``, ``target`` and ``weight`` along which, in turn, scores reach the partners.
+
+    Unless they go ``direct``, they go through the groups. A group hands its members' summed shares back to
+    each of them, their own included; a private group with a negative weight takes that part away again.
+    """
+    if direct:
+        ties = with_partners(shared, shared).groupBy("a", "b").count()
+        weighted = lookup(ties, members.withColumnRenamed("member", "a"), ["a"])
+        return [weighted.selectExpr("a as source", "b as target", "count / ties as weight")]
+    common = shared.join(members, "member").selectExpr("member", "ties", "concat('+', group) as hub", "1L as weight")
+    private = members.selectExpr("member", "ties", "concat('-', member) as hub", "-groups as weight")
+    routes = common.union(private)
+    return [
+        routes.selectExpr("member as source", "hub as target", "1 / ties as weight"),
+        routes.selectExpr("hub as source", "member as target", "weight"),
+    ]
+
+
+def page_rank(shared: DataFrame, iterations: int, damping: float, max_fan_out: int = 4) -> DataFrame:
     """The PageRank ``score`` of each ``member`` of some ``shared_groups``, weighted by groups in common.
 
-    Scores flow through the groups rather than along pairs, so an iteration is linear in the memberships.
-    A group hands its members' summed shares back to each of them, their own included; a private group with
-    a negative weight takes that part away again.
+    An iteration is linear in the memberships: scores flow along pairs only if those number at most
+    ``max_fan_out`` per membership, and otherwise through the groups. They are broadcast only if the members
+    have been counted and are few enough.
     """
     with Scratch(shared.sparkSession) as scratch:
-        members = scratch.save(
-            shared.groupBy("member").agg(F.sum(F.col("group_size") - 1).alias("ties"), F.count("*").alias("groups"))
-        )
-        size = max(members.count(), 1)
-        common = shared.join(members, "member").selectExpr("member", "ties", "group", "false as private", "1L as weight")
-        private = members.selectExpr("member", "ties", "member as group", "true as private", "-groups as weight")
-        routes = scratch.save(common.union(private))
-
-        scores = members.select("member", F.lit(1 / size).alias("score"))
+        ties = F.sum(F.col("group_size") - 1).alias("ties")
+        members = scratch.save(shared.groupBy("member").agg(ties, F.count("*").alias("groups")))
+        size, pairs, memberships = members.agg(F.count("*"), F.sum("ties"), F.sum("groups")).first()
+        if not size:
+            return shared.select("member", F.lit(0.0).alias("score"))
+        hops = [scratch.save(hop) for hop in _hops(shared, members, direct=pairs <= max_fan_out * memberships)]
+
+        scores = members.select(F.col("member").alias("source"), F.lit(1 / size).alias("score"))
         for done in range(iterations):
             if done and done % _ITERATIONS_PER_SAVE == 0:
                 scores = scratch.save(scores)
-            sent = routes.join(scores, "member").groupBy("group", "private").agg(F.expr("sum(score / ties) as pool"))
-            received = F.sum(F.col("pool") * F.col("weight"))
-            new_score = ((1 - damping) / size + damping * received).alias("score")
-            scores = routes.join(sent, ["group", "private"]).groupBy("member").agg(new_score)
-        return materialize(scores)
+            if size <= _MAX_BROADCAST_SCORES:
+                scores = F.broadcast(scores)
+            for hop in hops:
+                passed = lookup(hop, scores, ["source"]).groupBy(F.col("target").alias("source"))
+                scores = passed.agg(F.expr("sum(score * weight) as score"))
+            scores = scores.withColumn("score", (1 - damping) / size + damping * F.col("score"))
+        return materialize(scores.withColumnRenamed("source", "member"))

@@ -10,6 +10,7 @@ from newslake.functions.numbers import rounded_count
 from newslake.functions.serialized import from_python_dicts, from_python_literal
 from newslake.functions.text import is_filled
 from newslake.operators.cleaning import empty_to_null
+from newslake.operators.sizing import spread
 from newslake.schemas import BYLINE, DOCUMENT_FIELDS, HEADLINE, KEYWORD
 
 SERIALIZED_CELLS = ("headline", "keywords", "byline")
@@ -31,7 +32,7 @@ def decode_cells(rows: DataFrame, cells: Sequence[str] = SERIALIZED_CELLS) -> Da
 
     A cell that cannot be decoded becomes null and keeps its row; its text goes to ``undecodable_<cell>``.
     """
-    decoded = rows.withColumns({f"_{name}": _decoded(name) for name in cells})
+    decoded = spread(rows).withColumns({f"_{name}": _decoded(name) for name in cells})
     columns = {}
     for name in cells:
         value = F.col(f"_{name}")

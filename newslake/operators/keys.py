@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.functions.text import all_of, any_of
+from newslake.operators.sizing import estimated_bytes
+
+_DWARFS = 20
 
 
 class Checked(NamedTuple):
@@ -40,13 +43,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 
 
 def new_rows_only(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``stored``, a table that may be far larger.
+    """The rows of ``batch`` whose key is not in ``stored``.
 
-    An anti-join can only broadcast its right side, so it would shuffle every stored key for each batch.
-    Finding the overlap first lets Spark broadcast a batch that is small enough and merely scan the store.
+    An anti-join can only broadcast its right side, so it shuffles every stored key even for a tiny batch.
+    When the store dwarfs the batch, the overlap is found first: that reads the batch twice, but lets Spark
+    broadcast it if it is small enough and merely scan the store.
     """
-    overlap = stored.select(key).join(batch.select(key), key, "left_semi")
-    return batch.join(overlap, key, "left_anti")
+    known, offered = stored.select(key), batch.select(key)
+    if estimated_bytes(known) > _DWARFS * estimated_bytes(offered):
+        known = known.join(offered, key, "left_semi")
+    return batch.join(known, key, "left_anti")
 
 
 def enforce_primary_key(rows: DataFrame, keys: Sequence[str], order: str) -> Checked:

@@ -118,7 +118,8 @@ def sharing_two_groups(memberships: DataFrame, wide: int = 32) -> DataFrame:
         .select("member", "first", F.explode("own").alias("second"))
         .where(F.col("first") < F.col("second"))
     )
-    matches = keys.withColumnRenamed("member", "a").join(keys.withColumnRenamed("member", "b"), ["first", "second"])
+    firsts, seconds = (keys.withColumnRenamed("member", side) for side in "ab")
+    matches = firsts.join(seconds.hint("merge"), ["first", "second"])
     common_groups = F.round((1 + F.sqrt(1 + 8 * F.count("*"))) / 2).cast("long")
     among_narrow = matches.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(common_groups.alias("shared"))
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from newslake.functions.text import is_filled
 from newslake.operators.cleaning import union_batches
-from newslake.operators.documents import explode_persons
-from newslake.operators.keys import first_per_key
+from newslake.operators.documents import explode_persons, first_editions
+from newslake.operators.keys import lookup
 from newslake.plans.deliveries import ROUTES, stack_deliveries
 from newslake.schemas import AUTHOR_NAMES
 from newslake.sources.deliveries import read_deliveries
@@ -53,25 +53,30 @@ class IntegrityError(Exception):
     """The store repeats a key or lacks a row that another refers to."""
 
 
-def _keys_as_text(rows: DataFrame, table: str, key: str, other: str = "null") -> DataFrame:
-    return rows.selectExpr(f"'{table}' as table_name", f"string({key}) as id", f"string({other}) as other_id")
+def _key(table: str, columns: Sequence[str], stored: bool) -> str:
+    first, second = (*columns, "null")[:2]
+    return f"struct('{table}' as table_name, string({first}) as id, string({second}) as other_id, {stored} as stored)"
 
 
 def integrity_faults(store: Store, loads: Sequence[str] | None = None) -> DataFrame:
-    """The keys that are not ``held`` exactly once although they are stored or needed.
+    """The keys that are null, or not ``held`` exactly once although they are stored or needed.
 
     Every foreign key needs its parent, and every article its fact. Given ``loads``, only the articles, facts
     and links that those added are checked. All rules are settled in a single aggregation.
     """
-    held = [_keys_as_text(store.read(table), table, key) for table, key in PARENT_KEYS.items()]
-    held += [_keys_as_text(store.read(table, loads), table, *key) for table, key in CHILD_KEYS.items()]
-    needed = [
-        _keys_as_text(store.read(table, loads).where(F.isnotnull(column)), parent, column)
-        for table, column, parent in (*FOREIGN_KEYS, ("articles", "_id", "article_facts"))
-    ]
-    keys = union_batches([union_batches(held).withColumn("stored", F.lit(True)), *needed])
-    tally = keys.groupBy("table_name", "id", "other_id").agg(F.count("stored").alias("held"))
-    return tally.where((F.col("held") != 1) | F.isnull("id"))
+    needs = (*FOREIGN_KEYS, ("articles", "_id", "article_facts"))
+    listed = [(store.read(table), [_key(table, [key], stored=True)]) for table, key in PARENT_KEYS.items()]
+    for table in dict.fromkeys(child for child, _, _ in needs):
+        own = [_key(table, CHILD_KEYS[table], stored=True)] if table in CHILD_KEYS else []
+        needed = [_key(parent, [column], stored=False) for child, column, parent in needs if child == table]
+        listed.append((store.read(table, loads), own + needed))
+    return (
+        union_batches(rows.selectExpr(f"inline(array({', '.join(keys)}))") for rows, keys in listed)
+        .where("stored or id is not null")
+        .groupBy("table_name", "id", "other_id")
+        .agg(F.count_if("stored").alias("held"))
+        .where("held != 1 or id is null")
+    )
 
 
 def require_integrity(store: Store, loads: Sequence[str] | None = None) -> None:
@@ -171,19 +176,13 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def byline_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrong credits: names in an article's first byline that it is not linked to, and the other way around."""
     store = Store(spark, data_dir)
-    documents = read_deliveries(spark, data_dir, "monthly_docs")
-    audited = store.read("articles").select("_id").join(documents, "_id", "left_semi")
-    first_bylines = first_per_key(documents.select("_id", "doc_seq", "byline"), ["_id"], "doc_seq")
-    linked = (
-        store.read("article_authors")
-        .select(F.col("articleid").alias("_id"), "authorid")
-        .join(documents, "_id", "left_semi")
-        .join(store.read("authors").fillna("", AUTHOR_NAMES), "authorid")
-    )
+    documents = read_deliveries(spark, data_dir, "monthly_docs").select("_id", "doc_seq", "byline")
+    audited = first_editions(documents, "doc_seq").join(store.read("articles"), "_id", "left_semi")
+    links = store.read("article_authors").withColumnRenamed("articleid", "_id")
+    linked = lookup(links, audited.select("_id"), ["_id"]).join(store.read("authors"), "authorid")
     sides = union_batches(
         names.select("_id", *AUTHOR_NAMES, F.lit(delivered).alias("delivered"))
-        for names, delivered in ((explode_persons(first_bylines), True), (linked, False))
+        for names, delivered in ((explode_persons(audited), True), (linked.fillna("", AUTHOR_NAMES), False))
     )
     problem = F.when(F.bool_and("delivered"), "missing").when(~F.bool_or("delivered"), "unexpected")
-    one_sided = sides.groupBy("_id", *AUTHOR_NAMES).agg(problem.alias("problem")).where(F.isnotnull("problem"))
-    return one_sided.join(audited, "_id", "left_semi")
+    return sides.groupBy("_id", *AUTHOR_NAMES).agg(problem.alias("problem")).where(F.isnotnull("problem"))

@@ -41,8 +41,9 @@ def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def coauthor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author with the circle that chains of shared bylines connect them to, named by its lowest id."""
     store = Store(spark, data_dir)
-    edges = star_edges(_bylines(views.credits(store)), ["group"], "member")
-    return label_components(store.read("authors").select("authorid"), "authorid", edges, "group_id")
+    authors = store.read("authors").select("authorid")
+    links = store.read("article_authors").select("articleid", "authorid").join(authors, "authorid", "left_semi")
+    return label_components(authors, "authorid", star_edges(links, ["articleid"], "authorid"), "group_id")
 
 
 def author_influence(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -20,6 +20,11 @@ def section_sample_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.section_terms(Store(spark, data_dir)).groupBy("section_name").agg(example.alias("keyword_names"))
 
 
+def section_keyword_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The section keyword report with a row per term instead of a list per section, for filters and joins."""
+    return reports.section_terms(Store(spark, data_dir)).where(F.isnotnull("keyword_value"))
+
+
 def publishing_volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and their length by year, section and type, with every subtotal.
 

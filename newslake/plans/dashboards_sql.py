@@ -15,6 +15,8 @@ SELECT section_name, coalesce(nullif(terms[1], ''), terms[2], terms[1]) AS keywo
 FROM ({SECTION_KEYWORDS}) AS listed(section_name, terms)
 """
 
+SECTION_KEYWORD_TERMS = f"SELECT section_name, unnest(keyword_names) AS keyword_value FROM ({SECTION_KEYWORDS})"
+
 PUBLISHING_VOLUME_CUBE = f"""
 WITH {PLACED}, dated AS (
     SELECT year({utc("pub_date")})::INTEGER AS pub_year, section_name, type_of_material, word_count

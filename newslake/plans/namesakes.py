@@ -72,11 +72,12 @@ def _contested_works(credits: DataFrame, evidence: Evidence) -> DataFrame:
 
 def _traits(store: Store, credits: DataFrame, works: DataFrame) -> DataFrame:
     """Each work once for every ``trait`` of it: its desk, its year, each coauthor and each term."""
-    signed = credits.join(works, "article_id", "left_semi").selectExpr("article_id as group", "name as member")
+    articles = works.select("article_id").distinct()
+    signed = lookup(credits, articles, ["article_id"]).selectExpr("article_id as group", "name as member")
     bylines = shared_groups(signed.distinct())
     own = bylines.join(works.selectExpr("article_id as group", "name as member"), ["group", "member"], "left_semi")
     coauthors = with_partners(own, bylines).selectExpr("a as name", "group as article_id", "b as coauthor")
-    terms = views.article_terms(store, ["keyword_value"], within=works.select("article_id").distinct())
+    terms = views.article_terms(store, ["keyword_value"], within=articles)
     sources = {
         "news_desk": works.where(is_filled("news_desk")),
         "year": works.where(F.isnotnull("year")),

@@ -9,6 +9,7 @@ from newslake.functions.dates import month_label, utc_month
 from newslake.functions.text import any_of
 from newslake.operators.keys import lookup
 from newslake.operators.ranking import repeat_rows, top_rows, top_with_ties
+from newslake.operators.sizing import spread
 from newslake.plans import views
 from newslake.schemas import TERM
 from newslake.sources.folders import materialize
@@ -146,7 +147,7 @@ def training_rows(store: Store, first_row: int = FIRST_TRAINING_ROW) -> DataFram
         .select(*identity, "past_cut")
     )
     kept = lookup(facts, before_cut, identity, "left_anti").unionByName(repeat_rows(before_cut, "past_cut"))
-    return kept.join(views.articles(store, "abstract", "lead_paragraph"), "article_id").select(
+    return spread(kept).join(views.articles(store, "abstract", "lead_paragraph"), "article_id").select(
         F.col("article_id").alias("_id"), "abstract", "section_name", "lead_paragraph", "news_desk"
     )
 

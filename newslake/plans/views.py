@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.operators.cleaning import drop_incomplete_rows
+from newslake.operators.keys import lookup
 from newslake.schemas import TERM
 from newslake.sources.store import Store
 
@@ -39,13 +40,13 @@ def article_terms(store: Store, term: Sequence[str] = TERM, within: DataFrame |
     """
     links = store.read("article_keywords").select("article_id", "keyword_id")
     if within is not None:
-        links = links.join(within, "article_id")
+        links = lookup(links, within, ["article_id"])
     keywords = drop_incomplete_rows(store.read("keywords"), term).select("keyword_id", *term)
     return links.join(keywords, "keyword_id").drop("keyword_id").distinct()
 
 
 def credits(store: Store) -> DataFrame:
     """The distinct pairs of ``article_id`` and known ``authorid``; ``leads`` if any of their links ranks first."""
-    links = store.read("article_authors").join(store.read("authors"), "authorid", "left_semi")
-    pairs = links.groupBy(F.col("articleid").alias("article_id"), "authorid")
-    return pairs.agg(F.bool_or(F.col("ranking").eqNullSafe(1)).alias("leads"))
+    pairs = store.read("article_authors").groupBy(F.col("articleid").alias("article_id"), "authorid")
+    distinct = pairs.agg(F.bool_or(F.col("ranking").eqNullSafe(1)).alias("leads"))
+    return distinct.join(store.read("authors"), "authorid", "left_semi").select("article_id", "authorid", "leads")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newslake.functions.serialized import from_whole_csv
 from newslake.operators.cleaning import conform
 from newslake.operators.numbering import assign_sequential_ids
+from newslake.operators.sizing import spread
 from newslake.schemas import DELIVERY_TABLES, record
 from newslake.sources.folders import Scratch
 
@@ -38,7 +39,7 @@ def read_history_csv(spark: SparkSession, path: str, id_column: str = "_id") ->
 
 def write_history_csv(rows: DataFrame, path: str) -> None:
     """Write recorded history rows as CSV files with a header."""
-    rows.write.options(**_DIALECT).csv(path, header=True, quoteAll=True)
+    spread(rows).write.options(**_DIALECT).csv(path, header=True, quoteAll=True)
 
 
 def split_records(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
@@ -46,7 +47,9 @@ def split_records(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
 
     A record that is not CSV of exactly those fields is marked ``malformed``, and its fields are null.
     """
-    parsed = lines.select("line_no", "line_text", F.explode(F.array(from_whole_csv("line_text", layout))).alias("fields"))
+    # Filters cannot be pushed below a generator, where each would parse the line again.
+    fields = F.explode(F.array(from_whole_csv("line_text", layout))).alias("fields")
+    parsed = spread(lines).select("line_no", "line_text", fields)
     return parsed.select("line_no", "line_text", F.isnull("fields").alias("malformed"), "fields.*")
 
 

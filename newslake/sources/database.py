@@ -1,6 +1,6 @@
 """A namespace of Parquet tables in one folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -58,6 +58,11 @@ class Database:
         folder = self._version_folder(table, self._version(table))
         return self._scan(table, [f"{folder}/{batch}" for batch in self.batches(table) if batch in batches])
 
+    def create_views(self, tables: Iterable[str]) -> None:
+        """Let SQL in this session read the tables, as they are now, by their names."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table)
+
     def create(self, table: str, rows: DataFrame) -> DataFrame:
         """Create and fill a table, and the database's folder if it is absent. Fails if the table exists."""
         self.require_absent(table)

@@ -2,17 +2,17 @@
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newslake.classifier.model import load_classifier, predict_section, save_classifier, train_classifier
-from newslake.classifier.scoring import sectioned_articles
+from newslake.classifier.model import load_classifier, predict_section
+from newslake.classifier.scoring import retrain, sectioned_articles
 from newslake.functions.dates import iso_instant, utc_month
 from newslake.operators.cleaning import no_rows
 from newslake.sources.database import Database
 from newslake.sources.feed import read_page_stream
-from newslake.sources.folders import Scratch
 from newslake.sources.store import Store
 from newslake.streaming.batches import new_articles, replay_feed, start_appending
 
@@ -39,7 +39,9 @@ def start_late_articles(results: Database, landing: str, checkpoint: str, hours:
     return start_appending(late, results, "late_articles", checkpoint)
 
 
-def start_predictions(model, store: Store, results: Database, landing: str, checkpoint: str) -> StreamingQuery:
+def start_predictions(
+    model: PipelineModel, store: Store, results: Database, landing: str, checkpoint: str
+) -> StreamingQuery:
     """Append to ``feed_predictions`` the likeliest section of each feed article that the store lacks."""
     fields = ["abstract", "lead_paragraph", "news_desk", "section_name"]
 
@@ -61,10 +63,7 @@ def stream_late_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predict_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the store, then list each new feed article with its delivered and its predicted section."""
     store, results = Store(spark, data_dir), Database.temporary(spark)
-    with Scratch(spark) as scratch:
-        model = train_classifier(scratch.save(sectioned_articles(store)))
-    if model is None:
+    if not retrain(results, sectioned_articles(store)):
         return no_rows(spark, _PREDICTION)
-    save_classifier(results, model)
     replay_feed(spark, data_dir, partial(start_predictions, load_classifier(results), store, results))
     return results.read("feed_predictions")

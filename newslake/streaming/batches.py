@@ -1,6 +1,7 @@
 """Building blocks of the feed streams: de-duplication across batches, and sinks that survive a restart."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +86,21 @@ def start_appending(
     return start_table(stream, results, table, checkpoint, write)
 
 
+@contextmanager
+def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started inside one state partition per core, unless the session has chosen a number.
+
+    State partitions are never coalesced and each commits a file per batch, so Spark's default is too many for
+    a small cluster and too few for a large one.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with ExitStack() as undo:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+            undo.callback(spark.conf.unset, setting)
+        yield
+
+
 def replay_feed(spark: SparkSession, data_dir: str, *streams: Callable[[str, str], StreamingQuery]) -> None:
     """Land the recorded polls in waves, and run every stream from its checkpoint after each wave.
 
@@ -93,6 +109,7 @@ def replay_feed(spark: SparkSession, data_dir: str, *streams: Callable[[str, str
     with Scratch(spark) as scratch:
         landing = scratch.folder("pages")
         for _ in land_in_waves(read_deliveries(spark, data_dir, "daily_pages"), landing):
-            running = [start(landing, scratch.folder(f"checkpoint-{n}")) for n, start in enumerate(streams)]
+            with _state_partition_per_core(spark):
+                running = [start(landing, scratch.folder(f"checkpoint-{n}")) for n, start in enumerate(streams)]
             for query in running:
                 query.awaitTermination()

@@ -6,6 +6,9 @@ from functools import partial
 from random import Random
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, StringIndexer
 
 from newslake.classifier import evaluation, model, scoring
 from newslake.classifier.evaluation_sql import SECTIONED_ARTICLES
@@ -30,6 +33,23 @@ def labels_around_cutoff(data_dir: str) -> list[Counter]:
     return [labels(data_dir, f"pub_date {side} TIMESTAMPTZ '2023-01-01 00:00:00+00'") for side in ("<", ">=")]
 
 
+@pytest.mark.parametrize("features", [("text",), ("desk",), model.ALL_FEATURES])
+def test_fitting_to_counts_equals_fitting_to_the_articles(spark, awkward_dir, features):
+    articles = scoring.sectioned_articles(Store(spark, awkward_dir)).where("section_name is not null")
+    plain = Pipeline(
+        stages=[
+            SQLTransformer(statement=f"SELECT *, {model.tokens_sql(features)} AS tokens FROM __THIS__"),
+            CountVectorizer(inputCol="tokens", outputCol="features"),
+            StringIndexer(inputCol="section_name", outputCol="label", stringOrderType="alphabetAsc"),
+            NaiveBayes(smoothing=model.SMOOTHING),
+        ]
+    )
+    expected = dict(plain.fit(articles).transform(articles).select("_id", "probability").collect())
+    for row in rows_of(model.predict_section(model.train_classifier(articles, features), articles)):
+        assert [chance for _, chance in row["probabilities"]] == pytest.approx(list(expected.pop(row["_id"])))
+    assert not expected
+
+
 def test_a_reloaded_model_scores_odd_rows_and_ignores_their_label(spark, results):
     training = [("Sports", "late goal", None, ""), ("", "new play", "stage", None), (None, "goal", "goal", "Metro")]
     model.save_classifier(results, model.train_classifier(frame(spark, FEATURES, training)))

@@ -65,7 +65,8 @@ def test_a_huge_group_never_has_its_pairs_listed(spark):
     assert values_of(partners) == [(2, 1), (199_999, 199_998), (200_000, 2)]
 
 
-def test_page_rank_equals_the_pairwise_iteration(shared, together):
+@pytest.mark.parametrize("max_fan_out", [0, 100], ids=["through groups", "direct"])
+def test_page_rank_equals_the_pairwise_iteration(shared, together, max_fan_out):
     ties = Counter()
     for (a, _), weight in together.items():
         ties[a] += weight
@@ -75,7 +76,8 @@ def test_page_rank_equals_the_pairwise_iteration(shared, together):
         for (a, b), weight in together.items():
             received[b] += scores[a] * weight / ties[a]
         scores = {member: 0.2 / len(ties) + 0.8 * received[member] for member in ties}
-    assert dict(values_of(graph.page_rank(shared, iterations=7, damping=0.8))) == pytest.approx(scores, rel=1e-12)
+    ranked = graph.page_rank(shared, iterations=7, damping=0.8, max_fan_out=max_fan_out)
+    assert dict(values_of(ranked)) == pytest.approx(scores, rel=1e-12)
 
 
 def test_components_of_long_chains_stars_and_loops(spark):

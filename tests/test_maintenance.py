@@ -26,6 +26,7 @@ def copy(spark, awkward_dir) -> Store:
         (maintenance.merge_keywords, "keywords"),
         (maintenance.merge_sections, "sections"),
         (maintenance.repair_facts, "article_facts"),
+        (maintenance.tidy_headlines, "headlines"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -67,3 +68,13 @@ def test_merging_sections_keeps_every_fact_and_count(copy):
 def test_kept_and_rejected_facts_are_the_given_table(copy):
     rejected = maintenance.repair_facts(copy)
     assert values_of(copy.read("article_facts").unionByName(rejected)) == values_of(copy.base.read("article_facts"))
+
+
+def test_merging_batches_keeps_the_rows_and_leaves_tidy_tables_alone(spark, copy):
+    for number in (-1, -2):
+        copy.append("sections", spark.sql(f"SELECT {number} AS section_id"))
+    before = contents(copy)
+    maintenance.merge_batches(copy, max_batches=2)
+    assert contents(copy) == before
+    assert len(copy.read("sections").inputFiles()) == 1
+    assert copy.locations("articles") == copy.base.locations("articles")

@@ -67,6 +67,7 @@ STATED_IN_SQL = {
     dashboards.publishing_volume_cube: dashboards_sql.PUBLISHING_VOLUME_CUBE,
     dashboards.region_mentions_any_case: dashboards_sql.REGION_MENTIONS_ANY_CASE,
     dashboards.region_mentions_by_section: dashboards_sql.REGION_MENTIONS_BY_SECTION,
+    dashboards.section_keyword_terms: dashboards_sql.SECTION_KEYWORD_TERMS,
     dashboards.section_month_trend: dashboards_sql.SECTION_MONTH_TREND,
     dashboards.section_sample_keyword: dashboards_sql.SECTION_SAMPLE_KEYWORD,
     deliveries.archive_preview: deliveries_sql.ARCHIVE_PREVIEW,
@@ -81,6 +82,7 @@ STATED_IN_SQL = {
     exports.import_article_export: exports_sql.IMPORT_ARTICLE_EXPORT,
     exports.import_keyword_export: exports_sql.IMPORT_KEYWORD_EXPORT,
     exports.import_section_export: exports_sql.IMPORT_SECTION_EXPORT,
+    exports.load_exports_into_store: exports_sql.LOAD_EXPORTS_INTO_STORE,
     incremental.incremental_report_refresh: incremental_sql.INCREMENTAL_REPORT_REFRESH,
     keywords.keyword_pairs: keywords_sql.KEYWORD_PAIRS,
     keywords.keyword_story_groups: keywords_sql.KEYWORD_STORY_GROUPS,
@@ -88,6 +90,7 @@ STATED_IN_SQL = {
     keywords.related_by_rare_keywords: keywords_sql.RELATED_BY_RARE_KEYWORDS,
     keywords.section_keyword_profile: keywords_sql.SECTION_KEYWORD_PROFILE,
     keywords.top_keywords_by_articles: keywords_sql.TOP_KEYWORDS_BY_ARTICLES,
+    maintenance.clean_headlines: maintenance_sql.CLEAN_HEADLINES,
     maintenance.compact_keywords: maintenance_sql.COMPACT_KEYWORDS,
     maintenance.compact_sections: maintenance_sql.COMPACT_SECTIONS,
     maintenance.merge_duplicate_authors: maintenance_sql.MERGE_DUPLICATE_AUTHORS,

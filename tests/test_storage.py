@@ -78,3 +78,9 @@ def test_a_working_copy_leaves_its_base_alone(spark, awkward_dir):
     assert copy.read("sections").count() == base.read("sections").count() + 1
     assert copy.read("authors").count() == 1 < base.read("authors").count()
     assert files_under(awkward_dir) == files
+
+
+def test_sql_reads_tables_by_name(spark, results):
+    results.create("listed_numbers", spark.range(4))
+    results.create_views(["listed_numbers"])
+    assert values_of(spark.sql("SELECT sum(id) FROM listed_numbers")) == [(6,)]
