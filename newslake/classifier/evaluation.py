@@ -121,7 +121,8 @@ def desk_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir)
     facts = views.named_facts(store).where(F.isnotnull("section_name")).join(views.articles(store), "article_id")
     commonest_first = Window.partitionBy("news_desk").orderBy(F.desc("count"), "section_name")
-    guessed = facts.groupBy("news_desk", "section_name").count().withColumn("guess", F.first("section_name").over(commonest_first))
+    counts = facts.groupBy("news_desk", "section_name").count()
+    guessed = counts.withColumn("guess", F.first("section_name").over(commonest_first))
     return best_predicted_first(classification_metrics(guessed, "guess", F.col("count")))
 
 

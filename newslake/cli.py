@@ -26,6 +26,7 @@ OPTIONS = {
     "source": {"required": True, "help": "the file or folder in which the input has landed"},
     "checkpoint": {"required": True, "help": "the folder in which the stream records its progress"},
     "run_date": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today in UTC"},
+    "file_format": {"choices": ["parquet", "json"], "default": "parquet", "help": "how the pages are stored"},
     "multi_line": {"action": "store_true", "help": "each file is one response that may span lines"},
 }
 
@@ -52,9 +53,9 @@ def catch_up(spark: SparkSession, store: str, source: str, multi_line: bool) ->
     load_all_months(Store.create_if_absent(spark, store), source, multi_line)
 
 
-def load_feed(spark: SparkSession, store: str, source: str, checkpoint: str) -> None:
+def load_feed(spark: SparkSession, store: str, source: str, checkpoint: str, file_format: str) -> None:
     """Load the feed pages that have landed since the checkpoint."""
-    start_daily_load(Store.create_if_absent(spark, store), source, checkpoint).awaitTermination()
+    start_daily_load(Store.create_if_absent(spark, store), source, checkpoint, file_format).awaitTermination()
 
 
 def refresh(spark: SparkSession, store: str, results: str) -> None:

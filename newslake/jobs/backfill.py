@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslake.jobs.loader import HISTORY, load_documents
 from newslake.functions.dates import utc_date
+from newslake.jobs.loader import HISTORY, load_documents
 from newslake.operators.cleaning import drop_incomplete_rows
 from newslake.operators.dimensions import new_author_id
 from newslake.operators.documents import explode_keywords, first_editions, flatten_headline
@@ -67,7 +67,8 @@ def replace_headlines(database: Database, rows: DataFrame) -> DataFrame:
     """Replace ``headlines`` with one row per decodable cell, numbered from 1 in file order."""
     with Scratch(database.spark) as scratch:
         decoded = _decode_and_flag(database, rows, "headline", scratch).where(F.isnotnull("headline"))
-        numbered = assign_sequential_ids(flatten_headline(decoded, ["row_no", "_id"]), "highlight_id", ["row_no"], scratch)
+        headlines = flatten_headline(decoded, ["row_no", "_id"])
+        numbered = assign_sequential_ids(headlines, "highlight_id", ["row_no"], scratch)
         return database.replace("headlines", numbered.selectExpr("highlight_id", *HEADLINE_FIELDS, "_id as article_id"))
 
 

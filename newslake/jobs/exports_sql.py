@@ -23,7 +23,7 @@ _RECORDS = f"""lines AS (
         ) THEN 'unknown_section'
     END AS flaw
     FROM records WHERE file_name = 'article.csv'
-), judged AS (SELECT *, min(line_no) OVER (PARTITION BY flaw, f[14]) AS first_line FROM flawed)"""
+), screened AS (SELECT *, min(line_no) OVER (PARTITION BY flaw, f[14]) AS first_line FROM flawed)"""
 
 
 def _integer(text: str, data_type: str = "BIGINT") -> str:
@@ -36,13 +36,13 @@ SELECT f[14] AS _id, f[1] AS snippet, {rounded_count("f[2]")} AS word_count, f[3
     f[4] AS print_section, f[5] AS uri, {_integer("f[6]")} AS section_id, f[8] AS source, f[9] AS document_type,
     f[10] AS type_of_material, f[11] AS lead_paragraph, {leading_date("f[12]")} AS pub_date, f[13] AS abstract,
     f[15] AS print_page
-FROM judged WHERE flaw IS NULL AND line_no = first_line
+FROM screened WHERE flaw IS NULL AND line_no = first_line
 """
 
 ARTICLE_EXPORT_REJECTS = f"""
 WITH {_RECORDS}
 SELECT line_no, coalesce(flaw, 'repeated_id') AS reason, if(flaw IS NULL, first_line, NULL) AS kept_line_no, line_text
-FROM judged WHERE flaw IS NOT NULL OR line_no > first_line
+FROM screened WHERE flaw IS NOT NULL OR line_no > first_line
 """
 
 IMPORT_SECTION_EXPORT = f"""

@@ -22,8 +22,8 @@ def _cells(articles: DataFrame) -> DataFrame:
 def start_counts(results: Database, articles: DataFrame) -> None:
     """Count the stored articles once, and start a ledger of the ids that have been counted."""
     counted = results.replace(LEDGER, _cells(articles), sequence_label(1))
-    counts = counted.groupBy(*_CELL).agg(F.count("*").alias("num_articles"), F.lit(0).cast("long").alias("added_articles"))
-    results.replace(COUNTS, counts, sequence_label(1))
+    counts = counted.groupBy(*_CELL).agg(F.count("*").alias("num_articles"))
+    results.replace(COUNTS, counts.withColumn("added_articles", F.lit(0).cast("long")), sequence_label(1))
 
 
 def merge_documents(results: Database, documents: DataFrame) -> None:

@@ -93,8 +93,8 @@ def add_keyword_uses(load: Load, uses: DataFrame) -> None:
     key, text = load.route.keyword_key, (*TERM, "major")
     stored, uses = (load.route.with_defaults(rows, text) for rows in (load.store.read("keywords"), uses))
     if key is None:
-        keywords = assign_sequential_ids(uses, "keyword_id", ["arrival"], load.scratch, highest_id(stored, "keyword_id"))
-        links = keywords
+        after = highest_id(stored, "keyword_id")
+        keywords = links = assign_sequential_ids(uses, "keyword_id", ["arrival"], load.scratch, after)
     else:
         described = uses.select("arrival", *dict.fromkeys((*key, "major")))
         resolved = resolve_numbered(described, stored, key, "keyword_id", load.scratch)

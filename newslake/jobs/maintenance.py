@@ -46,7 +46,11 @@ def merge_authors(store: Store) -> DataFrame:
     links = materialize(
         _repoint(store.read("article_authors"), authors, "authorid")
         .groupBy("articleid", "authorid")
-        .agg(F.min("ranking").alias("ranking"), F.min("loaded_at").alias("loaded_at"), F.count("*").alias("merged_links"))
+        .agg(
+            F.min("ranking").alias("ranking"),
+            F.min("loaded_at").alias("loaded_at"),
+            F.count("*").alias("merged_links"),
+        )
     )
     store.replace("article_authors", links)
     store.replace("authors", _survivors(authors, "authorid"))
@@ -61,7 +65,8 @@ def merge_keywords(store: Store) -> DataFrame:
     store.recover()
     keywords = _with_survivor(store.read("keywords"), TERM, "keyword_id")
     links = _repoint(store.read("article_keywords"), keywords, "keyword_id", keep_unknown=False)
-    store.replace("article_keywords", links.groupBy("article_id", "keyword_id").agg(F.min("loaded_at").alias("loaded_at")))
+    distinct = links.groupBy("article_id", "keyword_id").agg(F.min("loaded_at").alias("loaded_at"))
+    store.replace("article_keywords", distinct)
     store.replace("keywords", _survivors(keywords, "keyword_id"))
     return _survivors(keywords, "keyword_id")
 
@@ -96,9 +101,9 @@ def repair_facts(store: Store) -> DataFrame:
     load_order = F.struct("highlight_id", "section_id", F.monotonically_increasing_id().alias("serial"))
     sound = all_of(map(F.isnotnull, parents.values()))
     with Scratch(store.spark) as scratch:
-        judged = scratch.save(checked.select(*facts.columns, sound.alias("sound"), load_order.alias("load_order")))
-        unique = enforce_primary_key(judged.where("sound"), ["article_id"], "load_order")
-        rejected = judged.where("not sound").select(facts.columns).union(unique.rejected.select(facts.columns))
+        marked = scratch.save(checked.select(*facts.columns, sound.alias("sound"), load_order.alias("load_order")))
+        unique = enforce_primary_key(marked.where("sound"), ["article_id"], "load_order")
+        rejected = marked.where("not sound").select(facts.columns).union(unique.rejected.select(facts.columns))
         if batch not in store.batches("rejected_facts"):
             store.append("rejected_facts", rejected, batch)
         store.replace("article_facts", unique.kept)

@@ -23,7 +23,9 @@ from newslake.sources.store import Store
 from newslake.streaming.daily import load_pages
 
 
-def run_month_end(store: Store, results: Database, landing: str, run_date: date, multi_line: bool = False) -> str | None:
+def run_month_end(
+    store: Store, results: Database, landing: str, run_date: date, multi_line: bool = False
+) -> str | None:
     """Load last month's archive, rebuild the reports, then retrain and measure the classifier.
 
     Returns the label of the load, or ``None`` if the month had nothing new.

@@ -32,20 +32,25 @@ def publishing_volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     real ones. The subtotals are built from the finest cells, so articles are not multiplied eightfold.
     """
     store = Store(spark, data_dir)
-    return (
+    dimensions = ["pub_year", "section_name", "type_of_material"]
+    finest = (
         views.articles(store, "pub_date", "type_of_material", "word_count")
+        .withColumn("pub_year", utc_year("pub_date"))
         .join(views.article_sections(store), "article_id", "left")
-        .groupBy(utc_year("pub_date").alias("pub_year"), "section_name", "type_of_material")
-        .agg(F.count("*").alias("articles"), F.count("word_count").alias("measured"), F.sum("word_count").alias("words"))
-        .cube("pub_year", "section_name", "type_of_material")
+        .groupBy(*dimensions)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("articles").alias("num_articles"),
-            F.sum("words").alias("total_words"),
-            F.try_divide(F.sum("words"), F.sum("measured")).alias("avg_word_count"),
+            F.count("*").alias("articles"),
+            F.count("word_count").alias("measured"),
+            F.sum("word_count").alias("words"),
         )
-        .select("rolled_up", "pub_year", "section_name", "type_of_material", "num_articles", "total_words", "avg_word_count")
     )
+    cube = finest.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.sum("articles").alias("num_articles"),
+        F.sum("words").alias("total_words"),
+        F.try_divide(F.sum("words"), F.sum("measured")).alias("avg_word_count"),
+    )
+    return cube.select("rolled_up", *dimensions, "num_articles", "total_words", "avg_word_count")
 
 
 def section_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:

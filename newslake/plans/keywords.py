@@ -36,9 +36,9 @@ def monthly_rising_keywords(spark: SparkSession, data_dir: str, limit: int = 5)
         .withColumn("gain", F.col("num_articles") - F.col("previous_articles"))
         .where(F.col("gain") > 0)
     )
-    return top_rows(gains, ["month"], [F.desc("gain"), *TERM], limit, "keyword_place").select(
-        month_label("month").alias("publication_month"), "keyword_place", *TERM, "num_articles", "previous_articles", "gain"
-    )
+    rising = top_rows(gains, ["month"], [F.desc("gain"), *TERM], limit, "keyword_place")
+    month = month_label("month").alias("publication_month")
+    return rising.select(month, "keyword_place", *TERM, "num_articles", "previous_articles", "gain")
 
 
 def section_keyword_profile(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
@@ -58,8 +58,10 @@ def section_keyword_profile(spark: SparkSession, data_dir: str, limit: int = 5)
     commonest = top_rows(counts, ["section_name"], [F.desc("num_articles"), *TERM], limit, "keyword_place")
     share = F.col("num_articles") / F.col("count")
     overall_share = F.col("in_all_sections") / population.select(F.count("*")).scalar()
-    return commonest.join(population.groupBy("section_name").count(), "section_name").select(
-        "section_name", "keyword_place", *TERM, "num_articles", share.alias("share"), (share / overall_share).alias("lift")
+    return (
+        commonest.join(population.groupBy("section_name").count(), "section_name")
+        .withColumns({"share": share, "lift": share / overall_share})
+        .select("section_name", "keyword_place", *TERM, "num_articles", "share", "lift")
     )
 
 

@@ -152,5 +152,5 @@ def split_namesake_authors(spark: SparkSession, data_dir: str, evidence: Evidenc
         credits.join(assigned, ["name", "article_id"], "left")
         .fillna(1, ["person_no", "namesakes"])
         .withColumn("person_id", F.concat_ws("#", "name", "person_no"))
-        .select("authorid", F.col("article_id").alias("articleid"), *AUTHOR_NAMES, "person_id", "person_no", "namesakes")
+        .selectExpr("authorid", "article_id as articleid", *AUTHOR_NAMES, "person_id", "person_no", "namesakes")
     )

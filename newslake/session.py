@@ -1,13 +1,16 @@
 """Starting a Spark session, and running independent actions in it side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
+_SETTINGS_LOCK = RLock()
 
 # No result depends on these settings; they only affect speed.
 SETTINGS = {
@@ -26,6 +29,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings for which the session has no value of its own."""
+    with _SETTINGS_LOCK, ExitStack() as undo:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
+        yield
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent steps at once, so that the last tasks of one do not leave the cluster idle.
 

@@ -35,7 +35,7 @@ def feed_documents(pages: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS) ->
 def read_page_stream(
     spark: SparkSession, landing: str, file_format: str = "parquet", max_bytes_per_batch: str | None = None
 ) -> DataFrame:
-    """The pages that a poller writes to ``landing``, in the order in which they land.
+    """The pages that a poller writes to ``landing`` as Parquet or JSON lines, in the order in which they land.
 
     ``max_bytes_per_batch``, such as ``"64g"``, cuts a long backlog into several batches.
     """

@@ -1,18 +1,26 @@
 """Building blocks of the feed streams: de-duplication across batches, and sinks that survive a restart."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newslake.functions.text import is_filled
+from newslake.session import default_settings
 from newslake.sources.database import Database, sequence_label
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.feed import feed_documents, land_in_waves
 from newslake.sources.folders import Scratch
 
+# The state grows with every article, so it stays off the heap and only its changes are saved per batch.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row with the lowest ``arrival``, passed on once, in the batch that first brings the key.
@@ -68,7 +76,8 @@ def start_table(
             write(batch, label, batch_id == 0)
         afterwards()
 
-    return start_batches(stream, checkpoint, handle)
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+        return start_batches(stream, checkpoint, handle)
 
 
 def start_appending(
@@ -86,30 +95,16 @@ def start_appending(
     return start_table(stream, results, table, checkpoint, write)
 
 
-@contextmanager
-def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started inside one state partition per core, unless the session has chosen a number.
-
-    State partitions are never coalesced and each commits a file per batch, so Spark's default is too many for
-    a small cluster and too few for a large one.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    with ExitStack() as undo:
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-            undo.callback(spark.conf.unset, setting)
-        yield
-
-
 def replay_feed(spark: SparkSession, data_dir: str, *streams: Callable[[str, str], StreamingQuery]) -> None:
     """Land the recorded polls in waves, and run every stream from its checkpoint after each wave.
 
-    A stream is started as ``stream(landing, checkpoint)``.
+    A stream is started as ``stream(landing, checkpoint)``. State partitions are never coalesced, so unless the
+    session has chosen their number there is one per core.
     """
     with Scratch(spark) as scratch:
         landing = scratch.folder("pages")
         for _ in land_in_waves(read_deliveries(spark, data_dir, "daily_pages"), landing):
-            with _state_partition_per_core(spark):
+            with default_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
                 running = [start(landing, scratch.folder(f"checkpoint-{n}")) for n, start in enumerate(streams)]
             for query in running:
                 query.awaitTermination()

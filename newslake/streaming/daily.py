@@ -22,14 +22,14 @@ def load_pages(store: Store, pages: DataFrame) -> str | None:
 
 
 def start_daily_load(
-    store: Store, landing: str, checkpoint: str, max_bytes_per_batch: str | None = None
+    store: Store, landing: str, checkpoint: str, file_format: str = "parquet", max_bytes_per_batch: str | None = None
 ) -> StreamingQuery:
     """Load the pages that have landed since the checkpoint.
 
     The store's own articles are the record of what has been seen. So the stream keeps no state, no article
     is too late, and a batch that comes again after a failure adds nothing twice.
     """
-    pages = read_page_stream(store.spark, landing, max_bytes_per_batch=max_bytes_per_batch)
+    pages = read_page_stream(store.spark, landing, file_format, max_bytes_per_batch)
     return start_batches(pages, checkpoint, lambda batch, _: load_pages(store, batch))
 
 

@@ -106,7 +106,8 @@ def start_top_keywords(results: Database, landing: str, checkpoint: str, limit:
 
     def publish() -> None:
         counts = results.read("feed_keyword_counts")
-        results.replace("feed_top_keywords", top_with_ties(counts, ["keyword_name"], "num_articles", limit, "keyword_place"))
+        top = top_with_ties(counts, ["keyword_name"], "num_articles", limit, "keyword_place")
+        results.replace("feed_top_keywords", top)
 
     return _start_totals(
         new_articles(read_page_stream(results.spark, landing), ["keywords"]),

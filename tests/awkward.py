@@ -53,7 +53,7 @@ DATES = [
     "2024-03-02T10:00:00",
 ]
 COUNTS = ["1200.0", "812.5", "0.0", "100", "-2.5", " 7", "007", "1e3", "1e999", "n/a", "NaN", "2147483647.5", "", None]
-FAILED_BODIES = [None, "", "<html>busy</html>", '{"fault": {}}', '{"response": {"docs": null}}', '{"response": {"docs": [']
+FAILED_BODIES = [None, "", "<p>busy</p>", '{"fault": {}}', '{"response": {"docs": null}}', '{"response": {"docs": [']
 
 
 class _Draw(Random):
@@ -101,7 +101,8 @@ class _Draw(Random):
 
     def body(self):
         documents = [self.sometimes(self.document()) for _ in range(self.randrange(7))]
-        text = json.dumps({"response": {"docs": documents}}, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
+        layout = {"indent": self.choice([None, 1]), "ensure_ascii": self.random() < 0.5}
+        text = json.dumps({"response": {"docs": documents}}, **layout)
         return self.choice([text] * 8 + [text[:-1], text + " and more", self.choice(FAILED_BODIES)])
 
     def cell(self, value):

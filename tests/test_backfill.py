@@ -53,7 +53,8 @@ def test_keywords_are_numbered_use_by_use(spark, data_dir):
 
 
 def test_headlines_are_numbered_row_by_row(spark, data_dir):
-    decoded = [(row["_id"], decode(row, "headline")) for row in history(data_dir) if decode(row, "headline") is not None]
+    cells = [(row["_id"], decode(row, "headline")) for row in history(data_dir)]
+    decoded = [(article, headline) for article, headline in cells if headline is not None]
     expected = [
         {"highlight_id": number, **{field: headline.get(field) for field in HEADLINE_FIELDS}, "article_id": article}
         for number, (article, headline) in enumerate(decoded, start=1)

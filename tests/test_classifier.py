@@ -22,10 +22,11 @@ from newslake.streaming.alerts_sql import UNSTORED_FEED_ARTICLES
 from tests.support import assert_same_rows, frame, rows_of, sql_rows, values_of, write_tables
 
 FEATURES = "section_name string, abstract string, lead_paragraph string, news_desk string"
+LABELLED_TRAINING_ROWS = f"SELECT _id, section_name, news_desk FROM ({TRAINING_ROWS}) WHERE section_name NOT NULL"
 
 
 def labels(data_dir: str, condition: str = "true") -> Counter:
-    rows = sql_rows(data_dir, f"SELECT section_name FROM ({SECTIONED_ARTICLES}) WHERE section_name NOT NULL AND {condition}")
+    rows = sql_rows(data_dir, f"FROM ({SECTIONED_ARTICLES}) WHERE section_name NOT NULL AND {condition}")
     return Counter(row["section_name"] for row in rows)
 
 
@@ -53,7 +54,8 @@ def test_fitting_to_counts_equals_fitting_to_the_articles(spark, awkward_dir, fe
 def test_a_reloaded_model_scores_odd_rows_and_ignores_their_label(spark, results):
     training = [("Sports", "late goal", None, ""), ("", "new play", "stage", None), (None, "goal", "goal", "Metro")]
     model.save_classifier(results, model.train_classifier(frame(spark, FEATURES, training)))
-    unseen = [("", "GOAL!", None, "New"), ("Unknown", "GOAL!", None, "New"), (None, None, None, None), (None, "", "Stage", "")]
+    unseen = [("", "GOAL!", None, "New"), ("Unknown", "GOAL!", None, "New")]
+    unseen += [(None, None, None, None), (None, "", "Stage", "")]
     scored = rows_of(model.predict_section(model.load_classifier(results), frame(spark, FEATURES, unseen)))
     assert [row["predicted_section_name"] for row in scored if row["abstract"] is not None] == ["Sports", "Sports", ""]
     assert scored[0]["probabilities"] == scored[1]["probabilities"]
@@ -77,7 +79,7 @@ def test_metrics_count_missing_predictions_as_wrong_and_round_halves_up(spark):
 def test_every_training_row_gets_a_consistent_prediction(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     predictions = scoring.predict_sections(spark, data_dir)
-    training = sql_rows(data_dir, f"SELECT _id, section_name, news_desk FROM ({TRAINING_ROWS}) WHERE section_name NOT NULL")
+    training = sql_rows(data_dir, LABELLED_TRAINING_ROWS)
     assert training
     assert_same_rows(predictions.select("_id", "section_name", "news_desk"), training)
     sections = {row["section_name"] for row in training}
@@ -91,7 +93,7 @@ def test_every_training_row_gets_a_consistent_prediction(spark, request, tables)
 
 def test_training_halves_the_errors_of_guessing(spark, sample_dir):
     metrics = rows_of(scoring.classify_sections(spark, sample_dir))
-    sizes = Counter(row["section_name"] for row in sql_rows(sample_dir, TRAINING_ROWS) if row["section_name"] is not None)
+    sizes = Counter(row["section_name"] for row in sql_rows(sample_dir, LABELLED_TRAINING_ROWS))
     assert {row["group_name"]: row["actual_count"] for row in metrics} == sizes
     assert sum(row["incorrect_predictions"] for row in metrics) <= (sizes.total() - max(sizes.values())) / 2
     assert metrics == sorted(metrics, key=lambda row: -row["correct_predictions"])
@@ -187,7 +189,8 @@ def test_telling_features_carry_the_models_own_weights(spark, sample_dir):
     assert {row["section_name"] for row in rows} == set(sections)
     for row in rows:
         token = model.DESK_PREFIX * (row["feature_kind"] == "desk") + row["feature"]
-        assert row["log_likelihood"] == pytest.approx(weights[sections.index(row["section_name"]), vocabulary.index(token)])
+        weight = weights[sections.index(row["section_name"]), vocabulary.index(token)]
+        assert row["log_likelihood"] == pytest.approx(weight)
 
 
 @pytest.mark.parametrize(

@@ -15,12 +15,12 @@ from tests.support import assert_same_rows, sql_rows
 def test_a_store_is_built_repaired_and_reported_on(spark, awkward_dir, tmp_path):
     write_history_csv(read_deliveries(spark, awkward_dir, "archive_rows"), f"{tmp_path}/history")
     land_archive(read_deliveries(spark, awkward_dir, "monthly_docs"), f"{tmp_path}/archive")
-    read_deliveries(spark, awkward_dir, "daily_pages").write.parquet(f"{tmp_path}/pages")
+    read_deliveries(spark, awkward_dir, "daily_pages").write.json(f"{tmp_path}/pages")
     store, results = f"--store={tmp_path}/store", f"--results={tmp_path}/results"
     for arguments in (
         ["backfill", store, f"--source={tmp_path}/history"],
         ["load-month", store, f"--source={tmp_path}/archive", "--run-date=2024-01-01"],
-        ["load-feed", store, f"--source={tmp_path}/pages", f"--checkpoint={tmp_path}/checkpoint"],
+        ["load-feed", store, f"--source={tmp_path}/pages", f"--checkpoint={tmp_path}/checkpoint", "--file-format=json"],
         ["repair", store],
         ["month-end", store, results, f"--source={tmp_path}/archive", "--run-date=2024-05-01"],
         ["check", store],

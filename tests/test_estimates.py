@@ -38,7 +38,8 @@ def test_reach_is_within_five_percent(spark, data_dir):
             LEFT JOIN article_keywords USING (article_id) LEFT JOIN keywords USING (keyword_id)
         GROUP BY ALL""",
     )
-    found = {(row["section_name"], row["pub_year"]): row for row in rows_of(estimates.approx_section_reach(spark, data_dir))}
+    rows = rows_of(estimates.approx_section_reach(spark, data_dir))
+    found = {(row["section_name"], row["pub_year"]): row for row in rows}
     assert len(found) == len(exact)
     for truth in exact:
         row = found[truth["section_name"], truth["pub_year"]]
@@ -48,7 +49,8 @@ def test_reach_is_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    exact = sql_rows(data_dir, "SELECT type_of_material, list(word_count) AS counts FROM articles WHERE word_count NOT NULL GROUP BY ALL")
+    listed = "SELECT type_of_material, list(word_count) AS counts FROM articles WHERE word_count NOT NULL GROUP BY ALL"
+    exact = sql_rows(data_dir, listed)
     found = {row["type_of_material"]: row for row in rows_of(estimates.approx_word_count_quantiles(spark, data_dir))}
     assert len(found) == len(exact)
     for truth in exact:
@@ -61,7 +63,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_frequent_terms_are_all_found_and_rare_ones_never(spark, data_dir):
-    counted = "SELECT keyword_name, keyword_value, count(*) AS n FROM article_keywords JOIN keywords USING (keyword_id) GROUP BY ALL"
+    counted = """SELECT keyword_name, keyword_value, count(*) AS n
+        FROM article_keywords JOIN keywords USING (keyword_id) GROUP BY ALL"""
     exact = {(row["keyword_name"], row["keyword_value"]): row["n"] for row in sql_rows(data_dir, counted)}
     total = sum(exact.values())
     rows = rows_of(estimates.approx_frequent_keywords(spark, data_dir))

@@ -62,7 +62,8 @@ def test_instants_are_written_in_utc_even_inside_a_daylight_saving_gap(spark):
 
 def test_counts_round_half_up_and_junk_becomes_null(spark):
     cases = {"1200.0": 1200, "0.0": 0, "100": 100, "812.5": 813, "812.49": 812, "2147483647.4": 2**31 - 1}
-    check(spark, numbers.rounded_count, cases | dict.fromkeys(["", "n/a", "NaN", "1e3", " 7", "2147483647.5", "9" * 60]))
+    junk = ["", "n/a", "NaN", "1e3", " 7", "2147483647.5", "9" * 60]
+    check(spark, numbers.rounded_count, cases | dict.fromkeys(junk))
 
 
 def test_integers_are_a_sign_and_ascii_digits(spark):
@@ -77,7 +78,8 @@ def test_numbers_are_always_finite(spark):
 
 
 def test_folding_ignores_case_and_accents_but_not_spaces_or_punctuation(spark):
-    alike = [["Ren\u00e9e", "RENE\u0301E", "renee"], ["Stra\u00dfe", "STRASSE"], ["\u039f\u03b4\u03cc\u03c2", "\u039f\u0394\u039f\u03a3"]]
+    alike = [["Ren\u00e9e", "RENE\u0301E", "renee"], ["Stra\u00dfe", "STRASSE"]]
+    alike += [["\u039f\u03b4\u03cc\u03c2", "\u039f\u0394\u039f\u03a3"]]
     apart = ["O'Neil", "ONeil", "O Neil", "O\u00a0Neil", "O Neil "]
     assert [len(set(apply(spark, text.fold_case_and_accents, names))) for names in alike] == [1, 1, 1]
     assert len(set(apply(spark, text.fold_case_and_accents, apart))) == len(apart)
@@ -97,20 +99,29 @@ def test_json_must_be_complete_and_alone(spark):
 def test_no_prefix_of_a_json_body_is_complete(spark):
     body = json.dumps({"a": [{"b": [1, {"c": "}]"}], "d": {"e": None}}, {"b": []}], "z": {"y": 12}})
     schema = StructType.fromDDL("a array<struct<b: array<string>, d: struct<e: int>>>")
-    parsed = apply(spark, lambda value: serialized.from_whole_json(value, schema), [body[:n] for n in range(len(body) + 1)])
+    prefixes = [body[:n] for n in range(len(body) + 1)]
+    parsed = apply(spark, lambda value: serialized.from_whole_json(value, schema), prefixes)
     assert [n for n, value in enumerate(parsed) if value] == [len(body)]
 
 
 @batches_of_examples
 @given(st.lists(st.fixed_dictionaries({name: st.none() | tricky_text for name in HEADLINE.names}), min_size=8))
 def test_whatever_python_writes_is_read_back(spark, headlines):
-    cells = [spell({"live": False, **headline, "more": [True, 1.5e-7]}) for spell in (repr, ascii) for headline in headlines]
+    padded = [{"live": False, **headline, "more": [True, 1.5e-7]} for headline in headlines]
+    cells = [*map(repr, padded), *map(ascii, padded)]
     assert apply(spark, lambda cell: serialized.from_python_literal(cell, HEADLINE), cells) == headlines * 2
 
 
 @pytest.mark.parametrize(
     "title",
-    [r"'\a\b\f\v\0\101\777'", r"'\d \/ \"'", "'one \\\ntwo'", "'raw\ttab'", r"'\U0001F600\U00000027\x22\x5c'", r"'\\x41\\'"],
+    [
+        r"'\a\b\f\v\0\101\777'",
+        r"'\d \/ \"'",
+        "'one \\\ntwo'",
+        "'raw\ttab'",
+        r"'\U0001F600\U00000027\x22\x5c'",
+        r"'\\x41\\'",
+    ],
 )
 def test_escapes_that_python_reads_but_never_writes(spark, title):
     cell = f"{{ 'main' : {title} ,\n }}"
@@ -122,7 +133,8 @@ def test_escapes_that_python_reads_but_never_writes(spark, title):
 def test_a_cell_must_be_wholly_a_list_of_dicts(spark):
     whole = repr([{"name": "subject", "value": "Options: None, it's }]", "rank": 1, "major": None}])
     damaged = [whole[:n] for n in range(len(whole))] + [whole + " and more", whole + "]", f"{whole}, {whole}"]
-    damaged += ["12", "None", "[None]", "['a']", "[[]]", "[,]", "{'name': 'a'}", "[{'name': null}]", r"[{'name': '\xZ'}]"]
+    damaged += ["12", "None", "[None]", "['a']", "[[]]", "[,]"]
+    damaged += ["{'name': 'a'}", "[{'name': null}]", r"[{'name': '\xZ'}]"]
     cases = {whole: ast.literal_eval(whole), "[]": [], "[{}]": [dict.fromkeys(KEYWORD.names)]}
     check(spark, lambda cell: serialized.from_python_dicts(cell, KEYWORD), cases | dict.fromkeys(damaged))
 

@@ -35,7 +35,8 @@ def test_overlapping_batches_add_each_article_once_from_its_first_edition(spark,
 
     load_archive_documents(store, batch(("a", "A"), ("b", "B")))
     load_archive_documents(store, batch(("b", "B revised"), ("c", "C"), ("c", "C revised"), ("", "no id")))
-    assert values_of(added_articles(store), "_id", "highlight_id", "main") == [("a", 1, "A"), ("b", 2, "B"), ("c", 3, "C")]
+    added = values_of(added_articles(store), "_id", "highlight_id", "main")
+    assert added == [("a", 1, "A"), ("b", 2, "B"), ("c", 3, "C")]
     assert store.read("sections").count() == 1
     require_integrity(store)
 
@@ -50,7 +51,7 @@ def test_a_replay_writes_nothing(spark, store, awkward_dir):
 def test_known_keys_take_their_lowest_id_and_new_ones_follow_the_highest(spark, tmp_path):
     stored = [{"keyword_id": i, "keyword_name": "subject", "keyword_value": "Rain"} for i in (8, 3)]
     store = Store(spark, write_tables(tmp_path, keywords=stored))
-    keywords = [{"name": "subject", "value": value, "rank": 1, "major": "N"} for value in ("Snow", "Rain", "Hail", "Snow")]
+    keywords = [{"name": "subject", "value": value, "rank": 1} for value in ("Snow", "Rain", "Hail", "Snow")]
     load = load_archive_documents(store, archive_documents(spark, {"_id": "a", "keywords": keywords}))
     assert values_of(store.read("keywords", [load]), "keyword_id", "keyword_value") == [(9, "Snow"), (10, "Hail")]
     assert values_of(store.read("article_keywords"), "keyword_id") == [(3,), (9,), (10,)]
@@ -62,7 +63,8 @@ def test_known_keys_take_their_lowest_id_and_new_ones_follow_the_highest(spark,
     ids=["monthly", "daily", "history"],
 )
 def test_each_route_has_its_own_keys(spark, store, route, sections, keywords, rankings):
-    persons = [("Ada", None, "Lim", 2), ("Ada", "", "Lim", 1), ("Ada", None, "Lim"), ("Ada", "B.", "Lim", 3), ("Cy", "", "", 4)]
+    persons = [("Ada", None, "Lim", 2), ("Ada", "", "Lim", 1), ("Ada", None, "Lim")]
+    persons += [("Ada", "B.", "Lim", 3), ("Cy", "", "", 4)]
     uses = [{"name": "subject", "value": "Rain", "rank": rank} for rank in (1, 2, 2)]
     documents = archive_documents(
         spark, {"_id": "a", "subsection_name": "Europe", "keywords": uses}, {"_id": "b", "byline": byline(*persons)}

@@ -28,7 +28,9 @@ def test_each_kind_of_evidence(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         authors=[{"authorid": name, "lastname": name} for name in ("two", "cook", "one desk", "father and son")],
-        sections=[{"section_id": n, "section_name": name, "news_desk": desk} for n, (name, desk) in enumerate(SECTIONS)],
+        sections=[
+            {"section_id": n, "section_name": name, "news_desk": desk} for n, (name, desk) in enumerate(SECTIONS)
+        ],
         keywords=[{"keyword_id": n, "keyword_value": f"term {n}"} for n in (1, 2)],
         articles=[{"_id": i, "pub_date": year and datetime(year, 6, 1, tzinfo=UTC)} for i, _, _, year, _ in articles],
         article_facts=[{"article_id": i, "section_id": section} for i, _, section, _, _ in articles],
@@ -67,7 +69,8 @@ def test_authors_of_different_sections_who_are_given_one_name_come_apart(spark,
     for row in rows:
         if row["authorid"] in merged:
             true_authors[row["person_id"]][row["authorid"]] += 1
-    purity = sum(max(found.values()) for found in true_authors.values()) / sum(map(Counter.total, true_authors.values()))
+    in_majority = sum(max(found.values()) for found in true_authors.values())
+    purity = in_majority / sum(map(Counter.total, true_authors.values()))
     untouched = {row["authorid"]: row["namesakes"] for row in rows if row["authorid"] not in merged}
     assert len(couples) >= 10
     assert purity >= 0.8
@@ -77,5 +80,7 @@ def test_authors_of_different_sections_who_are_given_one_name_come_apart(spark,
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_every_credit_goes_to_exactly_one_person(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    credits = "SELECT DISTINCT authorid, articleid FROM article_authors JOIN authors USING (authorid) JOIN articles ON articleid = _id"
-    assert_same_rows(split_namesake_authors(spark, data_dir).select("authorid", "articleid"), sql_rows(data_dir, credits))
+    credits = """SELECT DISTINCT authorid, articleid
+        FROM article_authors JOIN authors USING (authorid) JOIN articles ON articleid = _id"""
+    assigned = split_namesake_authors(spark, data_dir).select("authorid", "articleid")
+    assert_same_rows(assigned, sql_rows(data_dir, credits))

@@ -3,7 +3,6 @@
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newslake.operators import cleaning, keys, numbering, ranking

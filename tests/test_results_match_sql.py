@@ -39,7 +39,6 @@ from newslake.plans import (
     deliveries_sql,
     keywords,
     keywords_sql,
-    namesakes,
     reports_sql,
 )
 from newslake.session import run_together

@@ -38,7 +38,8 @@ def test_landed_documents_come_back_unchanged_and_from_one_month_only(spark, awk
 def test_unnumbered_documents_arrive_in_file_order(spark, tmp_path, multi_line):
     folder = tmp_path / "year=2024" / "month=04"
     folder.mkdir(parents=True)
-    (folder / "1.json").write_text(response(*"zyx", indent=2) if multi_line else f"{response('z', 'y')}\n{response('x')}")
+    first = response(*"zyx", indent=2) if multi_line else response("z", "y") + "\n" + response("x")
+    (folder / "1.json").write_text(first)
     (folder / "2.json").write_text(response(*"wvutsrq"))
     documents = read_archive_month(spark, str(tmp_path), Month(2024, 4), multi_line)
     assert "".join(row["_id"] for row in rows_of(documents.orderBy("arrival").select("_id"))) == "zyxwvutsrq"
@@ -63,20 +64,23 @@ def test_a_foreign_history_file_is_read_by_header_and_numbered_in_order(spark, t
     with open(tmp_path / "history.csv", "w", newline="") as file:
         csv.writer(file).writerows([["abstract", "multimedia", "id"], ["two\nlines", "[]", "z"], ["None", "", "a"]])
     rows = read_history_csv(spark, str(tmp_path / "history.csv"), id_column="id")
-    assert values_of(rows, "row_no", "_id", "abstract", "byline") == [(1, "z", "two\nlines", None), (2, "a", "None", None)]
+    found = values_of(rows, "row_no", "_id", "abstract", "byline")
+    assert found == [(1, "z", "two\nlines", None), (2, "a", "None", None)]
 
 
 def test_export_files_are_imported_like_recorded_lines(spark, results, tmp_path):
     article = '"Rain,\nagain",1200.0,url,A,uri,1,7,Wire,article,News,Lead,1999-12-31 23:00:00-04:00,Abstract,a1,3\n'
     (tmp_path / "article.csv").write_text(article + "too,short\n" + article.replace("Rain", "Snow"))
     (tmp_path / "section.csv").write_text("World,,Foreign,1\n")
-    (tmp_path / "keywords.csv").write_bytes(b"keyword_id,a,b,c,d,e\r\n1,subject,Rain,1,N,a1\r\n2,subject,Hail,2,N,a2\r\n")
+    keywords = b"keyword_id,a,b,c,d,e\r\n1,subject,Rain,1,N,a1\r\n2,subject,Hail,2,N,a2\r\n"
+    (tmp_path / "keywords.csv").write_bytes(keywords)
     exports = Exports.from_files(spark, str(tmp_path))
     import_articles(results, exports)
     import_keywords(results, exports)
     kept = values_of(results.read("articles"), "_id", "snippet", "word_count", "pub_date")
     assert kept == [("a1", "Rain,\nagain", 1200, date(1999, 12, 31))]
-    assert values_of(results.read("article_rejects").drop("line_text")) == [(2, "malformed", None), (3, "repeated_id", 1)]
+    refused = values_of(results.read("article_rejects").drop("line_text"))
+    assert refused == [(2, "malformed", None), (3, "repeated_id", 1)]
     assert values_of(results.read("keywords"), "keyword_id", "article_id") == [(1, "a1"), (2, "a2")]
     assert values_of(results.read("article_keywords")) == [("a1", 1)]
 

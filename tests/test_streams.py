@@ -63,7 +63,8 @@ def test_a_new_checkpoint_starts_the_table_afresh(spark, results, awkward_dir, f
     read_deliveries(spark, awkward_dir, "daily_pages").repartition(5).write.parquet(folders[0])
     for checkpoint in ("one", "two"):
         totals.start_section_counts(results, folders[0], f"{folders[1]}/{checkpoint}").awaitTermination()
-    assert_same_rows(results.read("daily_section_counts"), sql_rows(awkward_dir, totals_sql.STREAM_DAILY_SECTION_COUNTS))
+    expected = sql_rows(awkward_dir, totals_sql.STREAM_DAILY_SECTION_COUNTS)
+    assert_same_rows(results.read("daily_section_counts"), expected)
 
 
 def test_failed_polls_are_quarantined_as_received(spark, awkward_dir, tmp_path):
