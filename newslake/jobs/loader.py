@@ -63,14 +63,15 @@ class Load:
     pending: PendingLoad
     loaded_at: datetime | None
 
-    def add(self, table: str, rows: DataFrame) -> None:
-        """Hand in the rows that the table gains."""
-        self.pending.add(table, rows.withColumn("loaded_at", F.lit(self.loaded_at)))
+    def add(self, **gains: DataFrame) -> None:
+        """Hand in the rows that each named table gains, stamped with the load time."""
+        stamped = {table: rows.withColumn("loaded_at", F.lit(self.loaded_at)) for table, rows in gains.items()}
+        run_together(self.store.spark, [partial(self.pending.add, table, rows) for table, rows in stamped.items()])
 
 
 def add_articles(load: Load) -> None:
     """One article per document."""
-    load.add("articles", load.documents)
+    load.add(articles=load.documents)
 
 
 def add_authors(load: Load) -> None:
@@ -78,8 +79,7 @@ def add_authors(load: Load) -> None:
     persons = load.route.credited_persons(load.documents)
     authors = resolve_authors(persons, load.store.read("authors"), load.pending.label, load.scratch)
     credits = persons.groupBy(F.col("_id").alias("articleid"), *AUTHOR_NAMES).agg(load.route.ranking().alias("ranking"))
-    load.add("authors", authors.where("is_new"))
-    load.add("article_authors", lookup(credits, authors, AUTHOR_NAMES))
+    load.add(authors=authors.where("is_new"), article_authors=lookup(credits, authors, AUTHOR_NAMES))
 
 
 def add_keywords(load: Load) -> None:
@@ -100,29 +100,28 @@ def add_keyword_uses(load: Load, uses: DataFrame) -> None:
         resolved = resolve_numbered(described, stored, key, "keyword_id", load.scratch)
         keywords = resolved.where("is_new")
         links = lookup(uses.select("article_id", *key).distinct(), resolved.select(*key, "keyword_id"), key)
-    load.add("keywords", keywords)
-    load.add("article_keywords", links)
+    load.add(keywords=keywords, article_keywords=links)
 
 
 def add_facts(load: Load) -> None:
     """The sections that the store lacks, and for each document a headline of its own and a fact."""
     key = load.route.section_key
 
-    def add_sections() -> DataFrame:
+    def resolve_sections() -> DataFrame:
         uses = load.documents.select("arrival", *key)
-        resolved = resolve_numbered(uses, load.store.read("sections"), key, "section_id", load.scratch)
-        load.add("sections", resolved.where("is_new"))
-        return resolved
+        return resolve_numbered(uses, load.store.read("sections"), key, "section_id", load.scratch)
 
-    def add_headlines() -> DataFrame:
+    def number_headlines() -> DataFrame:
         rows = flatten_headline(load.documents, ["_id", "arrival", *key]).withColumnRenamed("_id", "article_id")
         after = highest_id(load.store.read("headlines"), "highlight_id")
-        numbered = assign_sequential_ids(rows, "highlight_id", ["arrival"], load.scratch, after)
-        load.add("headlines", load.route.with_defaults(numbered, HEADLINE_FIELDS))
-        return numbered
-
-    sections, headlines = run_together(load.store.spark, [add_sections, add_headlines])
-    load.add("article_facts", lookup(headlines, sections, key))
+        return assign_sequential_ids(rows, "highlight_id", ["arrival"], load.scratch, after)
+
+    sections, headlines = run_together(load.store.spark, [resolve_sections, number_headlines])
+    load.add(
+        sections=sections.where("is_new"),
+        headlines=load.route.with_defaults(headlines, HEADLINE_FIELDS),
+        article_facts=lookup(headlines, sections, key),
+    )
 
 
 ALL_STEPS = (add_articles, add_authors, add_keywords, add_facts)

@@ -1,12 +1,16 @@
 """Consecutive integer ids for tables of any size."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslake.sources.folders import Scratch
 
+# ``monotonically_increasing_id`` holds the record number in this many low bits, and the partition above them.
+_RECORD_BITS = 33
+
 
 def highest_id(table: DataFrame, id_column: str) -> int:
     """The id after which new ones start; 0 for an empty table."""
@@ -19,15 +23,12 @@ def assign_sequential_ids(
     """Number the rows ``after + 1``, ``after + 2`` and so on by ``order``, which must leave no ties.
 
     A window over the whole table would run in one task. Here a distributed sort numbers each of its ranges
-    separately, and the result is saved so that a lost executor cannot change it. One count per range then
-    tells how far to shift that range's numbers.
+    separately, and the result is saved so that a lost executor cannot change it. If there are several ranges,
+    one count for each then tells how far to shift its numbers.
     """
-    placed = scratch.save(
-        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    )
-    ranges = sorted(placed.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect())
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
-    for index, first_slot, size in ranges:
-        shifts[index] = after + 1 - first_slot
-        after += size
-    return placed.withColumn(id_column, F.col("_slot") + F.lit(shifts)[F.col("_range")]).drop("_range", "_slot")
+    placed = scratch.save(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
+    own_range, in_range = F.shiftright("_slot", _RECORD_BITS).cast("int"), F.col("_slot") % (1 << _RECORD_BITS)
+    sizes = dict(placed.groupBy(own_range).count().collect()) if len(placed.inputFiles()) > 1 else {}
+    rows_before = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
+    offset = F.lit(rows_before)[own_range] if sizes else 0
+    return placed.withColumn(id_column, in_range + offset + after + 1).drop("_slot")

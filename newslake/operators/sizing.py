@@ -4,24 +4,22 @@ import math
 
 from pyspark.sql import DataFrame
 
-# Below this much compressed input, starting a task costs more than parsing it.
-_BYTES_PER_TASK = 160 * 1024
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``, which for a scan rests on the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, min_task_kb: int = 160) -> DataFrame:
     """Deal out a scan of only a few files over the cluster, ahead of work that is costly per row.
 
     A Parquet row group or a CSV file with line breaks in its cells goes to a single task, however long it
     takes to parse. Input with a file for every core is left as it is, and so is a stream.
+    ``min_task_kb`` is the least compressed input that is worth a task of its own.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     files = 0 if rows.isStreaming else len(rows.inputFiles())
     if not 0 < files < cores:
         return rows
-    tasks = min(cores, math.ceil(estimated_bytes(rows) / _BYTES_PER_TASK))
+    tasks = min(cores, math.ceil(estimated_bytes(rows) / 1024 / min_task_kb))
     return rows.repartition(tasks) if tasks > files else rows

@@ -10,6 +10,8 @@ from newslake.functions.serialized import from_whole_json
 from newslake.operators.sizing import spread
 from newslake.schemas import DELIVERY_TABLES, DOCUMENT, DOCUMENT_FIELDS, response_of
 
+_MIN_TASK_KB = 400
+
 
 def page_documents(fields: Sequence[str] = DOCUMENT_FIELDS) -> Column:
     """A page's documents, of which only ``fields`` are parsed.
@@ -26,7 +28,7 @@ def feed_documents(pages: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS) ->
     ``position`` is the place on the page, from 1, and ``arrival`` orders documents by poll and position.
     """
     documents = F.posexplode(page_documents(fields)).alias("offset", "doc")
-    listed = spread(pages).select("poll_id", "fetched_at", documents)
+    listed = spread(pages, _MIN_TASK_KB).select("poll_id", "fetched_at", documents)
     return listed.selectExpr(
         "struct(poll_id, offset) as arrival", "poll_id", "fetched_at", "offset + 1 as position", "doc.*"
     )
@@ -50,7 +52,7 @@ def land_in_waves(pages: DataFrame, landing: str, waves: int = 3) -> Iterator[in
     """
     shares = [wave / waves for wave in range(1, waves + 1)]
     last_polls = pages.agg(F.percentile_approx("poll_id", shares)).first()[0] or [0] * waves
-    waiting = pages = spread(pages)
+    waiting = pages = spread(pages, waves * _MIN_TASK_KB)
     for wave, last_poll in enumerate(last_polls, start=1):
         due = waiting if wave == waves else waiting.where(F.col("poll_id") <= last_poll)
         due.write.mode("append").parquet(landing)
