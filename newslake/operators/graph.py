@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.operators.keys import lookup, with_group_size
-from newslake.operators.overlaps import with_partners
+from newslake.operators.overlaps import both_ways, member_pairs, partner_counts
 from newslake.sources.folders import Scratch, materialize
 
 _ITERATIONS_PER_SAVE = 5
-# An id and a score each: some tens of megabytes.
-_MAX_BROADCAST_SCORES = 250_000
+# Two numbers each, so some tens of megabytes as a hash table.
+_MAX_BROADCAST_SCORES = 500_000
 
 
 def star_edges(memberships: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -61,41 +61,50 @@ def label_components(nodes: DataFrame, key: str, edges: DataFrame, label: str) -
     return with_group_size(labelled.withColumn(label, F.coalesce(label, key)), [label], "group_size")
 
 
-def _hops(shared: DataFrame, members: DataFrame, direct: bool) -> list[DataFrame]:
-    """The tables of ``source``, ``target`` and ``weight`` along which, in turn, scores reach the partners.
+def _direct_hop(memberships: DataFrame, members: DataFrame) -> DataFrame:
+    """The part of each member's score that goes to each partner."""
+    common = both_ways(member_pairs(memberships).groupBy("a", "b").count())
+    weighted = common.join(members.selectExpr("node as a", "ties"), "a")
+    return weighted.selectExpr("a as source", "b as target", "count / ties as weight")
 
-    Unless they go ``direct``, they go through the groups. A group hands its members' summed shares back to
-    each of them, their own included; a private group with a negative weight takes that part away again.
+
+def _hops_through_groups(memberships: DataFrame, members: DataFrame) -> list[DataFrame]:
+    """The same flow in two hops, without pairs.
+
+    A group hands its members' summed shares back to each of them, their own included; a private group with a
+    negative weight takes that part away again.
     """
-    if direct:
-        ties = with_partners(shared, shared).groupBy("a", "b").count()
-        weighted = lookup(ties, members.withColumnRenamed("member", "a"), ["a"])
-        return [weighted.selectExpr("a as source", "b as target", "count / ties as weight")]
-    common = shared.join(members, "member").selectExpr("member", "ties", "concat('+', group) as hub", "1L as weight")
-    private = members.selectExpr("member", "ties", "concat('-', member) as hub", "-groups as weight")
-    routes = common.union(private)
+    nodes = members.selectExpr("node as member", "ties", "groups")
+    common = memberships.join(nodes, "member").selectExpr("member", "ties", "'+' || group as hub", "1L as weight")
+    routes = common.union(nodes.selectExpr("member", "ties", "'-' || member", "-groups"))
     return [
         routes.selectExpr("member as source", "hub as target", "1 / ties as weight"),
         routes.selectExpr("hub as source", "member as target", "weight"),
     ]
 
 
-def page_rank(shared: DataFrame, iterations: int, damping: float, max_fan_out: int = 4) -> DataFrame:
-    """The PageRank ``score`` of each ``member`` of some ``shared_groups``, weighted by groups in common.
+def page_rank(memberships: DataFrame, iterations: int, damping: float, max_fan_out: int = 4) -> DataFrame:
+    """Each ``member`` that shares a ``group``, with its ``partners`` and a ``score`` weighted by common groups.
 
     An iteration is linear in the memberships: scores flow along pairs only if those number at most
-    ``max_fan_out`` per membership, and otherwise through the groups. They are broadcast only if the members
-    have been counted and are few enough.
+    ``max_fan_out`` per membership, and otherwise through the groups. Members travel as integers, and their
+    scores are broadcast only if they have been counted and are few enough.
     """
-    with Scratch(shared.sparkSession) as scratch:
-        ties = F.sum(F.col("group_size") - 1).alias("ties")
-        members = scratch.save(shared.groupBy("member").agg(ties, F.count("*").alias("groups")))
-        size, pairs, memberships = members.agg(F.count("*"), F.sum("ties"), F.sum("groups")).first()
+    with Scratch(memberships.sparkSession) as scratch:
+        shared = scratch.save(with_group_size(memberships, ["group"], "size").where("size > 1"))
+        totals = shared.groupBy("member").agg(F.sum(F.col("size") - 1).alias("ties"), F.count("*").alias("groups"))
+        members = scratch.save(totals.withColumn("node", F.monotonically_increasing_id()))
+        size, pairs, rows = members.agg(F.count("*"), F.sum("ties"), F.sum("groups")).first()
         if not size:
-            return shared.select("member", F.lit(0.0).alias("score"))
-        hops = [scratch.save(hop) for hop in _hops(shared, members, direct=pairs <= max_fan_out * memberships)]
+            return memberships.limit(0).selectExpr("member", "0L as partners", "0D as score")
 
-        scores = members.select(F.col("member").alias("source"), F.lit(1 / size).alias("score"))
+        numbered = scratch.save(shared.join(members, "member").selectExpr("group", "node as member"))
+        direct = pairs <= max_fan_out * rows
+        hops = [_direct_hop(numbered, members)] if direct else _hops_through_groups(numbered, members)
+        hops = [scratch.save(hop.hint("rebalance", "target")) for hop in hops]
+        partners = hops[0].groupBy("target").count() if direct else partner_counts(numbered)
+
+        scores = members.select(F.col("node").alias("source"), F.lit(1 / size).alias("score"))
         for done in range(iterations):
             if done and done % _ITERATIONS_PER_SAVE == 0:
                 scores = scratch.save(scores)
@@ -105,4 +114,6 @@ def page_rank(shared: DataFrame, iterations: int, damping: float, max_fan_out: i
                 passed = lookup(hop, scores, ["source"]).groupBy(F.col("target").alias("source"))
                 scores = passed.agg(F.expr("sum(score * weight) as score"))
             scores = scores.withColumn("score", (1 - damping) / size + damping * F.col("score"))
-        return materialize(scores.withColumnRenamed("source", "member"))
+
+        ranked = members.join(partners.toDF("node", "partners"), "node").join(scores.toDF("node", "score"), "node")
+        return materialize(ranked.select("member", "partners", "score"))

@@ -1,9 +1,12 @@
 """Which members share groups: authors share bylines, terms share articles, articles share terms.
 
-Every function takes distinct rows of ``group`` and ``member``. All are exact and cap nothing; they differ
-in how they avoid listing pairs that the answer does not need.
+``memberships`` are distinct rows of ``group`` and ``member``. Every function here is exact and caps nothing;
+they differ in how they avoid listing pairs that the answer does not need. A group is only ever gathered in
+one task after it has been counted and found to fit a block.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,66 +17,85 @@ from newslake.sources.folders import materialize
 BLOCK_SIZE = 256
 
 
-def shared_groups(memberships: DataFrame) -> DataFrame:
-    """The rows of the groups with two or more members, each with its ``group_size``, computed once."""
-    return materialize(with_group_size(memberships, ["group"], "group_size").where(F.col("group_size") > 1))
+class _Groups(NamedTuple):
+    """Pairs ``a`` < ``b`` for the groups that fit a block; memberships for the others, if there are any."""
 
+    small_pairs: DataFrame
+    large: DataFrame | None
 
-def _block_join(firsts: DataFrame, seconds: DataFrame, block_size: int) -> DataFrame:
-    """Join members ``a`` to members ``b`` by group. Both sides give the group's ``size_a`` and ``size_b``.
 
-    Each side of a large group is cut into blocks, and every pair of blocks is a join key of its own. So no
-    key yields much more than ``block_size`` squared rows, and the group's work spreads over the cluster. The
-    hint rules out a broadcast, for which Spark would go by the size before the blocks are copied.
-    """
+def _split_by_size(memberships: DataFrame, block_size: int) -> _Groups:
+    oversized = materialize(memberships.groupBy("group").count().where(F.col("count") > block_size))
+    small, large = memberships, None
+    if not oversized.isEmpty():
+        small, large = (memberships.join(oversized, "group", how) for how in ("left_anti", "left_semi"))
+    pairs = (
+        small.groupBy("group")
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .selectExpr("group", "members", "posexplode(members) as (place, b)")
+        .selectExpr("group", "explode(slice(members, 1, place)) as a", "b")
+    )
+    return _Groups(pairs, None if large is None else materialize(large))
 
-    def keyed(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_blocks, other_blocks = (F.ceil(F.col(f"size_{side}") / block_size) for side in (own, other))
-        return rows.select(
-            "*",
-            F.pmod(F.xxhash64(own), own_blocks).alias(f"block_{own}"),
-            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"block_{other}"),
-        ).drop("size_a", "size_b")
 
-    paired = keyed(firsts, "a", "b").join(keyed(seconds, "b", "a").hint("merge"), ["group", "block_a", "block_b"])
-    return paired.drop("block_a", "block_b")
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Every row twice, the second time with ``a`` and ``b`` exchanged."""
+    return pairs.selectExpr("stack(2, a, b, b, a) as (a, b)", *pairs.drop("a", "b").columns)
 
 
-def member_pairs(shared: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """One row per group of ``shared_groups`` and two of its members, ``a`` < ``b``, with the group's columns.
+def with_partners(chosen: DataFrame, memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Some ``chosen`` memberships, their member as ``a``, once for every other member ``b`` of the group.
 
-    Only for results that list every such pair themselves.
+    Each side of a large group is cut into blocks, and every pair of blocks is a join key of its own. So no
+    key yields much more than ``block_size`` squared rows, and the group's work spreads over the cluster. The
+    hint rules out a broadcast, for which Spark would go by the size before the blocks are copied.
     """
-    sized = shared.withColumns({"size_a": F.col("group_size"), "size_b": F.col("group_size")})
-    seconds = sized.selectExpr("group", "member as b", "size_a", "size_b")
-    return _block_join(sized.withColumnRenamed("member", "a"), seconds, block_size).where(F.col("a") < F.col("b"))
+    sides = {"a": chosen, "b": memberships.select("group", "member")}
+    blocks = (
+        chosen.selectExpr("group", "'a' as side")
+        .union(memberships.selectExpr("group", "'b'"))
+        .groupBy("group")
+        .agg(*(F.ceil(F.count_if(F.col("side") == side) / block_size).alias(f"blocks_{side}") for side in sides))
+        .where(F.col("blocks_a") > 0)
+    )
 
+    def keyed(own: str, other: str) -> DataFrame:
+        return (
+            lookup(sides[own].withColumnRenamed("member", own), blocks, ["group"])
+            .withColumn(f"block_{own}", F.pmod(F.xxhash64(own), f"blocks_{own}"))
+            .withColumn(f"block_{other}", F.explode(F.sequence(F.lit(0), F.col(f"blocks_{other}") - 1)))
+            .drop("blocks_a", "blocks_b")
+        )
 
-def with_partners(chosen: DataFrame, shared: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Some ``chosen`` rows of ``shared_groups``, their member as ``a``, once for every other member ``b``."""
-    sizes = chosen.groupBy("group").agg(F.count("*").alias("size_a"), F.max("group_size").alias("size_b"))
-    firsts = lookup(chosen.withColumnRenamed("member", "a"), sizes, ["group"])
-    seconds = lookup(shared.selectExpr("group", "member as b"), sizes, ["group"])
-    return _block_join(firsts, seconds, block_size).where(F.col("a") != F.col("b"))
+    paired = keyed("a", "b").join(keyed("b", "a").hint("merge"), ["group", "block_a", "block_b"])
+    return paired.where(F.col("a") != F.col("b")).drop("block_a", "block_b")
 
 
-def frequent_pairs(shared: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The members ``a`` < ``b`` that have at least ``min_shared`` of the ``shared_groups`` in common.
+def member_pairs(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """One row per ``group`` and two of its members, ``a`` < ``b``. Only for results that list every such pair."""
+    pairs, large = _split_by_size(memberships, block_size)
+    return pairs if large is None else pairs.unionByName(with_partners(large, large, block_size).where("a < b"))
+
+
+def frequent_pairs(memberships: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The members ``a`` < ``b`` that have at least ``min_shared`` groups in common, and how many are ``shared``.
 
     The smallest common group of such a pair cannot be among either member's ``min_shared - 1`` largest. So
     those, if they exceed a block, never have their pairs listed: they are only probed for the pairs found
     elsewhere. This is the prefix filter of set-similarity joins.
     """
-    large = shared.where(F.col("group_size") > block_size)
-    if large.isEmpty():
-        counts = member_pairs(shared, block_size).groupBy("a", "b").agg(F.count("*").alias("shared"))
-        return counts.where(F.col("shared") >= min_shared)
 
-    largest = top_rows(large, ["member"], [F.desc("group_size"), "group"], min_shared - 1)
+    def counted(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+    listed, large = _split_by_size(memberships, block_size)
+    if large is None:
+        return counted(listed).where(F.col("shared") >= min_shared)
+
+    largest = top_rows(with_group_size(large, ["group"], "size"), ["member"], [F.desc("size"), "group"], min_shared - 1)
     held_back = materialize(largest.select("group", "member"))
-    remaining = shared.select("group", "member").join(held_back, ["group", "member"], "left_anti")
-    listed = member_pairs(shared_groups(remaining), block_size)
-    candidates = materialize(listed.groupBy("a", "b").agg(F.count("*").alias("shared")))
+    remaining = large.join(held_back, ["group", "member"], "left_anti")
+    candidates = materialize(counted(listed.unionByName(member_pairs(remaining, block_size))))
 
     def held_back_in_common(holder: str, other: str) -> DataFrame:
         probes = candidates.join(held_back.withColumnRenamed("member", holder), holder)
@@ -85,17 +107,21 @@ def frequent_pairs(shared: DataFrame, min_shared: int, block_size: int = BLOCK_S
     return counts.where(F.col("shared") >= min_shared)
 
 
-def partner_counts(shared: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each ``member`` of the ``shared_groups`` with its number of distinct ``partners``.
+def partner_counts(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each ``member`` with its number of distinct ``partners``.
 
     A member's largest group contributes its size without its pairs being listed; only the partners from its
     other groups are looked at one by one.
     """
-    largest = F.max(F.struct("group_size", "group"))
-    homes = shared.groupBy("member").agg(largest["group"].alias("home"), (largest["group_size"] - 1).alias("partners"))
-    away = lookup(shared, homes.drop("partners"), ["member"]).where(F.col("group") != F.col("home"))
-    met_away = with_partners(away, shared, block_size).select("a", "b", "home").distinct()
-    only_away = met_away.join(shared.selectExpr("group as home", "member as b"), ["home", "b"], "left_anti")
+    largest = F.max(F.struct("size", "group"))
+    homes = materialize(
+        with_group_size(memberships, ["group"], "size")
+        .groupBy("member")
+        .agg(largest["group"].alias("home"), (largest["size"] - 1).alias("partners"))
+    )
+    away = memberships.join(homes.drop("partners"), "member").where(F.col("group") != F.col("home"))
+    met_away = with_partners(away, memberships, block_size).select("a", "b", "home").distinct()
+    only_away = met_away.join(memberships.selectExpr("group as home", "member as b"), ["home", "b"], "left_anti")
     counted = homes.drop("home").union(only_away.select("a", F.lit(1)))
     return counted.groupBy("member").agg(F.sum("partners").alias("partners"))
 
@@ -107,29 +133,12 @@ def sharing_two_groups(memberships: DataFrame, wide: int = 32) -> DataFrame:
     finds just the wanted ones: ``n`` common groups give ``n (n - 1) / 2`` matches. A member of more than
     ``wide`` groups would have too many such keys, and is matched group by group instead.
     """
-    spread = materialize(with_group_size(memberships, ["member"], "groups").where(F.col("groups") > 1))
-    is_wide = F.col("groups") > wide
-
-    keys = (
-        spread.where(~is_wide)
-        .groupBy("member")
-        .agg(F.collect_list("group").alias("own"))
-        .select("member", "own", F.explode("own").alias("first"))
-        .select("member", "first", F.explode("own").alias("second"))
-        .where(F.col("first") < F.col("second"))
-    )
-    firsts, seconds = (keys.withColumnRenamed("member", side) for side in "ab")
-    matches = firsts.join(seconds.hint("merge"), ["first", "second"])
-    common_groups = F.round((1 + F.sqrt(1 + 8 * F.count("*"))) / 2).cast("long")
-    among_narrow = matches.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(common_groups.alias("shared"))
-
-    with_wide = (
-        spread.where(is_wide)
-        .select("group", F.col("member").alias("a"))
-        .join(spread.withColumnRenamed("member", "b"), "group")
-        .where(~is_wide | (F.col("a") < F.col("b")))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") > 1)
-    )
-    return among_narrow.union(with_wide).selectExpr("stack(2, a, b, b, a) as (a, b)", "shared")
+    keys, of_wide = _split_by_size(memberships.selectExpr("member as group", "group as member"), wide)
+    firsts, seconds = (keys.toDF(side, "first", "second") for side in "ab")
+    matches = firsts.join(seconds.hint("merge"), ["first", "second"]).where("a < b")
+    pairs = matches.groupBy("a", "b").agg(F.round((1 + F.sqrt(1 + 8 * F.count("*"))) / 2).cast("long").alias("shared"))
+    if of_wide is not None:
+        met = of_wide.toDF("wide", "group").join(memberships, "group").where("wide != member")
+        by_pair = met.groupBy(F.least("wide", "member"), F.greatest("wide", "member"))
+        pairs = pairs.union(by_pair.agg(F.count_distinct("group").alias("shared")).where("shared > 1"))
+    return both_ways(pairs)

@@ -5,33 +5,29 @@ from pyspark.sql import functions as F
 
 from newslake.operators.graph import label_components, page_rank, star_edges
 from newslake.operators.keys import lookup
-from newslake.operators.overlaps import member_pairs, partner_counts, shared_groups
+from newslake.operators.overlaps import member_pairs
 from newslake.plans import views
 from newslake.sources.folders import materialize
 from newslake.sources.store import Store
 
 
-def _bylines(credits: DataFrame) -> DataFrame:
-    return credits.drop("leads").withColumnsRenamed({"article_id": "group", "authorid": "member"})
-
-
 def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which authors share stored articles, how many and over what period.
 
     ``overlap`` is the shared articles' part of those that either author has.
     """
     store = Store(spark, data_dir)
-    bylines = materialize(_bylines(views.credits(store).join(views.articles(store, "pub_date"), "article_id")))
+    credits = materialize(views.credits(store).drop("leads").join(views.articles(store, "pub_date"), "article_id"))
     pairs = (
-        member_pairs(shared_groups(bylines))
+        member_pairs(credits.selectExpr("(article_id, pub_date) as group", "authorid as member"))
         .groupBy(F.col("a").alias("author_a"), F.col("b").alias("author_b"))
         .agg(
             F.count("*").alias("shared_articles"),
-            F.min("pub_date").alias("first_shared"),
-            F.max("pub_date").alias("last_shared"),
+            F.min("group.pub_date").alias("first_shared"),
+            F.max("group.pub_date").alias("last_shared"),
         )
     )
-    output = bylines.groupBy("member").count()
+    output = credits.groupBy("authorid").count()
     for side in "ab":
         pairs = lookup(pairs, output.toDF(f"author_{side}", f"articles_{side}"), [f"author_{side}"])
     overlap = F.expr("shared_articles / (articles_a + articles_b - shared_articles)").alias("overlap")
@@ -48,6 +44,5 @@ def coauthor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_influence(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each author who has coauthors, with their number and a PageRank weighted by shared bylines."""
-    shared = shared_groups(_bylines(views.credits(Store(spark, data_dir))))
-    ranked = partner_counts(shared).join(page_rank(shared, iterations, damping), "member")
-    return ranked.selectExpr("member as authorid", "partners as coauthors", "score")
+    bylines = views.credits(Store(spark, data_dir)).selectExpr("article_id as group", "authorid as member")
+    return page_rank(bylines, iterations, damping).selectExpr("member as authorid", "partners as coauthors", "score")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newslake.functions.dates import month_label, utc_month
 from newslake.operators.graph import connected_components
 from newslake.operators.keys import lookup
-from newslake.operators.overlaps import frequent_pairs, shared_groups, sharing_two_groups
+from newslake.operators.overlaps import frequent_pairs, sharing_two_groups
 from newslake.operators.ranking import top_rows, top_with_ties
 from newslake.plans import views
 from newslake.schemas import TERM
@@ -72,11 +72,10 @@ def _terms_and_counts(store: Store) -> tuple[DataFrame, DataFrame]:
 
 
 def _term_pairs(terms: DataFrame, counts: DataFrame, min_articles: int) -> DataFrame:
-    """The pairs of terms on at least ``min_articles`` articles. Rarer terms are dropped before any pairing."""
+    """The pairs of terms on at least ``min_articles`` articles, with the number that each term is on."""
     frequent = materialize(counts.where(F.col("count") >= min_articles))
-    candidates = terms.join(frequent, "term", "left_semi").selectExpr("article_id as group", "term as member")
     return (
-        frequent_pairs(shared_groups(candidates), min_articles)
+        frequent_pairs(terms.selectExpr("article_id as group", "term as member"), min_articles)
         .selectExpr("a as term_a", "b as term_b", "shared as num_articles")
         .join(frequent.toDF("term_a", "articles_a"), "term_a")
         .join(frequent.toDF("term_b", "articles_b"), "term_b")
@@ -113,7 +112,7 @@ def related_by_rare_keywords(spark: SparkSession, data_dir: str, rare: int = 100
     A term is rare if at most ``rare`` articles have it; a broader one says nothing about a particular story.
     """
     terms, counts = _terms_and_counts(Store(spark, data_dir))
-    specific = lookup(terms, counts.where(F.col("count") <= rare), ["term"], "left_semi")
+    specific = materialize(lookup(terms, counts.where(F.col("count") > rare), ["term"], "left_anti"))
     related = sharing_two_groups(specific.selectExpr("term as group", "article_id as member"))
     closest = top_rows(related, ["a"], [F.desc("shared"), "b"], limit, "related_place")
     return closest.selectExpr("a as article_id", "related_place", "b as related_id", "shared as shared_terms")

@@ -15,7 +15,7 @@ from newslake.functions.dates import utc_year
 from newslake.functions.text import is_filled
 from newslake.operators.cleaning import union_batches
 from newslake.operators.keys import lookup
-from newslake.operators.overlaps import shared_groups, with_partners
+from newslake.operators.overlaps import with_partners
 from newslake.plans import views
 from newslake.schemas import AUTHOR_NAMES
 from newslake.sources.folders import materialize
@@ -73,10 +73,9 @@ def _contested_works(credits: DataFrame, evidence: Evidence) -> DataFrame:
 def _traits(store: Store, credits: DataFrame, works: DataFrame) -> DataFrame:
     """Each work once for every ``trait`` of it: its desk, its year, each coauthor and each term."""
     articles = works.select("article_id").distinct()
-    signed = lookup(credits, articles, ["article_id"]).selectExpr("article_id as group", "name as member")
-    bylines = shared_groups(signed.distinct())
-    own = bylines.join(works.selectExpr("article_id as group", "name as member"), ["group", "member"], "left_semi")
-    coauthors = with_partners(own, bylines).selectExpr("a as name", "group as article_id", "b as coauthor")
+    membership = ["article_id as group", "name as member"]
+    bylines = materialize(lookup(credits, articles, ["article_id"]).selectExpr(*membership).distinct())
+    coauthors = with_partners(works.selectExpr(*membership), bylines).toDF("article_id", "name", "coauthor")
     terms = views.article_terms(store, ["keyword_value"], within=articles)
     sources = {
         "news_desk": works.where(is_filled("news_desk")),

@@ -29,24 +29,19 @@ def memberships(spark, groups):
     return frame(spark, "group string, member string", [(g, m) for g, members in groups.items() for m in members])
 
 
-@pytest.fixture(scope="module")
-def shared(memberships):
-    return overlaps.shared_groups(memberships)
-
-
-def test_blocks_list_each_pair_once(shared, together):
-    pairs = overlaps.member_pairs(shared, block_size=4)
+def test_blocks_list_each_pair_once(memberships, together):
+    pairs = overlaps.member_pairs(memberships, block_size=4)
     assert Counter(values_of(pairs, "a", "b")) == {(a, b): n for (a, b), n in together.items() if a < b}
 
 
 @pytest.mark.parametrize(("min_shared", "block_size"), [(1, 4), (2, 2), (3, 4), (3, 30), (4, 10), (3, 100)])
-def test_frequent_pairs_are_exact_whatever_is_held_back(shared, together, min_shared, block_size):
+def test_frequent_pairs_are_exact_whatever_is_held_back(memberships, together, min_shared, block_size):
     expected = sorted((a, b, n) for (a, b), n in together.items() if a < b and n >= min_shared)
-    assert expected and values_of(overlaps.frequent_pairs(shared, min_shared, block_size)) == expected
+    assert expected and values_of(overlaps.frequent_pairs(memberships, min_shared, block_size)) == expected
 
 
-def test_partners_are_counted_once(shared, together):
-    assert dict(values_of(overlaps.partner_counts(shared, block_size=4))) == Counter(a for a, _ in together)
+def test_partners_are_counted_once(memberships, together):
+    assert dict(values_of(overlaps.partner_counts(memberships, block_size=4))) == Counter(a for a, _ in together)
 
 
 @pytest.mark.parametrize("wide", [1, 5, 100])
@@ -59,14 +54,14 @@ def test_a_huge_group_never_has_its_pairs_listed(spark):
     """Its 200,000 members would make twenty billion pairs."""
     huge = spark.range(200_000).select(F.lit("huge").alias("group"), F.col("id").cast("string").alias("member"))
     small = frame(spark, huge.schema, [(group, member) for group in "xy" for member in ("1", "2", "outsider")])
-    shared = overlaps.shared_groups(huge.union(small))
-    assert values_of(overlaps.frequent_pairs(shared, 3)) == [("1", "2", 3)]
-    partners = overlaps.partner_counts(shared).groupBy("partners").count()
+    memberships = huge.union(small)
+    assert values_of(overlaps.frequent_pairs(memberships, 3)) == [("1", "2", 3)]
+    partners = overlaps.partner_counts(memberships).groupBy("partners").count()
     assert values_of(partners) == [(2, 1), (199_999, 199_998), (200_000, 2)]
 
 
 @pytest.mark.parametrize("max_fan_out", [0, 100], ids=["through groups", "direct"])
-def test_page_rank_equals_the_pairwise_iteration(shared, together, max_fan_out):
+def test_page_rank_equals_the_pairwise_iteration(memberships, together, max_fan_out):
     ties = Counter()
     for (a, _), weight in together.items():
         ties[a] += weight
@@ -76,8 +71,9 @@ def test_page_rank_equals_the_pairwise_iteration(shared, together, max_fan_out):
         for (a, b), weight in together.items():
             received[b] += scores[a] * weight / ties[a]
         scores = {member: 0.2 / len(ties) + 0.8 * received[member] for member in ties}
-    ranked = graph.page_rank(shared, iterations=7, damping=0.8, max_fan_out=max_fan_out)
-    assert dict(values_of(ranked)) == pytest.approx(scores, rel=1e-12)
+    ranked = graph.page_rank(memberships, iterations=7, damping=0.8, max_fan_out=max_fan_out)
+    assert dict(values_of(ranked, "member", "score")) == pytest.approx(scores, rel=1e-12)
+    assert dict(values_of(ranked, "member", "partners")) == Counter(a for a, _ in together)
 
 
 def test_components_of_long_chains_stars_and_loops(spark):
