@@ -47,6 +47,7 @@ def publish_catalog(store: Store, results: Database) -> DataFrame:
 
     Rebalancing has a large month written by many tasks and a small one by a single task, into one file.
     """
+    store.recover()
     catalog = (
         views.articles(store, "pub_date", "word_count")
         .join(_first_facts(store), "article_id", "left")

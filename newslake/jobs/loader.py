@@ -1,5 +1,6 @@
 """The insert-only load that the monthly archive, the daily feed and the history backfill share."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -18,6 +19,8 @@ from newslake.session import run_together
 from newslake.sources.folders import Scratch
 from newslake.sources.store import PendingLoad, Store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Route:
@@ -144,8 +147,10 @@ def load_documents(
     with Scratch(store.spark) as scratch:
         new = scratch.save(new_rows_only(first_editions(documents, "arrival"), store.read("articles"), "_id"))
         if new.isEmpty():
+            log.info("no article is new to %s", store.path)
             return None
         with store.new_load() as pending:
             load = Load(store, route, new, scratch, pending, loaded_at)
             run_together(store.spark, [partial(step, load) for step in steps])
+        log.info("finished load %s into %s", pending.label, store.path)
         return pending.label

@@ -17,7 +17,7 @@ from newslake.session import run_together
 from newslake.sources.archive import Month, land_archive, landed_months, read_archive_month
 from newslake.sources.database import Database
 from newslake.sources.deliveries import read_deliveries
-from newslake.sources.folders import Scratch
+from newslake.sources.folders import Scratch, make_folder
 from newslake.sources.store import Store
 
 DEFAULT_RUN_DATE = date(2024, 5, 1)
@@ -61,17 +61,22 @@ def recorded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_deliveries(spark, data_dir, "monthly_docs").withColumn("arrival", F.col("doc_seq"))
 
 
-def land_recorded_archive(spark: SparkSession, data_dir: str) -> str:
-    """Land the recorded archive documents as responses in a temporary folder, and return its path."""
+def land_recorded_archive(spark: SparkSession, data_dir: str, due: Month | None = None) -> str:
+    """Land the recorded archive documents as responses in a temporary folder, and return its path.
+
+    The month that is ``due`` counts as landed even if it recorded no document.
+    """
     landing = Scratch(spark).folder("archive")
     land_archive(read_deliveries(spark, data_dir, "monthly_docs"), landing)
+    if due:
+        make_folder(spark, due.folder(landing))
     return landing
 
 
 def monthly_load(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Load the month before ``run_date``, and list each added article with its section, headline and links."""
     store = Store(spark, data_dir).working_copy()
-    load = load_previous_month(store, land_recorded_archive(spark, data_dir), run_date)
+    load = load_previous_month(store, land_recorded_archive(spark, data_dir, Month.before(run_date)), run_date)
     return added_articles(store, [load]).select(
         "_id", "pub_date", "word_count", "section_name", "news_desk", "main", "num_authors", "num_keywords"
     )

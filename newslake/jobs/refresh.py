@@ -31,6 +31,7 @@ def refresh_report(store: Store, results: Database, name: str) -> DataFrame:
 
 def refresh_all_reports(store: Store, results: Database) -> dict[str, DataFrame]:
     """Replace all nine tables side by side. One that fails does not hold up the others."""
+    store.recover()
     steps = [partial(refresh_report, store, results, name) for name in REPORTS]
     return dict(zip(REPORTS, run_together(store.spark, steps)))
 

@@ -17,6 +17,7 @@ from newslake.jobs.monthly import (
 from newslake.jobs.refresh import refresh_all_reports
 from newslake.operators.cleaning import union_batches
 from newslake.plans.audits import require_integrity
+from newslake.sources.archive import Month
 from newslake.sources.database import Database
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.store import Store
@@ -53,7 +54,7 @@ def rebuild_store(store: Store, history: DataFrame, documents: DataFrame, pages:
 def month_end_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Run the month-end sequence, and show per section what was added, trained on and predicted correctly."""
     store, results = Store(spark, data_dir).working_copy(), Database.temporary(spark)
-    load = run_month_end(store, results, land_recorded_archive(spark, data_dir), run_date)
+    load = run_month_end(store, results, land_recorded_archive(spark, data_dir, Month.before(run_date)), run_date)
     added = store.read("article_facts", [load]).join(store.read("sections"), "section_id").groupBy("section_name")
     trained = results.read(METRICS).selectExpr(
         "group_name as section_name", "actual_count as training_rows", "correct_predictions"

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslake.operators.keys import first_per_key, lookup
+from newslake.operators.keys import first_per_key, lookup, narrow_to_batch
 from newslake.operators.numbering import assign_sequential_ids, highest_id
 from newslake.schemas import AUTHOR_NAMES
 from newslake.sources.folders import Scratch
@@ -17,7 +17,7 @@ from newslake.sources.folders import Scratch
 
 def _with_stored_id(wanted: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
     """A key may be stored under several ids; the lowest stands for it."""
-    known = stored.groupBy(*key).agg(F.min(id_column).alias(id_column))
+    known = narrow_to_batch(stored, wanted, key).groupBy(*key).agg(F.min(id_column).alias(id_column))
     return lookup(wanted, known, key, "left").withColumn("is_new", F.isnull(id_column))
 
 

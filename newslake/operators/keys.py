@@ -42,17 +42,22 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first")).select(*keys, "_first.*")
 
 
-def new_rows_only(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``stored``.
+def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored``, or only its rows with a key of ``batch`` if it dwarfs the batch.
 
-    An anti-join can only broadcast its right side, so it shuffles every stored key even for a tiny batch.
-    When the store dwarfs the batch, the overlap is found first: that reads the batch twice, but lets Spark
-    broadcast it if it is small enough and merely scan the store.
+    An anti-join or outer join cannot broadcast the side that it keeps, so even a tiny batch would have the
+    whole store shuffled. This reads the batch once more, but lets Spark broadcast it if it is small enough
+    and merely scan the store.
     """
-    known, offered = stored.select(key), batch.select(key)
-    if estimated_bytes(known) > _DWARFS * estimated_bytes(offered):
-        known = known.join(offered, key, "left_semi")
-    return batch.join(known, key, "left_anti")
+    offered = batch.select(*keys)
+    if estimated_bytes(stored.select(*keys)) > _DWARFS * estimated_bytes(offered):
+        return lookup(stored, offered, keys, "left_semi")
+    return stored
+
+
+def new_rows_only(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of ``batch`` whose key is not in ``stored``."""
+    return batch.join(narrow_to_batch(stored, batch, [key]).select(key), key, "left_anti")
 
 
 def enforce_primary_key(rows: DataFrame, keys: Sequence[str], order: str) -> Checked:

@@ -44,5 +44,5 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
         "_first", F.explode(F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_RUN)))
     )
     last = F.least(F.col(times), F.col("_first") + _COPIES_PER_RUN - 1)
-    copies = runs.repartition("_first").withColumn("_copy", F.explode(F.sequence("_first", last)))
+    copies = runs.repartition(*runs.columns).withColumn("_copy", F.explode(F.sequence("_first", last)))
     return copies.drop(times, "_first", "_copy")

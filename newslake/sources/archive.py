@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from newslake.schemas import DOCUMENT, LONG, response_of
-from newslake.sources.folders import list_names
+from newslake.sources.folders import exists, list_names
 
 _NUMBERED_DOCUMENT = StructType([StructField("doc_seq", LONG), *DOCUMENT.fields])
 
@@ -24,9 +24,15 @@ class Month(NamedTuple):
         """The calendar month before the one in which ``run_date`` falls."""
         return cls(run_date.year - 1, 12) if run_date.month == 1 else cls(run_date.year, run_date.month - 1)
 
+    def folder(self, landing: str) -> str:
+        """Where the month's responses are landed. A zero-padded month is read as well."""
+        return f"{landing}/year={self.year}/month={self.month}"
+
 
 def landed_months(spark: SparkSession, landing: str) -> dict[Month, str]:
     """The months that have landed, ascending, each with its folder."""
+    if not exists(spark, landing):
+        raise FileNotFoundError(f"no archive in {landing}")
 
     def numbered(parent: str, prefix: str) -> list[tuple[int, str]]:
         names = [name for name in list_names(spark, parent) if name.startswith(prefix)]
@@ -41,13 +47,15 @@ def landed_months(spark: SparkSession, landing: str) -> dict[Month, str]:
 
 
 def read_archive_month(spark: SparkSession, landing: str, month: Month, multi_line: bool = False) -> DataFrame:
-    """The documents of one month; none if it has not landed. No other month's files are listed or read.
+    """The documents of one month, which must have landed. No other month's files are listed or read.
 
     A file holds one response per line, or with ``multi_line`` a single one in any layout. ``arrival``
     orders the documents by their ``doc_seq`` or, where they carry none, by file name and place in the file.
     """
-    folders = [folder for landed, folder in landed_months(spark, landing).items() if landed == month]
-    responses = spark.read.json(folders, response_of(_NUMBERED_DOCUMENT), multiLine=multi_line, mode="FAILFAST")
+    folder = landed_months(spark, landing).get(month)
+    if folder is None:
+        raise FileNotFoundError(f"{month.folder(landing)} has not landed")
+    responses = spark.read.json(folder, response_of(_NUMBERED_DOCUMENT), multiLine=multi_line, mode="FAILFAST")
     place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
     return (
         responses.select(place.alias("place"), "response")

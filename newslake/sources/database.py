@@ -1,5 +1,6 @@
 """A namespace of Parquet tables in one folder."""
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from newslake.sources.folders import Scratch, exists, list_names, move_folder
 
+log = logging.getLogger(__name__)
+
 
 def sequence_label(number: int) -> str:
     """A folder name that sorts in the order of its number."""
@@ -98,6 +101,7 @@ class Database:
         with self._pending() as pending:
             write(pending.folder(batch or sequence_label(1)))
             move_folder(self.spark, pending.path, self._version_folder(name, self._version(name) + 1))
+        log.info("published %s in %s", name, self.path)
 
     def _version(self, table: str) -> int:
         return max(map(int, list_names(self.spark, f"{self.path}/{table}")), default=0)

@@ -3,12 +3,14 @@
 import pytest
 
 from newslake.jobs import catalog, incremental, refresh
+from newslake.jobs.drills import LoadStopped, StoppingStore
 from newslake.jobs.incremental_sql import INCREMENTAL_REPORT_REFRESH
+from newslake.jobs.monthly import load_archive_documents
 from newslake.plans import dashboards, reports
 from newslake.sources.database import Database
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.store import Store
-from tests.support import assert_same_rows, files_under, rows_of, sql_rows, values_of, write_tables
+from tests.support import archive_documents, assert_same_rows, files_under, rows_of, sql_rows, values_of, write_tables
 
 
 def test_places_are_plain_substrings(spark, tmp_path):
@@ -50,6 +52,12 @@ def test_a_failing_report_keeps_its_table_while_the_others_are_replaced(spark, r
     assert [name for name in refresh.REPORTS if not results.superseded(name)] == ["author_stats"]
 
 
+def test_a_refresh_first_finishes_a_stopped_load(spark, store, results):
+    with pytest.raises(LoadStopped):
+        load_archive_documents(StoppingStore(store, 1), archive_documents(spark, {"_id": "a", "section_name": "Arts"}))
+    assert values_of(refresh.refresh_all_reports(store, results)["articles_by_section"]) == [("Arts", 1)]
+
+
 def test_incremental_counts_survive_a_stop_and_a_repeated_month(spark, results, awkward_dir, monkeypatch):
     documents = read_deliveries(spark, awkward_dir, "monthly_docs")
     december, april = (documents.where(f"archive_month = {month}") for month in (12, 4))

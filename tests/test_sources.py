@@ -31,7 +31,12 @@ def test_landed_documents_come_back_unchanged_and_from_one_month_only(spark, awk
     assert list(landed_months(spark, landing)) == [(2023, 12), (2024, 4)]
     assert all("year=2024/month=4/" in path for path in april.inputFiles())
     assert_same_rows(april.drop("arrival"), rows_of(expected))
-    assert read_archive_month(spark, landing, Month(2024, 5)).isEmpty()
+
+
+def test_a_month_that_has_not_landed_is_an_error_and_not_an_empty_load(spark, tmp_path):
+    for landing in (tmp_path, tmp_path / "misspelt"):
+        with pytest.raises(FileNotFoundError):
+            read_archive_month(spark, str(landing), Month(2024, 5))
 
 
 @pytest.mark.parametrize("multi_line", [False, True])
