@@ -40,10 +40,14 @@ class Evidence:
 
 
 def _named_credits(store: Store) -> DataFrame:
-    """The credits on stored articles. ``name`` is the lowest author id that has the same three names."""
+    """The credits on stored articles. ``name`` is the lowest author id that has the same three names.
+
+    People also work for the sections without a name, so those count as one called ``''``; null is no section.
+    """
     authors = store.read("authors").fillna("", AUTHOR_NAMES).select("authorid", *AUTHOR_NAMES)
     names = lookup(authors, authors.groupBy(*AUTHOR_NAMES).agg(F.min("authorid").alias("name")), AUTHOR_NAMES)
-    articles = views.articles(store, "pub_date").join(views.article_sections(store), "article_id", "left")
+    sections = views.article_sections(store).fillna("", ["section_name"])
+    articles = views.articles(store, "pub_date").join(sections, "article_id", "left")
     credits = lookup(views.credits(store), articles, ["article_id"]).join(names, "authorid")
     return credits.withColumn("year", utc_year("pub_date")).drop("leads", "pub_date")
 
@@ -62,7 +66,7 @@ def _contested_works(credits: DataFrame, evidence: Evidence) -> DataFrame:
         works.groupBy(*body)
         .agg(F.count("*").alias("size"))
         .withColumn("share", F.col("size") / F.sum("size").over(of_name))
-        .where(is_filled("section_name") & F.isnotnull("era"))
+        .dropna(subset=body)
         .where((F.col("size") >= evidence.min_articles) & (F.col("share") >= evidence.min_share))
         .select(*body, "size", F.row_number().over(of_name.orderBy(F.desc("size"), *body)).alias("candidate"))
     )

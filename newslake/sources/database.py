@@ -52,7 +52,7 @@ class Database:
 
     def superseded(self, table: str) -> list[str]:
         """The folders of earlier versions. Nothing here removes them; that is left to a retention policy."""
-        return [f"{self.path}/{table}/{name}" for name in list_names(self.spark, f"{self.path}/{table}")[:-1]]
+        return [self._version_folder(table, version) for version in self._versions(table)[:-1]]
 
     def read(self, table: str, batches: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or only the given batches of it. Later writes do not change the result."""
@@ -103,8 +103,11 @@ class Database:
             move_folder(self.spark, pending.path, self._version_folder(name, self._version(name) + 1))
         log.info("published %s in %s", name, self.path)
 
+    def _versions(self, table: str) -> list[int]:
+        return [int(name) for name in list_names(self.spark, f"{self.path}/{table}") if name.isdigit()]
+
     def _version(self, table: str) -> int:
-        return max(map(int, list_names(self.spark, f"{self.path}/{table}")), default=0)
+        return max(self._versions(table), default=0)
 
     def _version_folder(self, table: str, version: int) -> str:
         return f"{self.path}/{table}/{sequence_label(version)}"

@@ -17,8 +17,7 @@ def spark(tmp_path_factory):
     """A session in a time zone far from UTC, with daylight saving, since no result may depend on it."""
     settings = {
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny stages, none long enough to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -53,10 +53,12 @@ def test_each_kind_of_evidence(spark, tmp_path):
 def test_authors_of_different_sections_who_are_given_one_name_come_apart(spark, sample_dir, tmp_path):
     regulars = sql_rows(
         sample_dir,
-        f"""WITH {PLACED}
-        SELECT authorid, mode(section_name) AS home, count(*) AS n
-        FROM article_authors JOIN authors USING (authorid) JOIN placed ON article_id = articleid
-        GROUP BY ALL HAVING n >= 12 ORDER BY n, authorid""",
+        f"""WITH {PLACED}, output AS (
+            SELECT authorid, section_name, count(*) AS articles
+            FROM article_authors JOIN authors USING (authorid) JOIN placed ON article_id = articleid GROUP BY ALL
+        )
+        SELECT authorid, first(section_name ORDER BY articles DESC, section_name) AS home, sum(articles) AS n
+        FROM output GROUP BY authorid HAVING n >= 12 ORDER BY n, authorid""",
     )
     couples = [pair for pair in zip(regulars[::2], regulars[1::2]) if pair[0]["home"] != pair[1]["home"]][::2]
     merged = {author["authorid"]: f"Couple {n}" for n, couple in enumerate(couples) for author in couple}
