@@ -16,6 +16,7 @@ from newslake.classifier.model import (
     is_desk_token,
     predict_section,
     save_classifier,
+    section_sizes,
 )
 from newslake.classifier.scoring import best_predicted_first, classification_metrics, sectioned_articles
 from newslake.operators.cleaning import no_rows, union_batches
@@ -95,7 +96,7 @@ def choose_features(store: Store, results: Database, cutoff: datetime = DEFAULT_
     with Scratch(spark) as scratch:
         earlier, later = _split_by_date(_labelled_articles(store), cutoff)
         counts, later = run_together(spark, [partial(count_tokens, earlier), partial(scratch.save, later)])
-        train_count, test_count = counts.where(is_desk_token()).agg(F.sum("occurrences")).first()[0], later.count()
+        train_count, test_count = sum(section_sizes(counts).values()), later.count()
         if not (train_count and test_count):
             return report
 

@@ -9,14 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslake.operators.cleaning import no_rows, union_batches
-from newslake.session import run_together
 from newslake.sources.database import Database
 from newslake.sources.folders import materialize
 
@@ -55,30 +54,33 @@ def count_tokens(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return materialize(tokens.groupBy(*by, "section_name", "token").agg(F.count("*").alias("occurrences")))
 
 
+def section_sizes(counts: DataFrame) -> dict[str, int]:
+    """Each section's number of articles, which is its number of desk tokens in ``count_tokens``."""
+    return dict(counts.where(is_desk_token()).groupBy("section_name").sum("occurrences").collect())
+
+
 def fit_to_counts(counts: DataFrame, features: Sequence[str] = ALL_FEATURES) -> PipelineModel | None:
     """The model of the articles behind some rows of ``count_tokens``; ``None`` if there are none.
 
     It learns from one mean article per section, weighted by the section's size, which gives the same sums as
     the articles themselves. The label has a name of its own, so scoring never reads a row's section name.
     """
-    if counts.isEmpty():
+    sizes = section_sizes(counts)
+    if not sizes:
         return None
-    counts = counts.withColumnRenamed("section_name", "_section")
-    sizes = counts.where(is_desk_token()).groupBy("_section").agg(F.sum("occurrences").alias("articles"))
     if "text" not in features:
         counts = counts.where(is_desk_token())
     if "desk" not in features:
         counts = counts.withColumn("token", F.when(is_desk_token(), DESK_PREFIX).otherwise(F.col("token")))
-    counts = counts.withColumn("_tokens", F.array("token"))
-    commonest = counts.groupBy("_tokens").sum("occurrences").orderBy(F.desc("sum(occurrences)"), "_tokens")
+    counts = counts.selectExpr("section_name as _section", "array(token) as _tokens", "occurrences")
 
-    vectorize = CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=VOCABULARY_SIZE)
-    index = StringIndexer(inputCol="_section", outputCol="_label", stringOrderType="alphabetAsc")
-    vectorizer, indexer = run_together(
-        counts.sparkSession, [lambda: vectorize.fit(commonest.limit(VOCABULARY_SIZE)), lambda: index.fit(sizes)]
-    )
+    commonest = counts.groupBy("_tokens").agg(F.sum("occurrences").alias("uses")).orderBy(F.desc("uses"), "_tokens")
+    vocabulary = CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=VOCABULARY_SIZE)
+    vectorizer = vocabulary.fit(commonest.limit(VOCABULARY_SIZE))
+    indexer = StringIndexerModel.from_labels(sorted(sizes), inputCol="_section", outputCol="_label")
     mean_articles = (
-        vectorizer.transform(counts.join(sizes, "_section"))
+        vectorizer.transform(counts)
+        .withColumn("articles", F.map_from_arrays(F.lit([*sizes]), F.lit([*sizes.values()]))[F.col("_section")])
         .groupBy("_section", "articles")
         .agg(Summarizer.sum(F.col("_features"), F.col("occurrences") / F.col("articles")).alias("_features"))
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from newslake.functions.text import is_filled
 from newslake.operators.cleaning import union_batches
-from newslake.operators.documents import explode_persons, first_editions
-from newslake.operators.keys import lookup
+from newslake.operators.documents import explode_persons
+from newslake.operators.keys import first_per_key, lookup
 from newslake.plans.deliveries import ROUTES, stack_deliveries
 from newslake.schemas import AUTHOR_NAMES
 from newslake.sources.deliveries import read_deliveries
@@ -177,7 +177,7 @@ def byline_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrong credits: names in an article's first byline that it is not linked to, and the other way around."""
     store = Store(spark, data_dir)
     documents = read_deliveries(spark, data_dir, "monthly_docs").select("_id", "doc_seq", "byline")
-    audited = first_editions(documents, "doc_seq").join(store.read("articles"), "_id", "left_semi")
+    audited = first_per_key(documents, ["_id"], "doc_seq").join(store.read("articles"), "_id", "left_semi")
     links = store.read("article_authors").withColumnRenamed("articleid", "_id")
     linked = lookup(links, audited.select("_id"), ["_id"]).join(store.read("authors"), "authorid")
     sides = union_batches(

@@ -45,12 +45,15 @@ def start_predictions(
     """Append to ``feed_predictions`` the likeliest section of each feed article that the store lacks."""
     fields = ["abstract", "lead_paragraph", "news_desk", "section_name"]
 
-    def score(batch: DataFrame) -> DataFrame:
-        scored = predict_section(model, batch.join(store.read("articles"), "_id", "left_anti"))
-        return scored.select("_id", "poll_id", "section_name", "predicted_section_name", "probability")
+    def score(documents: DataFrame) -> DataFrame:
+        scored = predict_section(model, documents)
+        return scored.select("_id", "arrival", "poll_id", "section_name", "predicted_section_name", "probability")
 
-    articles = new_articles(read_page_stream(results.spark, landing), fields)
-    return start_appending(articles, results, "feed_predictions", checkpoint, score)
+    def unstored(batch: DataFrame) -> DataFrame:
+        return batch.join(store.read("articles"), "_id", "left_anti").drop("arrival")
+
+    articles = new_articles(read_page_stream(results.spark, landing), fields, score)
+    return start_appending(articles, results, "feed_predictions", checkpoint, unstored)
 
 
 def stream_late_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,14 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def new_articles(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The first edition of every article in a stream of pages, with its ``_id`` and the given fields."""
-    return first_arrivals(feed_documents(pages, ["_id", *fields]).where(is_filled("_id")), ["_id"])
+def new_articles(
+    pages: DataFrame, fields: Sequence[str], condense: Callable[[DataFrame], DataFrame] = lambda documents: documents
+) -> DataFrame:
+    """The first edition of every article in a stream of pages, with its ``_id`` and the given fields.
+
+    ``condense`` turns bulky fields into what the stream needs of them before they enter the state.
+    """
+    return first_arrivals(condense(feed_documents(pages, ["_id", *fields]).where(is_filled("_id"))), ["_id"])
 
 
 def start_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from newslake.functions.dates import iso_instant, month_label, utc_date
 from newslake.functions.text import is_filled
 from newslake.operators.cleaning import union_batches
-from newslake.operators.documents import explode_keywords, explode_persons
 from newslake.operators.ranking import top_with_ties
 from newslake.plans.reports import articles_by_month
 from newslake.schemas import AUTHOR_NAMES, TERM
@@ -53,6 +52,15 @@ def _counts(*names: str) -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
 
 
+def _distinct_entries(entries: str, **fields: str) -> Column:
+    """A list's distinct non-null entries, reduced to some renamed text fields in which null counts as ``''``."""
+
+    def reduced(entry: Column) -> Column:
+        return F.struct(*(F.coalesce(entry[field], F.lit("")).alias(name) for name, field in fields.items()))
+
+    return F.array_distinct(F.transform(F.array_compact(entries), reduced))
+
+
 def start_articles_by_month(store: Store, results: Database, landing: str, checkpoint: str) -> StreamingQuery:
     """Keep ``live_articles_by_month``: the store's articles per month plus the feed's that it lacks.
 
@@ -100,9 +108,9 @@ def start_top_keywords(results: Database, landing: str, checkpoint: str, limit:
     Any term may still rise to the top, so all counts are kept in ``feed_keyword_counts``.
     """
 
-    def terms(batch: DataFrame) -> DataFrame:
-        used = explode_keywords(batch).fillna("", TERM).select("_id", *TERM).distinct()
-        return used.select(*TERM, F.lit(1).alias("num_articles"))
+    def listed(documents: DataFrame) -> DataFrame:
+        terms = _distinct_entries("keywords", keyword_name="name", keyword_value="value")
+        return documents.select("_id", "arrival", terms.alias("terms"))
 
     def publish() -> None:
         counts = results.read("feed_keyword_counts")
@@ -110,13 +118,13 @@ def start_top_keywords(results: Database, landing: str, checkpoint: str, limit:
         results.replace("feed_top_keywords", top)
 
     return _start_totals(
-        new_articles(read_page_stream(results.spark, landing), ["keywords"]),
+        new_articles(read_page_stream(results.spark, landing), ["keywords"], listed),
         results,
         "feed_keyword_counts",
         checkpoint,
         keys=TERM,
         totals=_counts("num_articles"),
-        contributions=terms,
+        contributions=lambda batch: batch.select(F.inline("terms"), F.lit(1).alias("num_articles")),
         afterwards=publish,
     )
 
@@ -124,23 +132,21 @@ def start_top_keywords(results: Database, landing: str, checkpoint: str, limit:
 def start_author_stats(results: Database, landing: str, checkpoint: str) -> StreamingQuery:
     """Keep ``feed_author_stats``: each author's articles, their mean length and the latest date among them."""
 
+    def listed(documents: DataFrame) -> DataFrame:
+        authors = _distinct_entries("byline.person", **{name: name for name in AUTHOR_NAMES})
+        return documents.select("_id", "arrival", "word_count", "pub_date", authors.alias("authors"))
+
     def credits(batch: DataFrame) -> DataFrame:
-        article = ["_id", "word_count", "pub_date"]
-        return (
-            explode_persons(batch, article)
-            .select(*article, *AUTHOR_NAMES)
-            .distinct()
-            .select(
-                *AUTHOR_NAMES,
-                F.lit(1).alias("num_articles"),
-                F.isnotnull("word_count").cast("int").alias("measured_articles"),
-                F.col("word_count").alias("total_words"),
-                iso_instant("pub_date").alias("last_published"),
-            )
+        return batch.select(
+            F.inline("authors"),
+            F.lit(1).alias("num_articles"),
+            F.isnotnull("word_count").cast("int").alias("measured_articles"),
+            F.col("word_count").alias("total_words"),
+            iso_instant("pub_date").alias("last_published"),
         )
 
     return _start_totals(
-        new_articles(read_page_stream(results.spark, landing), ["word_count", "pub_date", "byline"]),
+        new_articles(read_page_stream(results.spark, landing), ["word_count", "pub_date", "byline"], listed),
         results,
         "feed_author_stats",
         checkpoint,

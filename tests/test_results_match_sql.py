@@ -1,6 +1,6 @@
 """Every query whose result SQL can state, against DuckDB on sample, awkward and empty tables."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -41,9 +41,8 @@ from newslake.plans import (
     keywords_sql,
     reports_sql,
 )
-from newslake.session import run_together
 from newslake.streaming import alerts, alerts_sql, daily, daily_sql, totals, totals_sql
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 STATED_IN_SQL = {
     alerts.stream_late_articles: alerts_sql.STREAM_LATE_ARTICLES,
@@ -119,12 +118,24 @@ STATED_IN_SQL = {
 }
 
 
-@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_result_matches_sql(spark, sample_dir, awkward_dir, empty_dir, query):
-    def compare(data_dir: str) -> None:
-        assert_same_rows(query(spark, data_dir), sql_rows(data_dir, STATED_IN_SQL[query]), data_dir)
+@pytest.fixture(scope="module")
+def started(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The rows of each selected query per folder. Small queries mostly wait, so several run at a time."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.function is test_matches_sql]
+
+    def run(query, data_dir: str) -> list[dict]:
+        return rows_of(query(spark, data_dir))
+
+    pool = ThreadPoolExecutor(8)
+    folders = (awkward_dir, sample_dir, empty_dir)
+    yield {query: {folder: pool.submit(run, query, folder) for folder in folders} for query in selected}
+    pool.shutdown(cancel_futures=True)
 
-    run_together(spark, [partial(compare, data_dir) for data_dir in (awkward_dir, sample_dir, empty_dir)])
+
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_matches_sql(started, query):
+    for data_dir, rows in started[query].items():
+        assert_same_rows(rows.result(), sql_rows(data_dir, STATED_IN_SQL[query]), data_dir)
 
 
 def test_awkward_tables_give_every_query_something_to_return(awkward_dir):
