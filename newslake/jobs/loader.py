@@ -143,14 +143,14 @@ def load_documents(
     delivery order. A load that stopped earlier is finished first, so after any failure the same call is
     the way to retry. Returns the load's label, or ``None`` if no article was new and nothing was written.
     """
-    store.recover()
+    label = store.next_load()
     with Scratch(store.spark) as scratch:
         new = scratch.save(new_rows_only(first_editions(documents, "arrival"), store.read("articles"), "_id"))
         if new.isEmpty():
             log.info("no article is new to %s", store.path)
             return None
-        with store.new_load() as pending:
+        with store.new_load(label) as pending:
             load = Load(store, route, new, scratch, pending, loaded_at)
             run_together(store.spark, [partial(step, load) for step in steps])
-        log.info("finished load %s into %s", pending.label, store.path)
-        return pending.label
+    log.info("finished load %s into %s", label, store.path)
+    return label

@@ -34,13 +34,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder in one step. An existing target is never touched."""
-    system, destination = _locate(spark, target)
+    """Rename a folder in one step. Raises ``FileExistsError`` if the target is taken."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
     if system.exists(destination):
         raise FileExistsError(target)
     system.mkdirs(destination.getParent())
-    if not system.rename(_locate(spark, source)[1], destination):
+    if not system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
+    # A rename that loses a race for the target ends up inside it.
+    if exists(spark, f"{target}/{origin.getName()}"):
+        raise FileExistsError(target)
 
 
 def is_local(spark: SparkSession) -> bool:

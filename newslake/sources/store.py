@@ -57,15 +57,21 @@ class Store(Database):
         """The labels of all loads so far, oldest first. A load's rows are the batch with its label."""
         return (self.base.loads() if self.base else []) + list_names(self.spark, f"{self.path}/_loads")
 
+    def next_load(self) -> str:
+        """The label for a load that builds on all loads so far. Take it before reading the tables."""
+        label = sequence_label(len(self.loads()) + 1)
+        self.recover()
+        return label
+
     @contextmanager
-    def new_load(self) -> Iterator[PendingLoad]:
+    def new_load(self, label: str) -> Iterator[PendingLoad]:
         """Append to several tables so that, wherever the job stops, no row is lost or added twice.
 
         The block writes the new rows aside. One rename then records the load as complete, and only after
         that do its folders move into their tables. A stop before that rename leaves the store as it was;
-        after it, ``recover`` moves the remaining folders.
+        after it, ``recover`` moves the remaining folders. If another load has taken the label meanwhile, the
+        rename raises ``FileExistsError`` and nothing is added.
         """
-        label = sequence_label(len(self.loads()) + 1)
         with self._pending() as pending:
             yield PendingLoad(label, pending.path)
             move_folder(self.spark, pending.path, f"{self.path}/_loads/{label}")

@@ -112,6 +112,17 @@ def test_a_load_that_fails_while_computing_leaves_no_trace(spark, awkward_dir, u
     assert contents(store) == uninterrupted
 
 
+def test_a_load_that_is_overtaken_fails_instead_of_repeating_rows(spark, store):
+    def overtake(_):
+        load_archive_documents(store, archive_documents(spark, {"_id": "a"}))
+
+    documents = archive_documents(spark, {"_id": "a"}, {"_id": "b"})
+    with pytest.raises(FileExistsError):
+        load_archive_documents(store, documents, [*loader.ALL_STEPS, overtake])
+    load_archive_documents(store, documents)
+    assert values_of(store.read("article_facts")) == [("a", 1, 1), ("b", 1, 2)]
+
+
 def test_the_result_does_not_depend_on_partitioning(spark, awkward_dir, uninterrupted, configure):
     configure({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"})
     store = Store(spark, awkward_dir).working_copy()
