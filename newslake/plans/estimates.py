@@ -14,6 +14,8 @@ from newslake.sources.store import Store
 _DISTINCT_SKETCH_BITS = 15
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
+# The links are summarized in up to this many parts, so that no task has to merge a sketch from every other.
+_SKETCHES = 256
 
 
 def _approx_distinct(column: str) -> Column:
@@ -48,20 +50,27 @@ def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_frequent_keywords(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
-    """The terms that dominate the links, found in one pass by a frequent-items sketch.
+    """The terms that dominate the links, found in one pass by frequent-items sketches.
 
-    Every term with ``min_share`` of the links is reported, and none with less than half of that: the sketch
-    is sized to overcount by under a quarter of ``min_share``, and the cut lies at three quarters.
+    Every term with ``min_share`` of the links is reported, and none with less than half of that: the sketches
+    are sized to be off by under a quarter of ``min_share`` together, and the cut lies at three quarters.
     """
     store = Store(spark, data_dir)
     terms = store.read("keywords").select("keyword_id", F.to_json(F.struct(*TERM)).alias("term"))
-    sketch = F.expr(f"approx_top_k(term, {int(2 / min_share)}, {int(14 / min_share)})")
-    return (
+    tracked = int(24 / min_share)
+    sketches = materialize(
         store.read("article_keywords")
         .join(terms, "keyword_id")
-        .agg(F.count("*").alias("total_links"), sketch.alias("frequent"))
-        .select("total_links", F.inline("frequent").alias("term", "approx_links"))
+        .withColumn("part", F.spark_partition_id() % _SKETCHES)
+        .groupBy("part")
+        .agg(F.count("*").alias("links"), F.expr(f"approx_top_k(term, {tracked}, {tracked})").alias("frequent"))
+    )
+    return (
+        sketches.select(F.inline("frequent"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("approx_links"))
+        .withColumn("total_links", sketches.select(F.sum("links")).scalar())
         .where(F.col("approx_links") >= 0.75 * min_share * F.col("total_links"))
-        .withColumn("term", F.from_json("term", record(TERM)))
+        .withColumn("term", F.from_json("item", record(TERM)))
         .select("term.*", "approx_links", "total_links")
     )
