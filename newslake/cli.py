@@ -2,10 +2,12 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
+from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from newslake.classifier.scoring import retrain_and_score
 from newslake.jobs import exports, maintenance
@@ -18,13 +20,23 @@ from newslake.plans.audits import require_integrity
 from newslake.session import build_session
 from newslake.sources.database import Database
 from newslake.sources.store import Store
+from newslake.streaming import alerts, totals
 from newslake.streaming.daily import start_daily_load
 
+
+def _named_plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return resolve_name(f"newslake.plans.{name}")
+    except (AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"newslake.plans has no {name}") from error
+
+
 OPTIONS = {
     "store": {"required": True, "help": "the folder of the eight-table store"},
     "results": {"required": True, "help": "the folder of the database that receives the results"},
     "source": {"required": True, "help": "the file or folder in which the input has landed"},
     "checkpoint": {"required": True, "help": "the folder in which the stream records its progress"},
+    "plan": {"required": True, "type": _named_plan, "help": "a module and function, such as keywords.keyword_pairs"},
     "run_date": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today in UTC"},
     "file_format": {"choices": ["parquet", "json"], "default": "parquet", "help": "how the pages are stored"},
     "multi_line": {"action": "store_true", "help": "each file is one response that may span lines"},
@@ -58,6 +70,21 @@ def load_feed(spark: SparkSession, store: str, source: str, checkpoint: str, fil
     start_daily_load(Store.create_if_absent(spark, store), source, checkpoint, file_format).awaitTermination()
 
 
+def watch_feed(spark: SparkSession, results: str, source: str, checkpoint: str) -> None:
+    """Update the feed's health, totals and late articles, and quarantine its failed polls."""
+    database = Database(spark, results)
+    streams = {
+        "health": partial(totals.start_feed_health, database),
+        "quarantine": partial(totals.start_quarantine, spark, f"{results}/failed_polls.parquet"),
+        "sections": partial(totals.start_section_counts, database),
+        "keywords": partial(totals.start_top_keywords, database),
+        "authors": partial(totals.start_author_stats, database),
+        "late": partial(alerts.start_late_articles, database),
+    }
+    for query in [start(source, f"{checkpoint}/{name}") for name, start in streams.items()]:
+        query.awaitTermination()
+
+
 def refresh(spark: SparkSession, store: str, results: str) -> None:
     """Rebuild the nine report tables."""
     refresh_all_reports(Store(spark, store), Database(spark, results))
@@ -79,6 +106,11 @@ def catalog(spark: SparkSession, store: str, results: str) -> None:
     publish_catalog(Store(spark, store), Database(spark, results))
 
 
+def analyse(spark: SparkSession, store: str, results: str, plan: Callable[[SparkSession, str], DataFrame]) -> None:
+    """Run one analysis of newslake.plans and replace the table of its name."""
+    Database(spark, results).replace(plan.__name__, plan(spark, store))
+
+
 def repair(spark: SparkSession, store: str) -> None:
     """Merge repeated authors, keywords and sections, restore one fact per article and tidy the headlines."""
     for job in maintenance.ALL_REPAIRS:
@@ -101,10 +133,12 @@ COMMANDS = (
     load_month,
     catch_up,
     load_feed,
+    watch_feed,
     refresh,
     classify,
     month_end,
     catalog,
+    analyse,
     repair,
     merge_files,
     check,

@@ -10,6 +10,7 @@ from newslake.functions.serialized import from_whole_json
 from newslake.operators.sizing import spread
 from newslake.schemas import DELIVERY_TABLES, DOCUMENT, DOCUMENT_FIELDS, response_of
 
+# JSON parses fast enough that fewer compressed kilobytes are not worth a task.
 _MIN_TASK_KB = 400
 
 
@@ -35,11 +36,11 @@ def feed_documents(pages: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS) ->
 
 
 def read_page_stream(
-    spark: SparkSession, landing: str, file_format: str = "parquet", max_bytes_per_batch: str | None = None
+    spark: SparkSession, landing: str, file_format: str = "parquet", max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The pages that a poller writes to ``landing`` as Parquet or JSON lines, in the order in which they land.
 
-    ``max_bytes_per_batch``, such as ``"64g"``, cuts a long backlog into several batches.
+    ``max_bytes_per_batch`` cuts a long backlog into several batches.
     """
     limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
     return spark.readStream.load(landing, file_format, DELIVERY_TABLES["daily_pages"], **limit)

@@ -22,7 +22,7 @@ def load_pages(store: Store, pages: DataFrame) -> str | None:
 
 
 def start_daily_load(
-    store: Store, landing: str, checkpoint: str, file_format: str = "parquet", max_bytes_per_batch: str | None = None
+    store: Store, landing: str, checkpoint: str, file_format: str = "parquet", max_bytes_per_batch: int | None = None
 ) -> StreamingQuery:
     """Load the pages that have landed since the checkpoint.
 

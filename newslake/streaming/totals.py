@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newslake.functions.dates import iso_instant, month_label, utc_date
-from newslake.functions.text import is_filled
 from newslake.operators.cleaning import union_batches
 from newslake.operators.ranking import top_with_ties
 from newslake.plans.reports import articles_by_month
@@ -52,13 +51,13 @@ def _counts(*names: str) -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
 
 
-def _distinct_entries(entries: str, **fields: str) -> Column:
-    """A list's distinct non-null entries, reduced to some renamed text fields in which null counts as ``''``."""
+def _reduced_entries(entries: str, **fields: str) -> Column:
+    """A list's non-null entries, reduced to some renamed text fields in which null counts as ``''``."""
 
     def reduced(entry: Column) -> Column:
         return F.struct(*(F.coalesce(entry[field], F.lit("")).alias(name) for name, field in fields.items()))
 
-    return F.array_distinct(F.transform(F.array_compact(entries), reduced))
+    return F.transform(F.array_compact(entries), reduced)
 
 
 def start_articles_by_month(store: Store, results: Database, landing: str, checkpoint: str) -> StreamingQuery:
@@ -109,9 +108,12 @@ def start_top_keywords(results: Database, landing: str, checkpoint: str, limit:
     """
 
     def listed(documents: DataFrame) -> DataFrame:
-        terms = _distinct_entries("keywords", keyword_name="name", keyword_value="value")
+        terms = _reduced_entries("keywords", keyword_name="name", keyword_value="value")
         return documents.select("_id", "arrival", terms.alias("terms"))
 
+    def uses(batch: DataFrame) -> DataFrame:
+        return batch.select("_id", F.inline("terms"), F.lit(1).alias("num_articles")).distinct()
+
     def publish() -> None:
         counts = results.read("feed_keyword_counts")
         top = top_with_ties(counts, ["keyword_name"], "num_articles", limit, "keyword_place")
@@ -124,7 +126,7 @@ def start_top_keywords(results: Database, landing: str, checkpoint: str, limit:
         checkpoint,
         keys=TERM,
         totals=_counts("num_articles"),
-        contributions=lambda batch: batch.select(F.inline("terms"), F.lit(1).alias("num_articles")),
+        contributions=uses,
         afterwards=publish,
     )
 
@@ -133,17 +135,18 @@ def start_author_stats(results: Database, landing: str, checkpoint: str) -> Stre
     """Keep ``feed_author_stats``: each author's articles, their mean length and the latest date among them."""
 
     def listed(documents: DataFrame) -> DataFrame:
-        authors = _distinct_entries("byline.person", **{name: name for name in AUTHOR_NAMES})
+        authors = _reduced_entries("byline.person", **{name: name for name in AUTHOR_NAMES})
         return documents.select("_id", "arrival", "word_count", "pub_date", authors.alias("authors"))
 
     def credits(batch: DataFrame) -> DataFrame:
         return batch.select(
+            "_id",
             F.inline("authors"),
             F.lit(1).alias("num_articles"),
             F.isnotnull("word_count").cast("int").alias("measured_articles"),
             F.col("word_count").alias("total_words"),
             iso_instant("pub_date").alias("last_published"),
-        )
+        ).distinct()
 
     return _start_totals(
         new_articles(read_page_stream(results.spark, landing), ["word_count", "pub_date", "byline"], listed),
@@ -160,38 +163,42 @@ def start_author_stats(results: Database, landing: str, checkpoint: str) -> Stre
     )
 
 
-def start_feed_health(results: Database, landing: str, checkpoint: str) -> StreamingQuery:
-    """Keep ``feed_health``: per day, the polls, the failed and empty ones, and how much was new.
-
-    A page gives one event for itself and one for each of its ids, and only an event's first arrival counts.
-    """
-    pages = read_page_stream(results.spark, landing).select(
-        "poll_id", utc_date("fetched_at").alias("fetch_day"), page_documents(["_id"])["_id"].alias("ids")
-    )
+def _health_events(pages: DataFrame) -> DataFrame:
+    """One event for each ``page``, carrying its counts, and one for each ``_id`` on it."""
+    parsed = pages.withColumn("ids", page_documents(["_id"])["_id"])
+    usable, size = F.array_remove(F.array_compact("ids"), ""), F.array_size("ids")
     page_counts = {
         "polls": F.lit(1),
-        "failed_polls": F.isnull("ids"),
-        "empty_polls": F.array_size("ids") == 0,
-        "documents": F.array_size("ids"),
-        "missing_ids": F.array_size(F.filter("ids", lambda article: ~is_filled(article))),
+        "failed_polls": F.isnull("ids").cast("int"),
+        "empty_polls": (size == 0).cast("int"),
+        "documents": size,
+        "missing_ids": size - F.array_size(usable),
     }
-    subjects = F.array_append(F.coalesce(F.filter("ids", lambda article: is_filled(article)), F.array()), F.lit(None))
+    ids_then_page = F.explode(F.array_append(F.coalesce(usable, F.array()), F.lit(None)))
     is_page = F.isnull("_id")
-    events = pages.withColumn("_id", F.explode(subjects)).select(
-        "_id",
-        F.when(is_page, F.col("poll_id")).alias("page"),
-        F.col("poll_id").alias("arrival"),
-        "fetch_day",
-        *(F.when(is_page, count.cast("int")).alias(name) for name, count in page_counts.items()),
-        (~is_page).cast("int").alias("first_seen"),
+    return (
+        parsed.withColumns(page_counts)
+        .withColumn("_id", ids_then_page)
+        .select(
+            "_id",
+            F.when(is_page, F.col("poll_id")).alias("page"),
+            F.col("poll_id").alias("arrival"),
+            utc_date("fetched_at").alias("fetch_day"),
+            *(F.when(is_page, F.col(name)).alias(name) for name in page_counts),
+            (~is_page).cast("int").alias("first_seen"),
+        )
     )
+
+
+def start_feed_health(results: Database, landing: str, checkpoint: str) -> StreamingQuery:
+    """Keep ``feed_health``: per day, the polls, the failed and empty ones, and how many articles were new."""
     return _start_totals(
-        first_arrivals(events, ["_id", "page"]),
+        first_arrivals(_health_events(read_page_stream(results.spark, landing)), ["_id", "page"]),
         results,
         "feed_health",
         checkpoint,
         keys=["fetch_day"],
-        totals=_counts(*page_counts, "first_seen"),
+        totals=_counts("polls", "failed_polls", "empty_polls", "documents", "missing_ids", "first_seen"),
     )
 
 

@@ -31,6 +31,23 @@ def test_a_store_is_built_repaired_and_reported_on(spark, awkward_dir, tmp_path)
     assert_same_rows(catalog.select("_id"), sql_rows(awkward_dir, f"SELECT _id FROM ({REBUILD_STORE_FROM_ALL_ROUTES})"))
 
 
+def test_an_analysis_is_published_under_its_name(spark, awkward_dir, results, capsys):
+    arguments = ["analyse", "--store", awkward_dir, "--results", results.path, "--plan"]
+    main([*arguments, "audits.key_high_water"], spark)
+    assert results.read("key_high_water").count() == 3
+    with pytest.raises(SystemExit):
+        main([*arguments, "audits.misspelt"], spark)
+    assert "no audits.misspelt" in capsys.readouterr().err
+
+
+def test_watching_the_feed_quarantines_the_polls_that_it_counts_as_failed(spark, awkward_dir, results, tmp_path):
+    read_deliveries(spark, awkward_dir, "daily_pages").write.parquet(f"{tmp_path}/pages")
+    folders = [f"--results={results.path}", f"--source={tmp_path}/pages", f"--checkpoint={tmp_path}/checkpoint"]
+    main(["watch-feed", *folders], spark)
+    [failed] = results.read("feed_health").selectExpr("sum(failed_polls)").first()
+    assert results.read("failed_polls").count() == failed > 0
+
+
 def test_the_check_fails_on_a_damaged_store(spark, awkward_dir):
     with pytest.raises(IntegrityError):
         main(["check", "--store", awkward_dir], spark)

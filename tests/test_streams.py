@@ -88,3 +88,21 @@ def test_the_daily_load_resumes_at_the_batch_that_stopped(spark, store, folders)
     assert values_of(store.read("articles"), "_id", "abstract") == [("a", "first"), ("b", None), ("c", None)]
     assert values_of(store.read("article_facts")) == [("a", 1, 1), ("b", 1, 2), ("c", 1, 3)]
     require_integrity(store)
+
+
+def test_a_backlog_can_be_cut_into_batches_in_landing_order(spark, store, folders):
+    land(spark, folders[0], 1, {"_id": "a", "abstract": "first"})
+    land(spark, folders[0], 2, {"_id": "a", "abstract": "revised"}, {"_id": "b"})
+    start_daily_load(store, *folders, max_bytes_per_batch=1).awaitTermination()
+    assert len(store.loads()) == 2
+    assert values_of(store.read("articles"), "_id", "abstract") == [("a", "first"), ("b", None)]
+
+
+def test_a_huge_page_and_a_huge_keyword_list_are_counted_whole(spark, results, folders):
+    size = 60_000
+    tagged = {"_id": "0", "keywords": [{"value": str(n)} for n in range(size)]}
+    land(spark, folders[0], 1, tagged, *({"_id": str(n)} for n in range(size)))
+    totals.start_feed_health(results, folders[0], f"{folders[1]}/health").awaitTermination()
+    totals.start_top_keywords(results, folders[0], f"{folders[1]}/keywords").awaitTermination()
+    assert values_of(results.read("feed_health"), "documents", "first_seen") == [(size + 1, size)]
+    assert results.read("feed_top_keywords").count() == size
