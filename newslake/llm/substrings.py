@@ -81,6 +81,12 @@ def _stretches(positions: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.
     return bounds[:-1], bounds[1:] - 1
 
 
+def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the text of every window."""
+    counts = np.maximum(words.counts - window + 1, 0)
+    return ranges(words.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+
+
 def _cut_into_runs(batch: pa.RecordBatch, window: int, hot: np.ndarray) -> tuple[_Runs, np.ndarray]:
     """The runs of texts that end in white space, and the key that decides the bucket of each.
 
@@ -88,7 +94,7 @@ def _cut_into_runs(batch: pa.RecordBatch, window: int, hot: np.ndarray) -> tuple
     """
     words = Words.of(Ragged.of_binary(batch["text"]))
     hashes, inner = words.hashes(), min(_MINIMISER_WORDS, window)
-    windows = ranges(words.offsets[:-1], np.maximum(words.counts - window + 1, 0))
+    windows, rows = _windows(words, window)
     lowest = sequence_hashes(hashes, inner)
     for _ in range(window - inner):
         lowest = np.minimum(lowest[:-1], lowest[1:])
@@ -97,9 +103,8 @@ def _cut_into_runs(batch: pa.RecordBatch, window: int, hot: np.ndarray) -> tuple
         is_hot = hot[np.searchsorted(hot, keys) % len(hot)] == keys
         keys[is_hot] = sequence_hashes(hashes, window)[windows[is_hot]]
 
-    first, last = _stretches(windows, keys)
-    start, end = windows[first], windows[last] + window
-    row = np.searchsorted(words.offsets, start, side="right") - 1
+    first, last = _stretches(windows + rows, keys)
+    start, end, row = windows[first], windows[last] + window, rows[first]
     owner = [batch[name].to_numpy()[row] for name in ("doc_id", "version")]
     spans = np.column_stack([*owner, start - words.offsets[row], end - words.offsets[row]])
 
@@ -153,8 +158,7 @@ def _repeated_windows(runs: _Runs, window: int) -> np.ndarray:
     Sorting by hash brings equal windows together. Those that meet another document's are then compared as text.
     """
     words = Words.of(runs.words)
-    counts = words.counts - window + 1
-    windows, run = ranges(words.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+    windows, run = _windows(words, window)
     hashes, doc_ids = sequence_hashes(words.hashes(), window)[windows], runs.spans[run, 0]
 
     order = np.argsort(hashes)
