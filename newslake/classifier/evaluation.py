@@ -11,12 +11,14 @@ from newslake.classifier.model import (
     ALL_FEATURES,
     DESK_PREFIX,
     SMOOTHING,
+    WORD_SLOTS,
     count_tokens,
     fit_to_counts,
     is_desk_token,
     predict_section,
     save_classifier,
     section_sizes,
+    slot_sql,
 )
 from newslake.classifier.scoring import best_predicted_first, classification_metrics, sectioned_articles
 from newslake.operators.cleaning import no_rows, union_batches
@@ -127,20 +129,24 @@ def desk_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_predicted_first(classification_metrics(guessed, "guess", F.col("count")))
 
 
-def classifier_telling_features(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def classifier_telling_features(
+    spark: SparkSession, data_dir: str, limit: int = 10, word_slots: int = WORD_SLOTS
+) -> DataFrame:
     """The words and the desks that speak most for each section, from all labelled articles.
 
-    ``log_likelihood`` is the weight that naive Bayes gives the feature in the section, and ``log_odds`` how
-    far that lies above its weight in all other sections together. Features are ranked by ``evidence``, the
-    log odds times the likelihood, so that a word seen once does not outrank one that decides many articles.
+    ``log_likelihood`` is the weight that the model gives the feature's slot in the section, and ``log_odds`` how
+    far that lies above its weight in all other sections together. Features are ranked by ``evidence``, the log
+    odds times their own share of the section's tokens, so that neither a word seen once nor one that merely shares
+    a slot outranks one that decides many articles.
     """
-    counts = count_tokens(_labelled_articles(Store(spark, data_dir)))
-    all_tokens, vocabulary = counts.agg(F.sum("occurrences"), F.count_distinct("token")).first()
+    counts = count_tokens(_labelled_articles(Store(spark, data_dir))).withColumn("slot", F.expr(slot_sql(word_slots)))
+    all_tokens, slots = counts.agg(F.sum("occurrences"), F.count_distinct("slot")).first()
     sections = counts.groupBy("section_name").agg(F.sum("occurrences").alias("section_tokens"))
 
-    elsewhere = F.sum("occurrences").over(Window.partitionBy("token")) - F.col("occurrences")
-    inside = F.log((F.col("occurrences") + SMOOTHING) / (F.col("section_tokens") + SMOOTHING * vocabulary))
-    outside = F.log((elsewhere + SMOOTHING) / (all_tokens - F.col("section_tokens") + SMOOTHING * vocabulary))
+    here = F.sum("occurrences").over(Window.partitionBy("slot").orderBy("section_name").rangeBetween(0, 0))
+    elsewhere = F.sum("occurrences").over(Window.partitionBy("slot")) - here
+    inside = F.log((here + SMOOTHING) / (F.col("section_tokens") + SMOOTHING * slots))
+    outside = F.log((elsewhere + SMOOTHING) / (all_tokens - F.col("section_tokens") + SMOOTHING * slots))
     weights = counts.join(sections, "section_name").select(
         "section_name",
         F.when(is_desk_token(), "desk").otherwise("word").alias("feature_kind"),
@@ -148,6 +154,7 @@ def classifier_telling_features(spark: SparkSession, data_dir: str, limit: int =
         "occurrences",
         inside.alias("log_likelihood"),
         (inside - outside).alias("log_odds"),
+        ((inside - outside) * F.col("occurrences") / F.col("section_tokens")).alias("evidence"),
     )
-    telling = weights.where(F.col("log_odds") > 0).withColumn("evidence", F.exp("log_likelihood") * F.col("log_odds"))
+    telling = weights.where(F.col("log_odds") > 0)
     return top_rows(telling, ["section_name", "feature_kind"], [F.desc("evidence"), "feature"], limit, "feature_place")

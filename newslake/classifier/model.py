@@ -1,8 +1,8 @@
 """Training, saving and applying the section classifier: multinomial naive Bayes over words and the desk.
 
 Naive Bayes needs nothing of the articles but how often each token occurs in each section. So training reads
-the text once, to count, and any number of models can then be fitted to those counts. A model's size depends
-on the vocabulary and the sections, not on the number of articles.
+the text once, to count, and any number of models can then be fitted to those counts. Every token counts, however
+rare. A model has a weight for each section and each hashed slot in use, so no vocabulary can make it outgrow them.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,9 @@ from newslake.sources.folders import materialize
 
 MODEL = "section_classifier"
 ALL_FEATURES = ("text", "desk")
-VOCABULARY_SIZE = 1 << 18
+# Words that hash to one slot share its weight. Desks have a range of their own, wide enough for each to be alone.
+WORD_SLOTS = 1 << 19
+DESK_SLOTS = 1 << 22
 SMOOTHING = 0.3
 # No word can look like a desk's token, since words hold no colon.
 DESK_PREFIX = "desk:"
@@ -40,6 +42,12 @@ def tokens_sql(features: Sequence[str] = ALL_FEATURES) -> str:
     return f"concat({_WORDS if 'text' in features else 'array()'}, array('{DESK_PREFIX}' || {desk}))"
 
 
+def slot_sql(word_slots: int = WORD_SLOTS) -> str:
+    """The SQL expression for the name of the slot in which the model keeps the weight of a ``token``."""
+    desk, word = f"-1 - pmod(xxhash64(token), {DESK_SLOTS})", f"pmod(xxhash64(token), {word_slots})"
+    return f"string(if(startswith(token, '{DESK_PREFIX}'), {desk}, {word}))"
+
+
 def is_desk_token() -> Column:
     """Whether the column ``token`` stands for a desk rather than a word."""
     return F.col("token").startswith(DESK_PREFIX)
@@ -59,7 +67,9 @@ def section_sizes(counts: DataFrame) -> dict[str, int]:
     return dict(counts.where(is_desk_token()).groupBy("section_name").sum("occurrences").collect())
 
 
-def fit_to_counts(counts: DataFrame, features: Sequence[str] = ALL_FEATURES) -> PipelineModel | None:
+def fit_to_counts(
+    counts: DataFrame, features: Sequence[str] = ALL_FEATURES, word_slots: int = WORD_SLOTS
+) -> PipelineModel | None:
     """The model of the articles behind some rows of ``count_tokens``; ``None`` if there are none.
 
     It learns from one mean article per section, weighted by the section's size, which gives the same sums as
@@ -72,11 +82,10 @@ def fit_to_counts(counts: DataFrame, features: Sequence[str] = ALL_FEATURES) ->
         counts = counts.where(is_desk_token())
     if "desk" not in features:
         counts = counts.withColumn("token", F.when(is_desk_token(), DESK_PREFIX).otherwise(F.col("token")))
-    counts = counts.selectExpr("section_name as _section", "array(token) as _tokens", "occurrences")
+    counts = counts.selectExpr("section_name as _section", f"array({slot_sql(word_slots)}) as _slots", "occurrences")
 
-    commonest = counts.groupBy("_tokens").agg(F.sum("occurrences").alias("uses")).orderBy(F.desc("uses"), "_tokens")
-    vocabulary = CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=VOCABULARY_SIZE)
-    vectorizer = vocabulary.fit(commonest.limit(VOCABULARY_SIZE))
+    all_slots = word_slots + DESK_SLOTS
+    vectorizer = CountVectorizer(inputCol="_slots", outputCol="_features", vocabSize=all_slots).fit(counts)
     indexer = StringIndexerModel.from_labels(sorted(sizes), inputCol="_section", outputCol="_label")
     mean_articles = (
         vectorizer.transform(counts)
@@ -93,13 +102,16 @@ def fit_to_counts(counts: DataFrame, features: Sequence[str] = ALL_FEATURES) ->
         rawPredictionCol="",
         smoothing=SMOOTHING,
     )
-    tokenizer = SQLTransformer(statement=f"SELECT *, {tokens_sql(features)} AS _tokens FROM __THIS__")
+    slots = f"transform({tokens_sql(features)}, token -> {slot_sql(word_slots)})"
+    tokenizer = SQLTransformer(statement=f"SELECT *, {slots} AS _slots FROM __THIS__")
     return PipelineModel([tokenizer, vectorizer, indexer, bayes.fit(indexer.transform(mean_articles))])
 
 
-def train_classifier(rows: DataFrame, features: Sequence[str] = ALL_FEATURES) -> PipelineModel | None:
+def train_classifier(
+    rows: DataFrame, features: Sequence[str] = ALL_FEATURES, word_slots: int = WORD_SLOTS
+) -> PipelineModel | None:
     """Learn ``section_name`` from the rows that have one; ``None`` if there are no such rows."""
-    return fit_to_counts(count_tokens(rows), features)
+    return fit_to_counts(count_tokens(rows), features, word_slots)
 
 
 def save_classifier(results: Database, model: PipelineModel) -> None:

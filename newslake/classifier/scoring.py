@@ -23,8 +23,8 @@ def sectioned_articles(store: Store) -> DataFrame:
     ``section_name`` is null unless the article is labelled, that is, has a section with a non-empty name.
     """
     sections = views.article_sections(store).withColumn("has_section", F.lit(True))
-    texts = views.articles(store, "pub_date", "abstract", "lead_paragraph")
-    articles = spread(texts.join(sections, "article_id", "left"))
+    texts = spread(views.articles(store, "pub_date", "abstract", "lead_paragraph"))
+    articles = texts.join(sections, "article_id", "left")
     label = F.when(is_filled("section_name"), F.col("section_name"))
     return articles.withColumn("section_name", label).withColumnRenamed("article_id", "_id").fillna(False)
 
@@ -85,7 +85,7 @@ def retrain_and_score(results: Database, training: DataFrame) -> DataFrame:
 def classify_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the training table, score that same table, and return the metrics per section."""
     with Scratch(spark) as scratch:
-        training = scratch.save(classification_input(Store(spark, data_dir)))
+        training = spread(scratch.save(classification_input(Store(spark, data_dir))))
         return best_predicted_first(retrain_and_score(Database.temporary(spark), training))
 
 
@@ -93,7 +93,7 @@ def predict_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with the saved classifier's prediction and its probability for each section."""
     results = Database.temporary(spark)
     with Scratch(spark) as scratch:
-        training = scratch.save(training_rows(Store(spark, data_dir)))
+        training = spread(scratch.save(training_rows(Store(spark, data_dir))))
         saved = retrain(results, training) and load_classifier(results)
         return store_predictions(results, saved, training).drop("abstract", "lead_paragraph", "predicted_label")
 

@@ -181,18 +181,30 @@ def test_feed_articles_are_scored_once_and_well(spark, sample_dir):
     assert sum(true == guess for true, guess in pairs) >= sum(true == largest for true, _ in pairs) + 0.2 * len(pairs)
 
 
-def test_telling_features_carry_the_models_own_weights(spark, sample_dir):
-    trained = model.train_classifier(scoring.sectioned_articles(Store(spark, sample_dir)))
+@pytest.mark.parametrize("word_slots", [model.WORD_SLOTS, 100])
+def test_telling_features_carry_the_models_own_weights(spark, sample_dir, word_slots):
+    trained = model.train_classifier(scoring.sectioned_articles(Store(spark, sample_dir)), word_slots=word_slots)
     _, vectorizer, indexer, bayes = trained.stages
-    sections, vocabulary, weights = list(indexer.labelsArray[0]), vectorizer.vocabulary, bayes.theta.toArray()
-    rows = rows_of(evaluation.classifier_telling_features(spark, sample_dir))
+    sections, slots, weights = list(indexer.labelsArray[0]), vectorizer.vocabulary, bayes.theta.toArray()
+    telling = evaluation.classifier_telling_features(spark, sample_dir, word_slots=word_slots)
+    tokens = telling.selectExpr("*", f"if(feature_kind = 'desk', '{model.DESK_PREFIX}', '') || feature as token")
+    rows = rows_of(tokens.selectExpr("*", f"{model.slot_sql(word_slots)} as slot"))
     assert {row["section_name"] for row in rows} == set(sections)
     for row in rows:
-        token = model.DESK_PREFIX * (row["feature_kind"] == "desk") + row["feature"]
-        weight = weights[sections.index(row["section_name"]), vocabulary.index(token)]
+        weight = weights[sections.index(row["section_name"]), slots.index(row["slot"])]
         assert row["log_likelihood"] == pytest.approx(weight)
 
 
+def test_rare_words_and_desks_count_beside_a_huge_vocabulary(spark):
+    words = "array_join(transform(sequence(1, 1000), n -> 'w' || (id % 600 * 1000 + n)), ' ')"
+    large = spark.range(1200).selectExpr("'Large'", words, "null", "'Metro'")
+    small = frame(spark, FEATURES, [("Small", "quoits skittles boules croquet", None, "Lawn")])
+    trained = model.train_classifier(small.union(large))
+    assert sum(slot.startswith("-") for slot in trained.stages[1].vocabulary) == 2
+    scored = model.predict_section(trained, small.union(large.limit(3)))
+    assert values_of(scored, "section_name", "predicted_section_name") == [("Large",) * 2] * 3 + [("Small",) * 2]
+
+
 @pytest.mark.parametrize(
     "query",
     [
