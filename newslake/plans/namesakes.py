@@ -1,9 +1,10 @@
 """Telling apart the people whom the loads, which know an author only by name, merged into one.
 
 A person writes mostly for one section, over one stretch of years. So each substantial body of work under a
-name is a candidate for a person of its own. Candidates that look alike in their desks, coauthors and terms
-are joined again, and every remaining article goes to the candidate that it resembles most. Articles are
-only ever compared with their name's few candidates, never with each other.
+name is a candidate for a person of its own, and so is each of several circles within a body that have no regular
+coauthor or term in common. Candidates of different sections that look alike in their desks, coauthors and terms
+are joined again, and every remaining article goes to the candidate that it resembles most. A name may have any
+number of candidates. Articles are only ever compared with those, never with each other.
 """
 
 from dataclasses import dataclass
@@ -14,27 +15,31 @@ from pyspark.sql import functions as F
 from newslake.functions.dates import utc_year
 from newslake.functions.text import is_filled
 from newslake.operators.cleaning import union_batches
-from newslake.operators.keys import lookup
-from newslake.operators.overlaps import with_partners
+from newslake.operators.graph import connected_components
+from newslake.operators.keys import lookup, with_group_size
 from newslake.plans import views
 from newslake.schemas import AUTHOR_NAMES
 from newslake.sources.folders import materialize
 from newslake.sources.store import Store
 
+_BODY = ["name", "era", "section_name"]
+
 
 @dataclass(frozen=True)
 class Evidence:
     """How much it takes to see a second person behind a name.
 
     Attributes:
-        min_articles: A candidate's least number of articles.
-        min_share: A candidate's least part of the name's articles. It also bounds the candidates per name.
+        min_articles: A candidate's least number of articles, and the least that make a coauthor or term regular.
+        stray_share: The part of anyone's articles that may go to sections at random, in proportion to their size.
+        min_surprise: By how many standard deviations a candidate's articles must exceed such strays.
         max_silence: The years without an article after which a name is taken to be someone else's.
         same_person: The cosine similarity from which two candidates of one era are one person.
     """
 
     min_articles: int = 3
-    min_share: float = 0.2
+    stray_share: float = 0.3
+    min_surprise: float = 2.0
     max_silence: int = 8
     same_person: float = 0.5
 
@@ -43,65 +48,118 @@ def _named_credits(store: Store) -> DataFrame:
     """The credits on stored articles. ``name`` is the lowest author id that has the same three names.
 
     People also work for the sections without a name, so those count as one called ``''``; null is no section.
+    A ``guest`` credit is one on an article that someone else leads.
     """
     authors = store.read("authors").fillna("", AUTHOR_NAMES).select("authorid", *AUTHOR_NAMES)
     names = lookup(authors, authors.groupBy(*AUTHOR_NAMES).agg(F.min("authorid").alias("name")), AUTHOR_NAMES)
     sections = views.article_sections(store).fillna("", ["section_name"])
     articles = views.articles(store, "pub_date").join(sections, "article_id", "left")
-    credits = lookup(views.credits(store), articles, ["article_id"]).join(names, "authorid")
-    return credits.withColumn("year", utc_year("pub_date")).drop("leads", "pub_date")
+    led = views.credits(store).groupBy("article_id").agg(F.bool_or("leads").alias("is_led"))
+    credits = lookup(views.credits(store), articles.join(led, "article_id"), ["article_id"]).join(names, "authorid")
+    described = {"year": utc_year("pub_date"), "guest": F.col("is_led") & ~F.col("leads")}
+    return credits.withColumns(described).drop("leads", "is_led", "pub_date")
 
 
-def _contested_works(credits: DataFrame, evidence: Evidence) -> DataFrame:
-    """The articles of the names with several candidates, each with its ``candidate`` number if it is in one."""
-    works = credits.drop("authorid", *AUTHOR_NAMES).distinct()
+def _works(credits: DataFrame, evidence: Evidence) -> DataFrame:
+    """Each name's articles, with the ``era`` that counts the long silences before them."""
+    work = ["name", "article_id", "section_name", "news_desk", "year"]
+    works = credits.groupBy(*work).agg(F.bool_and("guest").alias("guest"))
     by_year = Window.partitionBy("name").orderBy("year")
     after_silence = F.col("year") - F.lag("year").over(by_year) - 1 >= evidence.max_silence
     years = works.select("name", "year").dropna().distinct().withColumn("after_silence", after_silence)
     eras = years.select("name", "year", F.count_if("after_silence").over(by_year).alias("era"))
-    works = lookup(works, eras, ["name", "year"], "left")
-
-    body, of_name = ["name", "era", "section_name"], Window.partitionBy("name")
-    candidates = (
-        works.groupBy(*body)
-        .agg(F.count("*").alias("size"))
-        .withColumn("share", F.col("size") / F.sum("size").over(of_name))
-        .dropna(subset=body)
-        .where((F.col("size") >= evidence.min_articles) & (F.col("share") >= evidence.min_share))
-        .select(*body, "size", F.row_number().over(of_name.orderBy(F.desc("size"), *body)).alias("candidate"))
+    return lookup(works, eras, ["name", "year"], "left")
+
+
+def _with_company(works: DataFrame) -> DataFrame:
+    """The shared works, each with its most prolific other author as ``coauthor`` and, of several, their ``team``.
+
+    Both come from aggregates over the byline, so a long one costs no pairs. The team is a hash of all the others.
+    """
+    ranked = with_group_size(works, ["name"], "output").withColumn("own", F.struct("output", "name"))
+    bylines = ranked.groupBy("article_id").agg(
+        F.max("own").alias("first"), F.bit_xor(F.xxhash64("name")).alias("everyone"), F.count("*").alias("authors")
     )
-    contested = lookup(works, candidates.where(F.col("candidate") == 2).select("name"), ["name"], "left_semi")
-    return lookup(contested, candidates, body, "left")
-
-
-def _traits(store: Store, credits: DataFrame, works: DataFrame) -> DataFrame:
-    """Each work once for every ``trait`` of it: its desk, its year, each coauthor and each term."""
-    articles = works.select("article_id").distinct()
-    membership = ["article_id as group", "name as member"]
-    bylines = materialize(lookup(credits, articles, ["article_id"]).selectExpr(*membership).distinct())
-    coauthors = with_partners(works.selectExpr(*membership), bylines).toDF("article_id", "name", "coauthor")
-    terms = views.article_terms(store, ["keyword_value"], within=articles)
-    sources = {
-        "news_desk": works.where(is_filled("news_desk")),
-        "year": works.where(F.isnotnull("year")),
-        "coauthor": works.join(coauthors, ["name", "article_id"]),
-        "keyword_value": works.join(terms, "article_id"),
-    }
+    shared = lookup(ranked, bylines.where("authors > 1"), ["article_id"])
+    seconds = shared.where("own < first").groupBy("article_id").agg(F.max("own").alias("second"))
+    return lookup(shared, seconds, ["article_id"]).selectExpr(
+        *works.columns,
+        "if(own = first, second.name, first.name) as coauthor",
+        "if(authors > 2, everyone ^ xxhash64(name), null) as team",
+    )
+
+
+def _traits(store: Store, works: DataFrame) -> DataFrame:
+    """Each work once for every ``trait`` of it: its desk, its year, its company and each term."""
+
+    def listed(rows: DataFrame, *kinds: str) -> DataFrame:
+        traits = F.map_from_arrays(F.lit(list(kinds)), F.array(*(F.col(kind).cast("string") for kind in kinds)))
+        return rows.select(*_BODY, "article_id", F.explode(traits).alias("kind", "trait")).where(is_filled("trait"))
+
+    terms = lookup(works, views.article_terms(store, ["keyword_value"]), ["article_id"])
+    company = _with_company(works)
     return union_batches(
-        rows.select(*works.columns, F.lit(kind).alias("kind"), F.col(kind).cast("string").alias("trait"))
-        for kind, rows in sources.items()
+        [listed(works, "news_desk", "year"), listed(company, "coauthor", "team"), listed(terms, "keyword_value")]
     )
 
 
+def _substantial_bodies(works: DataFrame, evidence: Evidence) -> DataFrame:
+    """The sections and eras, with their ``size``, in which a name has more articles than straying explains.
+
+    Guest credits are no evidence, since they follow the section of whoever leads.
+    """
+    counted = works.groupBy(*_BODY).agg(F.count("*").alias("size"), F.count_if(~F.col("guest")).alias("own"))
+    sizes = counted.dropna(subset=_BODY).withColumn("in_era", F.sum("own").over(Window.partitionBy("name", "era")))
+    sections = sizes.groupBy("section_name").agg(F.sum("own").alias("in_section"))
+    others_share = (F.col("in_section") - F.col("own")) / (sizes.select(F.sum("own")).scalar() - F.col("in_era") + 1)
+    strays = evidence.stray_share * F.col("in_era") * others_share
+    least = F.greatest(strays + evidence.min_surprise * F.sqrt(strays + 1), F.lit(evidence.min_articles))
+    return lookup(sizes, sections, ["section_name"]).where(F.col("own") >= least).select(*_BODY, "size")
+
+
+def _circles(works: DataFrame, traits: DataFrame, bodies: DataFrame, evidence: Evidence) -> DataFrame:
+    """The works of those bodies that fall into several circles, each with its ``circle``.
+
+    A circle is what regular coauthors and terms connect, and it needs both. A trait is regular if it recurs in
+    the body, and at least twice as often as in all other works.
+    """
+    habits = traits.where(F.col("kind").isin("coauthor", "keyword_value"))
+    everywhere = habits.groupBy("kind", "trait").agg(F.count("*").alias("everywhere"))
+    habit = [*_BODY, "kind", "trait"]
+    recurring = habits.groupBy(*habit).count().where(F.col("count") >= evidence.min_articles).join(bodies, _BODY)
+    elsewhere = (F.col("everywhere") - F.col("count")) / (works.select(F.count("*")).scalar() - F.col("size") + 1)
+    regular = lookup(recurring, everywhere, ["kind", "trait"]).where(F.col("count") / F.col("size") >= 2 * elsewhere)
+
+    ends = {"a": F.xxhash64("name", "article_id"), "b": F.xxhash64(*habit)}
+    ties = materialize(lookup(habits, regular.select(*habit), habit, "left_semi").withColumns(ends))
+    tied = ties.join(connected_components(ties).toDF("a", "circle"), "a")
+    whole = tied.groupBy(*_BODY, "circle").agg((F.min("kind") < F.max("kind")).alias("has_both")).where("has_both")
+    several = with_group_size(whole, _BODY, "circles").where("circles > 1").select("circle")
+    return lookup(tied, several, ["circle"]).select(*_BODY, "article_id", "circle").distinct()
+
+
+def _contested_works(works: DataFrame, traits: DataFrame, evidence: Evidence) -> DataFrame:
+    """The articles of the names with several candidates, each with its ``candidate`` number if it is in one."""
+    bodies = materialize(_substantial_bodies(works, evidence))
+    circles = materialize(_circles(works, traits, bodies, evidence))
+    key = [*_BODY, "circle"]
+    divided = circles.groupBy(*key).agg(F.count("*").alias("size"))
+    number = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("size"), *key))
+    candidates = union_batches([divided, bodies.join(divided, _BODY, "left_anti")]).withColumn("candidate", number)
+    contested = lookup(works, candidates.where(F.col("candidate") == 2).select("name"), ["name"], "left_semi")
+    return lookup(contested.join(circles, [*_BODY, "article_id"], "left"), candidates, key, "left")
+
+
 def _people(profiles: DataFrame, works: DataFrame, evidence: Evidence) -> DataFrame:
-    """Each candidate's ``person_no`` once it has joined any larger candidate that it resembles."""
+    """Each candidate's ``person_no`` once it has joined any larger one of another section that it resembles."""
     habits = profiles.where(F.col("kind") != "year")
     norms = habits.groupBy("name", "candidate").agg(F.sqrt(F.sum(F.col("share") ** 2)).alias("norm"))
     shared = ["name", "era", "kind", "trait"]
-    unit = lookup(habits, norms, ["name", "candidate"]).selectExpr(*shared, "candidate", "share / norm as weight")
+    unit = lookup(habits, norms, ["name", "candidate"]).withColumn("weight", F.col("share") / F.col("norm"))
+    unit = unit.select(*shared, "candidate", "section_name", "weight")
     joins = (
-        unit.join(unit.toDF(*shared, "larger", "its_weight"), shared)
-        .where(F.col("larger") < F.col("candidate"))
+        unit.join(unit.toDF(*shared, "larger", "its_section", "its_weight"), shared)
+        .where("larger < candidate and its_section != section_name")
         .groupBy("name", "candidate", "larger")
         .agg(F.sum(F.col("weight") * F.col("its_weight")).alias("cosine"))
         .where(F.col("cosine") >= evidence.same_person)
@@ -138,11 +196,13 @@ def split_namesake_authors(spark: SparkSession, data_dir: str, evidence: Evidenc
     """
     store = Store(spark, data_dir)
     credits = materialize(_named_credits(store))
-    works = materialize(_contested_works(credits, evidence))
-    traits = materialize(_traits(store, credits, works))
+    works = materialize(_works(credits, evidence))
+    traits = materialize(_traits(store, works))
+    works = materialize(_contested_works(works, traits, evidence))
+    traits = traits.join(works.select("name", "article_id", "candidate", "size"), ["name", "article_id"])
     profiles = (
         traits.where(F.isnotnull("candidate"))
-        .groupBy("name", "era", "candidate", "size", "kind", "trait")
+        .groupBy(*_BODY, "candidate", "size", "kind", "trait")
         .count()
         .withColumn("share", F.col("count") / F.col("size"))
     )

@@ -2,6 +2,9 @@
 
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
+from math import comb
+from statistics import mean
+from string import ascii_lowercase
 
 import pytest
 
@@ -13,25 +16,15 @@ from tests.support import assert_same_rows, rows_of, sql_rows, values_of, write_
 SECTIONS = [("Sports", "Sports"), ("Food", "Dining"), ("Arts", "Culture"), ("Books", "Culture"), ("Metro", None)]
 
 
-def test_each_kind_of_evidence(spark, tmp_path):
-    # Each article as its id, its authors, its section, its year and its keyword.
-    articles = [
-        *((f"goal{n}", ["two"], 0, 2020, 1) for n in range(6)),
-        *((f"soup{n}", ["two", "cook"], 1, 2022, 2) for n in range(4)),
-        ("by term", ["two"], 4, None, 2),
-        ("by coauthor", ["two", "cook"], 4, None, None),
-        ("by year", ["two"], 4, 2022, None),
-        ("no clue", ["two"], 4, None, None),
-        *((f"desk{n}", ["one desk"], 2 + n % 2, 2021, None) for n in range(8)),
-        *((f"era{n}", ["father and son"], 0, 1990 if n < 4 else 2020, 1) for n in range(7)),
-    ]
+def people_behind(spark, folder, sections, articles) -> dict[str, set[str]]:
+    """Each person's articles, without their numbers. An article is its id, authors, section, year and keyword."""
     data_dir = write_tables(
-        tmp_path,
-        authors=[{"authorid": name, "lastname": name} for name in ("two", "cook", "one desk", "father and son")],
+        folder,
+        authors=[{"authorid": name, "lastname": name} for name in {name for row in articles for name in row[1]}],
         sections=[
-            {"section_id": n, "section_name": name, "news_desk": desk} for n, (name, desk) in enumerate(SECTIONS)
+            {"section_id": n, "section_name": name, "news_desk": desk} for n, (name, desk) in enumerate(sections)
         ],
-        keywords=[{"keyword_id": n, "keyword_value": f"term {n}"} for n in (1, 2)],
+        keywords=[{"keyword_id": n, "keyword_value": f"term {n}"} for n in (1, 2, 3)],
         articles=[{"_id": i, "pub_date": year and datetime(year, 6, 1, tzinfo=UTC)} for i, _, _, year, _ in articles],
         article_facts=[{"article_id": i, "section_id": section} for i, _, section, _, _ in articles],
         article_authors=[{"articleid": i, "authorid": name} for i, names, *_ in articles for name in names],
@@ -40,7 +33,28 @@ def test_each_kind_of_evidence(spark, tmp_path):
     people = defaultdict(set)
     for person, article in values_of(split_namesake_authors(spark, data_dir), "person_id", "articleid"):
         people[person].add(article.rstrip("0123456789"))
-    assert people == {
+    return people
+
+
+def pairwise_precision_and_recall(people: list[Counter]) -> tuple[float, float]:
+    """Of the pairs of credits that are put together, and of those that belong together, the share that is both."""
+    both = sum(comb(size, 2) for true_authors in people for size in true_authors.values())
+    put_together = sum(comb(true_authors.total(), 2) for true_authors in people)
+    return both / put_together, both / sum(comb(size, 2) for size in sum(people, Counter()).values())
+
+
+def test_each_kind_of_evidence(spark, tmp_path):
+    articles = [
+        *((f"goal{n}", ["two"], 0, 2020, 1) for n in range(6)),
+        *((f"soup{n}", ["two", "cook"], 1, 2022, 2) for n in range(4)),
+        ("by term", ["two"], 4, None, 2),
+        ("by coauthor", ["two", "cook"], 4, None, None),
+        ("by year", ["two"], 4, 2022, None),
+        ("no clue", ["two"], 4, None, None),
+        *((f"desk{n}", ["one desk"], 2 + n % 2, 2021, None) for n in range(8)),
+        *((f"era{n}", ["father and son"], 0, 1990 if n < 4 else 2020, 1) for n in range(7)),
+    ]
+    assert people_behind(spark, tmp_path, SECTIONS, articles) == {
         "two#1": {"goal", "no clue"},
         "two#2": {"soup", "by term", "by coauthor", "by year"},
         "cook#1": {"soup", "by coauthor"},
@@ -50,6 +64,27 @@ def test_each_kind_of_evidence(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("count", [8, 26])
+def test_any_number_of_equally_active_namesakes_come_apart(spark, tmp_path, count):
+    sections = [(letter, letter) for letter in ascii_lowercase[:count]]
+    articles = [(f"{sections[n % count][0]}{n}", ["many"], n % count, 2020, None) for n in range(4 * count)]
+    found = people_behind(spark, tmp_path, sections, articles)
+    assert sorted(map(sorted, found.values())) == [[letter] for letter, _ in sections]
+
+
+def test_namesakes_in_one_section_come_apart_by_company_and_terms_but_not_by_terms_alone(spark, tmp_path):
+    articles = [
+        *((f"golf{n}", ["two", "caddie"], 0, 2020, 1) for n in range(7)),
+        *((f"chess{n}", ["two", "second"], 0, 2020, 2) for n in range(5)),
+        ("alone", ["two"], 0, 2020, 2),
+        *((f"dish{n}", ["cook"], 1, 2020, 2 + n % 2) for n in range(10)),
+        ("petition", ["two", *map(str, range(30_000))], 4, 2020, None),
+    ]
+    found = people_behind(spark, tmp_path, SECTIONS, articles)
+    assert found["two#1"] == {"golf", "petition"} and found["two#2"] == {"chess", "alone"}
+    assert len(found) == 30_000 + 5
+
+
 def test_authors_of_different_sections_who_are_given_one_name_come_apart(spark, sample_dir, tmp_path):
     regulars = sql_rows(
         sample_dir,
@@ -74,7 +109,12 @@ def test_authors_of_different_sections_who_are_given_one_name_come_apart(spark,
     in_majority = sum(max(found.values()) for found in true_authors.values())
     purity = in_majority / sum(map(Counter.total, true_authors.values()))
     untouched = {row["authorid"]: row["namesakes"] for row in rows if row["authorid"] not in merged}
+    by_name = defaultdict(list)
+    for person, found in true_authors.items():
+        by_name[person.partition("#")[0]].append(found)
+    precision, recall = map(mean, zip(*map(pairwise_precision_and_recall, by_name.values())))
     assert len(couples) >= 10
+    assert precision >= 0.7 and recall >= 0.7, "leaving a couple together has a precision of about 0.5"
     assert purity >= 0.8
     assert sum(people > 1 for people in untouched.values()) <= 0.05 * len(untouched)
 
