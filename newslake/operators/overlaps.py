@@ -7,7 +7,7 @@ one task after it has been counted and found to fit a block.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslake.operators.keys import lookup, with_group_size
@@ -77,16 +77,19 @@ def member_pairs(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     return pairs if large is None else pairs.unionByName(with_partners(large, large, block_size).where("a < b"))
 
 
-def frequent_pairs(memberships: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(
+    memberships: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE, wanted: Column | str = "true"
+) -> DataFrame:
     """The members ``a`` < ``b`` that have at least ``min_shared`` groups in common, and how many are ``shared``.
 
     The smallest common group of such a pair cannot be among either member's ``min_shared - 1`` largest. So
     those, if they exceed a block, never have their pairs listed: they are only probed for the pairs found
-    elsewhere. This is the prefix filter of set-similarity joins.
+    elsewhere. This is the prefix filter of set-similarity joins. ``wanted``, a condition on ``a`` and ``b``, drops
+    pairs before they are shuffled.
     """
 
     def counted(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+        return pairs.where(wanted).groupBy("a", "b").agg(F.count("*").alias("shared"))
 
     listed, large = _split_by_size(memberships, block_size)
     if large is None:

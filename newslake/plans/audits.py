@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from newslake.functions.text import is_filled
 from newslake.operators.cleaning import union_batches
 from newslake.operators.documents import explode_persons
-from newslake.operators.keys import first_per_key, lookup
+from newslake.operators.keys import first_per_key, lookup, narrow_to_batch
 from newslake.plans.deliveries import ROUTES, stack_deliveries
+from newslake.plans.loads import snapshot
 from newslake.schemas import AUTHOR_NAMES
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.store import Store
@@ -62,14 +63,22 @@ def integrity_faults(store: Store, loads: Sequence[str] | None = None) -> DataFr
     """The keys that are null, or not ``held`` exactly once although they are stored or needed.
 
     Every foreign key needs its parent, and every article its fact. Given ``loads``, only the articles, facts
-    and links that those added are checked. All rules are settled in a single aggregation.
+    and links that those added are checked, against the parents that they add or need. All rules are settled in
+    a single aggregation.
     """
     needs = (*FOREIGN_KEYS, ("articles", "_id", "article_facts"))
-    listed = [(store.read(table), [_key(table, [key], stored=True)]) for table, key in PARENT_KEYS.items()]
+    checked, listed = snapshot(store, loads), []
+    for table, key in PARENT_KEYS.items():
+        parents = store.read(table)
+        if loads is not None:
+            uses = [(table, key), *((child, column) for child, column, parent in FOREIGN_KEYS if parent == table)]
+            used = union_batches(checked[child].select(F.col(column).alias(key)) for child, column in uses)
+            parents = narrow_to_batch(parents, used.distinct(), [key])
+        listed.append((parents, [_key(table, [key], stored=True)]))
     for table in dict.fromkeys(child for child, _, _ in needs):
         own = [_key(table, CHILD_KEYS[table], stored=True)] if table in CHILD_KEYS else []
         needed = [_key(parent, [column], stored=False) for child, column, parent in needs if child == table]
-        listed.append((store.read(table, loads), own + needed))
+        listed.append((checked[table], own + needed))
     return (
         union_batches(rows.selectExpr(f"inline(array({', '.join(keys)}))") for rows, keys in listed)
         .where("stored or id is not null")

@@ -95,14 +95,18 @@ def keyword_pairs(spark: SparkSession, data_dir: str, min_articles: int = 3) ->
 def keyword_story_groups(spark: SparkSession, data_dir: str, min_articles: int = 3, one_in: int = 5) -> DataFrame:
     """Running stories: the terms connected by chains of ties, each story named by its lowest term.
 
-    Two terms are tied if ``min_articles`` have both, and at least one in ``one_in`` of those having either.
+    Two terms are tied if ``min_articles`` have both, and at least one in ``one_in`` of those having either. That
+    cannot hold if one is on over ``one_in`` times as many articles as the other, so such pairs are never counted.
     """
     terms, counts = _terms_and_counts(Store(spark, data_dir))
-    either = F.col("articles_a") + F.col("articles_b") - F.col("num_articles")
-    ties = _term_pairs(terms, counts, min_articles).where(F.col("num_articles") * one_in >= either)
-    stories = connected_components(ties.selectExpr("term_a as a", "term_b as b")).toDF("term", "story")
+    frequent = lookup(terms, counts.where(F.col("count") >= min_articles), ["term"])
+    by_size = materialize(frequent.selectExpr("article_id as group", "struct(count, term) as member"))
+    pairs = frequent_pairs(by_size, min_articles, wanted=F.col("b.count") <= one_in * F.col("a.count"))
+    ties = pairs.where(F.col("shared") * one_in >= F.col("a.count") + F.col("b.count") - F.col("shared"))
+    stories = connected_components(ties.selectExpr("a.term as a", "b.term as b")).toDF("term", "story")
     sizes = stories.groupBy("story").agg(F.count("*").alias("story_terms"))
-    reach = terms.join(stories, "term").groupBy("story").agg(F.count_distinct("article_id").alias("story_articles"))
+    told = lookup(terms, stories, ["term"])
+    reach = told.groupBy("story").agg(F.count_distinct("article_id").alias("story_articles"))
     return lookup(stories, sizes.join(reach, "story"), ["story"])
 
 
