@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 from threading import RLock
 from typing import TypeVar
 
@@ -46,5 +47,5 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     Every step runs to its end even if another fails; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

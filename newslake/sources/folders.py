@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MADE_IN_BLOCK: ContextVar[list["Scratch"]] = ContextVar("made_in_block")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -67,7 +72,8 @@ class Scratch:
     """A new, uniquely named folder that belongs to this run alone.
 
     It lies in the cluster's shared folder unless ``parent`` is given, so what is saved in it outlives any
-    executor. It is removed at the end of a ``with`` block, or else when the application ends.
+    executor. It is removed at the end of its own ``with`` block or of a surrounding ``removing_scratch``, or else
+    when the application ends.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
@@ -76,6 +82,7 @@ class Scratch:
         self._system, self._own_folder = _locate(spark, self.path)
         self._system.mkdirs(self._own_folder)
         self._system.deleteOnExit(self._own_folder)
+        _MADE_IN_BLOCK.get([]).append(self)
 
     def folder(self, name: str) -> str:
         """The path of a subfolder."""
@@ -99,6 +106,22 @@ class Scratch:
         self.discard()
 
 
+@contextmanager
+def removing_scratch() -> Iterator[None]:
+    """Remove, at the end of the block, every scratch folder made in it. Write the results that are to stay inside it.
+
+    A long-lived session needs this around each query, whose intermediate tables otherwise last as long as it does.
+    """
+    made: list[Scratch] = []
+    outer = _MADE_IN_BLOCK.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(outer)
+        for scratch in made:
+            scratch.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` with a table in the shared folder that lasts as long as the application."""
+    """Cut the lineage of ``rows`` with a table in a scratch folder of its own."""
     return Scratch(rows.sparkSession).save(rows)
