@@ -46,8 +46,7 @@ class Database:
     def locations(self, table: str) -> list[str]:
         """The paths that hold the table's current rows."""
         version = self._version(table)
-        folder = self._version_folder(table, version)
-        written = [f"{folder}/{batch}" for batch in list_names(self.spark, folder)]
+        written = list(self._batch_folders(table, version).values())
         return written if version else self._initial_locations(table) + written
 
     def superseded(self, table: str) -> list[str]:
@@ -58,8 +57,8 @@ class Database:
         """The table as it is now, or only the given batches of it. Later writes do not change the result."""
         if batches is None:
             return self._scan(table, self.locations(table))
-        folder = self._version_folder(table, self._version(table))
-        return self._scan(table, [f"{folder}/{batch}" for batch in self.batches(table) if batch in batches])
+        folders = self._batch_folders(table, self._version(table))
+        return self._scan(table, [folder for batch, folder in folders.items() if batch in batches])
 
     def create_views(self, tables: Iterable[str]) -> None:
         """Let SQL in this session read the tables, as they are now, by their names."""
@@ -112,6 +111,10 @@ class Database:
     def _version_folder(self, table: str, version: int) -> str:
         return f"{self.path}/{table}/{sequence_label(version)}"
 
+    def _batch_folders(self, table: str, version: int) -> dict[str, str]:
+        folder = self._version_folder(table, version)
+        return {batch: f"{folder}/{batch}" for batch in list_names(self.spark, folder)}
+
     def _initial_locations(self, table: str) -> list[str]:
         delivered = f"{self.path}/{table}.parquet"
         return [delivered] if exists(self.spark, delivered) else []

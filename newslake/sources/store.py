@@ -1,10 +1,12 @@
 """The star schema of eight tables that all loads write and all reports read."""
 
-from collections.abc import Iterator, Sequence
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newslake.operators.cleaning import conform, no_rows
 from newslake.schemas import STORE_TABLES
@@ -79,13 +81,45 @@ class Store(Database):
 
     def recover(self) -> None:
         """Finish the latest load if it stopped between two tables. Every job that writes begins with this."""
-        for label in self.loads()[-1:]:
+        for label in self._latest_load():
             folder = f"{self.path}/_loads/{label}"
             waiting = list_names(self.spark, folder)
             for table in STORE_TABLES:
                 if table in waiting:
                     self.attach(table, f"{folder}/{table}", label)
 
+    def publish(self, name: str, write: Callable[[str], None], batch: str | None = None) -> None:
+        """A rewritten table begins with batch 0, which no load has as its label."""
+        super().publish(name, write, batch or sequence_label(0))
+
+    def highest_id(self, table: str, id_column: str) -> int:
+        """The id after which the table's new ones start; 0 if it is empty.
+
+        Written folders never change, so the answer is noted under a digest of their paths. The next call finds
+        the note and reads only the folders that have been added since.
+        """
+        locations, digest, notes = self.locations(table), hashlib.sha256(), []
+        for location in locations:
+            digest.update(location.encode() + b"\n")
+            notes.append(f"{self.path}/_highest_ids/{table}/{digest.hexdigest()[:32]}")
+        known, highest = len(notes), []
+        while known and not (highest := [int(name) for name in list_names(self.spark, notes[known - 1])]):
+            known -= 1
+        if known < len(notes):
+            highest += self._scan(table, locations[known:]).agg(F.max(id_column)).dropna().first() or []
+            if highest:
+                make_folder(self.spark, f"{notes[-1]}/{max(highest)}")
+        return max(highest, default=0)
+
+    def _latest_load(self) -> list[str]:
+        return list_names(self.spark, f"{self.path}/_loads")[-1:]
+
+    def _batch_folders(self, table: str, version: int) -> dict[str, str]:
+        """A recorded load counts for all its tables, also for those whose folder has yet to move."""
+        shares = {label: f"{self.path}/_loads/{label}/{table}" for label in self._latest_load()}
+        waiting = {label: folder for label, folder in shares.items() if exists(self.spark, folder)}
+        return dict(sorted((waiting | super()._batch_folders(table, version)).items()))
+
     def _initial_locations(self, table: str) -> list[str]:
         return self.base.locations(table) if self.base else super()._initial_locations(table)
 

@@ -7,8 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
+from newslake.session import run_together
 from newslake.sources.database import Database
-from newslake.sources.folders import Scratch, shared_folder
+from newslake.sources.folders import Scratch, removing_scratch, shared_folder
 from newslake.sources.store import Store
 from tests.support import files_under, values_of
 
@@ -22,6 +23,29 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert Path(urlparse(neighbour.path).path).exists()
 
 
+def test_a_block_removes_the_scratch_folders_of_all_its_threads_and_no_others(spark):
+    earlier = Scratch(spark)
+    with removing_scratch():
+        made = [Scratch(spark), *run_together(spark, [lambda: Scratch(spark)])]
+    remaining = [Path(urlparse(scratch.path).path).exists() for scratch in (earlier, *made, Scratch(spark))]
+    assert remaining == [True, False, False, True]
+
+
+def test_the_highest_id_is_found_without_reading_a_folder_twice(spark, store, monkeypatch):
+    scanned, scan = [], store._scan
+
+    def highest_after(write, number: int) -> int:
+        write("sections", spark.sql(f"SELECT {number} AS section_id"))
+        with monkeypatch.context() as patch:
+            patch.setattr(store, "_scan", lambda table, folders: scanned.extend(folders) or scan(table, folders))
+            return max(store.highest_id("sections", "section_id") for _ in range(2))
+
+    assert store.highest_id("sections", "section_id") == 0
+    writes = [(store.append, 7), (store.append, 3), (store.append, 9), (store.replace, -2)]
+    assert [highest_after(*write) for write in writes] == [7, 7, 9, -2]
+    assert len(scanned) == len(set(scanned)) == 4
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
