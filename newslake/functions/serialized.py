@@ -4,16 +4,20 @@ Spark's own parsers are forgiving: they ignore text after a JSON value and accep
 closed. These expressions add the checks that tell a whole value from a damaged one.
 """
 
-from collections.abc import Callable, Sequence
+import ast
+import json
+import warnings
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from newslake.functions.text import as_column
+from newslake.functions.text import any_of, as_column
 from newslake.schemas import INT, record
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PYTHON_STRINGS = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
 
 # Possessive quantifiers keep these patterns linear, and off the stack, on text of any length.
@@ -21,6 +25,9 @@ _QUOTED = r"""'(?:[^'\\\n]++|\\.)*+'|"(?:[^"\\\n]++|\\.)*+\""""
 _UP_TO_NEXT_WORD = rf"(?s)\G((?:[\s,:\[\]{{}}\d.eE+-]++|{_QUOTED})*+)(?:None|True|False)"
 _TRAILING_COMMA = rf"""(?s)({_QUOTED}|['"].*+|[\[{{]\s*+,)|,(?=\s*+[\]}}])"""
 _ESCAPE_OR_RUN = r"(?s)[^\\]++|\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|.?)"
+# What a JSON parser would read, but not as Python does: raw returns and nulls, and outer white space.
+_ONLY_FOR_PYTHON = ("\r", "\0")
+_BRACKETED = r"(?s)\A[\[{].*+(?<=[\]}])"
 _NEXT_CSV_FIELD = r'\G,("(?:[^"]++|"")*+"|(?!")[^,\n]*+)(?=,|\z)'
 
 
@@ -30,32 +37,40 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _enclose(text: Column | str, last: str) -> Column:
-    """Put text into an object whose second key a parser only reaches if the text is exactly one value."""
-    return F.concat(F.lit('{"value":'), text, F.lit(f',"closed":[{last}]}}'))
+    """Put text into an object that has just these two keys only if the text is exactly one value."""
+    return F.concat(F.lit('{"value":'), text, F.lit(f',"_after_value":[{last}]}}'))
 
 
-def _enclosed_value(enclosed: Column, data_type: DataType, options: dict[str, str]) -> Column:
-    """The value of an enclosed text, or null if its syntax is damaged.
+def _enclosed_value(
+    enclosed: Column, data_type: DataType, options: dict[str, str], mistyped: Column | None = None
+) -> Column:
+    """The value of an enclosed text, or null if its syntax is damaged or more text follows the value.
 
     The parser also reports a field of the wrong type as damage. Only then is the text read a second time,
     skipping the value, to tell the two apart.
     """
     options = options | {"columnNameOfCorruptRecord": "damage"}
-    typed = record(["value", "closed", "damage"], value=data_type, closed=ArrayType(INT))
+    typed = record(["value", "_after_value", "damage"], value=data_type, _after_value=ArrayType(INT))
 
     def is_whole(parsed: Column) -> Column:
-        return parsed["closed"].isNotNull() & parsed["damage"].isNull()
+        return parsed["_after_value"].isNotNull() & parsed["damage"].isNull()
 
     def parse(text: Column) -> Column:
-        well_formed = _once(F.from_json(text, typed[1:], options), is_whole)
-        return _once(F.from_json(text, typed, options), lambda row: F.when(is_whole(row) | well_formed, row["value"]))
+        def checked(row: Column) -> Column:
+            well_formed = _once(F.from_json(text, typed[1:], options), is_whole)
+            return F.when(is_whole(row), row["value"]).when(well_formed, row["value"] if mistyped is None else mistyped)
+
+        return F.when(F.array_size(F.json_object_keys(text)) == 2, _once(F.from_json(text, typed, options), checked))
 
     return _once(enclosed, parse)
 
 
-def from_whole_json(text: Column | str, data_type: DataType) -> Column:
-    """The text as ``data_type`` if it is one complete JSON value. A field of the wrong type is just null."""
-    return _enclosed_value(_enclose(text, "null"), data_type, _STRICT_JSON)
+def from_whole_json(text: Column | str, data_type: DataType, mistyped: Column | None = None) -> Column:
+    """The text as ``data_type`` if it is one complete JSON value.
+
+    A field of the wrong type is just null, unless ``mistyped`` gives another reading for such a text.
+    """
+    return _enclosed_value(_enclose(text, "null"), data_type, _STRICT_JSON, mistyped)
 
 
 def _json_escape(piece: Column) -> Column:
@@ -63,7 +78,7 @@ def _json_escape(piece: Column) -> Column:
     digits = F.substring(piece, 3, 8)
     octal = F.lpad(F.conv(F.substring(piece, 2, 3), 8, 16), 4, "0")
     return (
-        F.when(piece.rlike(r"""\A(?:[^\\]|\\[\\'"bfnrtuxU]?\z)"""), piece)
+        F.when(piece.rlike(r"""\A(?:[^\\]|\\[\\'"bfnrtuxUN]?\z)"""), piece)
         .when(piece.startswith("\\x"), F.concat(F.lit("\\u00"), digits))
         .when(piece.startswith("\\U0000"), F.concat(F.lit("\\u"), F.substring(digits, 5, 4)))
         .when(piece.startswith("\\U"), F.decode(F.unhex(digits), "UTF-32"))
@@ -75,30 +90,74 @@ def _json_escape(piece: Column) -> Column:
     )
 
 
-def from_python_literal(cell: Column | str, data_type: DataType) -> Column:
-    """A cell holding Python's spelling of dicts, lists, text and numbers, as ``data_type``.
+def from_plain_literal(cell: Column | str, data_type: DataType) -> Column:
+    """A cell that spells dicts, lists, text and numbers as ``repr`` does, as ``data_type``; otherwise null.
 
-    It is null unless the whole cell is such a literal of that shape. One scan from the start turns each bare
-    ``None`` into JSON's null, and ``True`` and ``False`` too, as no declared field is boolean. It steps over
-    quotes, so a title like ``'Options: None left'`` is untouched. At anything that is not Python it stops,
-    which leaves the enclosing ``None`` in place and so fails the cell.
+    One scan from the start turns each bare ``None`` into JSON's null, and ``True`` and ``False`` too, as no
+    declared field is boolean. It steps over quotes, so a title like ``'Options: None left'`` is untouched. At
+    anything else it stops, which leaves the enclosing ``None`` in place and so fails the cell.
     """
     cell = as_column(cell)
     pieces = F.regexp_extract_all(F.regexp_replace(cell, _TRAILING_COMMA, "$1"), F.lit(_ESCAPE_OR_RUN), 0)
     unusual = cell.contains("\\") | cell.rlike(r",\s*+[\]}]")
     tidy = F.when(unusual, F.array_join(F.transform(pieces, _json_escape), "")).otherwise(cell)
     as_json = F.regexp_replace(_enclose(tidy, "None"), _UP_TO_NEXT_WORD, "$1null")
-    return _enclosed_value(as_json, data_type, _PYTHON_STRINGS)
+    is_plain = cell.rlike(_BRACKETED) & ~any_of(map(cell.contains, _ONLY_FOR_PYTHON))
+    return F.when(is_plain, _enclosed_value(as_json, data_type, _PYTHON_STRINGS))
 
 
-def from_python_dicts(cell: Column | str, entry: StructType) -> Column:
-    """A cell holding a Python list of dicts; null if it is anything else or an entry is no dict."""
-    decoded = from_python_literal(cell, ArrayType(entry))
-    return _once(decoded, lambda entries: F.when(F.forall(entries, F.isnotnull), entries))
+def _declared_part(value: object, data_type: DataType) -> object:
+    """What ``data_type`` has room for in a Python value. A part of another shape is ``None``."""
+    if isinstance(data_type, StructType):
+        fields = data_type.fields if isinstance(value, dict) else None
+        return fields and {field.name: _declared_part(value.get(field.name), field.dataType) for field in fields}
+    if isinstance(data_type, ArrayType):
+        return [_declared_part(entry, data_type.elementType) for entry in value] if isinstance(value, list) else None
+    return value if type(value) in (str, int, float) else None
 
 
-def from_whole_csv(line: Column | str, names: Sequence[str]) -> Column:
-    """A struct of the line's fields if it is a CSV record of exactly these; empty fields are null.
+def _literal_as_json(cell: str | None, data_type: DataType) -> str | None:
+    try:
+        value = _declared_part(ast.literal_eval(cell), data_type) if cell else None
+        return None if value is None else json.dumps(value)
+    except (SyntaxError, ValueError, TypeError, MemoryError, RecursionError):
+        return None
+
+
+def from_any_literal(cell: Column | str, data_type: DataType) -> Column:
+    """A cell as ``data_type`` if Python's own parser reads it as a literal of that shape; otherwise null.
+
+    Every cell that is not null leaves the JVM, so keep this for those that ``from_plain_literal`` refuses.
+    """
+
+    @F.arrow_udf(StringType())
+    def as_json(cells: pa.Array) -> pa.Array:
+        with warnings.catch_warnings(action="ignore"):
+            return pa.array([_literal_as_json(text, data_type) for text in cells.to_pylist()], pa.string())
+
+    # Declared nondeterministic only so that the optimizer does not copy it into later filters.
+    return F.from_json(as_json.asNondeterministic()(F.make_valid_utf8(cell)), data_type)
+
+
+def with_literals(rows: DataFrame, literals: Mapping[str, tuple[Column, DataType]]) -> DataFrame:
+    """Add a column for each cell and type: the cell's value if it is wholly a Python literal of that shape.
+
+    Nearly all cells are plain, and are decoded in the JVM. Only the others, such as those with tuples or named
+    escapes and the damaged ones, go to Python. A list is null if one of its entries has another shape.
+    """
+
+    def completed(name: str, cell: Column, data_type: DataType) -> Column:
+        value = F.coalesce(name, from_any_literal(F.when(F.isnull(name), cell), data_type))
+        if isinstance(data_type, ArrayType):
+            return _once(value, lambda entries: F.when(F.forall(entries, F.isnotnull), entries))
+        return value
+
+    plain = rows.withColumns({name: from_plain_literal(*literal) for name, literal in literals.items()})
+    return plain.withColumns({name: completed(name, *literal) for name, literal in literals.items()})
+
+
+def csv_fields(line: Column | str) -> Column:
+    """The line's fields if it is a CSV record; empty fields are null.
 
     A quoted field may hold commas, line breaks and doubled quotes. A backslash is plain text. The scan stops
     at the first damage, so only the fields of a whole record add up to the line again.
@@ -108,11 +167,27 @@ def from_whole_csv(line: Column | str, names: Sequence[str]) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
+    def if_whole(fields: Column) -> Column:
+        return F.when(F.array_join(fields, ",") == as_column(line), F.transform(fields, unquote))
+
+    return _once(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_CSV_FIELD), 1), if_whole)
+
+
+def from_whole_csv(line: Column | str, names: Sequence[str]) -> Column:
+    """A struct of the line's ``csv_fields`` if it has exactly these."""
+
     def named(values: Column) -> Column:
-        return F.struct(*(values[place].alias(name) for place, name in enumerate(names)))
+        fields = (values[place].alias(name) for place, name in enumerate(names))
+        return F.when(F.array_size(values) == len(names), F.struct(*fields))
+
+    return _once(csv_fields(line), named)
+
+
+def to_csv_record(fields: Sequence[Column | str]) -> Column:
+    """The fields as a CSV record that ``csv_fields`` reads back. Only those that need quotes get them."""
 
-    def record_of(fields: Column) -> Column:
-        whole = (F.size(fields) == len(names)) & (F.array_join(fields, ",") == as_column(line))
-        return F.when(whole, _once(F.transform(fields, unquote), named))
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.isNull(), "").when(field.rlike(r'[",\r\n\uFEFF]'), quoted).otherwise(field)
 
-    return _once(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_CSV_FIELD), 1), record_of)
+    return F.concat_ws(",", *(written(as_column(field).cast("string")) for field in fields))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from newslake.functions.dates import utc_date
 from newslake.jobs.loader import HISTORY, load_documents
-from newslake.operators.cleaning import drop_incomplete_rows
+from newslake.operators.cleaning import drop_incomplete_rows, union_batches
 from newslake.operators.dimensions import new_author_id
 from newslake.operators.documents import explode_keywords, first_editions, flatten_headline
 from newslake.operators.history import decode_cells, history_documents, undecodable_cells
-from newslake.operators.keys import enforce_primary_key
+from newslake.operators.keys import Checked, enforce_foreign_key, enforce_primary_key
 from newslake.operators.numbering import assign_sequential_ids
+from newslake.operators.sizing import spread
 from newslake.plans.audits import require_integrity
 from newslake.plans.loads import added_articles
 from newslake.schemas import AUTHOR_NAMES, DOCUMENT_FIELDS, HEADLINE_FIELDS, KEYWORD_FIELDS, SECTION_NAMES
@@ -27,32 +28,39 @@ log = logging.getLogger(__name__)
 
 def load_history(store: Store, rows: DataFrame) -> str | None:
     """Load history rows into all eight tables. An undecodable cell costs its own content, not its article."""
-    return load_documents(store, history_documents(rows), HISTORY)
+    return load_documents(store, rows.withColumn("arrival", F.col("row_no")), HISTORY, decode=history_documents)
 
 
-def backfill_store(spark: SparkSession, csv_path: str, store_path: str) -> Store:
-    """Create the store if it is absent, load the history CSV into it and check the result."""
+def backfill_store(spark: SparkSession, csv_path: str, store_path: str, id_column: str = "_id") -> Store:
+    """Create the store if it is absent, load the history CSV, keyed by ``id_column``, and check the result."""
     store = Store.create_if_absent(spark, store_path)
-    load = load_history(store, read_history_csv(spark, csv_path))
+    load = load_history(store, read_history_csv(spark, csv_path, id_column))
     require_integrity(store, [load])
     return store
 
 
-def create_author_tables(database: Database, rows: DataFrame) -> None:
+def create_author_tables(database: Database, rows: DataFrame, articles: DataFrame | None = None) -> None:
     """Create ``authors`` and ``article_authors`` from each article's first row. Fails if either exists.
 
-    A name that a byline lists again is set aside in ``repeated_article_authors``.
+    Refused links go to ``article_author_rejects`` with their ``reason``: ``unknown_article`` if ``articles`` are
+    given and lack theirs, else ``repeated_link`` for a name that a byline lists again. Their authors are created.
     """
     database.require_absent("authors", "article_authors")
     bylines = decode_cells(first_editions(rows.select("row_no", "_id", "byline"), "row_no"), ["byline"])
-    persons = HISTORY.credited_persons(bylines).withColumnsRenamed({"_id": "articleid", "rank": "ranking"})
+    persons = HISTORY.credited_persons(bylines, ["row_no"]).withColumnsRenamed({"_id": "articleid", "rank": "ranking"})
     with Scratch(database.spark) as scratch:
         persons = scratch.save(persons.withColumn("authorid", new_author_id()))
-        links = enforce_primary_key(persons.drop(*AUTHOR_NAMES), ["articleid", "authorid"], "position")
-        repeats = database.replace("repeated_article_authors", links.rejected)
+        placed = Checked(persons, persons.limit(0))
+        if articles is not None:
+            placed = enforce_foreign_key(persons, "articleid", articles, "_id")
+        links = enforce_primary_key(placed.kept, ["articleid", "authorid"], "position")
+        refused = {"unknown_article": placed.rejected, "repeated_link": links.rejected}
+        rejects = union_batches(found.withColumn("reason", F.lit(reason)) for reason, found in refused.items())
+        listed = rejects.select("row_no", "position", "articleid", *AUTHOR_NAMES, "ranking", "reason")
+        listed = database.replace("article_author_rejects", listed)
         database.create("authors", persons.select("authorid", *AUTHOR_NAMES).distinct())
-        database.create("article_authors", links.kept.drop("position"))
-    log.info("set aside %d repeated author links in %s", repeats.count(), database.path)
+        database.create("article_authors", links.kept.select("articleid", "authorid", "ranking"))
+    log.info("set aside %d author links in %s", listed.count(), database.path)
 
 
 def replace_keyword_uses(database: Database, rows: DataFrame) -> DataFrame:
@@ -63,25 +71,30 @@ def replace_keyword_uses(database: Database, rows: DataFrame) -> DataFrame:
         return database.replace("keywords", numbered.selectExpr("keyword_id", *KEYWORD_FIELDS, "_id as article_id"))
 
 
-def replace_headlines(database: Database, rows: DataFrame) -> DataFrame:
-    """Replace ``headlines`` with one row per decodable cell, numbered from 1 in file order."""
+def replace_headlines(database: Database, rows: DataFrame, none_as: str | None = None) -> DataFrame:
+    """Replace ``headlines`` with one row per decodable cell, numbered from 1 in file order.
+
+    A missing field is null, or ``none_as`` for readers that expect a marker such as ``'None'``.
+    """
     with Scratch(database.spark) as scratch:
         decoded = _decode_and_flag(database, rows, "headline", scratch).where(F.isnotnull("headline"))
         headlines = flatten_headline(decoded, ["row_no", "_id"])
+        if none_as is not None:
+            headlines = headlines.fillna(none_as, HEADLINE_FIELDS)
         numbered = assign_sequential_ids(headlines, "highlight_id", ["row_no"], scratch)
         return database.replace("headlines", numbered.selectExpr("highlight_id", *HEADLINE_FIELDS, "_id as article_id"))
 
 
 def _decode_and_flag(database: Database, rows: DataFrame, cell: str, scratch: Scratch) -> DataFrame:
     """Decode one column, once, and list the cells that fail in the table ``<cell>_cell_rejects``."""
-    decoded = scratch.save(decode_cells(rows.select("row_no", "_id", cell), [cell]))
+    decoded = scratch.save(decode_cells(spread(rows.select("row_no", "_id", cell)), [cell]))
     database.replace(f"{cell}_cell_rejects", undecodable_cells(decoded))
     return decoded
 
 
 def quarantine_undecodable_cells(database: Database, rows: DataFrame) -> DataFrame:
     """Replace ``cell_rejects`` with every headline, keywords or byline cell that cannot be decoded."""
-    return database.replace("cell_rejects", undecodable_cells(decode_cells(rows)))
+    return database.replace("cell_rejects", undecodable_cells(decode_cells(spread(rows))))
 
 
 def replace_complete_rows(database: Database, rows: DataFrame) -> DataFrame:
@@ -126,6 +139,13 @@ def backfill_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.select("articleid", *AUTHOR_NAMES, "ranking", "authorid")
 
 
+def backfill_author_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's author links that are refused, as their article is not stored or their byline repeats them."""
+    database = Database.temporary(spark)
+    create_author_tables(database, _recorded_rows(spark, data_dir), Store(spark, data_dir).read("articles"))
+    return database.read("article_author_rejects")
+
+
 def backfill_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's keyword lists as a numbered table with one row per use."""
     return replace_keyword_uses(Database.temporary(spark), _recorded_rows(spark, data_dir))

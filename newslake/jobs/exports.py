@@ -13,8 +13,9 @@ from newslake.functions.dates import leading_date, utc_date, utc_midnight
 from newslake.functions.numbers import int_or_null, rounded_count
 from newslake.functions.text import strip_last_character
 from newslake.jobs.loader import HISTORY, Load, add_articles, add_facts, add_keyword_uses, load_documents
-from newslake.operators.cleaning import drop_blank_rows, is_header_row, swap_columns, union_batches
-from newslake.operators.keys import enforce_foreign_key, enforce_primary_key, lookup
+from newslake.operators.cleaning import is_blank_row, is_header_row, swap_columns, union_batches
+from newslake.operators.keys import Checked, enforce_foreign_key, enforce_primary_key, lookup
+from newslake.operators.sizing import spread
 from newslake.plans.loads import added_articles
 from newslake.schemas import HEADLINE, KEYWORD_FIELDS, SECTION_NAMES
 from newslake.session import run_together
@@ -64,14 +65,14 @@ class Exports(NamedTuple):
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Exports":
-        """Split recorded lines. Those of the keyword export still end in a carriage return, which is cut."""
+        """Split recorded lines. Those of the keyword export end in a carriage return, which is in no field."""
         articles, sections, keywords = (
             lines.where(F.col("file_name") == name) for name in ("article.csv", "section.csv", "keywords.csv")
         )
         return cls(
-            split_records(articles, ARTICLE_LAYOUT),
+            split_records(spread(articles), ARTICLE_LAYOUT),
             split_records(sections, SECTION_LAYOUT),
-            split_records(keywords.withColumn("line_text", strip_last_character("line_text")), KEYWORD_LAYOUT),
+            split_records(spread(keywords), KEYWORD_LAYOUT, strip_last_character("line_text")),
         )
 
 
@@ -85,37 +86,51 @@ def _with_flaw(articles: DataFrame) -> DataFrame:
     )
 
 
-def _first_per_number(records: DataFrame, id_column: str) -> DataFrame:
-    """Each numeric id's first record. Malformed records and header lines have no such id and drop out."""
-    numbered = records.drop("line_text", "malformed").withColumn(id_column, int_or_null(id_column, "bigint"))
-    return enforce_primary_key(numbered, [id_column], "line_no").kept.drop("line_no")
+def _quarantined(*refused: DataFrame) -> DataFrame:
+    """Refused records as a quarantine table lists them. ``kept_line_no`` is the record that a repeat lost to."""
+    return union_batches(refused).select("line_no", "reason", "kept_line_no", "line_text")
+
+
+def _first_per_number(records: DataFrame, id_column: str) -> Checked:
+    """Each numeric id's first record; and the others, among them header lines, with their ``reason``."""
+    numbered = records.withColumn(id_column, int_or_null(id_column, "bigint"))
+    kept, rejected = enforce_primary_key(numbered, [id_column], "line_no")
+    reason = F.when(F.col("malformed"), "malformed").when(F.isnull(id_column), "unnumbered").otherwise("repeated_id")
+    return Checked(kept, rejected.withColumn("reason", reason))
+
+
+def _checked_sections(records: DataFrame) -> Checked:
+    firsts, rejected = _first_per_number(records, "section_id")
+    blank = is_blank_row(SECTION_NAMES)
+    deleted = firsts.where(blank).withColumn("reason", F.lit("blank"))
+    return Checked(firsts.where(~blank).select("section_id", *SECTION_NAMES), _quarantined(rejected, deleted))
 
 
 def import_articles(database: Database, exports: Exports) -> None:
     """Replace ``articles`` with the repaired export, and ``article_rejects`` with all other records.
 
     Besides non-articles, it refuses records of a section that was not exported and later repeats of an id.
-    A bad date or word count only becomes null.
+    A bad date or word count only becomes null, and so does an exported section that its own import refuses.
     """
     with Scratch(database.spark) as scratch:
         records = scratch.save(_with_flaw(swap_columns(exports.articles, "word_count", "snippet")))
         placed = enforce_foreign_key(records.where(F.isnull("reason")), "section_id", exports.sections, "section_id")
         unique = enforce_primary_key(placed.kept, ["_id"], "line_no")
-        rejects = union_batches(
-            [
-                records.where(F.isnotnull("reason")),
-                placed.rejected.withColumn("reason", F.lit("unknown_section")),
-                unique.rejected.withColumn("reason", F.lit("repeated_id")),
-            ]
-        ).select("line_no", "reason", "kept_line_no", "line_text")
+        rejects = _quarantined(
+            records.where(F.isnotnull("reason")),
+            placed.rejected.withColumn("reason", F.lit("unknown_section")),
+            unique.rejected.withColumn("reason", F.lit("repeated_id")),
+        )
         fields = [name for name in ARTICLE_LAYOUT if name not in ("_id", "snippet", "article_id")]
-        articles = unique.kept.select("_id", "snippet", *fields).withColumns(
+        repaired = unique.kept.withColumns(
             {
                 "word_count": rounded_count("word_count"),
                 "pub_date": leading_date("pub_date"),
-                "section_id": int_or_null("section_id", "bigint"),
+                "number": int_or_null("section_id", "bigint"),
             }
         )
+        sections = _checked_sections(exports.sections).kept.selectExpr("section_id as number", "section_id")
+        articles = lookup(repaired.drop("section_id"), sections, ["number"], "left").select("_id", "snippet", *fields)
         run_together(
             database.spark,
             [lambda: database.replace("article_rejects", rejects), lambda: database.replace("articles", articles)],
@@ -123,15 +138,23 @@ def import_articles(database: Database, exports: Exports) -> None:
 
 
 def import_sections(database: Database, exports: Exports) -> None:
-    """Replace ``sections`` with each id's first record, unless that has no name at all."""
-    database.replace("sections", drop_blank_rows(_first_per_number(exports.sections, "section_id"), SECTION_NAMES))
+    """Replace ``sections`` with each id's first record, if it has a name, and ``section_rejects`` with the rest."""
+    sections, rejects = _checked_sections(exports.sections)
+    database.replace("section_rejects", rejects)
+    database.replace("sections", sections)
 
 
 def import_keywords(database: Database, exports: Exports) -> None:
-    """Replace ``keywords`` with each id's first record, and link those whose article was exported."""
-    uses = _first_per_number(exports.keywords, "keyword_id").withColumn("keyword_rank", int_or_null("keyword_rank"))
+    """Replace ``keywords`` with each id's first record, and ``keyword_rejects`` with all others.
+
+    ``article_keywords`` links the keywords whose article was exported.
+    """
+    with Scratch(database.spark) as scratch:
+        firsts, rejected = _first_per_number(scratch.save(exports.keywords), "keyword_id")
+        database.replace("keyword_rejects", _quarantined(rejected))
+        uses = firsts.select(*KEYWORD_LAYOUT).withColumn("keyword_rank", int_or_null("keyword_rank"))
+        links = database.replace("keywords", uses).select("article_id", "keyword_id")
     exported = _with_flaw(exports.articles).where(F.isnull("reason")).select(F.col("_id").alias("article_id"))
-    links = database.replace("keywords", uses).select("article_id", "keyword_id")
     database.replace("article_keywords", lookup(links, exported.distinct(), ["article_id"]))
 
 
@@ -184,6 +207,20 @@ def import_section_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read("sections")
 
 
+def section_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the section import refuses or deletes, each with the first reason that applies."""
+    database = Database.temporary(spark)
+    import_sections(database, _recorded_exports(spark, data_dir))
+    return database.read("section_rejects")
+
+
+def keyword_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the keyword import refuses, each with the first reason that applies."""
+    database = Database.temporary(spark)
+    import_keywords(database, _recorded_exports(spark, data_dir))
+    return database.read("keyword_rejects")
+
+
 def import_keyword_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords of the export that could be linked to an exported article."""
     database = Database.temporary(spark)

@@ -30,20 +30,27 @@ def _integer(text: str, data_type: str = "BIGINT") -> str:
     return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+') THEN TRY_CAST({text} AS {data_type}) END"
 
 
-IMPORT_ARTICLE_EXPORT = f"""
-WITH {_RECORDS}
-SELECT f[14] AS _id, f[1] AS snippet, {rounded_count("f[2]")} AS word_count, f[3] AS web_url,
-    f[4] AS print_section, f[5] AS uri, {_integer("f[6]")} AS section_id, f[8] AS source, f[9] AS document_type,
-    f[10] AS type_of_material, f[11] AS lead_paragraph, {leading_date("f[12]")} AS pub_date, f[13] AS abstract,
-    f[15] AS print_page
-FROM screened WHERE flaw IS NULL AND line_no = first_line
+def _numbered_rejects(file_name: str, fields: int, id_field: int, blank: str = "false") -> str:
+    return f"""
+WITH {_RECORDS}, numbered AS (
+    SELECT *, if(len(f) = {fields}, {_integer(f"f[{id_field}]")}, NULL) AS id
+    FROM records WHERE file_name = '{file_name}'
+), judged AS (
+    SELECT *, min(line_no) OVER (PARTITION BY id) AS first_line, CASE
+        WHEN len(f) IS DISTINCT FROM {fields} THEN 'malformed'
+        WHEN id IS NULL THEN 'unnumbered'
+        WHEN line_no > first_line THEN 'repeated_id'
+        WHEN {blank} THEN 'blank'
+    END AS reason
+    FROM numbered
+)
+SELECT line_no, reason, if(reason = 'repeated_id', first_line, NULL) AS kept_line_no, line_text
+FROM judged WHERE reason IS NOT NULL
 """
 
-ARTICLE_EXPORT_REJECTS = f"""
-WITH {_RECORDS}
-SELECT line_no, coalesce(flaw, 'repeated_id') AS reason, if(flaw IS NULL, first_line, NULL) AS kept_line_no, line_text
-FROM screened WHERE flaw IS NOT NULL OR line_no > first_line
-"""
+
+KEYWORD_EXPORT_REJECTS = _numbered_rejects("keywords.csv", fields=6, id_field=1)
+SECTION_EXPORT_REJECTS = _numbered_rejects("section.csv", fields=4, id_field=4, blank="list_count(f[1:3]) = 0")
 
 IMPORT_SECTION_EXPORT = f"""
 WITH {_RECORDS}
@@ -55,6 +62,22 @@ FROM (
 WHERE section_id IS NOT NULL AND coalesce(section_name, subsection_name, news_desk) IS NOT NULL
 """
 
+IMPORT_ARTICLE_EXPORT = f"""
+WITH {_RECORDS}
+SELECT f[14] AS _id, f[1] AS snippet, {rounded_count("f[2]")} AS word_count, f[3] AS web_url,
+    f[4] AS print_section, f[5] AS uri, section_id, f[8] AS source, f[9] AS document_type,
+    f[10] AS type_of_material, f[11] AS lead_paragraph, {leading_date("f[12]")} AS pub_date, f[13] AS abstract,
+    f[15] AS print_page
+FROM screened LEFT JOIN ({IMPORT_SECTION_EXPORT}) ON section_id = {_integer("f[6]")}
+WHERE flaw IS NULL AND line_no = first_line
+"""
+
+ARTICLE_EXPORT_REJECTS = f"""
+WITH {_RECORDS}
+SELECT line_no, coalesce(flaw, 'repeated_id') AS reason, if(flaw IS NULL, first_line, NULL) AS kept_line_no, line_text
+FROM screened WHERE flaw IS NOT NULL OR line_no > first_line
+"""
+
 IMPORT_KEYWORD_EXPORT = f"""
 WITH {_RECORDS}
 FROM (

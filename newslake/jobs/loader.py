@@ -13,7 +13,7 @@ from newslake.operators.cleaning import drop_incomplete_rows
 from newslake.operators.dimensions import resolve_authors, resolve_numbered
 from newslake.operators.documents import explode_keywords, explode_persons, first_editions, flatten_headline
 from newslake.operators.keys import lookup, new_rows_only
-from newslake.operators.numbering import assign_sequential_ids, highest_id
+from newslake.operators.numbering import assign_sequential_ids
 from newslake.schemas import AUTHOR_NAMES, HEADLINE_FIELDS, KEYWORD_FIELDS, SECTION_NAMES, TERM
 from newslake.session import run_together
 from newslake.sources.folders import Scratch
@@ -32,6 +32,7 @@ class Route:
         ranking: The aggregate that gives the byline position of an author who is listed more than once.
         blank_text: Store missing headline and keyword text as ``''``, and match stored nulls as ``''``.
         full_names_only: Leave out persons who lack a first or a last name.
+        backfills: Fill ``headlines.article_id``, which marks a backfilled row. Otherwise only the fact links them.
     """
 
     section_key: tuple[str, ...]
@@ -39,20 +40,21 @@ class Route:
     ranking: Callable[[], Column]
     blank_text: bool = False
     full_names_only: bool = False
+    backfills: bool = False
 
     def with_defaults(self, rows: DataFrame, text_columns: Sequence[str]) -> DataFrame:
         """Apply the route's stand-in for missing text."""
         return rows.fillna("", text_columns) if self.blank_text else rows
 
-    def credited_persons(self, documents: DataFrame) -> DataFrame:
-        """The byline entries that become authors."""
-        persons = explode_persons(documents).select("_id", "position", *AUTHOR_NAMES, "rank")
+    def credited_persons(self, documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The byline entries that become authors, with their documents' ``_id`` and ``keep`` columns."""
+        persons = explode_persons(documents, ["_id", *keep]).select("_id", *keep, "position", *AUTHOR_NAMES, "rank")
         return drop_incomplete_rows(persons, ["firstname", "lastname"]) if self.full_names_only else persons
 
 
 MONTHLY = Route(("section_name", "news_desk"), TERM, lambda: F.min(F.coalesce("rank", F.lit(0))))
 DAILY = Route(SECTION_NAMES, KEYWORD_FIELDS, lambda: F.min("rank"), blank_text=True)
-HISTORY = Route(SECTION_NAMES, None, lambda: F.min_by("rank", "position"), full_names_only=True)
+HISTORY = Route(SECTION_NAMES, None, lambda: F.min_by("rank", "position"), full_names_only=True, backfills=True)
 
 
 @dataclass(frozen=True)
@@ -95,12 +97,12 @@ def add_keyword_uses(load: Load, uses: DataFrame) -> None:
     """``add_keywords`` for flat rows of ``article_id``, ``arrival`` and the keyword's fields."""
     key, text = load.route.keyword_key, (*TERM, "major")
     stored, uses = (load.route.with_defaults(rows, text) for rows in (load.store.read("keywords"), uses))
+    after = load.store.highest_id("keywords", "keyword_id")
     if key is None:
-        after = highest_id(stored, "keyword_id")
         keywords = links = assign_sequential_ids(uses, "keyword_id", ["arrival"], load.scratch, after)
     else:
         described = uses.select("arrival", *dict.fromkeys((*key, "major")))
-        resolved = resolve_numbered(described, stored, key, "keyword_id", load.scratch)
+        resolved = resolve_numbered(described, stored, key, "keyword_id", after, load.scratch)
         keywords = resolved.where("is_new")
         links = lookup(uses.select("article_id", *key).distinct(), resolved.select(*key, "keyword_id"), key)
     load.add(keywords=keywords, article_keywords=links)
@@ -111,18 +113,19 @@ def add_facts(load: Load) -> None:
     key = load.route.section_key
 
     def resolve_sections() -> DataFrame:
-        uses = load.documents.select("arrival", *key)
-        return resolve_numbered(uses, load.store.read("sections"), key, "section_id", load.scratch)
+        uses, after = load.documents.select("arrival", *key), load.store.highest_id("sections", "section_id")
+        return resolve_numbered(uses, load.store.read("sections"), key, "section_id", after, load.scratch)
 
     def number_headlines() -> DataFrame:
         rows = flatten_headline(load.documents, ["_id", "arrival", *key]).withColumnRenamed("_id", "article_id")
-        after = highest_id(load.store.read("headlines"), "highlight_id")
+        after = load.store.highest_id("headlines", "highlight_id")
         return assign_sequential_ids(rows, "highlight_id", ["arrival"], load.scratch, after)
 
     sections, headlines = run_together(load.store.spark, [resolve_sections, number_headlines])
+    stored_headlines = headlines if load.route.backfills else headlines.drop("article_id")
     load.add(
         sections=sections.where("is_new"),
-        headlines=load.route.with_defaults(headlines, HEADLINE_FIELDS),
+        headlines=load.route.with_defaults(stored_headlines, HEADLINE_FIELDS),
         article_facts=lookup(headlines, sections, key),
     )
 
@@ -136,16 +139,19 @@ def load_documents(
     route: Route,
     loaded_at: datetime | None = None,
     steps: Sequence[Callable[[Load], None]] = ALL_STEPS,
+    decode: Callable[[DataFrame], DataFrame] = lambda documents: documents,
 ) -> str | None:
     """Add the articles that the store lacks, each from its first delivery. Stored rows never change.
 
     ``documents`` are nested documents whose ``pub_date`` is an instant and whose ``arrival`` puts them in
-    delivery order. A load that stopped earlier is finished first, so after any failure the same call is
-    the way to retry. Returns the load's label, or ``None`` if no article was new and nothing was written.
+    delivery order. They need that form only after ``decode``, which sees just those that will be stored.
+
+    A load that stopped earlier is finished first, so after any failure the same call is the way to retry.
+    Returns the load's label, or ``None`` if no article was new and nothing was written.
     """
     label = store.next_load()
     with Scratch(store.spark) as scratch:
-        new = scratch.save(new_rows_only(first_editions(documents, "arrival"), store.read("articles"), "_id"))
+        new = scratch.save(decode(new_rows_only(first_editions(documents, "arrival"), store.read("articles"), "_id")))
         if new.isEmpty():
             log.info("no article is new to %s", store.path)
             return None

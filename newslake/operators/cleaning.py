@@ -45,9 +45,9 @@ def drop_incomplete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(all_of(map(is_filled, columns)))
 
 
-def drop_blank_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop the rows in which all of the text columns are null or empty."""
-    return rows.where(any_of(map(is_filled, columns)))
+def is_blank_row(columns: Sequence[str]) -> Column:
+    """True for a row in which all of the text columns are null or empty."""
+    return ~any_of(map(is_filled, columns))
 
 
 def is_header_row(columns: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslake.operators.keys import first_per_key, lookup, narrow_to_batch
-from newslake.operators.numbering import assign_sequential_ids, highest_id
+from newslake.operators.numbering import assign_sequential_ids
 from newslake.schemas import AUTHOR_NAMES
 from newslake.sources.folders import Scratch
 
@@ -22,7 +22,7 @@ def _with_stored_id(wanted: DataFrame, stored: DataFrame, key: Sequence[str], id
 
 
 def resolve_numbered(
-    uses: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str, scratch: Scratch
+    uses: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str, highest_id: int, scratch: Scratch
 ) -> DataFrame:
     """Resolve a dimension with integer ids.
 
@@ -31,7 +31,7 @@ def resolve_numbered(
     """
     resolved = _with_stored_id(first_per_key(uses, key, "arrival"), stored, key, id_column)
     new_keys_first = [F.desc("is_new"), "arrival"]
-    numbered = assign_sequential_ids(resolved, "_next_id", new_keys_first, scratch, highest_id(stored, id_column))
+    numbered = assign_sequential_ids(resolved, "_next_id", new_keys_first, scratch, highest_id)
     return numbered.withColumn(id_column, F.coalesce(id_column, "_next_id")).drop("_next_id", "arrival")
 
 

@@ -4,27 +4,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from newslake.functions.dates import leading_date, utc_midnight
 from newslake.functions.numbers import rounded_count
-from newslake.functions.serialized import from_python_dicts, from_python_literal
-from newslake.functions.text import is_filled
+from newslake.functions.serialized import with_literals
+from newslake.functions.text import all_of, is_filled
 from newslake.operators.cleaning import empty_to_null
-from newslake.operators.sizing import spread
 from newslake.schemas import BYLINE, DOCUMENT_FIELDS, HEADLINE, KEYWORD
 
 SERIALIZED_CELLS = ("headline", "keywords", "byline")
 
 
-def _decoded(name: str) -> Column:
-    """What a serialized cell holds, or null if it cannot be decoded. A byline always comes as a list."""
+def _readings(name: str) -> dict[str, tuple[Column, DataType]]:
+    """The ways to read a serialized cell, each with the text to which it applies and its shape."""
     cell = F.col(name)
-    if name == "headline":
-        return from_python_literal(cell, HEADLINE)
-    if name == "keywords":
-        return from_python_dicts(cell, KEYWORD)
-    listed = F.when(cell.rlike(r"\A\s*\{"), F.concat(F.lit("["), cell, F.lit("]"))).otherwise(cell)
-    return from_python_dicts(listed, BYLINE)
+    if name != "byline":
+        return {f"_{name}": (cell, HEADLINE if name == "headline" else ArrayType(KEYWORD))}
+    return {
+        "_byline": (F.when(~cell.startswith("["), cell), BYLINE),
+        "_bylines": (F.when(~cell.startswith("{"), cell), ArrayType(BYLINE)),
+    }
 
 
 def decode_cells(rows: DataFrame, cells: Sequence[str] = SERIALIZED_CELLS) -> DataFrame:
@@ -32,13 +32,12 @@ def decode_cells(rows: DataFrame, cells: Sequence[str] = SERIALIZED_CELLS) -> Da
 
     A cell that cannot be decoded becomes null and keeps its row; its text goes to ``undecodable_<cell>``.
     """
-    decoded = spread(rows).withColumns({f"_{name}": _decoded(name) for name in cells})
+    readings = {column: reading for name in cells for column, reading in _readings(name).items()}
     columns = {}
     for name in cells:
-        value = F.col(f"_{name}")
-        columns[name] = F.get(value, 0) if name == "byline" else value
-        columns[f"undecodable_{name}"] = F.when(is_filled(name) & value.isNull(), F.col(name))
-    return decoded.withColumns(columns).drop(*(f"_{name}" for name in cells))
+        columns[name] = F.coalesce("_byline", F.get("_bylines", 0)) if name == "byline" else F.col(f"_{name}")
+        columns[f"undecodable_{name}"] = F.when(is_filled(name) & all_of(map(F.isnull, _readings(name))), F.col(name))
+    return with_literals(rows, readings).withColumns(columns).drop(*readings)
 
 
 def undecodable_cells(decoded: DataFrame) -> DataFrame:
@@ -51,10 +50,5 @@ def undecodable_cells(decoded: DataFrame) -> DataFrame:
 
 def history_documents(rows: DataFrame) -> DataFrame:
     """History rows as documents ready to load. They carry a day, not a time, so they date from its midnight."""
-    return decode_cells(empty_to_null(rows, DOCUMENT_FIELDS)).withColumns(
-        {
-            "arrival": F.col("row_no"),
-            "pub_date": utc_midnight(leading_date("pub_date")),
-            "word_count": rounded_count("word_count"),
-        }
-    )
+    typed = {"pub_date": utc_midnight(leading_date("pub_date")), "word_count": rounded_count("word_count")}
+    return decode_cells(empty_to_null(rows, DOCUMENT_FIELDS)).withColumns(typed)

@@ -12,11 +12,6 @@ from newslake.sources.folders import Scratch
 _RECORD_BITS = 33
 
 
-def highest_id(table: DataFrame, id_column: str) -> int:
-    """The id after which new ones start; 0 for an empty table."""
-    return table.agg(F.max(id_column)).first()[0] or 0
-
-
 def assign_sequential_ids(
     rows: DataFrame, id_column: str, order: Sequence[Column | str], scratch: Scratch, after: int = 0
 ) -> DataFrame:

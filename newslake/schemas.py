@@ -76,6 +76,6 @@ STORE_TABLES = {
 }
 
 
-def response_of(document: StructType) -> StructType:
+def response_of(document: DataType) -> StructType:
     """The envelope ``{"response": {"docs": [...]}}`` in which the archive and the feed deliver documents."""
     return record(["response"], response=record(["docs"], docs=ArrayType(document)))

@@ -1,40 +1,135 @@
-"""CSV inputs: the history file with its header, and the positional exports of an older system."""
+"""CSV inputs: the history file with its header, and the positional exports of an older system.
+
+Cells may hold line breaks, for which Spark's own reader gives a whole file to one task. Here files are read as
+plain lines, in splits of the usual size, and the lines of a record are joined again. Whether a line continues a
+record depends on all lines before it, but only through one bit: inside quotes or not. So each split is summarized
+by what it does to that bit, and a pass over the summaries tells every split how it begins.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from newslake.functions.serialized import from_whole_csv
+from newslake.functions.serialized import csv_fields, from_whole_csv
+from newslake.functions.text import strip_last_character
 from newslake.operators.cleaning import conform
-from newslake.operators.numbering import assign_sequential_ids
 from newslake.operators.sizing import spread
-from newslake.schemas import DELIVERY_TABLES, record
-from newslake.sources.folders import Scratch
+from newslake.schemas import DELIVERY_TABLES
+from newslake.sources.folders import materialize
 
 # A quote inside a field is doubled, a backslash is plain text, and no space is trimmed.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+_ENDS_IN_QUOTES = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+# For a line that begins inside quotes: whether it also ends inside some, or else ends its record properly.
+_STAYS_IN_QUOTES = rf'\A{_QUOTED_TEXT}(?:\z|",{_ENDS_IN_QUOTES})'
+_CLOSES_RECORD = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
+_SPLIT = ["file", "split"]
+
+
+def _classified_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its place, whether it ``opens`` quotes if it begins a record, and its ``ending`` if not.
+
+    The ending is true if the line closes the record, null if the record goes on and false if it cannot be part of one.
+    """
+    text = F.col("value")
+    stays = text.rlike(_STAYS_IN_QUOTES)
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        text.rlike(rf"\A{_ENDS_IN_QUOTES}").alias("opens"),
+        F.when(~stays, text.rlike(_CLOSES_RECORD)).alias("ending"),
+        text.alias("text"),
+    )
+
+
+def _with_state(steps: DataFrame, order: WindowSpec, **initial: Column) -> DataFrame:
+    """Add whether quotes are open after each step, for each named state before the first step.
 
-def _number_in_file_order(rows: DataFrame, id_column: str) -> DataFrame:
-    """Number freshly scanned records by file name and position.
+    A step leaves them open ``if_closed`` or ``if_open`` before it. So it sets the state, keeps it or flips it.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    flipped = F.count_if(F.col("if_closed") & ~F.col("if_open")).over(so_far) % 2 == 1
+    sets = F.when(F.col("if_closed") == F.col("if_open"), F.col("if_open") != F.col("flipped"))
+    settled = F.last(sets, ignorenulls=True).over(so_far)
+    states = {name: F.coalesce(settled, before) != F.col("flipped") for name, before in initial.items()}
+    return steps.withColumn("flipped", flipped).withColumns(states)
+
+
+def _line_states(lines: DataFrame, **initial: Column) -> DataFrame:
+    """``_with_state`` for the lines of each split. Quotes that no later line closes properly are not opened."""
+    next_ending = F.expr("lead(ending) ignore nulls over (partition by file, split order by place)")
+    if_closed = F.col("opens") & F.coalesce(next_ending, "later_ending", F.lit(False))
+    steps = lines.withColumns({"if_closed": if_closed, "if_open": F.isnull("ending")})
+    return _with_state(steps, Window.partitionBy(*_SPLIT).orderBy("place"), **initial)
+
+
+def _split_beginnings(lines: DataFrame) -> DataFrame:
+    """For every split: whether it ``begins_open``, the ``earlier_records`` of all files and the ``later_ending``."""
+    first_ending = F.min_by("ending", F.when(F.isnotnull("ending"), F.col("place"))).alias("ending")
+    later_ending = F.expr("lead(ending) ignore nulls over (partition by file order by split) as later_ending")
+    ahead = lines.groupBy(*_SPLIT).agg(first_ending).select(*_SPLIT, later_ending)
+
+    both = _line_states(lines.drop("text").join(ahead, _SPLIT), from_closed=F.lit(False), from_open=F.lit(True))
+    summaries = both.groupBy(*_SPLIT, "later_ending").agg(
+        *(F.max_by(f"from_{state}", "place").alias(f"if_{state}") for state in ("closed", "open")),
+        *(F.count_if(~F.col(f"from_{state}")).alias(f"records_if_{state}") for state in ("closed", "open")),
+    )
+    # One row per split, and every file ends outside quotes.
+    in_order = Window.partitionBy(F.isnull("file")).orderBy(*_SPLIT)
+    ended = _with_state(summaries, in_order, ends_open=F.lit(False))
+    begun = ended.withColumn("begins_open", F.lag("ends_open", default=False).over(in_order))
+    records = F.expr("if(begins_open, records_if_open, records_if_closed)")
+    counted = begun.withColumn("earlier_records", F.sum(records).over(in_order) - records)
+    first_record = F.max(F.when(F.col("split") == 0, F.col("earlier_records") + 1)).over(in_order)
+    return counted.select(*_SPLIT, "later_ending", "begins_open", "earlier_records", first_record.alias("first_record"))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV records of a file or folder: ``line_no``, from 1 by file name and position, and ``line_text``.
 
-    A file with line breaks inside cells is read by a single task; this also spreads it over the cluster.
+    The text is the record exactly as written, without its closing line feed. ``is_first`` marks each file's first
+    record. A line with a quote that is never closed properly is a record of its own and swallows no others.
     """
-    placed = rows.withColumns({"_file": F.col("_metadata.file_path"), "_record": F.monotonically_increasing_id()})
-    numbered = assign_sequential_ids(placed, id_column, ["_file", "_record"], Scratch(rows.sparkSession))
-    return numbered.drop("_file", "_record")
+    lines = materialize(_classified_lines(spark, path))
+    placed = _line_states(lines.join(materialize(_split_beginnings(lines)), _SPLIT), goes_on=F.col("begins_open"))
+    in_split = Window.partitionBy(*_SPLIT).orderBy("place")
+    ended = F.count_if(~F.col("goes_on")).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = placed.withColumn("line_no", F.col("earlier_records") + ended + 1)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"], "\n")
+    is_first = (F.col("line_no") == F.col("first_record")).alias("is_first")
+    return numbered.groupBy("line_no", is_first).agg(text.alias("line_text"))
+
+
+def _without_return(line: str) -> Column:
+    """A record of a file without the carriage return of a two-character line end."""
+    return F.when(F.col(line).endswith("\r"), strip_last_character(line)).otherwise(F.col(line))
 
 
 def read_history_csv(spark: SparkSession, path: str, id_column: str = "_id") -> DataFrame:
-    """The history CSV as text cells, picked by the names in its header. Only an empty cell is null.
+    """The history CSV as text cells, picked by the names in its header. Empty and missing cells are null.
 
-    ``row_no`` is the files' own column of that name or, if they have none, the position in file order.
+    ``row_no`` is the files' own column of that name or, if they have none, rises in file order from 1. A damaged
+    record, or a file with another header, fails the read rather than lose an article.
     """
-    rows = spark.read.options(**_DIALECT).csv(path, header=True, multiLine=True, enforceSchema=False)
-    if "row_no" not in rows.columns:
-        rows = _number_in_file_order(rows, "row_no")
-    return conform(rows.withColumn("_id", F.col(id_column)), DELIVERY_TABLES["archive_rows"])
+    first_line = spark.read.text(path, lineSep="\n").select(csv_fields(_without_return("value"))).first()
+    header = first_line[0] if first_line else [id_column]
+    if id_column not in (header or []):
+        raise ValueError(f"the header of {path} has no column {id_column}")
+    parsed = F.explode(F.array(csv_fields(_without_return("line_text")))).alias("cells")
+    is_header = F.col("cells") == F.lit(header).cast("array<string>")
+    sound = F.when(F.col("is_first"), is_header).otherwise(F.array_size("cells") <= len(header))
+    fault = F.raise_error(F.format_string("record %d of %s does not fit the header", "line_no", F.lit(path)))
+    records = read_records(spark, path).select("*", parsed).where(F.when(sound, ~F.col("is_first")).otherwise(fault))
+
+    cells = {"row_no": F.col("line_no") - 1} | {name: F.get("cells", place) for place, name in enumerate(header)}
+    schema = DELIVERY_TABLES["archive_rows"]
+    wanted = {name: cells[name] for name in schema.names if name in cells} | {"_id": cells[id_column]}
+    return conform(records.withColumns(wanted), schema)
 
 
 def write_history_csv(rows: DataFrame, path: str) -> None:
@@ -42,25 +137,18 @@ def write_history_csv(rows: DataFrame, path: str) -> None:
     spread(rows).write.options(**_DIALECT).csv(path, header=True, quoteAll=True)
 
 
-def split_records(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
-    """Split each ``line_text`` by position into the columns of ``layout``.
+def split_records(lines: DataFrame, layout: Sequence[str], record: Column | str = "line_text") -> DataFrame:
+    """Split each ``record`` by position into the columns of ``layout``, beside ``line_no`` and ``line_text``.
 
     A record that is not CSV of exactly those fields is marked ``malformed``, and its fields are null.
     """
     # Filters cannot be pushed below a generator, where each would parse the line again.
-    fields = F.explode(F.array(from_whole_csv("line_text", layout))).alias("fields")
-    parsed = spread(lines).select("line_no", "line_text", fields)
+    fields = F.explode(F.array(from_whole_csv(record, layout))).alias("fields")
+    parsed = lines.select("line_no", "line_text", fields)
     return parsed.select("line_no", "line_text", F.isnull("fields").alias("malformed"), "fields.*")
 
 
 def bulk_load_csv(spark: SparkSession, path: str, layout: Sequence[str], skip_header: bool = False) -> DataFrame:
-    """Read export files by position. The result has the same columns as that of ``split_records``."""
-    rows = spark.read.options(**_DIALECT).csv(
-        path, record([*layout, "_damaged"]), header=skip_header, multiLine=True, columnNameOfCorruptRecord="_damaged"
-    )
-    return _number_in_file_order(rows, "line_no").select(
-        "line_no",
-        F.coalesce("_damaged", F.to_csv(F.struct(*layout), _DIALECT)).alias("line_text"),
-        F.isnotnull("_damaged").alias("malformed"),
-        *(F.when(F.isnull("_damaged"), F.col(name)).alias(name) for name in layout),
-    )
+    """Read export files, whose lines may end in a carriage return, and apply ``split_records``."""
+    records = read_records(spark, path).where(~(F.col("is_first") & skip_header))
+    return split_records(records, layout, _without_return("line_text"))

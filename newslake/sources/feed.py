@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from newslake.functions.serialized import from_whole_json
 from newslake.operators.sizing import spread
@@ -17,10 +17,14 @@ _MIN_TASK_KB = 400
 def page_documents(fields: Sequence[str] = DOCUMENT_FIELDS) -> Column:
     """A page's documents, of which only ``fields`` are parsed.
 
-    It is null for a failed poll: one whose body is not complete JSON with a list at ``response.docs``.
+    It is null for a failed poll: one whose body is not complete JSON with a list at ``response.docs``. A page
+    with a value of the wrong type is parsed entry by entry, so that one bad entry costs no other.
     """
-    schema = response_of(StructType([DOCUMENT[name] for name in fields]))
-    return from_whole_json("body", schema)["response"]["docs"]
+    document = StructType([DOCUMENT[name] for name in fields])
+    entries = F.from_json("body", response_of(StringType()))["response"]["docs"]
+    one_by_one = F.transform(entries, lambda entry: F.when(entry.startswith("{"), F.from_json(entry, document)))
+    mistyped = F.struct(F.struct(one_by_one.alias("docs")).alias("response"))
+    return from_whole_json("body", response_of(document), mistyped)["response"]["docs"]
 
 
 def feed_documents(pages: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS) -> DataFrame:

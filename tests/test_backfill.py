@@ -84,6 +84,39 @@ def test_each_full_name_is_one_author(spark, data_dir):
     assert len({row[0] for row in named}) == len({row[1:] for row in named}) == len(named)
 
 
+def test_links_to_unstored_articles_and_repeated_links_are_refused(spark, data_dir):
+    stored, expected = {row["_id"] for row in sql_rows(data_dir, "SELECT _id FROM articles")}, []
+    for row in first_rows(data_dir):
+        seen = []
+        for position, person in enumerate((decode(row, "byline") or [{}])[0].get("person") or [], start=1):
+            if person and person.get("firstname") and person.get("lastname"):
+                name = {part: person.get(part) or "" for part in AUTHOR_NAMES}
+                reason = "unknown_article" if row["_id"] not in stored else "repeated_link" if name in seen else None
+                link = {"row_no": row["row_no"], "position": position, "articleid": row["_id"], **name}
+                expected += [link | {"ranking": person.get("rank"), "reason": reason}] if reason else []
+                seen.append(name)
+    assert_same_rows(backfill.backfill_author_rejects(spark, data_dir), expected)
+
+
+def test_only_rows_that_will_be_stored_are_decoded(spark, store, awkward_dir, monkeypatch):
+    decoded, history_documents = [], backfill.history_documents
+
+    def counting(rows):
+        decoded.append(rows.count())
+        return history_documents(rows)
+
+    monkeypatch.setattr(backfill, "history_documents", counting)
+    for _ in range(2):
+        backfill.load_history(store, read_deliveries(spark, awkward_dir, "archive_rows"))
+    assert decoded == [len(first_rows(awkward_dir)), 0]
+
+
+def test_a_missing_headline_field_can_be_given_a_marker(spark, results):
+    rows = frame(spark, "row_no bigint, _id string, headline string", [(1, None, "{'main': '', 'kicker': None}")])
+    headlines = backfill.replace_headlines(results, rows, none_as="None")
+    assert values_of(headlines, "main", "kicker", "article_id") == [("", "None", None)]
+
+
 def test_the_backfill_keeps_every_article(spark, data_dir):
     scalars = f"""_id, {leading_date("pub_date")} AS pub_date, {rounded_count("word_count")} AS word_count,
         nullif(COLUMNS(['section_name', 'subsection_name', 'news_desk']), '')"""
@@ -104,7 +137,7 @@ def test_author_tables_set_repeats_aside_and_are_created_only_once(spark, result
     rows = frame(spark, "row_no bigint, _id string, byline string", [(1, "a", repr({"person": persons}))])
     backfill.create_author_tables(results, rows)
     assert values_of(results.read("article_authors"), "ranking") == [(2,)]
-    assert values_of(results.read("repeated_article_authors"), "ranking") == [(1,)]
+    assert values_of(results.read("article_author_rejects"), "ranking", "reason") == [(1, "repeated_link")]
     with pytest.raises(FileExistsError):
         backfill.create_author_tables(results, rows)
 

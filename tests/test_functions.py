@@ -13,9 +13,10 @@ from datetime import UTC, date, datetime
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from newslake.functions import dates, numbers, serialized, text
+from newslake.operators.history import decode_cells
 from newslake.schemas import HEADLINE, KEYWORD
 from tests.support import frame, rows_of
 
@@ -24,6 +25,10 @@ batches_of_examples = settings(
     max_examples=12, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
 )
 tricky_text = st.lists(st.sampled_from([*"'\"\\,\n\r }]", "None", "True", "\\x41"]) | st.text(max_size=3)).map("".join)
+scalars = st.none() | st.booleans() | st.integers() | st.floats(-9e99, 9e99) | st.binary(max_size=2) | tricky_text
+any_literal = st.recursive(
+    scalars | st.sets(scalars), lambda inner: st.tuples(inner) | st.dictionaries(scalars, inner), max_leaves=4
+)
 
 
 def apply(spark, function, values, data_type="string"):
@@ -31,6 +36,16 @@ def apply(spark, function, values, data_type="string"):
     return [row["out"] for row in rows_of(rows.select("n", function("value").alias("out")).orderBy("n"))]
 
 
+def decoded(spark, cells, data_type=HEADLINE):
+    rows = frame(spark, "n int, cell string", list(enumerate(cells)))
+    found = rows_of(serialized.with_literals(rows, {"out": (rows["cell"], data_type)}))
+    return [row["out"] for row in sorted(found, key=lambda row: row["n"])]
+
+
+def titles(spark, cells):
+    return [headline and headline["main"] for headline in decoded(spark, cells)]
+
+
 def check(spark, function, cases, data_type="string"):
     assert dict(zip(cases, apply(spark, function, cases, data_type))) == cases
 
@@ -93,6 +108,7 @@ def test_json_must_be_complete_and_alone(spark):
     schema = StructType.fromDDL("a int, b string")
     whole = {'{"a": 1, "b": "\\u00e9"}': {"a": 1, "b": "\u00e9"}, ' {\n"b": "x", "a": "junk"}\n': {"a": None, "b": "x"}}
     damaged = ['{"a": 1', '{"a": 1} more', '{"a": 1}}', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": 1, "b": "cut', "", None]
+    damaged += ['{"a": 1},"x":1', '{"a": 1},"value":{"a": 2}', '{"a": 1, "c": NaN}']
     check(spark, lambda value: serialized.from_whole_json(value, schema), whole | dict.fromkeys(damaged))
 
 
@@ -109,7 +125,29 @@ def test_no_prefix_of_a_json_body_is_complete(spark):
 def test_whatever_python_writes_is_read_back(spark, headlines):
     padded = [{"live": False, **headline, "more": [True, 1.5e-7]} for headline in headlines]
     cells = [*map(repr, padded), *map(ascii, padded)]
-    assert apply(spark, lambda cell: serialized.from_python_literal(cell, HEADLINE), cells) == headlines * 2
+    assert apply(spark, lambda cell: serialized.from_plain_literal(cell, HEADLINE), cells) == headlines * 2
+
+
+@batches_of_examples
+@given(st.lists(st.tuples(tricky_text, st.dictionaries(scalars, any_literal, max_size=2)), min_size=8))
+def test_no_extra_key_costs_a_cell(spark, cases):
+    cells = [repr(extra | {"main": title}) for title, extra in cases]
+    assert titles(spark, cells) == [title for title, _ in cases]
+
+
+def test_rare_spellings_are_read_and_refused_as_python_does(spark):
+    read = [r"{'main': 'a\N{BULLET}b'}", "{'main': u'a'}", r"{'main': r'\n'}", "{'main': 'a' \"b\"}", "({'main':''})"]
+    read += [f"{{'main': 'a', {extra}}}" for extra in ("'x': (1, 2)", "'x': {1}", "'x': 1.", "1: 2", "'x': 0x1F")]
+    refused = ["{'main': 'a'}, 'x': 1", "{'main': 'a'},", "{'main': 'a\rb'}", "\n {'main': 'a'}", "{'main'}", "{[]: 1}"]
+    cases = {cell: ast.literal_eval(cell)["main"] for cell in read} | dict.fromkeys(refused)
+    assert dict(zip(cases, titles(spark, cases))) == cases
+
+
+def test_a_byline_is_a_dict_or_a_list_of_dicts_but_no_tuple(spark):
+    one = "{'original': 'By A'}"
+    cases = {one: "By A", f"[{one}, {{}}]": "By A", f" {one}": "By A", "[]": None, f"{one}, {one}": "?", "[1]": "?"}
+    decoded = decode_cells(frame(spark, "cell string, byline string", [(cell, cell) for cell in cases]), ["byline"])
+    assert dict(decoded.selectExpr("cell", "if(undecodable_byline = cell, '?', byline.original)").collect()) == cases
 
 
 @pytest.mark.parametrize(
@@ -127,7 +165,7 @@ def test_escapes_that_python_reads_but_never_writes(spark, title):
     cell = f"{{ 'main' : {title} ,\n }}"
     with warnings.catch_warnings(action="ignore"):
         expected = ast.literal_eval(cell)["main"]
-    assert apply(spark, lambda value: serialized.from_python_literal(value, HEADLINE)["main"], [cell]) == [expected]
+    assert apply(spark, lambda value: serialized.from_plain_literal(value, HEADLINE)["main"], [cell]) == [expected]
 
 
 def test_a_cell_must_be_wholly_a_list_of_dicts(spark):
@@ -136,13 +174,14 @@ def test_a_cell_must_be_wholly_a_list_of_dicts(spark):
     damaged += ["12", "None", "[None]", "['a']", "[[]]", "[,]"]
     damaged += ["{'name': 'a'}", "[{'name': null}]", r"[{'name': '\xZ'}]"]
     cases = {whole: ast.literal_eval(whole), "[]": [], "[{}]": [dict.fromkeys(KEYWORD.names)]}
-    check(spark, lambda cell: serialized.from_python_dicts(cell, KEYWORD), cases | dict.fromkeys(damaged))
+    cases |= dict.fromkeys(damaged)
+    assert dict(zip(cases, decoded(spark, cases, ArrayType(KEYWORD)))) == cases
 
 
 def test_very_long_cells_are_decoded_whole(spark):
     keywords = [{"name": "it's \"x\"\u00a0" * 20_000, "value": None, "rank": 0, "major": "N"}]
     keywords += [{"name": "subject", "value": None, "rank": rank, "major": "N"} for rank in range(20_000)]
-    assert apply(spark, lambda cell: serialized.from_python_dicts(cell, KEYWORD), [repr(keywords)]) == [keywords]
+    assert decoded(spark, [repr(keywords)], ArrayType(KEYWORD)) == [keywords]
 
 
 @batches_of_examples

@@ -1,17 +1,20 @@
 """Reading deliveries from files as other systems write them. All responses and records are made up."""
 
 import csv
+import io
 import json
+import random
 from datetime import date
+from itertools import groupby
 
 import pytest
 
 from newslake.jobs.exports import Exports, import_articles, import_keywords
 from newslake.sources.archive import Month, land_archive, landed_months, read_archive_month
-from newslake.sources.csv_files import read_history_csv, write_history_csv
+from newslake.sources.csv_files import read_history_csv, read_records, write_history_csv
 from newslake.sources.deliveries import read_deliveries
-from newslake.sources.feed import land_in_waves
-from tests.support import assert_same_rows, rows_of, values_of
+from newslake.sources.feed import feed_documents, land_in_waves
+from tests.support import assert_same_rows, frame, rows_of, values_of
 
 
 def response(*ids: str, **layout) -> str:
@@ -90,6 +93,58 @@ def test_export_files_are_imported_like_recorded_lines(spark, results, tmp_path)
     assert values_of(results.read("article_keywords")) == [("a1", 1)]
 
 
+@pytest.mark.parametrize("split_bytes", [300, 1 << 27])
+def test_records_are_the_same_however_the_files_are_split(spark, configure, tmp_path, split_bytes):
+    rng = random.Random(split_bytes)
+
+    def record() -> str:
+        written = io.StringIO()
+        cells = ["".join(rng.choices(['"', ",", "\n", "\r\n", "é", "x"], k=rng.randrange(7))) for _ in range(3)]
+        csv.writer(written).writerow(cells)
+        return written.getvalue().removesuffix(rng.choice(["\n", "\r\n"]))
+
+    stray = ['6" nail,a', 'b,"never closed', "plain,line", "", 'c,"two\nlines"']
+    long = ['d,"' + "spans several splits\n" * 60 + '",e', 'f,"open at the end', *["no,quotes"] * 80]
+    files = [[record() for _ in range(60)] + stray + long, [record() for _ in range(60)]]
+    for number, records in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes("".join(f"{text}\n" for text in records).encode())
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    expected = [(place == 0, text) for records in files for place, text in enumerate(records)]
+    found = values_of(read_records(spark, str(tmp_path)), "line_no", "is_first", "line_text")
+    assert found == [(number, *row) for number, row in enumerate(expected, start=1)]
+
+
+def test_a_history_file_keeps_its_line_ends_inside_cells_and_fails_on_damage(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b'_id,abstract,snippet\r\na,"one\r\ntwo",x\r\nb,short\r\n')
+    cells = values_of(read_history_csv(spark, str(tmp_path)), "_id", "abstract", "snippet")
+    assert cells == [("a", "one\r\ntwo", "x"), ("b", "short", None)]
+    for damaged in (b'_id,abstract,snippet\nc,"open\n', b"_id,snippet,abstract\n"):
+        (tmp_path / "2.csv").write_bytes(damaged)
+        with pytest.raises(Exception, match="does not fit the header"):
+            read_history_csv(spark, str(tmp_path)).collect()
+
+
+def test_export_files_give_the_same_rejects_as_their_recorded_lines(spark, results, sample_dir, tmp_path):
+    lines = read_deliveries(spark, sample_dir, "export_lines")
+    for name, texts in groupby(values_of(lines, "file_name", "line_no", "line_text"), lambda line: line[0]):
+        (tmp_path / name).write_bytes("".join(f"{text}\n" for *_, text in texts).encode())
+    outcomes = []
+    for exports in (Exports.from_lines(lines), Exports.from_files(spark, str(tmp_path))):
+        import_articles(results, exports)
+        import_keywords(results, exports)
+        rejects = results.read("article_rejects").union(results.read("keyword_rejects")).select("reason", "line_text")
+        outcomes.append([values_of(rows) for rows in (rejects, results.read("articles"), results.read("keywords"))])
+    assert outcomes[0] == outcomes[1] and all(outcomes[0])
+
+
+def test_one_bad_entry_costs_a_page_nothing_else(spark):
+    docs = [{"_id": "a", "word_count": 3}, 7, "text", [{"_id": "x"}], {"keywords": [1], "word_count": "?", "_id": "b"}]
+    bodies = [json.dumps({"response": {"docs": value}}) for value in (docs, {"_id": "c"}, 7)]
+    pages = frame(spark, "poll_id long, fetched_at timestamp, body string", [(1, None, body) for body in bodies])
+    found = values_of(feed_documents(pages), "position", "_id", "word_count")
+    assert found == [(1, "a", 3), (2, None, None), (3, None, None), (4, None, None), (5, "b", None)]
+
+
 def test_waves_land_every_poll_once_and_in_order(spark, awkward_dir, tmp_path):
     pages = read_deliveries(spark, awkward_dir, "daily_pages")
     polls = values_of(pages, "poll_id")
