@@ -113,8 +113,9 @@ def repair_facts(store: Store) -> DataFrame:
 def tidy_headlines(store: Store) -> None:
     """Spell a missing headline field as null throughout, and drop the headlines that nothing refers to.
 
-    Loaders have written ``''`` and, in the fields beside the main title, the text ``'None'``. A headline stays
-    if a fact points to it, or if it names a stored article that has no fact and so could still get one.
+    Loaders have written ``''``, and the backfill the text ``'None'``. Only backfilled rows name their article; on
+    any other row that text is real and stays. A headline stays if a fact points to it, or if it names a stored
+    article that has no fact and so could still get one.
     """
     store.recover()
     facts = store.read("article_facts")
@@ -123,7 +124,9 @@ def tidy_headlines(store: Store) -> None:
     without_fact = articles.join(facts.select("article_id").distinct(), "article_id", "left_anti")
     headlines = store.read("headlines").join(in_facts, "highlight_id", "left")
     needed = lookup(headlines, without_fact, ["article_id"], "left").where("in_fact or awaits_fact")
-    store.replace("headlines", empty_to_null(needed, HEADLINE_FIELDS).replace("None", None, list(HEADLINE_FIELDS[1:])))
+    marker = F.when(F.isnotnull("article_id"), "None")
+    unmarked = needed.withColumns({name: F.nullif(F.col(name), marker) for name in HEADLINE_FIELDS})
+    store.replace("headlines", empty_to_null(unmarked, HEADLINE_FIELDS))
 
 
 ALL_REPAIRS = (merge_authors, merge_keywords, merge_sections, repair_facts, tidy_headlines)

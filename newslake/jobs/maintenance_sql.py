@@ -38,8 +38,11 @@ ORDER BY highlight_id, section_id
 """
 
 CLEAN_HEADLINES = """
-SELECT highlight_id, nullif(main, '') AS main,
-    nullif(nullif(COLUMNS(['kicker', 'content_kicker', 'print_headline', 'name', 'seo', 'sub']), ''), 'None'),
+SELECT highlight_id,
+    nullif(
+        nullif(COLUMNS(['main', 'kicker', 'content_kicker', 'print_headline', 'name', 'seo', 'sub']), ''),
+        if(article_id IS NULL, NULL, 'None')
+    ),
     article_id
 FROM headlines
 WHERE highlight_id IN (SELECT highlight_id FROM article_facts)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from newslake.operators.cleaning import no_rows
 from newslake.schemas import DOCUMENT, LONG, response_of
 from newslake.sources.folders import exists, list_names
 
@@ -46,6 +47,19 @@ def landed_months(spark: SparkSession, landing: str) -> dict[Month, str]:
     return dict(sorted(folders))
 
 
+def _read_responses(spark: SparkSession, folders: list[str], multi_line: bool) -> DataFrame:
+    responses = spark.read.json(folders, response_of(_NUMBERED_DOCUMENT), multiLine=multi_line, mode="FAILFAST")
+    path = F.col("_metadata.file_path")
+    month = (F.regexp_extract(path, rf".*/{part}=(\d+)/", 1).cast("int").alias(part) for part in Month._fields)
+    line = F.monotonically_increasing_id().alias("line")
+    place = F.struct(*month, "_metadata.file_name", "_metadata.file_block_start", line)
+    return (
+        responses.select(place.alias("place"), "response")
+        .select("place", F.posexplode("response.docs").alias("position", "doc"))
+        .selectExpr("struct(doc.doc_seq, if(doc.doc_seq is null, place, null) as place, position) as arrival", "doc.*")
+    )
+
+
 def read_archive_month(spark: SparkSession, landing: str, month: Month, multi_line: bool = False) -> DataFrame:
     """The documents of one month, which must have landed. No other month's files are listed or read.
 
@@ -55,13 +69,15 @@ def read_archive_month(spark: SparkSession, landing: str, month: Month, multi_li
     folder = landed_months(spark, landing).get(month)
     if folder is None:
         raise FileNotFoundError(f"{month.folder(landing)} has not landed")
-    responses = spark.read.json(folder, response_of(_NUMBERED_DOCUMENT), multiLine=multi_line, mode="FAILFAST")
-    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    return (
-        responses.select(place.alias("place"), "response")
-        .select("place", F.posexplode("response.docs").alias("position", "doc"))
-        .selectExpr("struct(doc.doc_seq, if(doc.doc_seq is null, place, null) as place, position) as arrival", "doc.*")
-    )
+    return _read_responses(spark, [folder], multi_line)
+
+
+def read_archive(spark: SparkSession, landing: str, multi_line: bool = False) -> DataFrame:
+    """The documents of all landed months. Those without a ``doc_seq`` arrive month by month."""
+    folders = list(landed_months(spark, landing).values())
+    if not folders:
+        return no_rows(spark, _NUMBERED_DOCUMENT).withColumn("arrival", F.col("doc_seq"))
+    return _read_responses(spark, folders, multi_line)
 
 
 def land_archive(documents: DataFrame, landing: str, page_size: int = 100) -> None:

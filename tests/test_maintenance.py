@@ -2,11 +2,11 @@
 
 import pytest
 
-from newslake.jobs import maintenance
+from newslake.jobs import corrections, loader, maintenance, monthly
 from newslake.plans import reports
 from newslake.plans.loads import snapshot
 from newslake.sources.store import Store
-from tests.support import values_of
+from tests.support import archive_documents, values_of, write_tables
 
 
 def contents(store: Store) -> dict[str, list[tuple]]:
@@ -49,6 +49,40 @@ def test_a_repair_can_be_stopped_and_repeated(copy, monkeypatch, repair, last_ta
         assert contents(copy) == expected
 
 
+def test_the_missing_marker_is_cleared_in_every_field_of_backfilled_headlines_only(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        headlines=[
+            {"highlight_id": 1, "main": "None", "kicker": "None", "sub": "None left", "article_id": "a"},
+            {"highlight_id": 2, "main": "None", "kicker": "None", "sub": ""},
+            {"highlight_id": 3, "main": "Unused"},
+        ],
+        article_facts=[{"article_id": "a", "highlight_id": 1}, {"article_id": "b", "highlight_id": 2}],
+    )
+    cleaned = values_of(maintenance.clean_headlines(spark, data_dir), "highlight_id", "main", "kicker", "sub")
+    assert cleaned == [(1, None, None, "None left"), (2, "None", "None", None)]
+
+
+def test_only_the_backfill_names_the_article_in_a_headline(spark, store):
+    for name in ("MONTHLY", "DAILY", "HISTORY"):
+        documents = archive_documents(spark, {"_id": name})
+        loader.load_documents(store, documents, getattr(loader, name), steps=[loader.add_facts])
+    assert values_of(store.read("headlines"), "highlight_id", "article_id") == [(1, None), (2, None), (3, "HISTORY")]
+
+
+def test_corrections_touch_only_their_tables_and_a_second_run_changes_nothing(spark, copy, awkward_dir):
+    landing, before = monthly.land_recorded_archive(spark, awkward_dir), contents(copy)
+
+    def correct() -> list[int]:
+        changed = corrections.correct_articles(copy, landing).count()
+        return [changed, corrections.correct_bylines(copy, monthly.recorded_documents(spark, awkward_dir)).count()]
+
+    assert all(correct())
+    after = contents(copy)
+    assert {table for table in after if after[table] != before[table]} == {"articles", "authors", "article_authors"}
+    assert correct() == [0, 0] and contents(copy) == after
+
+
 def test_no_article_loses_or_gains_a_term(copy):
     def terms():
         links = copy.read("article_keywords").join(copy.read("keywords"), "keyword_id")
