@@ -6,15 +6,19 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from newslake.classifier.model import load_classifier, predict_section
 from newslake.classifier.scoring import retrain, sectioned_articles
 from newslake.functions.dates import iso_instant, utc_month
-from newslake.operators.cleaning import no_rows
+from newslake.operators.cleaning import conform, no_rows, union_batches
+from newslake.operators.documents import first_editions
+from newslake.operators.keys import new_rows_only
 from newslake.sources.database import Database
-from newslake.sources.feed import read_page_stream
+from newslake.sources.feed import feed_documents, read_page_stream
+from newslake.sources.folders import materialize
 from newslake.sources.store import Store
-from newslake.streaming.batches import new_articles, replay_feed, start_appending
+from newslake.streaming.batches import new_articles, replay_feed, start_appending, start_table
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
 _PREDICTION = "_id string, poll_id bigint, section_name string, predicted_section_name string, probability double"
@@ -42,18 +46,21 @@ def start_late_articles(results: Database, landing: str, checkpoint: str, hours:
 def start_predictions(
     model: PipelineModel, store: Store, results: Database, landing: str, checkpoint: str
 ) -> StreamingQuery:
-    """Append to ``feed_predictions`` the likeliest section of each feed article that the store lacks."""
-    fields = ["abstract", "lead_paragraph", "news_desk", "section_name"]
+    """Append to ``feed_predictions`` the likeliest section of each feed article that the store lacks.
 
-    def score(documents: DataFrame) -> DataFrame:
-        scored = predict_section(model, documents)
-        return scored.select("_id", "arrival", "poll_id", "section_name", "predicted_section_name", "probability")
+    That table is the record of what has been scored, so the stream keeps no state, and neither repeats nor stored
+    articles reach the model.
+    """
+    table, fields = "feed_predictions", ["_id", "abstract", "lead_paragraph", "news_desk", "section_name"]
 
-    def unstored(batch: DataFrame) -> DataFrame:
-        return batch.join(store.read("articles"), "_id", "left_anti").drop("arrival")
+    def write(pages: DataFrame, label: str, is_first: bool) -> None:
+        known = [store.read("articles")] if is_first else [store.read("articles"), results.read(table)]
+        firsts = materialize(first_editions(feed_documents(pages, fields), "arrival"))
+        new = new_rows_only(firsts, union_batches(rows.select("_id") for rows in known), "_id")
+        scored = conform(predict_section(model, new), StructType.fromDDL(_PREDICTION))
+        (results.replace if is_first else results.append)(table, scored, label)
 
-    articles = new_articles(read_page_stream(results.spark, landing), fields, score)
-    return start_appending(articles, results, "feed_predictions", checkpoint, unstored)
+    return start_table(read_page_stream(results.spark, landing), results, table, checkpoint, write)
 
 
 def stream_late_articles(spark: SparkSession, data_dir: str) -> DataFrame:

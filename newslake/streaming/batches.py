@@ -11,7 +11,7 @@ from newslake.session import default_settings
 from newslake.sources.database import Database, sequence_label
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.feed import feed_documents, land_in_waves
-from newslake.sources.folders import Scratch
+from newslake.sources.folders import Scratch, removing_scratch
 
 # The state grows with every article, so it stays off the heap and only its changes are saved per batch.
 _STATE_ON_DISK = {
@@ -54,7 +54,12 @@ def new_articles(
 
 def start_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Pass each waiting batch to ``handle``, then stop. After a failure the last batch may come again."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with removing_scratch():
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
@@ -85,17 +90,11 @@ def start_table(
         return start_batches(stream, checkpoint, handle)
 
 
-def start_appending(
-    stream: DataFrame,
-    results: Database,
-    table: str,
-    checkpoint: str,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> StreamingQuery:
-    """Append ``prepare(batch)`` for each batch. A stream with a new checkpoint starts the table afresh."""
+def start_appending(stream: DataFrame, results: Database, table: str, checkpoint: str) -> StreamingQuery:
+    """Append each batch to a table. A stream with a new checkpoint starts the table afresh."""
 
     def write(batch: DataFrame, label: str, is_first: bool) -> None:
-        (results.replace if is_first else results.append)(table, prepare(batch), label)
+        (results.replace if is_first else results.append)(table, batch, label)
 
     return start_table(stream, results, table, checkpoint, write)
 

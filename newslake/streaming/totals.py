@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newslake.functions.dates import iso_instant, month_label, utc_date
 from newslake.operators.cleaning import union_batches
+from newslake.operators.keys import new_rows_only
 from newslake.operators.ranking import top_with_ties
-from newslake.plans.reports import articles_by_month
 from newslake.schemas import AUTHOR_NAMES, TERM
 from newslake.sources.database import Database
 from newslake.sources.feed import page_documents, read_page_stream
-from newslake.sources.folders import Scratch
+from newslake.sources.folders import Scratch, materialize
 from newslake.sources.store import Store
 from newslake.streaming.batches import first_arrivals, new_articles, replay_feed, start_table
 
@@ -31,16 +31,16 @@ def _start_totals(
     keys: Sequence[str],
     totals: Sequence[Column],
     contributions: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    opening: DataFrame | None = None,
+    opening: Callable[[], DataFrame | None] = lambda: None,
     afterwards: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Keep ``totals`` per ``keys`` in a table.
 
-    They are aggregated over the table's own rows, at first the ``opening`` ones, and ``contributions(batch)``.
+    They are aggregated over the table's own rows, at first the ``opening()`` ones, and ``contributions(batch)``.
     """
 
     def write(batch: DataFrame, label: str, is_first: bool) -> None:
-        so_far = opening if is_first else results.read(table)
+        so_far = opening() if is_first else results.read(table)
         rows = union_batches(rows for rows in (so_far, contributions(batch)) if rows is not None)
         results.replace(table, rows.groupBy(*keys).agg(*totals), label)
 
@@ -63,13 +63,21 @@ def _reduced_entries(entries: str, **fields: str) -> Column:
 def start_articles_by_month(store: Store, results: Database, landing: str, checkpoint: str) -> StreamingQuery:
     """Keep ``live_articles_by_month``: the store's articles per month plus the feed's that it lacks.
 
-    The store is counted when the checkpoint is new; start a new one after each load into the store.
+    The store is counted when the checkpoint is new, and its ids are kept in ``counted_articles``. Batches are
+    compared with those, so an article that the daily load stores meanwhile still counts, once, as fed.
     """
 
-    def unstored(batch: DataFrame) -> DataFrame:
-        month = month_label(utc_date(iso_instant("pub_date"))).alias("publication_month")
-        fed = batch.join(store.read("articles"), "_id", "left_anti")
-        return fed.select(month, F.lit(1).alias("fed_articles"), F.lit(1).alias("num_articles"))
+    def tallied(articles: DataFrame, published: Column | str, name: str) -> DataFrame:
+        month = month_label(utc_date(published)).alias("publication_month")
+        return articles.select(month, F.lit(1).alias(name), F.lit(1).alias("num_articles"))
+
+    def stored() -> DataFrame:
+        counted = results.replace("counted_articles", store.read("articles").select("_id", "pub_date"))
+        return tallied(counted, "pub_date", "stored_articles")
+
+    def uncounted(batch: DataFrame) -> DataFrame:
+        fed = new_rows_only(materialize(batch), results.read("counted_articles"), "_id")
+        return tallied(fed, iso_instant("pub_date"), "fed_articles")
 
     return _start_totals(
         new_articles(read_page_stream(results.spark, landing), ["pub_date"]),
@@ -78,8 +86,8 @@ def start_articles_by_month(store: Store, results: Database, landing: str, check
         checkpoint,
         keys=["publication_month"],
         totals=_counts("stored_articles", "fed_articles", "num_articles"),
-        contributions=unstored,
-        opening=articles_by_month(store).withColumn("stored_articles", F.col("num_articles")),
+        contributions=uncounted,
+        opening=stored,
     )
 
 

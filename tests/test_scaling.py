@@ -1,19 +1,25 @@
 """Properties of the physical plans that only matter at scale."""
 
+import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from newslake.classifier.model import train_classifier
 from newslake.operators import keys, ranking, sizing
 from newslake.operators.history import decode_cells, undecodable_cells
-from newslake.plans import reports, views
+from newslake.plans import estimates, keywords, reports, views
+from newslake.schemas import DELIVERY_TABLES
 from newslake.sources.csv_files import split_records
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.feed import feed_documents
 from newslake.sources.folders import materialize
 from newslake.sources.store import Store
-from tests.support import final_plan, values_of, write_tables
+from newslake.streaming.alerts import start_predictions
+from newslake.streaming.daily import start_daily_load
+from newslake.streaming.totals import start_articles_by_month
+from tests.support import final_plan, frame, values_of, write_tables
 
 
 @pytest.fixture
@@ -41,6 +47,55 @@ def test_a_hot_author_is_split_when_credits_are_checked(skewed, store):
     assert "skew=true" in final_plan(views.credits(store))
 
 
+def test_a_hot_keyword_is_split_or_reduced_before_it_is_joined(spark, skewed, store, monkeypatch):
+    store.replace("article_keywords", skewed.selectExpr("key as keyword_id", "id as article_id"))
+    store.replace("keywords", spark.range(5000).selectExpr("id as keyword_id", "1 as keyword_name", "id keyword_value"))
+    assert "skew=true" in final_plan(views.article_terms(store))
+
+    plans = []
+    monkeypatch.setattr(estimates, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    assert values_of(estimates.approx_frequent_keywords(spark, store.path)) == [("1", "0", 30_012, 90_000)]
+    assert re.search(r"Join.*keys=\[keyword_id[^]]*], functions=\[partial_count", plans[0], re.DOTALL)
+
+
+def test_terms_of_very_different_frequency_are_not_paired_for_stories(spark, store, monkeypatch):
+    links = spark.range(600).selectExpr("id article_id", "explode(array(0, 1 + id % 100, 101 + id % 100)) keyword_id")
+    store.replace("article_keywords", links)
+    store.replace("keywords", spark.range(201).selectExpr("id as keyword_id", "id as keyword_value"))
+    counted, frequent_pairs = [], keywords.frequent_pairs
+
+    def recording(*arguments, **named):
+        counted.append(frequent_pairs(*arguments, **named))
+        return counted[-1]
+
+    monkeypatch.setattr(keywords, "frequent_pairs", recording)
+    assert keywords.keyword_story_groups(spark, store.path).count() == 200
+    assert counted[0].count() == 100
+
+
+def test_a_stream_batch_shuffles_nothing_of_a_large_store(spark, configure, store, results, tmp_path):
+    size, landing = 300_000, str(tmp_path / "pages")
+    names = ("_id", "authorid", "lastname", "keyword_value")
+    rows = spark.range(size).selectExpr("id as keyword_id", *(f"md5(string(id)) as {name}" for name in names))
+    for table in ("articles", "authors", "keywords"):
+        store.replace(table, rows)
+    document = {"_id": "a", "keywords": [{"value": "Rain"}], "byline": {"person": [{"lastname": "Lim"}]}}
+    page = {"poll_id": 1, "body": json.dumps({"response": {"docs": [document]}})}
+    model = train_classifier(spark.sql("SELECT 'A' section_name, '' abstract, '' lead_paragraph, '' news_desk"))
+    frame(spark, DELIVERY_TABLES["daily_pages"], [page]).write.parquet(landing)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    streams = [(start_predictions, model, store, results), (start_articles_by_month, store, results)]
+    for start, *arguments in [*streams, (start_daily_load, store)]:
+        query = start(*arguments, landing, str(tmp_path / start.__name__))
+        query.awaitTermination()
+        context.listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
+        attempts = map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+        assert 0 < max(attempt.shuffleWriteRecords() for attempt in attempts) < 100
+
+
 def test_groups_are_cut_down_before_the_shuffle(skewed):
     for reduced, step in (
         (keys.first_per_key(skewed, ["key"], "id"), "partial_min_by"),

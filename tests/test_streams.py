@@ -13,7 +13,7 @@ from newslake.sources.database import Database
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.deliveries_sql import FEED
 from newslake.sources.feed import land_in_waves
-from newslake.streaming import alerts, alerts_sql, totals, totals_sql
+from newslake.streaming import alerts, alerts_sql, editions, editions_sql, totals, totals_sql
 from newslake.streaming.batches import replay_feed
 from newslake.streaming.daily import start_daily_load
 from tests.support import assert_same_rows, frame, sql_rows, values_of
@@ -59,6 +59,31 @@ def test_a_batch_that_comes_again_counts_once(spark, results, awkward_dir, folde
     assert_same_rows(results.read(table), sql_rows(awkward_dir, sql))
 
 
+def test_the_history_of_editions_survives_batches_that_come_again(spark, results, awkward_dir, folders):
+    for _ in land_in_waves(read_deliveries(spark, awkward_dir, "daily_pages"), folders[0], waves=2):
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            editions.start_editions(LosingDatabase(spark, results.path), *folders).awaitTermination()
+        editions.start_editions(results, *folders).awaitTermination()
+    assert_same_rows(editions.read_editions(results), sql_rows(awkward_dir, editions_sql.STREAM_ARTICLE_EDITIONS))
+
+
+def test_an_edition_runs_on_across_batches_and_restored_values_open_a_new_one(spark, results, folders):
+    for polls in ({1: [None, None], 100: [None, ""]}, {101: [""]}, {102: ["", None]}):
+        for poll_id, abstracts in polls.items():
+            land(spark, folders[0], poll_id, *({"_id": "a", "abstract": abstract} for abstract in abstracts))
+        editions.start_editions(results, *folders).awaitTermination()
+    history = values_of(editions.read_editions(results), "edition_no", "abstract", "num_deliveries")
+    assert history == [(1, None, 3), (2, "", 3), (3, None, 1)]
+
+
+def test_the_monthly_counts_stay_right_while_the_feed_is_also_loaded(spark, store, results, folders):
+    for poll_id, ids in enumerate(["a", "ab", "bc"]):
+        land(spark, folders[0], poll_id, *({"_id": article} for article in ids))
+        start_daily_load(store, folders[0], f"{folders[1]}/load").awaitTermination()
+        totals.start_articles_by_month(store, results, folders[0], f"{folders[1]}/count").awaitTermination()
+    assert values_of(results.read("live_articles_by_month")) == [(None, 1, 2, store.read("articles").count())]
+
+
 def test_a_new_checkpoint_starts_the_table_afresh(spark, results, awkward_dir, folders):
     read_deliveries(spark, awkward_dir, "daily_pages").repartition(5).write.parquet(folders[0])
     for checkpoint in ("one", "two"):
@@ -79,7 +104,8 @@ def test_the_daily_load_resumes_at_the_batch_that_stopped(spark, store, folders)
     land(spark, folders[0], 2, {"_id": "a", "abstract": "revised"}, {"_id": "b", "pub_date": "1999-01-01T00:00:00Z"})
     with pytest.raises(StreamingQueryException, match="LoadStopped"):
         start_daily_load(StoppingStore(store, 3), *folders).awaitTermination()
-    assert (store.read("articles").count(), store.read("article_facts").count()) == (2, 1)
+    assert (store.read("articles").count(), store.read("article_facts").count()) == (2, 2)
+    assert len(store.batches("article_facts")) == 1
 
     land(spark, folders[0], 3, {"_id": "c"}, {"_id": "b", "abstract": "revised"})
     resumed = start_daily_load(store, *folders)
