@@ -10,18 +10,22 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from newslake.classifier.scoring import retrain_and_score
-from newslake.jobs import exports, maintenance
+from newslake.jobs import corrections, exports, maintenance
 from newslake.jobs.backfill import backfill_store
 from newslake.jobs.catalog import publish_catalog
+from newslake.jobs.handover import write_exports
 from newslake.jobs.monthly import load_all_months, load_previous_month
 from newslake.jobs.refresh import refresh_all_reports
 from newslake.jobs.sequences import run_month_end
 from newslake.plans.audits import require_integrity
 from newslake.session import build_session
+from newslake.sources.archive import read_archive
 from newslake.sources.database import Database
+from newslake.sources.folders import removing_scratch
 from newslake.sources.store import Store
 from newslake.streaming import alerts, totals
 from newslake.streaming.daily import start_daily_load
+from newslake.streaming.editions import start_editions
 
 
 def _named_plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -35,6 +39,8 @@ OPTIONS = {
     "store": {"required": True, "help": "the folder of the eight-table store"},
     "results": {"required": True, "help": "the folder of the database that receives the results"},
     "source": {"required": True, "help": "the file or folder in which the input has landed"},
+    "target": {"required": True, "help": "the folder that receives the files"},
+    "id_column": {"default": "_id", "help": "the header's name for the article id"},
     "checkpoint": {"required": True, "help": "the folder in which the stream records its progress"},
     "plan": {"required": True, "type": _named_plan, "help": "a module and function, such as keywords.keyword_pairs"},
     "run_date": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today in UTC"},
@@ -43,9 +49,9 @@ OPTIONS = {
 }
 
 
-def backfill(spark: SparkSession, store: str, source: str) -> None:
+def backfill(spark: SparkSession, store: str, source: str, id_column: str) -> None:
     """Load the history CSV."""
-    backfill_store(spark, source, store)
+    backfill_store(spark, source, store, id_column)
 
 
 def import_exports(spark: SparkSession, store: str, results: str, source: str) -> None:
@@ -55,6 +61,11 @@ def import_exports(spark: SparkSession, store: str, results: str, source: str) -
     exports.load_imported_articles(Store.create_if_absent(spark, store), imported)
 
 
+def export(spark: SparkSession, store: str, target: str) -> None:
+    """Write the store as article.csv, section.csv and keywords.csv."""
+    write_exports(Store(spark, store), target)
+
+
 def load_month(spark: SparkSession, store: str, source: str, run_date: date, multi_line: bool) -> None:
     """Load the archive of the month before the run date."""
     load_previous_month(Store.create_if_absent(spark, store), source, run_date, multi_line)
@@ -71,7 +82,7 @@ def load_feed(spark: SparkSession, store: str, source: str, checkpoint: str, fil
 
 
 def watch_feed(spark: SparkSession, results: str, source: str, checkpoint: str) -> None:
-    """Update the feed's health, totals and late articles, and quarantine its failed polls."""
+    """Update the feed's health, totals, late articles and editions, and quarantine its failed polls."""
     database = Database(spark, results)
     streams = {
         "health": partial(totals.start_feed_health, database),
@@ -80,6 +91,7 @@ def watch_feed(spark: SparkSession, results: str, source: str, checkpoint: str)
         "keywords": partial(totals.start_top_keywords, database),
         "authors": partial(totals.start_author_stats, database),
         "late": partial(alerts.start_late_articles, database),
+        "editions": partial(start_editions, database),
     }
     for query in [start(source, f"{checkpoint}/{name}") for name, start in streams.items()]:
         query.awaitTermination()
@@ -117,6 +129,12 @@ def repair(spark: SparkSession, store: str) -> None:
         job(Store(spark, store))
 
 
+def correct(spark: SparkSession, store: str, source: str, multi_line: bool) -> None:
+    """Apply the archive's corrections to stored articles, and make their author links match its bylines."""
+    corrections.correct_articles(Store(spark, store), source, multi_line)
+    corrections.correct_bylines(Store(spark, store), read_archive(spark, source, multi_line))
+
+
 def merge_files(spark: SparkSession, store: str) -> None:
     """Rewrite the tables that many loads have split into small files."""
     maintenance.merge_batches(Store(spark, store))
@@ -130,6 +148,7 @@ def check(spark: SparkSession, store: str) -> None:
 COMMANDS = (
     backfill,
     import_exports,
+    export,
     load_month,
     catch_up,
     load_feed,
@@ -140,6 +159,7 @@ COMMANDS = (
     catalog,
     analyse,
     repair,
+    correct,
     merge_files,
     check,
 )
@@ -158,4 +178,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("newslake").setLevel(logging.INFO)
-    options.pop("command")(spark or build_session(), **options)
+    with removing_scratch():
+        options.pop("command")(spark or build_session(), **options)

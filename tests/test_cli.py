@@ -18,15 +18,19 @@ def test_a_store_is_built_repaired_and_reported_on(spark, awkward_dir, tmp_path)
     read_deliveries(spark, awkward_dir, "daily_pages").write.json(f"{tmp_path}/pages")
     store, results = f"--store={tmp_path}/store", f"--results={tmp_path}/results"
     for arguments in (
-        ["backfill", store, f"--source={tmp_path}/history"],
+        ["backfill", store, f"--source={tmp_path}/history", "--id-column=_id"],
         ["load-month", store, f"--source={tmp_path}/archive", "--run-date=2024-01-01"],
         ["load-feed", store, f"--source={tmp_path}/pages", f"--checkpoint={tmp_path}/checkpoint", "--file-format=json"],
         ["repair", store],
         ["month-end", store, results, f"--source={tmp_path}/archive", "--run-date=2024-05-01"],
+        ["correct", store, f"--source={tmp_path}/archive"],
+        ["export", store, f"--target={tmp_path}/exports"],
+        ["import-exports", store, f"--results={tmp_path}/imported", f"--source={tmp_path}/exports"],
         ["check", store],
         ["catalog", store, results],
     ):
         main(arguments, spark)
+    assert Database(spark, tmp_path / "imported").read("article_rejects").isEmpty()
     catalog = Database(spark, tmp_path / "results").read("article_catalog")
     assert_same_rows(catalog.select("_id"), sql_rows(awkward_dir, f"SELECT _id FROM ({REBUILD_STORE_FROM_ALL_ROUTES})"))
 

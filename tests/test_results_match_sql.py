@@ -10,10 +10,14 @@ from newslake.jobs import (
     backfill_sql,
     catalog,
     catalog_sql,
+    corrections,
+    corrections_sql,
     drills,
     drills_sql,
     exports,
     exports_sql,
+    handover,
+    handover_sql,
     incremental,
     incremental_sql,
     maintenance,
@@ -41,7 +45,7 @@ from newslake.plans import (
     keywords_sql,
     reports_sql,
 )
-from newslake.streaming import alerts, alerts_sql, daily, daily_sql, totals, totals_sql
+from newslake.streaming import alerts, alerts_sql, daily, daily_sql, editions, editions_sql, totals, totals_sql
 from tests.support import assert_same_rows, rows_of, sql_rows
 
 STATED_IN_SQL = {
@@ -61,6 +65,8 @@ STATED_IN_SQL = {
     coauthors.author_influence: coauthors_sql.AUTHOR_INFLUENCE,
     coauthors.coauthor_groups: coauthors_sql.COAUTHOR_GROUPS,
     coauthors.coauthor_pairs: coauthors_sql.COAUTHOR_PAIRS,
+    corrections.apply_redelivered_corrections: corrections_sql.APPLY_REDELIVERED_CORRECTIONS,
+    corrections.repair_byline_links: corrections_sql.REPAIR_BYLINE_LINKS,
     daily.daily_load: daily_sql.DAILY_LOAD,
     dashboards.publishing_volume_cube: dashboards_sql.PUBLISHING_VOLUME_CUBE,
     dashboards.region_mentions_any_case: dashboards_sql.REGION_MENTIONS_ANY_CASE,
@@ -75,12 +81,16 @@ STATED_IN_SQL = {
     deliveries.union_article_sources: deliveries_sql.UNION_ARTICLE_SOURCES,
     drills.daily_load_restart: drills_sql.DAILY_LOAD_RESTART,
     drills.monthly_load_restart: drills_sql.MONTHLY_LOAD_RESTART,
+    editions.stream_article_editions: editions_sql.STREAM_ARTICLE_EDITIONS,
     evaluation.desk_baseline_metrics: evaluation_sql.DESK_BASELINE_METRICS,
     exports.article_export_rejects: exports_sql.ARTICLE_EXPORT_REJECTS,
     exports.import_article_export: exports_sql.IMPORT_ARTICLE_EXPORT,
     exports.import_keyword_export: exports_sql.IMPORT_KEYWORD_EXPORT,
     exports.import_section_export: exports_sql.IMPORT_SECTION_EXPORT,
+    exports.keyword_export_rejects: exports_sql.KEYWORD_EXPORT_REJECTS,
     exports.load_exports_into_store: exports_sql.LOAD_EXPORTS_INTO_STORE,
+    exports.section_export_rejects: exports_sql.SECTION_EXPORT_REJECTS,
+    handover.export_store_files: handover_sql.EXPORT_STORE_FILES,
     incremental.incremental_report_refresh: incremental_sql.INCREMENTAL_REPORT_REFRESH,
     keywords.keyword_pairs: keywords_sql.KEYWORD_PAIRS,
     keywords.keyword_story_groups: keywords_sql.KEYWORD_STORY_GROUPS,
