@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newslake.operators.cleaning import drop_incomplete_rows
 from newslake.operators.dimensions import resolve_authors, resolve_numbered
 from newslake.operators.documents import explode_keywords, explode_persons, first_editions, flatten_headline
-from newslake.operators.keys import lookup, new_rows_only
+from newslake.operators.keys import lookup, new_rows_only, probe
 from newslake.operators.numbering import assign_sequential_ids
 from newslake.schemas import AUTHOR_NAMES, HEADLINE_FIELDS, KEYWORD_FIELDS, SECTION_NAMES, TERM
 from newslake.session import run_together
@@ -96,11 +96,11 @@ def add_keywords(load: Load) -> None:
 def add_keyword_uses(load: Load, uses: DataFrame) -> None:
     """``add_keywords`` for flat rows of ``article_id``, ``arrival`` and the keyword's fields."""
     key, text = load.route.keyword_key, (*TERM, "major")
-    stored, uses = (load.route.with_defaults(rows, text) for rows in (load.store.read("keywords"), uses))
-    after = load.store.highest_id("keywords", "keyword_id")
+    uses, after = load.route.with_defaults(uses, text), load.store.highest_id("keywords", "keyword_id")
     if key is None:
         keywords = links = assign_sequential_ids(uses, "keyword_id", ["arrival"], load.scratch, after)
     else:
+        stored = load.route.with_defaults(probe(load.store.read("keywords"), uses, "keyword_value"), text)
         described = uses.select("arrival", *dict.fromkeys((*key, "major")))
         resolved = resolve_numbered(described, stored, key, "keyword_id", after, load.scratch)
         keywords = resolved.where("is_new")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newslake.functions.text import all_of
 from newslake.operators.cleaning import empty_to_null
 from newslake.operators.keys import enforce_primary_key, lookup
-from newslake.schemas import AUTHOR_NAMES, HEADLINE_FIELDS, SECTION_NAMES, STORE_TABLES, TERM
+from newslake.schemas import AUTHOR_NAMES, HEADLINE_FIELDS, LOOKUP_COLUMNS, SECTION_NAMES, STORE_TABLES, TERM
 from newslake.sources.folders import Scratch, materialize
 from newslake.sources.store import Store
 
@@ -133,11 +133,15 @@ ALL_REPAIRS = (merge_authors, merge_keywords, merge_sections, repair_facts, tidy
 
 
 def merge_batches(store: Store, max_batches: int = 32) -> None:
-    """Rewrite each table that loads have split into more than ``max_batches`` folders as evenly sized files."""
+    """Rewrite each table that loads have split into more than ``max_batches`` folders as evenly sized files.
+
+    A table in which loads look rows up is sorted by that column, so that a lookup reads a few pages of one file.
+    """
     store.recover()
     for table in STORE_TABLES:
         if len(store.locations(table)) > max_batches:
-            store.replace(table, store.read(table).hint("rebalance"))
+            rows, column = store.read(table), LOOKUP_COLUMNS.get(table)
+            store.replace(table, rows.orderBy(column) if column else rows.hint("rebalance"))
 
 
 def merge_duplicate_authors(spark: SparkSession, data_dir: str) -> DataFrame:

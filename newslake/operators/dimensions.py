@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslake.operators.keys import first_per_key, lookup, narrow_to_batch
+from newslake.operators.keys import first_per_key, lookup, narrow_to_batch, probe
 from newslake.operators.numbering import assign_sequential_ids
 from newslake.schemas import AUTHOR_NAMES
 from newslake.sources.folders import Scratch
@@ -46,5 +46,6 @@ def new_author_id(load: str = "") -> Column:
 def resolve_authors(persons: DataFrame, stored: DataFrame, load: str, scratch: Scratch) -> DataFrame:
     """Resolve authors by their three names, a stored null counting as ``''``."""
     names = persons.select(*AUTHOR_NAMES).distinct()
-    resolved = _with_stored_id(names, stored.fillna("", AUTHOR_NAMES), AUTHOR_NAMES, "authorid")
+    stored = probe(stored, names, "lastname").fillna("", AUTHOR_NAMES)
+    resolved = _with_stored_id(names, stored, AUTHOR_NAMES, "authorid")
     return scratch.save(resolved.withColumn("authorid", F.coalesce("authorid", new_author_id(load))))

@@ -10,6 +10,7 @@ from newslake.functions.text import all_of, any_of
 from newslake.operators.sizing import estimated_bytes
 
 _DWARFS = 20
+_MAX_PROBED_VALUES = 500
 
 
 class Checked(NamedTuple):
@@ -42,6 +43,24 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first")).select(*keys, "_first.*")
 
 
+def _dwarfs(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> bool:
+    return estimated_bytes(stored.select(*keys)) > _DWARFS * estimated_bytes(batch.select(*keys))
+
+
+def probe(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """``stored``, or only its rows with a text that the batch has, if that has few. Null counts as ``''``.
+
+    The texts become a filter on the scan, so Parquet's Bloom filters and page statistics skip nearly all of a
+    large table. A batch with more of them would skip little, and gets the whole table.
+    """
+    if not _dwarfs(stored, batch, [column]):
+        return stored
+    values = [row[0] or "" for row in batch.select(column).distinct().take(_MAX_PROBED_VALUES + 1)]
+    if len(values) > _MAX_PROBED_VALUES:
+        return stored
+    return stored.where(F.col(column).isin(values) | (F.isnull(column) & ("" in values)))
+
+
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored``, or only its rows with a key of ``batch`` if it dwarfs the batch.
 
@@ -49,15 +68,12 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     whole store shuffled. This reads the batch once more, but lets Spark broadcast it if it is small enough
     and merely scan the store.
     """
-    offered = batch.select(*keys)
-    if estimated_bytes(stored.select(*keys)) > _DWARFS * estimated_bytes(offered):
-        return lookup(stored, offered, keys, "left_semi")
-    return stored
+    return lookup(stored, batch.select(*keys), keys, "left_semi") if _dwarfs(stored, batch, keys) else stored
 
 
 def new_rows_only(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``stored``."""
-    return batch.join(narrow_to_batch(stored, batch, [key]).select(key), key, "left_anti")
+    """The rows of ``batch`` whose key, a text, is not in ``stored``."""
+    return batch.join(narrow_to_batch(probe(stored, batch, key), batch, [key]).select(key), key, "left_anti")
 
 
 def enforce_primary_key(rows: DataFrame, keys: Sequence[str], order: str) -> Checked:

@@ -75,6 +75,9 @@ STORE_TABLES = {
     "article_keywords": record(("article_id", "keyword_id", "loaded_at"), keyword_id=LONG, loaded_at=INSTANT),
 }
 
+# The column by which a load looks for the rows that it already has.
+LOOKUP_COLUMNS = {"articles": "_id", "authors": "lastname", "keywords": "keyword_value"}
+
 
 def response_of(document: DataType) -> StructType:
     """The envelope ``{"response": {"docs": [...]}}`` in which the archive and the feed deliver documents."""

@@ -9,11 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.operators.cleaning import conform, no_rows
-from newslake.schemas import STORE_TABLES
+from newslake.schemas import LOOKUP_COLUMNS, STORE_TABLES
 from newslake.sources.database import Database, sequence_label
 from newslake.sources.folders import Scratch, exists, list_names, make_folder, move_folder
 
 
+def _write_declared(table: str, rows: DataFrame, folder: str) -> None:
+    """Write rows of one of the eight tables, with a Bloom filter on the column by which loads look them up."""
+    writer = conform(rows, STORE_TABLES[table]).write
+    if column := LOOKUP_COLUMNS.get(table):
+        settings = {f"enabled#{column}": True, f"fpp#{column}": 0.0001, "adaptive.enabled": True}
+        writer = writer.options(**{f"parquet.bloom.filter.{name}": value for name, value in settings.items()})
+    writer.parquet(folder)
+
+
 @dataclass(frozen=True)
 class PendingLoad:
     """The rows that one load is about to add, kept aside until every table's share is written."""
@@ -23,7 +32,7 @@ class PendingLoad:
 
     def add(self, table: str, rows: DataFrame) -> None:
         """Write the table's share, matching columns by name."""
-        conform(rows, STORE_TABLES[table]).write.parquet(f"{self.folder}/{table}")
+        _write_declared(table, rows, f"{self.folder}/{table}")
 
 
 class Store(Database):
@@ -127,8 +136,10 @@ class Store(Database):
         return exists(self.spark, f"{self.path}/{table}") or bool(self.base and self.base._is_created(table))
 
     def _write(self, table: str, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-        declared = STORE_TABLES.get(table)
-        super()._write(table, conform(rows, declared) if declared else rows, folder, partition_by)
+        if table in STORE_TABLES:
+            _write_declared(table, rows, folder)
+        else:
+            super()._write(table, rows, folder, partition_by)
 
     def _scan(self, table: str, locations: list[str]) -> DataFrame:
         if not locations and table in STORE_TABLES and (self._is_created(table) or self.has(table)):

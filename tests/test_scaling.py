@@ -113,6 +113,16 @@ def test_a_small_batch_does_not_shuffle_a_large_store(spark, configure):
     assert values_of(new) == [("new",)]
 
 
+def test_a_small_batch_reads_only_the_stored_files_that_may_hold_its_keys(spark, store):
+    store.replace("articles", spark.range(200_000, numPartitions=20).selectExpr("md5(string(id)) as _id"))
+    batch = materialize(spark.range(199_999, 200_030, numPartitions=1).selectExpr("md5(string(id)) as _id"))
+    probed = keys.probe(store.read("articles"), batch, "_id")
+    assert len(probed.collect()) == 1
+    scan = probed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000
+    assert keys.new_rows_only(batch, store.read("articles"), "_id").count() == 30
+
+
 def test_repeated_facts_and_links_of_one_article_are_not_multiplied_out(spark, tmp_path):
     copies = 100_000
     data_dir = write_tables(
