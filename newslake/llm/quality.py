@@ -7,24 +7,25 @@ prose in at least one of them.
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newslake.functions.text import all_of
 from newslake.llm.columns import bind, or_empty, words_of
-from newslake.llm.tables import stepwise
 from newslake.operators.keys import lookup
 from newslake.sources.folders import materialize
 
-# Most of any prose: letters that are not capitals, their accents, and the spaces between them.
-_LETTERS_AND_SPACES = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-# The other character classes. What none of them matches counts as one more.
-_OTHER_CLASSES = {
-    "capitals": r"[\p{Lu}\p{Lt}]",
-    "digits": r"\p{N}",
-    "line breaks and other white space": r"[\s\p{Z}]",
+# Most of any prose: white space and small letters. Listed singly, the Latin ones are matched by one table lookup.
+_PLAIN = "[ \t\n\v\f\rabcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ]+"
+# The character classes besides white space. What none of them matches counts as one more.
+_CLASSES = {
     "punctuation": r"""[.,;:'"…。、，\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}]""",
+    "capitals": r"[\p{Lu}\p{Lt}]",
     "emphasis": r"[!?¡¿！？]",
+    "digits": r"\p{N}",
+    "letters": r"[\p{L}\p{M}]",
 }
 _SYMBOLS = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 3
@@ -37,7 +38,8 @@ class QualityRules:
     """The limits that a document must keep, and what the typical histograms are drawn from.
 
     A histogram of few observations strays from the typical one by chance. So each distance may exceed its limit by
-    as much as ``chance_factor`` times the divergence expected at the document's length.
+    as much as ``chance_factor`` times the divergence expected at the document's length. A language's common words
+    are its most used short ones: articles, pronouns and the like, which do not depend on the topic.
     """
 
     min_words: int = 50
@@ -46,13 +48,10 @@ class QualityRules:
     max_word_distance: float = 0.2
     chance_factor: float = 2.0
     common_words: int = 20
+    common_word_letters: int = 5
     min_profile_documents: int = 10
 
 
-def _matched(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, f"{characters}+", ""))
-
-
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
@@ -61,23 +60,6 @@ def _with_remainder(counts: Column, whole: Column) -> Column:
     return bind(counts, lambda known: F.concat(known, F.array(F.greatest(whole - _total(known), F.lit(0.0)))))
 
 
-def _character_counts(text: Column, unusual: Column) -> Column:
-    """The size of every character class. ``unusual`` is the text without ``_LETTERS_AND_SPACES``."""
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    letters = F.length(text) - F.length(unusual) - spaces
-    named = F.array(letters, spaces, *(_matched(unusual, characters) for characters in _OTHER_CLASSES.values()))
-    return _with_remainder(named, F.length(text))
-
-
-def _common_word_counts(words: Column, common: Column) -> Column:
-    """How often each common word occurs, and last how often all other words do."""
-
-    def counts(found: Column) -> Column:
-        return F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
-
-    return _with_remainder(bind(F.filter(words, lambda word: F.array_contains(common, word)), counts), F.size(words))
-
-
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
     """From 0 for histograms in equal proportions to 1 for disjoint ones; null if either is null or all zero."""
 
@@ -91,22 +73,25 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)) / 2)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every window of words with its position ``at``, equal windows side by side."""
+def _window_order(words: Column) -> Column:
+    """The position of the last word of every window, in an order that puts equal windows side by side."""
     count = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
-    windows = F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(_REPEAT_WINDOW)))
-    positions = F.slice(F.sequence(F.lit(0), count), 1, count)
-    return F.sort_array(F.arrays_zip(windows.alias("words"), positions.alias("at")))
+    parts = [F.slice(words, first + 1, count) for first in range(_REPEAT_WINDOW)]
+    ends = F.slice(F.sequence(F.lit(0), F.size(words)), _REPEAT_WINDOW, count)
+    return F.sort_array(F.arrays_zip(*parts, ends.alias("end")))["end"]
 
 
-def _repeated_words(windows: Column) -> Column:
-    """The number of words in those sorted windows that equal a neighbour."""
+def _repeated_words(words: Column, order: Column) -> Column:
+    """The number of words in the windows that equal a neighbour in ``_window_order``."""
 
-    def has_twin(window: Column, index: Column) -> Column:
-        return window["words"].isin(F.get(windows, index - 1)["words"], F.get(windows, index + 1)["words"])
+    def if_equal(one: Column, other: Column) -> Column:
+        # Neighbours rarely end in the same word, so the first comparison rules out nearly all.
+        places = [(one, other), *((one - back, other - back) for back in range(1, _REPEAT_WINDOW))]
+        equal = all_of(F.get(words, left).eqNullSafe(F.get(words, right)) for left, right in places)
+        return F.when(equal, F.array(*(place for pair in places for place in pair)))
 
-    covered = F.transform(F.filter(windows, has_twin)["at"], lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    following = F.slice(order, 2, F.size(order))
+    return F.size(F.array_distinct(F.flatten(F.array_compact(F.zip_with(order, following, if_equal)))))
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -114,39 +99,86 @@ def _repeated_lines(text: Column) -> Column:
     return bind(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a one-row generator, so that the optimizer cannot copy them into lambdas and filters."""
-    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+def _by_language(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add each row's profile. A saved table of profiles is broadcast if it has been counted and is small."""
+    few = profiles.count() <= _MAX_BROADCAST_PROFILES
+    return lookup(rows, F.broadcast(profiles) if few else profiles, ["lang"], "left")
 
 
-def _is_long(rules: QualityRules) -> Column:
-    """Whether ``text`` has enough words for a histogram, found without splitting all of it."""
-    return F.col("text").rlike(rf"^(?:\s*+\S++){{{max(rules.min_words, 1)}}}+")
+def _measured(docs: DataFrame, carried: Column, common: DataFrame, rules: QualityRules) -> DataFrame:
+    """The counts and both histograms of every row, beside its ``lang`` and one ``carried`` column, as a saved table.
 
+    Saving them also keeps the optimizer from copying these costly expressions into later filters.
+    """
+    texts = docs.select(carried, F.col("lang").cast("string"), or_empty("text").alias("text"))
+    rows = _by_language(texts, common.select("lang", F.array_join("common_words", ",").alias("common")))
+    words, left = F.col("words"), ["unusual", *_CLASSES]
+
+    rows = rows.withColumn("unusual", F.regexp_replace("text", _PLAIN, ""))
+    for before, name in pairwise(left):
+        rows = rows.withColumn(name, F.regexp_replace(before, f"{_CLASSES[name]}+", ""))
+    rows = rows.withColumns({"words": words_of("text"), "chars": F.length("text")})
+    rows = rows.withColumns(
+        {
+            "order": _window_order(words),
+            "found": F.array_remove(F.transform(words, lambda word: F.find_in_set(word, "common")), 0),
+            "word_chars": F.length(F.concat_ws("", words)),
+        }
+    )
 
-def _median_characters(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``medians`` of the character shares in each language's long ``documents``, and ``pooled`` in all."""
-    stripped = _computed(texts, unusual=F.regexp_replace("text", _LETTERS_AND_SPACES, ""), chars=F.length("text"))
-    counts = F.when(_is_long(rules), _character_counts(F.col("text"), F.col("unusual")))
-    # Shares in steps of 1/10,000 have few values, which keeps an exact median small in every task.
-    shares = _computed(stripped, shares=F.transform(counts, lambda count: F.rint(10_000 * count / F.col("chars"))))
-    medians = F.array(*(F.median(F.col("shares")[index]) / 10_000 for index in range(len(_OTHER_CLASSES) + 3)))
-    return shares.rollup("lang").agg(
-        medians.alias("medians"), F.count("shares").alias("documents"), (F.grouping("lang") == 1).alias("pooled")
+    *classes, other_letters = (F.length(before) - F.length(after) for before, after in pairwise(left))
+    letters = F.col("word_chars") - F.length("unusual") + other_letters
+    uses = [F.size("found") - F.size(F.array_remove("found", place + 1)) for place in range(rules.common_words)]
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": F.regexp_count(left[-1], F.lit(_SYMBOLS)),
+        "n_dup_lines": _repeated_lines(F.col("text")),
+        "n_repeat_words": _repeated_words(words, F.col("order")),
+    }
+    measures = rows.select(
+        *texts.columns[:2],
+        *(count.cast("long").alias(name) for name, count in counts.items()),
+        F.array(letters, F.col("chars") - F.col("word_chars"), *classes, F.length(left[-1])).alias("character_counts"),
+        F.array(*uses).cast("array<int>").alias("common_word_counts"),
     )
+    return materialize(measures)
 
 
-def _commonest_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's ``top`` words of letters, with the sum of their shares in its long documents as ``weight``."""
-    split = _computed(texts.where(F.isnotnull("lang") & _is_long(rules)), words=words_of("text"))
-    weighted = split.select("lang", "words", (1 / F.size("words")).alias("weight"))
-    uses = weighted.select("lang", "weight", F.explode("words").alias("word"))
+def _word_profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each language's ``common_words``, and the sums of their shares in its long documents as ``word_weights``."""
+    # A one-row generator keeps the optimizer from splitting the text again for the filters below.
+    split = docs.where("lang is not null").select("lang", F.explode(F.array(words_of("text"))).alias("words"))
+    weighted = split.where(F.size("words") >= max(rules.min_words, 1)).withColumn("weight", 1 / F.size("words"))
+    uses = weighted.select(F.col("lang").cast("string"), "weight", F.explode("words").alias("word"))
+    short = uses.where(F.length("word") <= rules.common_word_letters)
     # Testing the sum too keeps the pattern behind the aggregation, where it runs once per different word.
-    is_word = F.when(F.col("weight") > 0, F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
-    totals = uses.groupBy("lang", "word").agg(F.round(F.sum("weight"), 6).alias("weight")).where(is_word)
+    is_word = F.when(F.col("weight") > 0, F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
+    totals = short.groupBy("lang", "word").agg(F.round(F.sum("weight"), 6).alias("weight")).where(is_word)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
-    commonest = totals.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
-    return commonest.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "weight"))).alias("top"))
+    commonest = totals.withColumn("rank", rank).where(F.col("rank") <= rules.common_words).groupBy("lang")
+    top = F.sort_array(F.collect_list(F.struct("rank", "word", "weight")))
+    return materialize(commonest.agg(top["word"].alias("common_words"), top["weight"].alias("word_weights")))
+
+
+def _profiles(measured: DataFrame, common: DataFrame, rules: QualityRules) -> DataFrame:
+    counts = F.col("character_counts")
+    # Shares in steps of 1/10,000 have few values, which keeps an exact median small in every task.
+    steps = F.transform(counts, lambda count: F.rint(F.try_divide(count * 1e4, _total(counts))))
+    shares = measured.select("lang", F.when(F.col("n_words") >= rules.min_words, steps).alias("steps"))
+    medians = F.array(*(F.median(F.col("steps")[index]) / 1e4 for index in range(len(_CLASSES) + 2)))
+    enough = F.count("steps") >= max(rules.min_profile_documents, 1)
+    pooled = shares.select(F.when(enough, medians)).scalar()
+    own = F.when(enough & F.isnotnull("lang"), medians).alias("own")
+    languages = shares.groupBy("lang").agg(own, F.count("steps").alias("documents")).join(common, "lang", "left")
+    word_shares = F.transform("word_weights", lambda weight: weight / F.col("documents"))
+    profiles = languages.select(
+        "lang",
+        F.coalesce("own", pooled).alias("character_shares"),
+        F.when(F.isnotnull("own"), F.col("common_words")).alias("common_words"),
+        F.when(F.isnotnull("own"), _with_remainder(word_shares, F.lit(1.0))).alias("word_shares"),
+    )
+    return materialize(profiles)
 
 
 def language_profiles(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -156,21 +188,8 @@ def language_profiles(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     same weight in the word shares, so a minority of junk barely moves either. Null, and a language with too few
     documents, get the character shares of the whole corpus and no common words.
     """
-    texts = docs.select(F.col("lang").cast("string"), or_empty("text").alias("text"))
-    enough = F.col("documents") >= max(rules.min_profile_documents, 1)
-    known = enough & F.isnotnull("lang")
-    word_shares = F.transform(F.col("top.weight"), lambda weight: weight / F.col("documents"))
-    with stepwise(docs.sparkSession) as scratch:
-        characters = scratch.save(_median_characters(texts, rules))
-        pooled = characters.where(F.col("pooled") & enough).select("medians").scalar()
-        languages = characters.where("not pooled").join(_commonest_words(texts, rules), "lang", "left")
-        profiles = languages.select(
-            "lang",
-            F.when(known, F.col("medians")).otherwise(pooled).alias("character_shares"),
-            F.when(known, F.col("top.word")).alias("common_words"),
-            F.when(known, _with_remainder(word_shares, F.lit(1.0))).alias("word_shares"),
-        )
-        return materialize(profiles)
+    common = _word_profiles(docs, rules)
+    return _profiles(_measured(docs, F.col("doc_id"), common, rules), common, rules)
 
 
 def _too_far(distance: str, limit: float, shares: str, rules: QualityRules) -> Column:
@@ -181,26 +200,15 @@ def _too_far(distance: str, limit: float, shares: str, rules: QualityRules) -> C
 
 def _judged(docs: DataFrame, carried: Column, rules: QualityRules, profiles: DataFrame | None) -> DataFrame:
     """The measures and the verdict of every row, beside one ``carried`` column."""
-    profiles = language_profiles(docs, rules) if profiles is None else profiles
-    if profiles.count() <= _MAX_BROADCAST_PROFILES:
-        profiles = F.broadcast(profiles)
-    texts = docs.select(carried, F.col("lang").cast("string"), or_empty("text").alias("text"))
-    text, words, unusual = F.col("text"), F.col("words"), F.col("unusual")
+    common = _word_profiles(docs, rules) if profiles is None else profiles
+    measured = _measured(docs, carried, common, rules)
+    rows = _by_language(measured, _profiles(measured, common, rules) if profiles is None else profiles)
 
-    rows = lookup(texts, profiles, ["lang"], "left")
-    rows = _computed(rows, words=words_of(text), unusual=F.regexp_replace(text, _LETTERS_AND_SPACES, ""))
-    rows = _computed(rows, windows=_sorted_windows(words), n_words=F.size(words).cast("long"))
     is_long = F.col("n_words") >= rules.min_words
-    characters, common = _character_counts(text, unusual), _common_word_counts(words, F.col("common_words"))
-    rows = _computed(
-        rows,
-        word_chars=F.length(F.array_join(words, "")).cast("long"),
-        n_symbols=_matched(unusual, _SYMBOLS).cast("long"),
-        n_dup_lines=_repeated_lines(text).cast("long"),
-        n_repeat_words=_repeated_words(F.col("windows")).cast("long"),
-        character_distance=F.when(is_long, jensen_shannon_distance(characters, F.col("character_shares"))),
-        word_distance=F.when(is_long, jensen_shannon_distance(common, F.col("word_shares"))),
-    )
+    uses = _with_remainder(F.slice("common_word_counts", 1, F.array_size("common_words")), F.col("n_words"))
+    histograms = {"character": F.col("character_counts"), "word": uses}
+    distances = {name: jensen_shannon_distance(own, F.col(f"{name}_shares")) for name, own in histograms.items()}
+    rows = rows.withColumns({f"{name}_distance": F.when(is_long, distance) for name, distance in distances.items()})
     failed = ~is_long | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
     odd_characters = _too_far("character_distance", rules.max_character_distance, "character_shares", rules)
     odd_words = _too_far("word_distance", rules.max_word_distance, "word_shares", rules)
