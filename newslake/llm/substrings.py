@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.llm.ragged import Ragged, bounded, ranges
-from newslake.llm.tables import shuffle_partitions, stepwise, text_bytes, unused_name, with_text
+from newslake.llm.tables import stepwise, text_bytes, unused_name, with_text
 from newslake.llm.words import Words, is_white_space, scrambled, sequence_hashes
 from newslake.operators.keys import lookup
 from newslake.sources.folders import materialize
 
 _MINIMISER_WORDS = 3
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
+_BUCKETS_PER_TASK = 4
 # The sample that finds hot minimisers has this much text per bucket, which makes some 250 runs. A minimiser with
 # _HOT_RUNS different runs in it would therefore fill a quarter of a bucket.
 _SAMPLE_BYTES_PER_BUCKET = 10_000
@@ -142,10 +143,10 @@ def _parcels(batch: pa.RecordBatch, window: int, hot: np.ndarray, buckets: int)
     runs, keys = _cut_into_runs(batch, window, hot)
     doc_ids = runs.spans[:, 0]
     copied = _has_earlier_copy(runs.words, doc_ids)
-    bucket = (scrambled(np.where(copied, doc_ids.astype(np.uint64), keys)) % buckets).view(np.int64)
+    bucket = (scrambled(np.where(copied, doc_ids.astype(np.uint64), keys)) % buckets).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     words = Ragged.of_binary(runs.words.to_binary().take(pa.array(order, mask=copied[order])))
-    runs, codec = _Runs(runs.spans[order], words), zstandard.ZstdCompressor(level=1)
+    runs, codec = _Runs(runs.spans[order], words), zstandard.ZstdCompressor()
     filled, starts = np.unique(bucket[order], return_index=True)
     packed = [runs.packed(start, end, codec) for start, end in pairwise([*starts, len(order)])]
     fields = [pa.array([parcel[field] for parcel in packed], pa.binary()) for field in (0, 1)]
@@ -204,7 +205,8 @@ def repeated_spans(docs: DataFrame, window: int = 13, bucket_bytes: int = 2 << 2
         "cast(doc_id as long) as doc_id", "cast(hash(text) as long) as version", "text || ' ' as text"
     )
     size = text_bytes(docs)
-    buckets = max(math.ceil(size / bucket_bytes), shuffle_partitions(docs.sparkSession))
+    tasks = max(math.ceil(size / bucket_bytes / _BUCKETS_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
+    buckets = tasks * _BUCKETS_PER_TASK
     hot = _hot_minimisers(texts, window, min(1.0, buckets * _SAMPLE_BYTES_PER_BUCKET / max(size, 1)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,8 +216,9 @@ def repeated_spans(docs: DataFrame, window: int = 13, bucket_bytes: int = 2 << 2
         for spans in _judge_bucket(parcels, window, 8 * bucket_bytes):
             yield pa.record_batch(list(spans.T), _SPAN_COLUMNS)
 
-    sent = texts.mapInArrow(send, "bucket long, spans binary, words binary")
-    return sent.groupBy("bucket").applyInArrow(judge, ", ".join(f"{name} long" for name in _SPAN_COLUMNS))
+    sent = texts.mapInArrow(send, "bucket int, spans binary, words binary")
+    dealt = sent.repartitionById(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(judge, ", ".join(f"{name} long" for name in _SPAN_COLUMNS))
 
 
 def _without_spans(batch: pa.RecordBatch) -> pa.StructArray:
