@@ -45,7 +45,38 @@ def parse_turns(formatted: Column) -> Column:
     return F.transform(F.array_remove(F.split(formatted, re.escape(TURN_END)), ""), parsed)
 
 
-def expand_prefix_targets(turns: DataFrame, trained_role: str = "assistant", keep_tail: bool = False) -> DataFrame:
+def _formatted(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Each conversation's ``whole`` text and ``size``, and each turn's ``number``, ``end`` and ``reply`` length."""
+    fields = [F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")]
+    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("turns"))
+    rendered = conversations.withColumn("rendered", F.transform("turns", _rendered))
+    ends = running(F.transform("rendered", lambda turn: F.length(turn)), operator.add)
+    replies = F.transform("turns", lambda turn: F.when(turn["role"] == trained_role, F.length(escape(turn["text"]))))
+    numbers = F.sequence(F.lit(1), F.size("turns"))
+    return rendered.select(
+        "conv_id",
+        F.array_join("rendered", "").alias("whole"),
+        F.size("turns").alias("size"),
+        F.arrays_zip(numbers.alias("number"), ends.alias("end"), replies.alias("reply")).alias("places"),
+    )
+
+
+def _in_stretches(conversations: DataFrame, turns_per_task: int) -> DataFrame:
+    """Deal out each long conversation as one row for every stretch of its turns, with the text up to there."""
+    is_long = F.col("size") > turns_per_task
+    firsts = F.explode(F.sequence(F.lit(1), F.col("size"), F.lit(turns_per_task)))
+    stretches = (
+        conversations.where(is_long)
+        .withColumn("first", firsts)
+        .withColumn("places", F.slice("places", F.col("first"), turns_per_task))
+        .withColumn("whole", F.left("whole", F.array_max("places.end")))
+    )
+    return conversations.where(~is_long).union(stretches.repartition("conv_id", "first").drop("first"))
+
+
+def expand_prefix_targets(
+    turns: DataFrame, trained_role: str = "assistant", keep_tail: bool = False, turns_per_task: int = 512
+) -> DataFrame:
     """One example for each turn of ``trained_role``, holding that turn and all before it in its conversation.
 
     Returns ``conv_id``, the example's ``n_turns``, its formatted ``text``, and ``loss_start`` and ``loss_end``: the
@@ -53,30 +84,26 @@ def expand_prefix_targets(turns: DataFrame, trained_role: str = "assistant", kee
     that ends in another role has one more example, whole and with nothing to train on, so that no turn is lost.
 
     The turns are shuffled once and each conversation is formatted once; its examples are prefixes of that text.
-    A conversation must fit in one row, as its last example does, and nothing is truncated.
+    Together they grow with the square of its length, so one of more than ``turns_per_task`` turns is expanded by
+    several tasks. It must still fit in one row, as its last example does. Nothing is truncated.
 
     Turns go by ``turn``, nulls last, and ties by role and text. A null role or text is empty, a repeated row is a
-    repeated turn, and rows without a ``conv_id`` belong to no conversation. Other columns are not read.
+    repeated turn, and rows without a ``conv_id`` belong to no conversation. An empty table gives no examples, and
+    other columns are not read.
     """
-    fields = [F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")]
-    in_order = F.sort_array(F.collect_list(F.struct(*fields))).alias("turns")
-    conversations = turns.where("conv_id is not null").groupBy("conv_id").agg(in_order)
-    rendered = conversations.withColumn("rendered", F.transform("turns", _rendered))
-
-    def described(turn: Column, end: Column) -> Column:
-        reply = F.when(turn["role"] == trained_role, F.length(escape(turn["text"])))
-        return F.struct(end.alias("end"), reply.alias("reply"))
-
-    ends = running(F.transform("rendered", lambda turn: F.length(turn)), operator.add)
-    formatted = rendered.select("*", F.array_join("rendered", "").alias("whole"), F.size("turns").alias("size"))
-    prefixes = formatted.select("*", F.posexplode(F.zip_with("turns", ends, described)).alias("index", "last"))
-    is_tail = F.lit(keep_tail) & (F.col("index") + 1 == F.col("size"))
-    loss_end = F.col("last.end").cast("long") - len(TURN_END)
-    return prefixes.where(F.isnotnull("last.reply") | is_tail).select(
+    turns = turns.where("conv_id is not null")
+    conversations = _formatted(turns, trained_role)
+    if not turns.groupBy("conv_id").count().where(F.col("count") > turns_per_task).isEmpty():
+        conversations = _in_stretches(conversations, turns_per_task)
+    is_tail = F.lit(keep_tail) & (F.col("number") == F.col("size"))
+    loss_end = F.col("end").cast("long") - len(TURN_END)
+    # An outer generator keeps the optimizer from computing the places again just to see that there are some.
+    prefixes = conversations.select("*", F.inline_outer("places"))
+    return prefixes.where(F.isnotnull("reply") | is_tail).select(
         "conv_id",
-        (F.col("index") + 1).cast("long").alias("n_turns"),
-        F.left("whole", "last.end").alias("text"),
-        (loss_end - F.coalesce("last.reply", F.lit(0))).alias("loss_start"),
+        F.col("number").cast("long").alias("n_turns"),
+        F.left("whole", "end").alias("text"),
+        (loss_end - F.coalesce("reply", F.lit(0))).alias("loss_start"),
         loss_end.alias("loss_end"),
     )
 

@@ -58,5 +58,13 @@ def test_hostile_and_odd_conversations_are_read_back_exactly(spark):
     assert final_plan(audit).count("Exchange hashpartitioning") == 1
 
 
+def test_a_long_conversation_is_expanded_by_several_tasks_to_the_same_examples(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    turns = turns_of(spark, [(max(n // 4, 24), n, ["user", "assistant"][n % 3 % 2], f"é {n}") for n in range(300)])
+    spread = expand_prefix_targets(turns, keep_tail=True, turns_per_task=7)
+    assert values_of(spread) == values_of(expand_prefix_targets(turns, keep_tail=True))
+    assert len(set(values_of(spread.where("conv_id = 24").select(F.spark_partition_id())))) > 3
+
+
 def test_no_conversations_give_no_examples(spark):
     assert audit_examples(expand_prefix_targets(turns_of(spark, []))).isEmpty()

@@ -37,7 +37,8 @@ def assert_same_ids(tokenizers, texts):
     assert [row.tolist() for row in found] == [encoding.ids for encoding in expected]
 
 
-PARTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\u0085", "'s", "'", "the", "7", "<|endoftext|>", "<"]
+PARTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\u0085"]
+PARTS += ["'s", "'", "the", "7", "<|endoftext|>", "<"]
 
 
 @settings(max_examples=400, deadline=None)
