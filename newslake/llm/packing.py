@@ -20,6 +20,7 @@ from newslake.llm.tables import text_bytes
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 # What a row adds to a pool besides its text, so that empty texts fill one too.
 _ROW_BYTES = 32
+_POOLS_PER_TASK = 4
 
 
 class OpenSequences:
@@ -121,8 +122,9 @@ def pack_documents(
         yield _pack_pool(rows["doc_id"], ended, capacity, pool[0].as_py() << 32)
 
     texts = docs.selectExpr("cast(doc_id as long) as doc_id", "text")
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
-    return pooled.groupBy("pool").applyInArrow(pack, _PIECES)
+    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int"))
+    tasks = max(math.ceil(pools / _POOLS_PER_TASK), min(pools, docs.sparkSession.sparkContext.defaultParallelism))
+    return pooled.repartitionById(tasks, "pool").groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
