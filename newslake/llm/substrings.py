@@ -30,6 +30,7 @@ _BUCKETS_PER_TASK = 4
 # _HOT_RUNS different runs in it would therefore fill a quarter of a bucket.
 _SAMPLE_BYTES_PER_BUCKET = 10_000
 _HOT_RUNS = 64
+_MAX_HOT_MINIMISERS = 1 << 20
 _SPAN_COLUMNS = ["doc_id", "version", "start", "end"]
 
 
@@ -120,8 +121,8 @@ def _cut_into_runs(batch: pa.RecordBatch, window: int, hot: np.ndarray) -> tuple
 def _hot_minimisers(texts: DataFrame, window: int, share: float) -> np.ndarray:
     """The minimisers that so many different runs have that they would overfill a bucket, in ascending order.
 
-    They are found in a sample, since they only decide where windows meet and never the result. The sample's size
-    allows only a few of them for each bucket.
+    They are found in a sample, since they only decide where windows meet and never the result. Every task gets
+    the list, so only the heaviest million are listed; any other has under a millionth of the runs.
     """
 
     def keyed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +132,8 @@ def _hot_minimisers(texts: DataFrame, window: int, share: float) -> np.ndarray:
 
     sampled = texts.sample(share, seed=0).mapInArrow(keyed_runs, "key long, words string")
     loads = sampled.groupBy("key").agg(F.count_distinct(F.xxhash64("words")).alias("runs"))
-    return np.sort(loads.where(F.col("runs") >= _HOT_RUNS).toArrow()["key"].to_numpy().view(np.uint64))
+    heaviest = loads.where(F.col("runs") >= _HOT_RUNS).orderBy(F.desc("runs"), "key").limit(_MAX_HOT_MINIMISERS)
+    return np.sort(heaviest.toArrow()["key"].to_numpy().view(np.uint64))
 
 
 def _parcels(batch: pa.RecordBatch, window: int, hot: np.ndarray, buckets: int) -> pa.RecordBatch:
