@@ -5,10 +5,11 @@ from dataclasses import dataclass
 import numpy as np
 
 _RIDGE = 0.05
-_STEPS_PER_WORKING_SET = 200
-_MAX_WORKING_SETS = 20
+_MAX_NEWTON_STEPS = 30
+_STEPS_PER_MODEL = 40
+_STEP_LENGTHS = (1, 1 / 2, 1 / 8, 1 / 64, 0)
 _MIN_ADMITTED = 50
-_TOLERANCE = 0.05
+_TOLERANCE = 0.1
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,11 @@ class SparseMatrix:
         """Only the marked entries, in a matrix of the same shape."""
         return SparseMatrix(self.rows[keep], self.columns[keep], self.values[keep], self.shape)
 
+    def only_columns(self, keep: np.ndarray) -> "SparseMatrix":
+        """The marked columns, moved together."""
+        kept = self.where(keep[self.columns])
+        return SparseMatrix(kept.rows, np.cumsum(keep)[kept.columns] - 1, kept.values, (self.shape[0], keep.sum()))
+
     def with_column(self, values: np.ndarray) -> "SparseMatrix":
         """One more column at the right."""
         height, width = self.shape
@@ -47,34 +53,41 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_lasso(features: SparseMatrix, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """The weights that minimise the logistic loss plus each weight's size times its penalty.
 
-    Most weights stay zero, so it works only on the columns whose slope exceeds their penalty, admitting the steepest
-    first, until none is left out. A row without entries has no influence.
+    Most weights stay zero, so each step works only on the columns in use and on the steepest of those whose slope
+    exceeds their penalty. A row without entries has no influence.
     """
-    weights = np.zeros(features.shape[1])
-    for _ in range(_MAX_WORKING_SETS):
-        slope = features.transposed().times(sigmoid(features.times(weights)) - labels) + _RIDGE * weights
+    weights, margins = np.zeros(features.shape[1]), np.zeros(len(labels))
+    for _ in range(_MAX_NEWTON_STEPS):
+        slope = features.transposed().times(sigmoid(margins) - labels) + _RIDGE * weights
         excess = np.where(weights == 0, np.abs(slope) - penalties, np.abs(slope + np.copysign(penalties, weights)))
         if excess.max() <= _TOLERANCE:
             break
         working = (weights != 0) | (penalties == 0)
         steepest = np.argsort(-np.where(working, 0, excess), kind="stable")[: max(_MIN_ADMITTED, working.sum())]
         working[steepest[excess[steepest] > 0]] = True
-        chosen, used = features.where(working[features.columns]), np.flatnonzero(working)
-        columns = np.searchsorted(used, chosen.columns)
-        narrow = SparseMatrix(chosen.rows, columns, chosen.values, (len(labels), len(used)))
-        weights[used] = _descend(narrow, labels, penalties[used], weights[used])
+        narrow = features.only_columns(working)
+        weights[working] = _newton_step(narrow, labels, penalties[working], weights[working])
+        margins = narrow.times(weights[working])
     return weights
 
 
-def _descend(features: SparseMatrix, labels: np.ndarray, penalties: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Accelerated proximal gradient steps (Beck and Teboulle, 2009), each column with a step size that is safe."""
-    sizes = np.abs(features.values)
-    row_sizes = np.bincount(features.rows, sizes, len(labels))
-    step = 1 / (np.bincount(features.columns, sizes * row_sizes[features.rows], len(weights)) / 4 + _RIDGE)
-    ahead = weights
-    for done in range(_STEPS_PER_WORKING_SET):
-        slope = features.transposed().times(sigmoid(features.times(ahead)) - labels) + _RIDGE * ahead
+def _newton_step(features: SparseMatrix, labels: np.ndarray, penalties: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Minimise a quadratic model of the loss by accelerated proximal gradients, and go as far that way as pays."""
+    chances, sizes = sigmoid(features.times(start)), np.abs(features.values)
+    errors, curvature = chances - labels, chances * (1 - chances)
+    row_bounds = curvature * np.bincount(features.rows, sizes, len(labels))
+    step = 1 / (np.bincount(features.columns, sizes * row_bounds[features.rows], len(start)) + _RIDGE)
+
+    target = ahead = start
+    for done in range(_STEPS_PER_MODEL):
+        slope = features.transposed().times(errors + curvature * features.times(ahead - start)) + _RIDGE * ahead
         moved = ahead - step * slope
         moved = np.sign(moved) * np.maximum(np.abs(moved) - step * penalties, 0)
-        ahead, weights = moved + done / (done + 3) * (moved - weights), moved
-    return weights
+        ahead, target = moved + done / (done + 3) * (moved - target), moved
+
+    def objective(weights: np.ndarray) -> float:
+        margins = features.times(weights)
+        loss = np.sum(np.logaddexp(0, margins) - labels * margins)
+        return loss + penalties @ np.abs(weights) + _RIDGE / 2 * weights @ weights
+
+    return min((start + length * (target - start) for length in _STEP_LENGTHS), key=objective)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslake.functions.text import any_of
@@ -112,7 +112,8 @@ def with_cue_categories(
 def _screened_terms(examples: DataFrame, folds: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """The terms that flagged texts use more than chance explains, and for each held-out fold which of them do.
 
-    The evidence is a z-score. The last row of the second array holds out nothing.
+    The evidence is a z-score. Chance allows for flagged texts being longer than others, and so having more terms
+    of any kind. The last row of the second array holds out nothing.
     """
 
     def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,16 +123,18 @@ def _screened_terms(examples: DataFrame, folds: int, min_evidence: float) -> tup
             for part in uses.to_batches():
                 yield batch.select(["fold", "flagged"]).take(part["row"]).append_column("term", part["term"])
 
-    counts = [
-        F.struct(F.count_if(kept).alias("texts"), F.count_if(kept & F.col("flagged")).alias("flagged"))
-        for kept in (F.col("fold") != held_out for held_out in range(folds + 1))
-    ]
-    passes = []
-    for with_term, (texts, flagged) in zip(counts, examples.agg(*counts).first()):
-        share = (flagged + 1) / (texts + 2)
-        expected = with_term["texts"] * share
-        surplus = with_term["flagged"] - expected - 0.5
-        passes.append((with_term["flagged"] > 1) & (surplus > min_evidence * F.sqrt(expected * (1 - share))))
+    flagged, size = F.col("flagged"), F.octet_length("text")
+    trainings = [F.col("fold") != held_out for held_out in range(folds + 1)]
+
+    def flagged_share(training: Column, weight: Column) -> Column:
+        return F.try_divide(F.sum(F.when(training & flagged, weight)), F.sum(F.when(training, weight)))
+
+    def stands_out(training: Column, share: float) -> Column:
+        found, expected = F.count_if(training & flagged), F.count_if(training) * share
+        return (found > 1) & (found - expected - 0.5 > min_evidence * F.sqrt(expected * (1 - share)))
+
+    shares = [F.greatest(flagged_share(rows, F.lit(1)), flagged_share(rows, size), F.lit(0)) for rows in trainings]
+    passes = map(stands_out, trainings, examples.agg(*shares).first())
     uses = examples.mapInArrow(distinct_terms, "fold long, flagged boolean, term long")
     judged = uses.groupBy("term").agg(F.array(*passes).alias("passes"))
     found = judged.where(F.array_contains("passes", True)).toArrow().sort_by("term")
