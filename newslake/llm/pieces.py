@@ -1,7 +1,8 @@
 """SentencePiece encoding by the unigram model (Kudo, 2018), and decoding.
 
-A text is split into the pieces with the highest sum of log scores. No piece reaches across the space before a word,
-so a task runs Viterbi's algorithm once for each different word of a batch, on all those words in step.
+A text is split into the pieces with the highest sum of log scores. It is first cut into *words*, between any two
+bytes that no piece has side by side, such as a letter and a space. A task then runs Viterbi's algorithm once for
+each different word of a batch, on all those words in step.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,17 +27,23 @@ _BATCH_BYTES = 2 << 20
 _DECODED_ROWS = 1000
 
 
+def _opens_character(data: np.ndarray) -> np.ndarray:
+    return (data & 0xC0) != 0x80
+
+
 @dataclass(frozen=True)
 class UnigramModel:
     """A vocabulary: the ``trie`` of its pieces, their log ``scores``, the bytes of every id and the id of every byte.
 
-    ``scores`` has one more entry at its end, for a character that must be spelled as bytes.
+    ``scores`` has one more entry at its end, for a character that must be spelled as bytes. ``cuts`` tells for
+    each two bytes whether a word ends between them.
     """
 
     trie: DoubleArrayTrie
     scores: np.ndarray
     surfaces: Ragged
     byte_ids: np.ndarray
+    cuts: np.ndarray
 
     @classmethod
     def of(cls, pieces: Sequence[str], scores: Sequence[float | None]) -> "UnigramModel":
@@ -51,11 +58,12 @@ class UnigramModel:
                 surfaces[number], byte_ids[byte_of[piece]] = bytes([byte_of[piece]]), number
         if byte_ids.min() < 0:
             raise ValueError("the vocabulary needs a piece for every byte")
-        if any(b" " in surface.lstrip(b" ") for surface in scored):
-            raise ValueError("a piece may have spaces only at its start")
+        cuts = np.tile(_opens_character(np.arange(256)), (256, 1))
+        for pair in {pair for surface in scored for pair in pairwise(surface)}:
+            cuts[pair] = False
         worst = min((scores[number] for number in scored.values()), default=0.0)
         table = np.array([score or 0.0 for score in scores] + [worst - _FALLBACK_PENALTY])
-        return cls(DoubleArrayTrie.of(scored), table, Ragged.of_binary(pa.array(surfaces)), byte_ids)
+        return cls(DoubleArrayTrie.of(scored), table, Ragged.of_binary(pa.array(surfaces)), byte_ids, cuts)
 
     @classmethod
     def load(cls, path: str) -> "UnigramModel":
@@ -77,9 +85,7 @@ class UnigramModel:
         """The ids of each UTF-8 text. One that is not empty is first given a space, as all other words have one."""
         filled = texts.lengths > 0
         data = np.insert(texts.values, texts.offsets[:-1][filled], ord(" "))
-        opens_word = data == ord(" ")
-        opens_word[1:] &= data[:-1] != ord(" ")
-        words, bounds = Ragged.of_lengths(data, texts.lengths + filled).cut(opens_word)
+        words, bounds = Ragged.of_lengths(data, texts.lengths + filled).cut(self.cuts[np.roll(data, 1), data])
         distinct, codes = words.distinct()
         return self._segment(distinct).take(codes).joined(bounds)
 
@@ -93,7 +99,7 @@ class UnigramModel:
 
     def _lattice(self, words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and piece of every edge, ordered by the start's depth in its word; and where depths change."""
-        opens_character = (words.values & 0xC0) != 0x80
+        opens_character = _opens_character(words.values)
         opens_character[words.offsets[:-1]] = True
         starts = np.flatnonzero(opens_character)
         sizes, word = np.diff(starts, append=len(words.values)), words.owners[starts]
@@ -144,7 +150,8 @@ def encode_documents(docs: DataFrame, model: UnigramModel) -> DataFrame:
     a literal U+2581 is spelled as bytes, so that it does not come back as a space.
 
     A null or empty text has no ids, and a long one is encoded whole. Every row is returned, also if it is repeated
-    or its id is null. Other columns are not read. Nothing is shuffled.
+    or its id is null, and an empty table gives none. Of splits with equal scores, that with the longer last piece
+    wins. Other columns are not read, and nothing is shuffled.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# While it copies slices, Arrow keeps some hundred bytes for each.
+_SLICES_AT_ONCE = 1 << 14
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -43,7 +46,8 @@ class Ragged:
     def of_slices(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> "Ragged":
         """Copies of slices of ``values``, which may overlap."""
         views = pa.LargeListViewArray.from_arrays(starts, lengths, pa.array(values))
-        return cls.of_lengths(views.flatten().to_numpy(), lengths)
+        copies = (views[at : at + _SLICES_AT_ONCE].flatten() for at in range(0, len(views), _SLICES_AT_ONCE))
+        return cls.of_lengths(np.concatenate([values[:0], *copies]), lengths)
 
     @classmethod
     def stacked(cls, parts: Sequence["Ragged"]) -> "Ragged":

@@ -62,7 +62,7 @@ def test_the_trie_finds_exactly_the_keys_at_each_position(keys, noise):
 
 @settings(max_examples=200, deadline=None)
 @given(
-    st.dictionaries(st.from_regex("▁{0,2}[abé]{0,3}", fullmatch=True).filter(len), st.integers(-6, -1), min_size=1),
+    st.dictionaries(st.text("▁abé", min_size=1, max_size=4), st.integers(-6, -1), min_size=1),
     st.lists(st.text("abé😀 \n", max_size=14), max_size=5),
 )
 def test_small_vocabularies_with_many_ties_encode_as_the_library_does(vocabulary, texts):
@@ -102,8 +102,6 @@ def test_ids_that_spell_no_text(spark, model, library):
     assert values_of(decode_documents(rows, model)) == [(0, ""), (1, "the"), (2, "\ufffd")]
 
 
-def test_vocabularies_that_cannot_be_used_are_refused():
+def test_a_vocabulary_without_byte_pieces_is_refused():
     with pytest.raises(ValueError, match="every byte"):
         UnigramModel.of(["a"], [-1.0])
-    with pytest.raises(ValueError, match="only at its start"):
-        UnigramModel.of([*BYTES, "a▁b"], [None] * 256 + [-1.0])
