@@ -105,7 +105,8 @@ def pack_documents(
     is partitioned. Sequence ids are unique but not consecutive.
 
     A null or empty text is just ``end_id``, and a long one is tokenized whole. Every row is packed, also if it is
-    repeated or its id is null. Only ``doc_id`` and ``text`` are read.
+    repeated or its id is null. Pieces of equal length are placed in the order of their ids. An empty table gives
+    no pieces. Only ``doc_id`` and ``text`` are read.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one id")

@@ -34,9 +34,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_documents(spark, data_dir))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 ids, with a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE_FILE))
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
@@ -94,9 +94,10 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
-def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
-    return encode_documents(read_documents(spark, data_dir), UnigramModel.load(tokenizer_file(SENTENCEPIECE_FILE)))
+    model = UnigramModel.load(tokenizer_file(SENTENCEPIECE_FILE, tokenizer_dir))
+    return encode_documents(read_documents(spark, data_dir), model)
 
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ def top_k_search(
 
     Ties go to the smaller id, and a query with fewer candidates gets them all. Rows with a null id, vector or
     component take no part. Of rows that share an id, the vector that sorts first counts. A shorter vector is
-    continued with zeros. Scores are exact, and stop at the limits of 64 bits. Other columns are not read.
+    continued with zeros. Scores are exact, and stop at the limits of 64 bits. If either side is empty, so is the
+    result. Other columns are not read.
     """
     if k < 1 or tile_rows < 1 or fan_in < 2:
         raise ValueError("k and tile_rows must be positive, and fan_in at least 2")

@@ -110,7 +110,7 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership(), column: st
     always reported, and those of ``FURTHER_KINDS`` if they are live.
 
     Every row is returned, repeated ones and those without an id too. A null or empty text has no spans, and a long
-    one is searched whole. A column of the same name is replaced; others pass through.
+    one is searched whole. An empty table stays empty. A column of the same name is replaced; others pass through.
     """
     reported = secret_candidates(docs, ownership).where(f"rank < {len(BASE_KINDS)} or verdict = 'live'")
     listed = F.sort_array(F.collect_set(F.struct("start", "rank", "end", "kind", "verdict")))

@@ -75,8 +75,9 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     Slots follow a hash of the whole row, so a shard is read in a shuffled but repeatable order. They are numbered in
     slices of that hash, and each slice is shifted by the counts of those before it; no task sees a whole shard.
 
-    Every row is placed. Rows with equal keys, or with none, share a shard, and repeated rows get neighbouring
-    slots. Columns named ``shard`` and ``slot`` are replaced; others pass through.
+    Every row is placed, whatever nulls or texts it holds. Rows with equal keys, or with none, share a shard, and
+    repeated rows get neighbouring slots. An empty table stays empty. Columns named ``shard`` and ``slot`` are
+    replaced; others pass through.
     """
     order, part, before = (unused_name(rows, name) for name in ("order", "part", "before"))
     hashed = rows.withColumns({order: F.xxhash64(F.struct("*").cast("string")), "shard": shard_of(F.col(key), layout)})

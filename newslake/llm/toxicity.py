@@ -204,8 +204,8 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
     """Each row's ``doc_id``, whether it is ``toxic``, and a probability ``p_<category>`` for every category.
 
     A text is toxic if the probability of the chain's last category reaches the threshold. A null text is empty, and
-    a long one is read whole. Every row is returned, also if it is repeated or its id is null. Other columns are not
-    read. Nothing is shuffled.
+    a long one is read whole. Every row is returned, also if it is repeated or its id is null. An empty table gives
+    no rows. Other columns are not read, and nothing is shuffled.
     """
     names = [f"p_{category}" for category in chain.categories]
 
