@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages. Part of ``newslake.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but the last
-return the columns that they were given. The operators' docstrings say what becomes of nulls and repeated rows; an
-empty table passes through every stage.
+return the columns that they were given, whatever their names. Every stage reads texts whole, however long, and
+turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +20,45 @@ from newslake.sources.folders import Scratch, removing_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike their language. Null and empty texts are short."""
+    """Drop documents that are short, repetitive or unlike their language.
+
+    Null and empty texts are short. Without a language only the characters are compared, with the whole corpus's.
+    Repeated rows and rows without an id are judged like any other.
+    """
     return drop_low_quality(spread(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of every group of documents that share 80% of their five-word shingles, and keep it once."""
+    """Keep the first of every group of documents that share 80% of their five-word shingles.
+
+    The first is that with the smallest id, and repeats of its row go. Rows without an id or without words stay.
+    """
     return drop_near_duplicates(spread(docs), Similarity(shingle_words=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 13 or more words that an earlier document has, and drop documents that have no word left."""
+    """Cut passages of 13 or more words that an earlier document has, and drop documents that have no word left.
+
+    Null and empty texts go too. Rows without an id are not cut, and rows that share one do not cut each other.
+    """
     return remove_repeated_passages(spread(docs), window=13).where(F.col("text").rlike(r"\S"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, except for examples that many sources share. Every document stays."""
+    """Mask credentials, except for examples that many sources share.
+
+    Every row stays, repeated ones too. A null text stays null, and null sources count as one.
+    """
     return redact_secrets(spread(docs))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document in a sequence of 1,024 ids, with those ids and their checksum."""
-    return pack_documents(docs, tokenizer_file(BYTE_BPE_FILE), capacity=1024).withColumn("ids_crc32", F.crc32("ids"))
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """One row for each piece of a document in a sequence of 1,024 ids, with those ids and their checksum.
+
+    Every row is packed, also if it is repeated or has no id. A null or empty text is just the closing id.
+    """
+    pieces = pack_documents(docs, tokenizer_file(BYTE_BPE_FILE, tokenizer_dir), capacity=1024)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
