@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from newslake.functions.text import all_of
 from newslake.llm.columns import bind, or_empty, words_of
+from newslake.llm.tables import unused_name
 from newslake.operators.keys import lookup
 from newslake.sources.folders import materialize
 
@@ -105,12 +106,18 @@ def _by_language(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return lookup(rows, F.broadcast(profiles) if few else profiles, ["lang"], "left")
 
 
-def _measured(docs: DataFrame, carried: Column, common: DataFrame, rules: QualityRules) -> DataFrame:
-    """The counts and both histograms of every row, beside its ``lang`` and one ``carried`` column, as a saved table.
+def _version() -> Column:
+    """Tells apart rows that share an id but could get different verdicts."""
+    return F.xxhash64("text", "lang")
+
+
+def _measured(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFrame:
+    """The counts and both histograms of every row, beside its id, ``version`` and ``lang``, as a saved table.
 
     Saving them also keeps the optimizer from copying these costly expressions into later filters.
     """
-    texts = docs.select(carried, F.col("lang").cast("string"), or_empty("text").alias("text"))
+    identity = ["doc_id", _version().alias("version"), F.col("lang").cast("string")]
+    texts = docs.select(*identity, or_empty("text").alias("text"))
     rows = _by_language(texts, common.select("lang", F.array_join("common_words", ",").alias("common")))
     words, left = F.col("words"), ["unusual", *_CLASSES]
 
@@ -137,7 +144,7 @@ def _measured(docs: DataFrame, carried: Column, common: DataFrame, rules: Qualit
         "n_repeat_words": _repeated_words(words, F.col("order")),
     }
     measures = rows.select(
-        *texts.columns[:2],
+        *texts.drop("text").columns,
         *(count.cast("long").alias(name) for name, count in counts.items()),
         F.array(letters, F.col("chars") - F.col("word_chars"), *classes, F.length(left[-1])).alias("character_counts"),
         F.array(*uses).cast("array<int>").alias("common_word_counts"),
@@ -189,7 +196,7 @@ def language_profiles(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     documents, get the character shares of the whole corpus and no common words.
     """
     common = _word_profiles(docs, rules)
-    return _profiles(_measured(docs, F.col("doc_id"), common, rules), common, rules)
+    return _profiles(_measured(docs, common, rules), common, rules)
 
 
 def _too_far(distance: str, limit: float, shares: str, rules: QualityRules) -> Column:
@@ -198,10 +205,9 @@ def _too_far(distance: str, limit: float, shares: str, rules: QualityRules) -> C
     return F.coalesce(F.col(distance) ** 2 > limit**2 + rules.chance_factor * by_chance, F.lit(False))
 
 
-def _judged(docs: DataFrame, carried: Column, rules: QualityRules, profiles: DataFrame | None) -> DataFrame:
-    """The measures and the verdict of every row, beside one ``carried`` column."""
+def _judged(docs: DataFrame, rules: QualityRules, profiles: DataFrame | None) -> DataFrame:
     common = _word_profiles(docs, rules) if profiles is None else profiles
-    measured = _measured(docs, carried, common, rules)
+    measured = _measured(docs, common, rules)
     rows = _by_language(measured, _profiles(measured, common, rules) if profiles is None else profiles)
 
     is_long = F.col("n_words") >= rules.min_words
@@ -230,12 +236,15 @@ def judge_quality(
     an id are judged like any other. Only ``doc_id``, ``text`` and ``lang`` are read.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = _judged(docs, F.col("doc_id"), rules, profiles)
+    judged = _judged(docs, rules, profiles)
     return judged.select("doc_id", *counts, "base_failed", "kept", "character_distance", "word_distance")
 
 
 def drop_low_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), profiles: DataFrame | None = None
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns. The texts are not shuffled."""
-    return _judged(docs, F.struct("*").alias("row"), rules, profiles).where("kept").select("row.*")
+    """The rows that ``judge_quality`` keeps, with all their columns."""
+    version = unused_name(docs, "version")
+    rejected = _judged(docs, rules, profiles).where("not kept").select("doc_id", F.col("version").alias(version))
+    versioned = docs.withColumn(version, _version())
+    return lookup(versioned, materialize(rejected.distinct()), ["doc_id", version], "left_anti").drop(version)
