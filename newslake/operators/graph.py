@@ -26,33 +26,39 @@ def _contract(edges: DataFrame) -> DataFrame:
     def lowest_neighbours(rows: DataFrame) -> DataFrame:
         return rows.groupBy("node").agg(F.min("lower").alias("lowest"))
 
-    shortened = lookup(edges, lowest_neighbours(edges).withColumnRenamed("node", "lower"), ["lower"], "left").select(
-        "node", F.coalesce("lowest", "lower").alias("lower"), F.isnotnull("lowest").alias("moved")
-    )
-    stays = F.col("lower") == F.col("lowest")
-    return (
-        lookup(shortened, lowest_neighbours(shortened), ["node"])
-        .groupBy(F.when(stays, F.col("node")).otherwise(F.col("lower")).alias("node"), F.col("lowest").alias("lower"))
-        .agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
-    )
+    onward = lowest_neighbours(edges).withColumnRenamed("node", "lower")
+    shortened = lookup(edges, onward, ["lower"], "left").selectExpr("node", "coalesce(lowest, lower) as lower")
+    gathered = lookup(shortened, lowest_neighbours(shortened), ["node"])
+    return gathered.selectExpr("if(lower = lowest, node, lower) as node", "lowest as lower").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` on an edge between different ``a`` and ``b``, with its ``component``: the lowest node in it.
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either points to just one other or is only pointed to."""
+    ends = edges.selectExpr("stack(2, node, 1, 0, lower, 0, 1) as (node, points, is_pointed_to)").groupBy("node")
+    return ends.agg(F.expr("sum(points) + max(is_pointed_to) as roles")).where("roles > 1").isEmpty()
+
+
+def lowest_reachable(edges: DataFrame) -> DataFrame:
+    """Each ``node`` from which edges between ``a`` and ``b`` lead to a lower one, with the lowest as ``component``.
 
-    Alternates large-star and small-star steps (Kiveris et al., 2014) until no edge moves. The edges never
+    Alternates large-star and small-star steps (Kiveris et al., 2014) until the edges form stars. They never
     grow in number, long chains take about logarithmically many steps, and no neighbour list is gathered.
     """
     spark = edges.sparkSession
     scratch = Scratch(spark)
     downward = edges.where(F.col("a") != F.col("b")).selectExpr("greatest(a, b) as node", "least(a, b) as lower")
-    current = scratch.save(downward.distinct().withColumn("moved", F.lit(True)))
-    while not current.where("moved").isEmpty():
+    current = scratch.save(downward.distinct())
+    while not _are_stars(current):
         with scratch:
             scratch = Scratch(spark)
             current = scratch.save(_contract(current))
-    roots = current.selectExpr("lower as node", "lower as component").distinct()
-    return current.selectExpr("node", "lower as component").union(roots)
+    return current.withColumnRenamed("lower", "component")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` on an edge between different ``a`` and ``b``, with its ``component``: the lowest node in it."""
+    members = lowest_reachable(edges)
+    return members.union(members.selectExpr("component as node", "component").distinct())
 
 
 def label_components(nodes: DataFrame, key: str, edges: DataFrame, label: str) -> DataFrame:
