@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from newslake.llm.ragged import Ragged, bounded
 from newslake.llm.sketching import band_keys, shingle_sets, similarity_sketches
 from newslake.llm.tables import stepwise
-from newslake.operators.graph import connected_components, star_edges
+from newslake.operators.graph import lowest_reachable, star_edges
 from newslake.operators.keys import lookup
 from newslake.sources.folders import Scratch, materialize
 
@@ -185,10 +185,10 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
         pairs = members.selectExpr("doc_id as a", "first as b").distinct()
         singles = sets.selectExpr("doc_id", "array(struct(doc_id as node, shingles))")
         links = _verified(_side_by_side(pairs, singles), similarity.percent)
-        components = connected_components(links.union(star_edges(worded, ["fingerprint"], "doc_id")))
+        components = lowest_reachable(links.union(star_edges(worded, ["fingerprint"], "doc_id")))
 
         members = _in_components(members.select("bucket", "doc_id"), "doc_id", components)
-        merged = connected_components(_remaining_links(members, sets, similarity, scratch))
+        merged = lowest_reachable(_remaining_links(members, sets, similarity, scratch))
         sizes = sketched.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
         labelled = _in_components(_in_components(sizes, "doc_id", components), "component", merged)
         return materialize(
