@@ -27,6 +27,7 @@ from newslake.operators.keys import lookup
 from newslake.sources.folders import Scratch, materialize
 
 _BATCH_BYTES = 2 << 20
+_SIDES = ("left", "right")
 
 
 @dataclass(frozen=True)
@@ -102,12 +103,14 @@ def _verified(tiles: DataFrame, percent: int) -> DataFrame:
             links = [link for left, right in sides for link in _spanning_links(left.values, right.values, percent)]
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    return tiles.select("left", "right").mapInArrow(verify, "a long, b long")
+    return tiles.select(*_SIDES).mapInArrow(verify, "a long, b long")
 
 
 def _side_by_side(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """For pairs of keys ``a`` and ``b``, the two blocks' lists of sets."""
-    return lookup(lookup(pairs, blocks.toDF("a", "left"), ["a"]), blocks.toDF("b", "right"), ["b"])
+    """The two lists of sets for each pair of blocks ``a`` and ``b``. They meet by pair, which spreads a hot block."""
+    wanted = pairs.selectExpr("a", "b", "stack(2, 'left', a, 'right', b) as (side, block)")
+    sides = (F.flatten(F.collect_list(F.expr(f"if(side = '{side}', sets, null)"))).alias(side) for side in _SIDES)
+    return lookup(wanted, blocks.toDF("block", "sets"), ["block"]).groupBy("a", "b").agg(*sides)
 
 
 def _in_components(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
