@@ -8,6 +8,7 @@ import ast
 import json
 import warnings
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -139,21 +140,27 @@ def from_any_literal(cell: Column | str, data_type: DataType) -> Column:
     return F.from_json(as_json.asNondeterministic()(F.make_valid_utf8(cell)), data_type)
 
 
-def with_literals(rows: DataFrame, literals: Mapping[str, tuple[Column, DataType]]) -> DataFrame:
-    """Add a column for each cell and type: the cell's value if it is wholly a Python literal of that shape.
+@cache
+def _plain_value(cell: str, data_type: DataType) -> Column:
+    """``from_plain_literal``, a large expression that takes a while to build."""
+    return from_plain_literal(F.expr(cell), data_type)
+
+
+def _completed_value(plain: str, cell: str, data_type: DataType) -> Column:
+    value = F.coalesce(plain, from_any_literal(F.expr(f"if({plain} is null, {cell}, null)"), data_type))
+    if isinstance(data_type, ArrayType):
+        return _once(value, lambda entries: F.when(F.forall(entries, F.isnotnull), entries))
+    return value
+
+
+def with_literals(rows: DataFrame, literals: Mapping[str, tuple[str, DataType]]) -> DataFrame:
+    """Add a column for each cell, given as SQL, and type: its value if it is wholly a Python literal of that shape.
 
     Nearly all cells are plain, and are decoded in the JVM. Only the others, such as those with tuples or named
     escapes and the damaged ones, go to Python. A list is null if one of its entries has another shape.
     """
-
-    def completed(name: str, cell: Column, data_type: DataType) -> Column:
-        value = F.coalesce(name, from_any_literal(F.when(F.isnull(name), cell), data_type))
-        if isinstance(data_type, ArrayType):
-            return _once(value, lambda entries: F.when(F.forall(entries, F.isnotnull), entries))
-        return value
-
-    plain = rows.withColumns({name: from_plain_literal(*literal) for name, literal in literals.items()})
-    return plain.withColumns({name: completed(name, *literal) for name, literal in literals.items()})
+    plain = rows.withColumns({name: _plain_value(*literal) for name, literal in literals.items()})
+    return plain.withColumns({name: _completed_value(name, *literal) for name, literal in literals.items()})
 
 
 def csv_fields(line: Column | str) -> Column:

@@ -13,7 +13,7 @@ from newslake.functions.dates import leading_date, utc_date, utc_midnight
 from newslake.functions.numbers import int_or_null, rounded_count
 from newslake.functions.text import strip_last_character
 from newslake.jobs.loader import HISTORY, Load, add_articles, add_facts, add_keyword_uses, load_documents
-from newslake.operators.cleaning import is_blank_row, is_header_row, swap_columns, union_batches
+from newslake.operators.cleaning import drop_blank_rows, is_blank_row, is_header_row, swap_columns, union_batches
 from newslake.operators.keys import Checked, enforce_foreign_key, enforce_primary_key, lookup
 from newslake.operators.sizing import spread
 from newslake.plans.loads import added_articles
@@ -101,9 +101,9 @@ def _first_per_number(records: DataFrame, id_column: str) -> Checked:
 
 def _checked_sections(records: DataFrame) -> Checked:
     firsts, rejected = _first_per_number(records, "section_id")
-    blank = is_blank_row(SECTION_NAMES)
-    deleted = firsts.where(blank).withColumn("reason", F.lit("blank"))
-    return Checked(firsts.where(~blank).select("section_id", *SECTION_NAMES), _quarantined(rejected, deleted))
+    blank = firsts.where(is_blank_row(SECTION_NAMES)).withColumn("reason", F.lit("blank"))
+    named = drop_blank_rows(firsts, SECTION_NAMES).select("section_id", *SECTION_NAMES)
+    return Checked(named, _quarantined(rejected, blank))
 
 
 def import_articles(database: Database, exports: Exports) -> None:

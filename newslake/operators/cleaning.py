@@ -50,6 +50,11 @@ def is_blank_row(columns: Sequence[str]) -> Column:
     return ~any_of(map(is_filled, columns))
 
 
+def drop_blank_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop the rows in which all of the text columns are null or empty."""
+    return rows.where(~is_blank_row(columns))
+
+
 def is_header_row(columns: Sequence[str]) -> Column:
     """True for a header line that was read as data: each of the columns holds its own name."""
     return all_of(F.col(name).eqNullSafe(name) for name in columns)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -16,14 +16,13 @@ from newslake.schemas import BYLINE, DOCUMENT_FIELDS, HEADLINE, KEYWORD
 SERIALIZED_CELLS = ("headline", "keywords", "byline")
 
 
-def _readings(name: str) -> dict[str, tuple[Column, DataType]]:
+def _readings(name: str) -> dict[str, tuple[str, DataType]]:
     """The ways to read a serialized cell, each with the text to which it applies and its shape."""
-    cell = F.col(name)
     if name != "byline":
-        return {f"_{name}": (cell, HEADLINE if name == "headline" else ArrayType(KEYWORD))}
+        return {f"_{name}": (name, HEADLINE if name == "headline" else ArrayType(KEYWORD))}
     return {
-        "_byline": (F.when(~cell.startswith("["), cell), BYLINE),
-        "_bylines": (F.when(~cell.startswith("{"), cell), ArrayType(BYLINE)),
+        "_byline": ("if(startswith(byline, '['), null, byline)", BYLINE),
+        "_bylines": ("if(startswith(byline, '{'), null, byline)", ArrayType(BYLINE)),
     }
 
 

@@ -10,6 +10,7 @@ from newslake.functions.text import all_of, any_of
 from newslake.operators.sizing import estimated_bytes
 
 _DWARFS = 20
+_NEGLIGIBLE_BYTES = 1 << 19
 _MAX_PROBED_VALUES = 500
 
 
@@ -44,7 +45,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 
 
 def _dwarfs(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> bool:
-    return estimated_bytes(stored.select(*keys)) > _DWARFS * estimated_bytes(batch.select(*keys))
+    size = estimated_bytes(stored.select(*keys))
+    return size > _NEGLIGIBLE_BYTES and size > _DWARFS * estimated_bytes(batch.select(*keys))
 
 
 def probe(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -70,7 +70,7 @@ def integrity_faults(store: Store, loads: Sequence[str] | None = None) -> DataFr
     checked, listed = snapshot(store, loads), []
     for table, key in PARENT_KEYS.items():
         parents = store.read(table)
-        if loads is not None:
+        if loads is not None and len(store.locations(table)) > 1:
             uses = [(table, key), *((child, column) for child, column, parent in FOREIGN_KEYS if parent == table)]
             used = union_batches(checked[child].select(F.col(column).alias(key)) for child, column in uses)
             parents = narrow_to_batch(parents, used.distinct(), [key])

@@ -1,6 +1,7 @@
 """The daily feed: one page per poll, with ``poll_id``, ``fetched_at`` and the response ``body`` as received."""
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from newslake.schemas import DELIVERY_TABLES, DOCUMENT, DOCUMENT_FIELDS, respons
 _MIN_TASK_KB = 400
 
 
-def page_documents(fields: Sequence[str] = DOCUMENT_FIELDS) -> Column:
+@cache
+def page_documents(*fields: str) -> Column:
     """A page's documents, of which only ``fields`` are parsed.
 
     It is null for a failed poll: one whose body is not complete JSON with a list at ``response.docs``. A page
@@ -32,7 +34,7 @@ def feed_documents(pages: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS) ->
 
     ``position`` is the place on the page, from 1, and ``arrival`` orders documents by poll and position.
     """
-    documents = F.posexplode(page_documents(fields)).alias("offset", "doc")
+    documents = F.posexplode(page_documents(*fields)).alias("offset", "doc")
     listed = spread(pages, _MIN_TASK_KB).select("poll_id", "fetched_at", documents)
     return listed.selectExpr(
         "struct(poll_id, offset) as arrival", "poll_id", "fetched_at", "offset + 1 as position", "doc.*"

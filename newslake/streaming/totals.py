@@ -173,7 +173,7 @@ def start_author_stats(results: Database, landing: str, checkpoint: str) -> Stre
 
 def _health_events(pages: DataFrame) -> DataFrame:
     """One event for each ``page``, carrying its counts, and one for each ``_id`` on it."""
-    parsed = pages.withColumn("ids", page_documents(["_id"])["_id"])
+    parsed = pages.withColumn("ids", page_documents("_id")["_id"])
     usable, size = F.array_remove(F.array_compact("ids"), ""), F.array_size("ids")
     page_counts = {
         "polls": F.lit(1),
@@ -212,7 +212,7 @@ def start_feed_health(results: Database, landing: str, checkpoint: str) -> Strea
 
 def start_quarantine(spark: SparkSession, folder: str, landing: str, checkpoint: str) -> StreamingQuery:
     """Copy every failed poll, once and as received, to ``folder``."""
-    failed = read_page_stream(spark, landing).where(F.isnull(page_documents(["_id"])))
+    failed = read_page_stream(spark, landing).where(F.isnull(page_documents("_id")))
     return failed.writeStream.trigger(availableNow=True).start(folder, "parquet", checkpointLocation=checkpoint)
 
 

@@ -38,7 +38,7 @@ def apply(spark, function, values, data_type="string"):
 
 def decoded(spark, cells, data_type=HEADLINE):
     rows = frame(spark, "n int, cell string", list(enumerate(cells)))
-    found = rows_of(serialized.with_literals(rows, {"out": (rows["cell"], data_type)}))
+    found = rows_of(serialized.with_literals(rows, {"out": ("cell", data_type)}))
     return [row["out"] for row in sorted(found, key=lambda row: row["n"])]
 
 
