@@ -4,15 +4,20 @@ A *window* is a fixed number of consecutive words. Its *minimiser* is the lowest
 in it, so equal windows have equal minimisers and neighbouring ones usually do. A *run* of consecutive windows with
 one minimiser, the super-k-mer, travels to that minimiser's bucket as a single string. For 13-word windows the
 shuffle so carries each word three times rather than thirteen, and a bucket has the words themselves to compare.
+
+Runs travel in compressed *parcels*. If every task wrote to every bucket, a large corpus would leave a parcel with a
+single run and nothing to compress. So runs are dealt out as in a radix sort: each shuffle splits them a bounded
+number of ways, and the task that finally holds them splits them once more, into buckets that it judges in turn.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,45 +26,56 @@ from newslake.llm.ragged import Ragged, bounded, ranges
 from newslake.llm.tables import stepwise, text_bytes, unused_name, with_text
 from newslake.llm.words import Words, is_white_space, scrambled, sequence_hashes
 from newslake.operators.keys import lookup
+from newslake.session import default_settings
 from newslake.sources.folders import materialize
 
 _MINIMISER_WORDS = 3
 _BATCH_BYTES = 2 << 20
-_BUCKETS_PER_TASK = 4
+_POOL_BYTES = 16 << 20
+_BUCKETS_PER_TASK = 32
 # The sample that finds hot minimisers has this much text per bucket, which makes some 250 runs. A minimiser with
 # _HOT_RUNS different runs in it would therefore fill a quarter of a bucket.
 _SAMPLE_BYTES_PER_BUCKET = 10_000
 _HOT_RUNS = 64
 _MAX_HOT_MINIMISERS = 1 << 20
 _SPAN_COLUMNS = ["doc_id", "version", "start", "end"]
+_PARCELS = "address long, fields binary, words binary"
+# Parcels are large rows, which Spark would otherwise hand to Python by the thousand.
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
-@dataclass(frozen=True)
-class _Runs:
-    """Runs of windows: where each lies, as a row of ``_SPAN_COLUMNS``, and its words, each followed by a space.
+class _Runs(NamedTuple):
+    """Runs of windows: where each lies, as a row of ``_SPAN_COLUMNS``, its words, and the key that routes it.
 
-    ``version`` tells apart the texts of rows that share an id. A run without words is known to be a repeat.
+    Each word is followed by a space, and a run without words is known to be a repeat. ``version`` tells apart the
+    texts of rows that share an id.
     """
 
     spans: np.ndarray
     words: Ragged
+    keys: np.ndarray
 
     @classmethod
-    def stacked(cls, parts: Sequence["_Runs"]) -> "_Runs":
-        return cls(np.concatenate([part.spans for part in parts]), Ragged.stacked([part.words for part in parts]))
+    def stacked(cls, parts: Iterable["_Runs"]) -> "_Runs":
+        spans, words, keys = zip(*parts)
+        return cls(np.concatenate(spans), Ragged.stacked(words), np.concatenate(keys))
 
     @classmethod
-    def unpacked(cls, spans: bytes, words: bytes, codec: zstandard.ZstdDecompressor) -> "_Runs":
-        fields = np.frombuffer(codec.decompress(spans), "<i8").reshape(len(_SPAN_COLUMNS) + 1, -1)
-        return cls(fields[:-1].T, Ragged.of_lengths(np.frombuffer(codec.decompress(words), np.uint8), fields[-1]))
+    def unpacked(cls, parcels: Iterable[pa.RecordBatch]) -> Iterator["_Runs"]:
+        codec = zstandard.ZstdDecompressor()
+        for batch in parcels:
+            for parcel in zip(batch["fields"], batch["words"]):
+                fields, words = (codec.decompress(part.as_buffer()) for part in parcel)
+                fields = np.frombuffer(fields, "<i8").reshape(len(_SPAN_COLUMNS) + 2, -1)
+                yield cls(fields[:-2].T, Ragged.of_lengths(np.frombuffer(words, np.uint8), fields[-2]), fields[-1])
 
     def packed(self, start: int, end: int, codec: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
         bounds = self.words.offsets[start : end + 1]
-        fields = np.vstack([self.spans[start:end].T, np.diff(bounds)]).astype("<i8")
+        fields = np.vstack([self.spans[start:end].T, np.diff(bounds), self.keys[start:end]]).astype("<i8")
         return codec.compress(fields.tobytes()), codec.compress(self.words.values[bounds[0] : bounds[-1]])
 
     def take(self, rows: np.ndarray) -> "_Runs":
-        return _Runs(self.spans[rows], self.words.take(rows))
+        return _Runs(self.spans[rows], self.words.take(rows), self.keys[rows])
 
     def without_copies(self) -> tuple["_Runs", np.ndarray]:
         """The runs still in doubt, and the spans of those that are repeats as a whole."""
@@ -89,10 +105,10 @@ def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return ranges(words.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
 
 
-def _cut_into_runs(batch: pa.RecordBatch, window: int, hot: np.ndarray) -> tuple[_Runs, np.ndarray]:
-    """The runs of texts that end in white space, and the key that decides the bucket of each.
+def _cut_into_runs(batch: pa.RecordBatch, window: int, hot: np.ndarray) -> _Runs:
+    """The runs of texts that end in white space, keyed by their minimisers.
 
-    The key is the minimiser. Windows with a ``hot`` one travel singly instead, keyed by their own hash.
+    Windows with a ``hot`` one travel singly instead, keyed by their own hash.
     """
     words = Words.of(Ragged.of_binary(batch["text"]))
     hashes, inner = words.hashes(), min(_MINIMISER_WORDS, window)
@@ -115,7 +131,7 @@ def _cut_into_runs(batch: pa.RecordBatch, window: int, hot: np.ndarray) -> tuple
     spaced = Ragged.of_lengths(words.data[keep], words.ends - words.starts + 1)
     spaced.values[spaced.offsets[1:] - 1] = ord(" ")
     at = spaced.offsets
-    return _Runs(spans, Ragged.of_slices(spaced.values, at[start], at[end] - at[start])), keys[first]
+    return _Runs(spans, Ragged.of_slices(spaced.values, at[start], at[end] - at[start]), keys[first])
 
 
 def _hot_minimisers(texts: DataFrame, window: int, share: float) -> np.ndarray:
@@ -127,8 +143,8 @@ def _hot_minimisers(texts: DataFrame, window: int, share: float) -> np.ndarray:
 
     def keyed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, _BATCH_BYTES):
-            runs, keys = _cut_into_runs(batch, window, np.empty(0, np.uint64))
-            yield pa.record_batch({"key": keys.view(np.int64), "words": runs.words.to_strings()})
+            runs = _cut_into_runs(batch, window, np.empty(0, np.uint64))
+            yield pa.record_batch({"key": runs.keys.view(np.int64), "words": runs.words.to_strings()})
 
     sampled = texts.sample(share, seed=0).mapInArrow(keyed_runs, "key long, words string")
     loads = sampled.groupBy("key").agg(F.count_distinct(F.xxhash64("words")).alias("runs"))
@@ -136,23 +152,58 @@ def _hot_minimisers(texts: DataFrame, window: int, share: float) -> np.ndarray:
     return np.sort(heaviest.toArrow()["key"].to_numpy().view(np.uint64))
 
 
-def _parcels(batch: pa.RecordBatch, window: int, hot: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One compressed parcel of runs for each bucket.
+def _pooled(parts: Iterable[_Runs]) -> Iterator[_Runs]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += part.words.values.nbytes + part.spans.nbytes
+        if size >= _POOL_BYTES:
+            pool, held, size = _Runs.stacked(held), [], 0
+            yield pool
+    if held:
+        yield _Runs.stacked(held)
+
+
+def _hashed_below(values: np.ndarray, limit: int) -> np.ndarray:
+    return (scrambled(values.astype(np.uint64)) % limit).view(np.int64)
+
 
-    Of equal runs in the batch only the earliest document's carry words. The others need no comparing, so they go
-    to any bucket, and a passage in a third of all documents burdens its own bucket just once per batch.
+def _parcels(parts: Iterable[_Runs], before: int, addresses: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Split runs that were dealt to ``before`` addresses among a multiple of them, in one parcel per pool and address.
+
+    A run's key is its bucket, and its address the remainder of that. Of equal runs in a pool only the earliest
+    document's keep their words. The others need no comparing and go on to any bucket in reach, so a passage in a
+    third of all documents burdens its own bucket just once per pool.
     """
-    runs, keys = _cut_into_runs(batch, window, hot)
-    doc_ids = runs.spans[:, 0]
-    copied = _has_earlier_copy(runs.words, doc_ids)
-    bucket = (scrambled(np.where(copied, doc_ids.astype(np.uint64), keys)) % buckets).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    words = Ragged.of_binary(runs.words.to_binary().take(pa.array(order, mask=copied[order])))
-    runs, codec = _Runs(runs.spans[order], words), zstandard.ZstdCompressor()
-    filled, starts = np.unique(bucket[order], return_index=True)
-    packed = [runs.packed(start, end, codec) for start, end in pairwise([*starts, len(order)])]
-    fields = [pa.array([parcel[field] for parcel in packed], pa.binary()) for field in (0, 1)]
-    return pa.record_batch([filled, *fields], ["bucket", "spans", "words"])
+    codec = zstandard.ZstdCompressor()
+    for runs in _pooled(parts):
+        doc_ids = runs.spans[:, 0]
+        copied = _has_earlier_copy(runs.words, doc_ids)
+        keys = np.where(copied, runs.keys % before + before * _hashed_below(doc_ids, buckets // before), runs.keys)
+        order = np.argsort(keys % addresses, kind="stable")
+        words = Ragged.of_binary(runs.words.to_binary().take(pa.array(order, mask=copied[order])))
+        runs = _Runs(runs.spans[order], words, keys[order])
+        filled, starts = np.unique(runs.keys % addresses, return_index=True)
+        packed = [runs.packed(start, end, codec) for start, end in pairwise([*starts, len(order)])]
+        contents = [pa.array([parcel[part] for parcel in packed], pa.binary()) for part in (0, 1)]
+        yield pa.record_batch([filled, *contents], ["address", "fields", "words"])
+
+
+def _address_counts(tasks: int, max_fan_out: int) -> list[int]:
+    """The number of addresses after each of the fewest shuffles that can reach so many tasks."""
+    shuffles = next(number for number in count(1) if max_fan_out**number >= tasks)
+    fan_out = next(ways for ways in count(1) if ways**shuffles >= tasks)
+    return [fan_out**number for number in range(1, shuffles + 1)]
+
+
+def _delivered(parcels: DataFrame, addresses: int, tasks: int) -> DataFrame:
+    """Shuffle parcels so that every address has an equal share of the tasks to itself."""
+    task = F.col("address") + addresses * F.pmod(F.xxhash64("fields"), F.lit(tasks // addresses))
+    return parcels.repartitionById(tasks, task.cast("int"))
+
+
+def _relayed(parcels: DataFrame, before: int, addresses: int, buckets: int) -> DataFrame:
+    return parcels.mapInArrow(lambda held: _parcels(_Runs.unpacked(held), before, addresses, buckets), _PARCELS)
 
 
 def _repeated_windows(runs: _Runs, window: int) -> np.ndarray:
@@ -178,49 +229,50 @@ def _repeated_windows(runs: _Runs, window: int) -> np.ndarray:
     return np.column_stack([spans[:, :2], windows[first] + shift, windows[last] + window + shift])
 
 
-def _judge_bucket(parcels: Iterator[pa.RecordBatch], window: int, max_bytes: int) -> Iterator[np.ndarray]:
-    """The repeated spans in a bucket. Copies are weeded out as they pile up, so only different runs are held."""
-    codec, held, size = zstandard.ZstdDecompressor(), [], 0
-    for batch in parcels:
-        for spans, words in zip(batch["spans"], batch["words"]):
-            held.append(_Runs.unpacked(spans.as_py(), words.as_py(), codec))
-            size += held[-1].words.values.nbytes + held[-1].spans.nbytes
-            if size > max_bytes:
-                runs, copies = _Runs.stacked(held).without_copies()
-                held, size, max_bytes = [runs], 0, max(max_bytes, runs.words.values.nbytes)
-                yield copies
-    runs, copies = _Runs.stacked(held).without_copies()
-    held.clear()
-    yield copies
-    yield _repeated_windows(runs, window)
-
-
-def repeated_spans(docs: DataFrame, window: int = 13, bucket_bytes: int = 2 << 20) -> DataFrame:
+def _judged_buckets(parcels: list[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
+    """The repeated spans in parcels that are addressed by bucket. Only one bucket at a time is unpacked."""
+    for bucket in {address for batch in parcels for address in batch["address"].to_pylist()}:
+        own = (batch.filter(pc.equal(batch["address"], bucket)) for batch in parcels)
+        runs, copies = _Runs.stacked(_Runs.unpacked(own)).without_copies()
+        yield copies
+        yield _repeated_windows(runs, window)
+
+
+def repeated_spans(
+    docs: DataFrame, window: int = 13, bucket_bytes: int = 2 << 20, max_fan_out: int = 2048
+) -> DataFrame:
     """The words ``start`` to ``end`` of each ``doc_id`` that lie in windows which a smaller id also has.
 
     Words count from 0 and ``end`` is exclusive. Spans may overlap. ``version`` is ``hash(text)``. There is a
-    bucket for every ``bucket_bytes`` of text, which bounds the memory of a task.
+    bucket for every ``bucket_bytes`` of text, which bounds the memory of a task, and a task writes to at most
+    ``max_fan_out`` others. By default one shuffle serves 128 GB of text and two serve 256 TB. Neither setting
+    affects which words the spans cover.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
+    if window < 1 or max_fan_out < 2:
+        raise ValueError("a window needs at least one word, and max_fan_out must be at least 2")
     texts = docs.where("doc_id is not null and text is not null").selectExpr(
         "cast(doc_id as long) as doc_id", "cast(hash(text) as long) as version", "text || ' ' as text"
     )
     size = text_bytes(docs)
-    tasks = max(math.ceil(size / bucket_bytes / _BUCKETS_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
+    wanted = max(math.ceil(size / bucket_bytes / _BUCKETS_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
+    addresses = _address_counts(wanted, max_fan_out)
+    tasks = addresses[-1]
     buckets = tasks * _BUCKETS_PER_TASK
     hot = _hot_minimisers(texts, window, min(1.0, buckets * _SAMPLE_BYTES_PER_BUCKET / max(size, 1)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parcels(batch, window, hot, buckets) for batch in bounded(batches, _BATCH_BYTES))
+        cut = (_cut_into_runs(batch, window, hot) for batch in bounded(batches, _BATCH_BYTES))
+        in_buckets = (runs._replace(keys=_hashed_below(runs.keys, buckets)) for runs in cut)
+        return _parcels(in_buckets, 1, addresses[0], buckets)
 
-    def judge(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for spans in _judge_bucket(parcels, window, 8 * bucket_bytes):
+    def judge(held: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for spans in _judged_buckets(list(_parcels(_Runs.unpacked(held), tasks, buckets, buckets)), window):
             yield pa.record_batch(list(spans.T), _SPAN_COLUMNS)
 
-    sent = texts.mapInArrow(send, "bucket int, spans binary, words binary")
-    dealt = sent.repartitionById(tasks, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(judge, ", ".join(f"{name} long" for name in _SPAN_COLUMNS))
+    parcels = _delivered(texts.mapInArrow(send, _PARCELS), addresses[0], tasks)
+    for before, after in pairwise(addresses):
+        parcels = _delivered(_relayed(parcels, before, after, buckets), after, tasks)
+    return parcels.mapInArrow(judge, ", ".join(f"{name} long" for name in _SPAN_COLUMNS))
 
 
 def _without_spans(batch: pa.RecordBatch) -> pa.StructArray:
@@ -239,7 +291,7 @@ def _without_spans(batch: pa.RecordBatch) -> pa.StructArray:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, with_counts: bool = False, bucket_bytes: int = 2 << 20
+    docs: DataFrame, window: int = 13, with_counts: bool = False, bucket_bytes: int = 2 << 20, max_fan_out: int = 2048
 ) -> DataFrame:
     """Cut from ``text`` every word in a window whose words also start a window of a smaller ``doc_id``.
 
@@ -250,8 +302,8 @@ def remove_repeated_passages(
     without an id neither loses words nor costs another any. Rows that share an id are each cut on their own and
     take nothing from one another.
     """
-    with stepwise(docs.sparkSession):
-        found = repeated_spans(docs, window, bucket_bytes).groupBy("doc_id", "version")
+    with stepwise(docs.sparkSession), default_settings(docs.sparkSession, _SMALL_ARROW_BATCHES):
+        found = repeated_spans(docs, window, bucket_bytes, max_fan_out).groupBy("doc_id", "version")
         found = materialize(found.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     @F.arrow_udf("text string, n_words long, n_removed long")

@@ -48,6 +48,13 @@ def test_a_very_long_text_and_a_passage_that_most_documents_have(spark):
     assert_like_brute_force(spark, [" ".join(long[-20:]), " ".join(long), " ".join(long[1000:1013]), *texts], 13)
 
 
+def test_runs_that_take_several_shuffles_still_meet(spark):
+    rng = random.Random(4)
+    passages = [invented_words(rng, rng.randint(10, 40)) for _ in range(150)]
+    texts = [" ".join(" ".join(words[rng.randrange(5) :]) for words in rng.sample(passages, 3)) for _ in range(300)]
+    assert_like_brute_force(spark, texts + texts[:50] + ODD_TEXTS, 13, bucket_bytes=400, max_fan_out=3)
+
+
 def test_repeated_rows_shared_ids_and_missing_ids(spark):
     texts = ["a b c d", "a b c d", "x a b c", "a b c y z", "a b c", "q r s", "q r s"]
     assert_like_brute_force(spark, texts, 3, [1, 1, 2, 2, None, None, 3])
@@ -71,14 +78,33 @@ def batch_of(texts):
 
 def test_a_word_travels_about_three_times():
     text = " ".join(invented_words(random.Random(2), 20_000))
-    runs, _ = substrings._cut_into_runs(batch_of([text]), 13, np.empty(0, np.uint64))
+    runs = substrings._cut_into_runs(batch_of([text]), 13, np.empty(0, np.uint64))
     assert 2.5 < len(runs.words.values) / len(text.encode()) < 3.3
 
 
+@pytest.mark.parametrize("tasks, addresses", [(1, [1]), (2048, [2048]), (2049, [46, 2116]), (10**6, [1000, 10**6])])
+def test_a_further_shuffle_is_added_only_beyond_the_fan_out(tasks, addresses):
+    assert substrings._address_counts(tasks, 2048) == addresses
+
+
+def test_parcels_stay_large_however_many_buckets_there_are():
+    rng, buckets = random.Random(5), 8**10
+    texts = [" ".join(invented_words(rng, 500)) for _ in range(100)]
+    runs = substrings._cut_into_runs(batch_of(2 * texts), 13, np.empty(0, np.uint64))
+    runs = runs._replace(keys=substrings._hashed_below(runs.keys, buckets))
+    halves = map(runs.take, np.array_split(np.arange(len(runs.keys)), 2))
+    sent = [parcels for half in halves for parcels in substrings._parcels([half], 1, 8, buckets)]
+    (relayed,) = substrings._parcels(substrings._Runs.unpacked(parcels[3:4] for parcels in sent), 8, 64, buckets)
+    assert [len(parcels) for parcels in sent] == [8, 8]
+    assert relayed["address"].to_pylist() == list(range(3, 64, 8))
+    lengths = substrings._Runs.stacked(substrings._Runs.unpacked([relayed])).words.lengths
+    assert 2 * np.count_nonzero(lengths) == len(lengths)
+
+
 def test_a_common_line_in_different_surroundings_is_spread_over_the_buckets(spark):
     rng = random.Random(3)
     line = invented_words(rng, 12)
     batch = batch_of([" ".join(invented_words(rng, 8) + line + invented_words(rng, 8)) for _ in range(1000)])
     hot = substrings._hot_minimisers(spark.createDataFrame(pa.table(batch)), 13, 1.0)
-    plain, split = (max(Counter(substrings._cut_into_runs(batch, 13, keys)[1]).values()) for keys in (hot[:0], hot))
+    plain, split = (max(Counter(substrings._cut_into_runs(batch, 13, keys).keys).values()) for keys in (hot[:0], hot))
     assert plain > 500 and split < 64
