@@ -31,8 +31,10 @@ from newslake.sources.folders import materialize
 
 _MINIMISER_WORDS = 3
 _BATCH_BYTES = 2 << 20
-_POOL_BYTES = 16 << 20
-_BUCKETS_PER_TASK = 32
+_POOL_BYTES = 8 << 20
+_BUCKETS_PER_TASK = 16
+# Some 100 kB when compressed. Much larger rows would strain the JVM's heap and compress hardly better.
+_MAX_PARCEL_RUNS = 2048
 # The sample that finds hot minimisers has this much text per bucket, which makes some 250 runs. A minimiser with
 # _HOT_RUNS different runs in it would therefore fill a quarter of a bucket.
 _SAMPLE_BYTES_PER_BUCKET = 10_000
@@ -169,7 +171,7 @@ def _hashed_below(values: np.ndarray, limit: int) -> np.ndarray:
 
 
 def _parcels(parts: Iterable[_Runs], before: int, addresses: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Split runs that were dealt to ``before`` addresses among a multiple of them, in one parcel per pool and address.
+    """Split runs that were dealt to ``before`` addresses among a multiple of them, and pack them as parcels.
 
     A run's key is its bucket, and its address the remainder of that. Of equal runs in a pool only the earliest
     document's keep their words. The others need no comparing and go on to any bucket in reach, so a passage in a
@@ -183,10 +185,11 @@ def _parcels(parts: Iterable[_Runs], before: int, addresses: int, buckets: int)
         order = np.argsort(keys % addresses, kind="stable")
         words = Ragged.of_binary(runs.words.to_binary().take(pa.array(order, mask=copied[order])))
         runs = _Runs(runs.spans[order], words, keys[order])
-        filled, starts = np.unique(runs.keys % addresses, return_index=True)
+        address = runs.keys % addresses
+        starts = np.flatnonzero((np.arange(len(order)) - np.searchsorted(address, address)) % _MAX_PARCEL_RUNS == 0)
         packed = [runs.packed(start, end, codec) for start, end in pairwise([*starts, len(order)])]
         contents = [pa.array([parcel[part] for parcel in packed], pa.binary()) for part in (0, 1)]
-        yield pa.record_batch([filled, *contents], ["address", "fields", "words"])
+        yield pa.record_batch([address[starts], *contents], ["address", "fields", "words"])
 
 
 def _address_counts(tasks: int, max_fan_out: int) -> list[int]:
@@ -245,7 +248,7 @@ def repeated_spans(
 
     Words count from 0 and ``end`` is exclusive. Spans may overlap. ``version`` is ``hash(text)``. There is a
     bucket for every ``bucket_bytes`` of text, which bounds the memory of a task, and a task writes to at most
-    ``max_fan_out`` others. By default one shuffle serves 128 GB of text and two serve 256 TB. Neither setting
+    ``max_fan_out`` others. By default one shuffle serves 64 GB of text and two serve 128 TB. Neither setting
     affects which words the spans cover.
     """
     if window < 1 or max_fan_out < 2:
