@@ -93,6 +93,12 @@ def _has_earlier_copy(strings: Ragged, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > earliest[codes]
 
 
+def _distinct_rows(spans: np.ndarray) -> np.ndarray:
+    """The index of the first of every set of equal spans."""
+    _, codes = Ragged.of_lengths(spans.ravel(), np.full(len(spans), len(_SPAN_COLUMNS))).distinct()
+    return np.unique(codes, return_index=True)[1]
+
+
 def _stretches(positions: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and last index of every stretch of consecutive positions with one key."""
     breaks = np.ones(len(positions) + 1, bool)
@@ -175,14 +181,15 @@ def _parcels(parts: Iterable[_Runs], before: int, addresses: int, buckets: int)
 
     A run's key is its bucket, and its address the remainder of that. Of equal runs in a pool only the earliest
     document's keep their words. The others need no comparing and go on to any bucket in reach, so a passage in a
-    third of all documents burdens its own bucket just once per pool.
+    third of all documents burdens its own bucket just once per pool. So does a row that is repeated with its id.
     """
     codec = zstandard.ZstdCompressor()
     for runs in _pooled(parts):
         doc_ids = runs.spans[:, 0]
         copied = _has_earlier_copy(runs.words, doc_ids)
         keys = np.where(copied, runs.keys % before + before * _hashed_below(doc_ids, buckets // before), runs.keys)
-        order = np.argsort(keys % addresses, kind="stable")
+        distinct = _distinct_rows(runs.spans)
+        order = distinct[np.argsort(keys[distinct] % addresses, kind="stable")]
         words = Ragged.of_binary(runs.words.to_binary().take(pa.array(order, mask=copied[order])))
         runs = _Runs(runs.spans[order], words, keys[order])
         address = runs.keys % addresses

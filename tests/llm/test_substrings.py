@@ -101,6 +101,15 @@ def test_parcels_stay_large_however_many_buckets_there_are():
     assert 2 * np.count_nonzero(lengths) == len(lengths)
 
 
+def test_a_row_that_is_repeated_with_its_id_travels_once():
+    row = batch_of([" ".join(invented_words(random.Random(6), 200))])
+    once, often = (substrings._cut_into_runs(row.take([0] * times), 13, np.empty(0, np.uint64)) for times in (1, 500))
+    parcels = substrings._parcels([often._replace(keys=substrings._hashed_below(often.keys, 64))], 1, 8, 64)
+    arrived = substrings._Runs.stacked(substrings._Runs.unpacked(parcels))
+    assert sorted(arrived.spans.tolist()) == once.spans.tolist()
+    assert arrived.words.lengths.all()
+
+
 def test_a_common_line_in_different_surroundings_is_spread_over_the_buckets(spark):
     rng = random.Random(3)
     line = invented_words(rng, 12)
