@@ -40,7 +40,7 @@ class QualityRules:
 
     A histogram of few observations strays from the typical one by chance. So each distance may exceed its limit by
     as much as ``chance_factor`` times the divergence expected at the document's length. A language's common words
-    are its most used short ones: articles, pronouns and the like, which do not depend on the topic.
+    are its most used ones, of any length: articles, pronouns and the like, which do not depend on the topic.
     """
 
     min_words: int = 50
@@ -49,7 +49,6 @@ class QualityRules:
     max_word_distance: float = 0.2
     chance_factor: float = 2.0
     common_words: int = 20
-    common_word_letters: int = 5
     min_profile_documents: int = 10
 
 
@@ -158,10 +157,9 @@ def _word_profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
     split = docs.where("lang is not null").select("lang", F.explode(F.array(words_of("text"))).alias("words"))
     weighted = split.where(F.size("words") >= max(rules.min_words, 1)).withColumn("weight", 1 / F.size("words"))
     uses = weighted.select(F.col("lang").cast("string"), "weight", F.explode("words").alias("word"))
-    short = uses.where(F.length("word") <= rules.common_word_letters)
     # Testing the sum too keeps the pattern behind the aggregation, where it runs once per different word.
     is_word = F.when(F.col("weight") > 0, F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
-    totals = short.groupBy("lang", "word").agg(F.round(F.sum("weight"), 6).alias("weight")).where(is_word)
+    totals = uses.groupBy("lang", "word").agg(F.round(F.sum("weight"), 6).alias("weight")).where(is_word)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
     commonest = totals.withColumn("rank", rank).where(F.col("rank") <= rules.common_words).groupBy("lang")
     top = F.sort_array(F.collect_list(F.struct("rank", "word", "weight")))

@@ -72,6 +72,12 @@ def test_junk_goes_and_prose_stays_with_all_its_columns(spark):
     assert set(profiles["de"][:9]) == set(COMMON_WORDS["de"]) and profiles["rare"] is profiles[None] is None
 
 
+def test_common_words_may_be_long(spark):
+    rng, long_words = random.Random(3), ["kuitenkin", "esimerkiksi"]
+    docs = documents(spark, [" ".join([prose(rng, 60), *10 * long_words, long_words[0]]) for _ in range(20)])
+    assert language_profiles(docs).first()["common_words"][:2] == long_words
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     judged = {row["doc_id"]: row for row in rows_of(quality_verdicts(spark, sample_dir))}
     labelled = [(row["quality"], judged[row["doc_id"]]) for row in table_rows(sample_dir, "labels")]
