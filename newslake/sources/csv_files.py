@@ -79,9 +79,9 @@ def _split_beginnings(lines: DataFrame) -> DataFrame:
         *(F.max_by(f"from_{state}", "place").alias(f"if_{state}") for state in ("closed", "open")),
         *(F.count_if(~F.col(f"from_{state}")).alias(f"records_if_{state}") for state in ("closed", "open")),
     )
-    # One row per split, and every file ends outside quotes.
-    in_order = Window.partitionBy(F.isnull("file")).orderBy(*_SPLIT)
-    ended = _with_state(summaries, in_order, ends_open=F.lit(False))
+    # One row per split, and every file ends outside quotes. Keyed by a column, all the windows share one shuffle.
+    in_order = Window.partitionBy("together").orderBy(*_SPLIT)
+    ended = _with_state(summaries.withColumn("together", F.isnull("file")), in_order, ends_open=F.lit(False))
     begun = ended.withColumn("begins_open", F.lag("ends_open", default=False).over(in_order))
     records = F.expr("if(begins_open, records_if_open, records_if_closed)")
     counted = begun.withColumn("earlier_records", F.sum(records).over(in_order) - records)
