@@ -28,7 +28,8 @@ SMOOTHING = 0.3
 # No word can look like a desk's token, since words hold no colon.
 DESK_PREFIX = "desk:"
 
-_WORDS = r"regexp_extract_all(lower(concat_ws(' ', abstract, lead_paragraph)), r'(?U)\w+', 0)"
+# The range adds nothing to the class, but spares most characters the slow test for a Unicode letter.
+_WORDS = r"regexp_extract_all(lower(concat_ws(' ', abstract, lead_paragraph)), r'(?U)[a-z\w]+', 0)"
 _PREDICTION = "predicted_section_name string, probability double, probabilities map<string,double>"
 
 

@@ -1,5 +1,7 @@
 """The jobs that train the classifier, store its predictions and measure them per section."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from newslake.functions.text import is_filled
 from newslake.operators.sizing import spread
 from newslake.plans import views
 from newslake.plans.reports import classification_input, training_rows
+from newslake.session import run_together
 from newslake.sources.database import Database
 from newslake.sources.folders import Scratch
 from newslake.sources.store import Store
@@ -77,8 +80,13 @@ def store_predictions(results: Database, model: PipelineModel | None, rows: Data
 
 
 def retrain_and_score(results: Database, training: DataFrame) -> DataFrame:
-    """Replace the saved model, its predictions for the training rows, and their metrics, which are returned."""
-    predictions = store_predictions(results, retrain(results, training), training)
+    """Replace the saved model, its predictions for the training rows, and their metrics, which are returned.
+
+    Saving a model is a string of tiny jobs, so it runs beside the scoring.
+    """
+    model = train_classifier(training)
+    saving = [partial(save_classifier, results, model)] if model else []
+    predictions, *_ = run_together(results.spark, [partial(store_predictions, results, model, training), *saving])
     return results.replace(METRICS, classification_metrics(predictions, "predicted_label"))
 
 
