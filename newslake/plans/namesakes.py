@@ -17,6 +17,8 @@ from newslake.functions.text import is_filled
 from newslake.operators.cleaning import union_batches
 from newslake.operators.graph import connected_components
 from newslake.operators.keys import lookup, with_group_size
+from newslake.operators.overlaps import BLOCK_SIZE, with_partners
+from newslake.operators.ranking import top_rows
 from newslake.plans import views
 from newslake.schemas import AUTHOR_NAMES
 from newslake.sources.folders import materialize
@@ -61,35 +63,47 @@ def _named_credits(store: Store) -> DataFrame:
 
 
 def _works(credits: DataFrame, evidence: Evidence) -> DataFrame:
-    """Each name's articles, with the ``era`` that counts the long silences before them."""
+    """Each name's articles, with their number of ``authors`` and the ``era`` that counts the long silences before."""
     work = ["name", "article_id", "section_name", "news_desk", "year"]
     works = credits.groupBy(*work).agg(F.bool_and("guest").alias("guest"))
     by_year = Window.partitionBy("name").orderBy("year")
     after_silence = F.col("year") - F.lag("year").over(by_year) - 1 >= evidence.max_silence
     years = works.select("name", "year").dropna().distinct().withColumn("after_silence", after_silence)
     eras = years.select("name", "year", F.count_if("after_silence").over(by_year).alias("era"))
-    return lookup(works, eras, ["name", "year"], "left")
+    bylines = works.groupBy("article_id").agg(F.count("*").alias("authors"))
+    return lookup(lookup(works, eras, ["name", "year"], "left"), bylines, ["article_id"])
 
 
-def _with_company(works: DataFrame) -> DataFrame:
-    """The shared works, each with its most prolific other author as ``coauthor`` and, of several, their ``team``.
+def _company(works: DataFrame, bodies: DataFrame, evidence: Evidence) -> DataFrame:
+    """Every coauthor as a ``trait`` of the works of the names that have a body. No other name can be split.
 
-    Both come from aggregates over the byline, so a long one costs no pairs. The team is a hash of all the others.
+    Bylines are listed in full, except each name's longest if it exceeds a block. That one is searched for the
+    coauthors whom the name has elsewhere. The rest of it can neither recur nor match another work, so only their
+    number matters: they become one trait that counts that many ``times``.
     """
-    ranked = with_group_size(works, ["name"], "output").withColumn("own", F.struct("output", "name"))
-    bylines = ranked.groupBy("article_id").agg(
-        F.max("own").alias("first"), F.bit_xor(F.xxhash64("name")).alias("everyone"), F.count("*").alias("authors")
-    )
-    shared = lookup(ranked, bylines.where("authors > 1"), ["article_id"])
-    seconds = shared.where("own < first").groupBy("article_id").agg(F.max("own").alias("second"))
-    return lookup(shared, seconds, ["article_id"]).selectExpr(
-        *works.columns,
-        "if(own = first, second.name, first.name) as coauthor",
-        "if(authors > 2, everyone ^ xxhash64(name), null) as team",
+    shared = works.where("authors > 1").withColumns({"group": F.col("article_id"), "member": F.col("name")})
+    wanted = lookup(shared, bodies.select("name"), ["name"], "left_semi")
+
+    def coauthors(pairs: DataFrame) -> DataFrame:
+        return pairs.selectExpr(*_BODY, "article_id", "'coauthor' as kind", "b as trait", "1L as times")
+
+    longest = top_rows(wanted.where(F.col("authors") > BLOCK_SIZE), ["name"], [F.desc("authors"), "article_id"], 1)
+    # Where a single article makes a coauthor regular, each of them matters by name.
+    if evidence.min_articles < 2 or (held_back := materialize(longest)).isEmpty():
+        return coauthors(with_partners(wanted, shared))
+
+    work = ["name", "article_id"]
+    listed = materialize(coauthors(with_partners(wanted.join(held_back, work, "left_anti"), shared)))
+    known = listed.selectExpr("name", "trait as b").distinct().join(held_back, "name")
+    met_again = known.join(shared.selectExpr("article_id", "name as b"), ["article_id", "b"], "left_semi")
+    counted = held_back.join(met_again.groupBy(*work).agg(F.count("*").alias("again")), work, "left")
+    met_once = counted.selectExpr(
+        *_BODY, "article_id", "'met_once' as kind", "article_id as trait", "authors - 1 - coalesce(again, 0) as times"
     )
+    return union_batches([listed, coauthors(met_again), met_once.where("times > 0")])
 
 
-def _traits(store: Store, works: DataFrame) -> DataFrame:
+def _traits(store: Store, works: DataFrame, company: DataFrame) -> DataFrame:
     """Each work once for every ``trait`` of it: its desk, its year, its company and each term."""
 
     def listed(rows: DataFrame, *kinds: str) -> DataFrame:
@@ -97,10 +111,8 @@ def _traits(store: Store, works: DataFrame) -> DataFrame:
         return rows.select(*_BODY, "article_id", F.explode(traits).alias("kind", "trait")).where(is_filled("trait"))
 
     terms = lookup(works, views.article_terms(store, ["keyword_value"]), ["article_id"])
-    company = _with_company(works)
-    return union_batches(
-        [listed(works, "news_desk", "year"), listed(company, "coauthor", "team"), listed(terms, "keyword_value")]
-    )
+    traits = union_batches([listed(works, "news_desk", "year"), company, listed(terms, "keyword_value")])
+    return traits.fillna(1, ["times"])
 
 
 def _substantial_bodies(works: DataFrame, evidence: Evidence) -> DataFrame:
@@ -121,10 +133,13 @@ def _circles(works: DataFrame, traits: DataFrame, bodies: DataFrame, evidence: E
     """The works of those bodies that fall into several circles, each with its ``circle``.
 
     A circle is what regular coauthors and terms connect, and it needs both. A trait is regular if it recurs in
-    the body, and at least twice as often as in all other works.
+    the body, and at least twice as often as in all other works. An author is a trait of everyone else's work on
+    each of their bylines, so the lengths of those tell how common they are.
     """
     habits = traits.where(F.col("kind").isin("coauthor", "keyword_value"))
-    everywhere = habits.groupBy("kind", "trait").agg(F.count("*").alias("everywhere"))
+    as_coauthor = works.selectExpr("'coauthor' as kind", "name as trait", "authors - 1 as times")
+    uses = union_batches([traits.where(F.col("kind") == "keyword_value"), as_coauthor])
+    everywhere = uses.groupBy("kind", "trait").agg(F.sum("times").alias("everywhere"))
     habit = [*_BODY, "kind", "trait"]
     recurring = habits.groupBy(*habit).count().where(F.col("count") >= evidence.min_articles).join(bodies, _BODY)
     elsewhere = (F.col("everywhere") - F.col("count")) / (works.select(F.count("*")).scalar() - F.col("size") + 1)
@@ -138,9 +153,8 @@ def _circles(works: DataFrame, traits: DataFrame, bodies: DataFrame, evidence: E
     return lookup(tied, several, ["circle"]).select(*_BODY, "article_id", "circle").distinct()
 
 
-def _contested_works(works: DataFrame, traits: DataFrame, evidence: Evidence) -> DataFrame:
+def _contested_works(works: DataFrame, traits: DataFrame, bodies: DataFrame, evidence: Evidence) -> DataFrame:
     """The articles of the names with several candidates, each with its ``candidate`` number if it is in one."""
-    bodies = materialize(_substantial_bodies(works, evidence))
     circles = materialize(_circles(works, traits, bodies, evidence))
     key = [*_BODY, "circle"]
     divided = circles.groupBy(*key).agg(F.count("*").alias("size"))
@@ -153,7 +167,7 @@ def _contested_works(works: DataFrame, traits: DataFrame, evidence: Evidence) ->
 def _people(profiles: DataFrame, works: DataFrame, evidence: Evidence) -> DataFrame:
     """Each candidate's ``person_no`` once it has joined any larger one of another section that it resembles."""
     habits = profiles.where(F.col("kind") != "year")
-    norms = habits.groupBy("name", "candidate").agg(F.sqrt(F.sum(F.col("share") ** 2)).alias("norm"))
+    norms = habits.groupBy("name", "candidate").agg(F.sqrt(F.sum(F.col("times") * F.col("share") ** 2)).alias("norm"))
     shared = ["name", "era", "kind", "trait"]
     unit = lookup(habits, norms, ["name", "candidate"]).withColumn("weight", F.col("share") / F.col("norm"))
     unit = unit.select(*shared, "candidate", "section_name", "weight")
@@ -197,12 +211,13 @@ def split_namesake_authors(spark: SparkSession, data_dir: str, evidence: Evidenc
     store = Store(spark, data_dir)
     credits = materialize(_named_credits(store))
     works = materialize(_works(credits, evidence))
-    traits = materialize(_traits(store, works))
-    works = materialize(_contested_works(works, traits, evidence))
+    bodies = materialize(_substantial_bodies(works, evidence))
+    traits = materialize(_traits(store, works, _company(works, bodies, evidence)))
+    works = materialize(_contested_works(works, traits, bodies, evidence))
     traits = traits.join(works.select("name", "article_id", "candidate", "size"), ["name", "article_id"])
     profiles = (
         traits.where(F.isnotnull("candidate"))
-        .groupBy(*_BODY, "candidate", "size", "kind", "trait")
+        .groupBy(*_BODY, "candidate", "size", "kind", "trait", "times")
         .count()
         .withColumn("share", F.col("count") / F.col("size"))
     )

@@ -85,6 +85,41 @@ def test_namesakes_in_one_section_come_apart_by_company_and_terms_but_not_by_ter
     assert len(found) == 30_000 + 5
 
 
+def test_a_regular_coauthor_counts_beside_changing_busier_ones(spark, tmp_path):
+    articles = [
+        *((f"golf{n}", ["two", "caddie", f"staff{n}"], 0, 2020, 1) for n in range(4)),
+        *((f"chess{n}", ["two", "second", f"staff{n}"], 0, 2020, 2) for n in range(4, 7)),
+        ("by coauthor", ["two", "second", "staff7"], 4, None, None),
+        *((f"news{n}", [f"staff{n % 8}"], 1, 2020, None) for n in range(80)),
+    ]
+    found = people_behind(spark, tmp_path, SECTIONS, articles)
+    assert found["two#1"] == {"golf"} and found["two#2"] == {"chess", "by coauthor"}
+
+
+def test_a_regular_coauthor_counts_on_huge_bylines(spark, tmp_path):
+    articles = [
+        *((f"goal{n}", ["two"], 0, 2020, 1) for n in range(6)),
+        *((f"soup{n}", ["two", "cook"], 1, 2022, 2) for n in range(4)),
+        *((f"news{n}", ["staff"], 2, 2020, None) for n in range(20)),
+        ("petition", ["two", "cook", "staff", *map(str, range(2_000))], 4, None, None),
+        ("appeal", ["two", "cook", "staff", *map(str, range(1_000))], 4, None, None),
+    ]
+    found = people_behind(spark, tmp_path, SECTIONS, articles)
+    assert found["two#1"] == {"goal"} and found["two#2"] == {"soup", "petition", "appeal"}
+
+
+@pytest.mark.parametrize("block_size", [2, 100])
+def test_coauthors_met_once_weigh_the_same_whether_listed_or_counted(spark, tmp_path, monkeypatch, block_size):
+    """Two sections of one desk, four articles each, stay one person up to 48 coauthors on one of the articles."""
+    monkeypatch.setattr("newslake.plans.namesakes.BLOCK_SIZE", block_size)
+    articles = [(f"news{n}", ["staff"], 0, 2020, None) for n in range(400)]
+    for name, crowd in {"alike": 47, "unlike": 49}.items():
+        articles += [(f"{name}{n}", [name], 2 + n % 2, 2020, None) for n in range(7)]
+        articles.append((f"{name}7", [name, *map(str, range(crowd))], 3, 2020, None))
+    found = people_behind(spark, tmp_path, SECTIONS, articles)
+    assert {person for person in found if "like" in person} == {"alike#1", "unlike#1", "unlike#2"}
+
+
 def test_authors_of_different_sections_who_are_given_one_name_come_apart(spark, sample_dir, tmp_path):
     regulars = sql_rows(
         sample_dir,
