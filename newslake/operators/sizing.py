@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,3 +24,15 @@ def spread(rows: DataFrame, min_task_kb: int = 160) -> DataFrame:
         return rows
     tasks = min(cores, math.ceil(estimated_bytes(rows) / 1024 / min_task_kb))
     return rows.repartition(tasks) if tasks > files else rows
+
+
+def lowest_count_within(rows: DataFrame, count: str, max_rows: int) -> int:
+    """The lowest power of two that at most ``max_rows`` rows reach in their positive ``count``.
+
+    It picks the commonest keys of a table for a broadcast of known size. Only one number per power is collected.
+    """
+    for bits, size in sorted(rows.groupBy(F.length(F.bin(count))).count().collect(), reverse=True):
+        max_rows -= size
+        if max_rows < 0:
+            return 1 << bits
+    return 1

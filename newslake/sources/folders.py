@@ -88,10 +88,10 @@ class Scratch:
         """The path of a subfolder."""
         return f"{self.path}/{name}"
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute ``rows`` once and return them as a plain scan, whose true size the optimizer knows."""
         path = self.folder(uuid.uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
@@ -122,6 +122,6 @@ def removing_scratch() -> Iterator[None]:
             scratch.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Cut the lineage of ``rows`` with a table in a scratch folder of its own."""
-    return Scratch(rows.sparkSession).save(rows)
+    return Scratch(rows.sparkSession).save(rows, compression)
