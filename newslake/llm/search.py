@@ -6,70 +6,102 @@ Nothing is broadcast or collected, so both sides may be of any size.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from newslake.llm.ragged import Ragged
 from newslake.sources.folders import materialize
 
 _MAX_SCORE = np.iinfo(np.int64).max
-_NO_MATCH = np.iinfo(np.int64).min
 _SCORES_AT_ONCE = 1 << 21
+# Doubles hold all integers up to twice this, and from here on nothing else.
+_WHOLE_DOUBLES = 2.0**52
+# Room for the inner product of any two vectors of doubles.
+_EXCESS_BYTES = 264
+_MATCH = pa.schema(dict.fromkeys(["query_id", "shard", "vec_id", "score"], pa.int64()) | {"excess": pa.binary()})
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """Each component as ``floor(scale * x)``; null if the vector is null or has a null or non-finite component."""
-    usable = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    return F.when(usable, F.transform(vector, lambda x: F.floor(scale * x.cast("double"))))
+    """Each component as ``floor(scale * x)``; null if the vector is null or has a null or non-finite component.
 
+    The whole numbers are held as doubles, which keeps even those beyond 64 bits exact.
+    """
+
+    def rounded(x: Column) -> Column:
+        scaled = scale * x.cast("double")
+        return F.when(F.abs(scaled) < _WHOLE_DOUBLES, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return F.when(F.forall(vector, lambda x: F.abs(x) < math.inf), F.transform(vector, rounded))
+
+
+class _Vectors(NamedTuple):
+    """Some vectors of a tile, as the rows of a matrix. They ``are_small`` if their products are exact in doubles."""
 
-def _matrix(vectors: Ragged, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.lengths[:, None]] = vectors.values
-    return matrix
+    ids: np.ndarray
+    matrix: np.ndarray
+    are_small: bool
 
 
-def _exact_factors(queries: Ragged, candidates: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Both sides as matrices of floats where their products are exact, and else of Python's integers."""
-    width = max(queries.lengths.max(), candidates.lengths.max())
-    left, right = _matrix(queries, width), _matrix(candidates, width)
-    bound = width * math.prod(np.abs(side, dtype=np.float64).max(initial=0) for side in (left, right))
-    kind = np.float64 if bound < 2**53 else object
-    return left.astype(kind), right.astype(kind).T
+def _by_magnitude(side: pa.Table) -> list[_Vectors]:
+    """The small vectors and the large ones, if any, so that only the latter need integers of unlimited size."""
+    ids, vectors = side["id"].to_numpy(), Ragged.of_lists(side["vector"])
+    matrix = np.zeros((len(vectors), vectors.lengths.max(initial=0)), vectors.values.dtype)
+    matrix[np.arange(matrix.shape[1]) < vectors.lengths[:, None]] = vectors.values
+    small = np.square(np.clip(matrix, -_WHOLE_DOUBLES, _WHOLE_DOUBLES)).sum(axis=1) < _WHOLE_DOUBLES
+    return [_Vectors(ids[small == kind], matrix[small == kind], kind) for kind in np.unique(small)]
 
 
 def _best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of each row's ``k`` highest scores, ties to the left, found without sorting."""
     k = min(k, scores.shape[1])
     lowest = np.partition(scores, -k, axis=1)[:, -k, None]
-    above, tied = scores > lowest, (scores == lowest) & (lowest > _NO_MATCH)
+    above, tied = scores > lowest, (scores == lowest) & (lowest > -math.inf)
     room = k - above.sum(axis=1, keepdims=True)
     return np.nonzero(above | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= room)))
 
 
+def _reported(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores within 64 bits, and for those at a limit an ``excess``: bytes that sort as the exact scores fall."""
+    limited, excess = np.clip(scores, -_MAX_SCORE, _MAX_SCORE).astype(np.int64), np.full(len(scores), None)
+    for at in np.flatnonzero(np.abs(limited) == _MAX_SCORE):
+        excess[at] = (-scores[at]).to_bytes(_EXCESS_BYTES, signed=True)
+    return limited, excess
+
+
+def _best_matches(queries: _Vectors, candidates: _Vectors, k: int, exclude_own: bool) -> Iterator[tuple]:
+    """The ids of queries, those of their best candidates and the exact scores, for some queries at a time."""
+    exact = np.float64 if queries.are_small and candidates.are_small else np.frompyfunc(int, 1, 1)
+    width = min(queries.matrix.shape[1], candidates.matrix.shape[1])
+    left, right = exact(queries.matrix[:, :width]), exact(candidates.matrix[:, :width]).T
+    step = max(1, _SCORES_AT_ONCE // len(candidates.ids))
+    for start in range(0, len(left), step):
+        own, scores = queries.ids[start : start + step], left[start : start + step] @ right
+        if exclude_own:
+            scores[own[:, None] == candidates.ids] = -math.inf
+        row, column = _best_per_row(scores, k)
+        yield own[row], candidates.ids[column], scores[row, column]
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, exclude_own: bool) -> pa.Table:
-    found = [np.empty((4, 0), np.int64)]
-    if len(queries) and len(candidates):
-        candidates = candidates.sort_by("id")
-        query_ids, ids, shards = queries["id"].to_numpy(), candidates["id"].to_numpy(), candidates["shard"].to_numpy()
-        left, right = _exact_factors(Ragged.of_lists(queries["vector"]), Ragged.of_lists(candidates["vector"]))
-        step = max(1, _SCORES_AT_ONCE // len(ids))
-        for start in range(0, len(left), step):
-            own, products = query_ids[start : start + step], left[start : start + step] @ right
-            scores = np.clip(products, -_MAX_SCORE, _MAX_SCORE).astype(np.int64)
-            if exclude_own:
-                scores[own[:, None] == ids] = _NO_MATCH
-            row, column = _best_per_row(scores, k)
-            found.append([own[row], shards[column], ids[column], scores[row, column]])
-    return pa.table(list(np.hstack(found)), ["query_id", "shard", "vec_id", "score"])
+    found = []
+    for left, right in product(_by_magnitude(queries), _by_magnitude(candidates.sort_by("id"))):
+        for query_ids, ids, scores in _best_matches(left, right, k, exclude_own):
+            shard = pa.repeat(candidates["shard"][0].as_py(), len(ids))
+            found.append(pa.record_batch([query_ids, shard, ids, *_reported(scores)], _MATCH))
+    return pa.Table.from_batches(found, _MATCH)
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
-    usable = F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull())
-    typed = vectors.where(usable).selectExpr("cast(vec_id as long) as id", "cast(vector as array<long>) as vector")
+    kind = "long" if isinstance(vectors.schema["vector"].dataType.elementType, IntegralType) else "double"
+    usable = F.isnotnull("vec_id") & F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
+    typed = vectors.where(usable).selectExpr("cast(vec_id as long) as id", f"cast(vector as array<{kind}>) as vector")
     return materialize(typed.groupBy("id").agg(F.min("vector").alias("vector")))
 
 
@@ -83,14 +115,14 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both sides have a ``vec_id`` and a ``vector`` of integers, as ``quantize`` makes them. ``exclude_own`` passes
-    over the candidate with the query's id. A task holds about ``tile_rows`` vectors of each side, and a merge
+    Both sides have a ``vec_id`` and a ``vector`` of whole numbers, as ``quantize`` makes them. ``exclude_own``
+    passes over the candidate with the query's id. A task holds about ``tile_rows`` vectors of each side, and a merge
     ``fan_in`` lists of a query.
 
     Ties go to the smaller id, and a query with fewer candidates gets them all. Rows with a null id, vector or
     component take no part. Of rows that share an id, the vector that sorts first counts. A shorter vector is
-    continued with zeros. Scores are exact, and stop at the limits of 64 bits. If either side is empty, so is the
-    result. Other columns are not read.
+    continued with zeros. Ranks follow the exact products, however large; only the reported ``score`` stops at the
+    limits of 64 bits. If either side is empty, so is the result. Other columns are not read.
     """
     if k < 1 or tile_rows < 1 or fan_in < 2:
         raise ValueError("k and tile_rows must be positive, and fan_in at least 2")
@@ -108,9 +140,9 @@ def top_k_search(
 
     left = queries.select("*", own(blocks).alias("block"), every(shards).alias("shard")).groupBy("block", "shard")
     right = candidates.select("*", every(blocks).alias("block"), own(shards).alias("shard")).groupBy("block", "shard")
-    found = left.cogroup(right).applyInArrow(search, "query_id long, shard long, vec_id long, score long")
+    found = left.cogroup(right).applyInArrow(search, "query_id long, shard long, vec_id long, score long, excess binary")
 
-    lists = found.selectExpr("query_id", "shard", "array(struct(-score as loss, vec_id)) as best")
+    lists = found.selectExpr("query_id", "shard", "array(struct(-score as loss, excess, vec_id)) as best")
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
     while True:
         lists = lists.groupBy("query_id", F.expr(f"shard div {fan_in} as shard")).agg(merged)

@@ -3,10 +3,11 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newslake.llm.search import quantize, top_k_search
+from newslake.llm.search import _by_magnitude, quantize, top_k_search
 from tests.llm.corpus import with_clashes
 from tests.support import frame, values_of
 
@@ -37,6 +38,22 @@ def test_scores_beyond_the_precision_of_floats_are_exact(spark):
     assert values_of(top_k_search(huge, huge, 1), "score") == [(1 - 2**63,), (1 - 2**63,)]
 
 
+@pytest.mark.parametrize("tile_rows", [4, 8192])
+def test_scores_beyond_64_bits_rank_exactly_among_ordinary_ones(spark, tile_rows):
+    rng = random.Random(3)
+    scales = [1.0] * 20 + [2.0**25, 2.0**27, 2.0**60, 2.0**120] * 3
+    embeddings = [(number, [rng.randint(-9, 9) * scale for _ in range(3)]) for number, scale in enumerate(scales)]
+    table = frame(spark, "vec_id long, e array<float>", embeddings).withColumn("vector", quantize(F.col("e")))
+    rows = [(number, [math.floor(256 * x) for x in vector]) for number, vector in embeddings]
+    expected = [(*match, max(1 - 2**63, min(score, 2**63 - 1))) for *match, score in brute_force(rows, rows, 29)]
+    assert values_of(top_k_search(table, table, 29, tile_rows=tile_rows, fan_in=3)) == expected
+
+
+def test_a_large_vector_leaves_the_others_of_its_tile_on_the_fast_path():
+    large, small = _by_magnitude(pa.table({"id": [1, 2, 3], "vector": [[1, 2], [2**40, 0], [3]]}))
+    assert (list(large.ids), large.are_small, list(small.ids), small.are_small) == ([2], False, [1, 3], True)
+
+
 def test_nulls_take_no_part_and_repeated_ids_count_once(spark):
     rows = vectors(spark, [(1, [1]), (1, [1]), (2, [9]), (2, [3]), (None, [5]), (3, None), (4, [None])])
     assert values_of(top_k_search(rows, rows, 5)) == [(1, 1, 2, 3), (2, 1, 1, 3)]
