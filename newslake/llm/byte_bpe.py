@@ -14,12 +14,18 @@ from newslake.llm.ragged import Ragged
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that a byte-level vocabulary spells as themselves; the others follow in order from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_RESPELLED_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), start=0x100))
 # The first bytes in UTF-8 of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # A space and then a short stretch of Latin, Greek or Cyrillic text that does not end in white space.
 _ORDINARY_WORD = r"^ [\n!-~\x{A1}-\x{52F}]{0,99}[!-~\x{A1}-\x{52F}]$"
 
 
+def entry_bytes(entry: str) -> bytes:
+    """The bytes for which an entry of a byte-level vocabulary stands."""
+    return entry.translate(_RESPELLED_BYTES).encode("latin-1")
+
+
 def _is_plain(spec: dict) -> bool:
     """Whether a tokenizer does nothing but split by ``_SPLIT_PATTERN`` and merge in the order of its ids."""
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
@@ -47,10 +53,8 @@ class BatchTokenizer:
         self._added = [token["content"] for token in spec["added_tokens"]]
         self._fast = None
         if _is_plain(spec):
-            others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-            unspell = {256 + index: byte for index, byte in enumerate(others)}
             vocabulary = {token: rank for token, rank in spec["model"]["vocab"].items() if token not in self._added}
-            ranks = {token.translate(unspell).encode("latin-1"): rank for token, rank in vocabulary.items()}
+            ranks = {entry_bytes(token): rank for token, rank in vocabulary.items()}
             self._fast = tiktoken.Encoding("plain", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
             self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
             self._token_bytes[list(ranks.values())] = list(map(len, ranks))
