@@ -6,7 +6,9 @@ Where an operator's output is as large as the corpus, these report checksums of
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslake.llm.alignment import SIZES, align_tokens, count_links, link_support, spell_groups
 from newslake.llm.columns import words_of
+from newslake.llm.mixing import cycled_weights, plan_mix
 from newslake.llm.near_duplicates import Similarity, near_duplicate_components
 from newslake.llm.packing import pack_documents
 from newslake.llm.pieces import UnigramModel, encode_documents
@@ -15,8 +17,9 @@ from newslake.llm.search import quantize, top_k_search
 from newslake.llm.secret_scan import BASE_KINDS, scan_secrets
 from newslake.llm.sharding import assign_shards, even_layout, shard_of
 from newslake.llm.substrings import remove_repeated_passages
-from newslake.llm.tables import read_documents, read_table, tokenizer_file
+from newslake.llm.tables import read_documents, read_table, stepwise, tokenizer_file
 from newslake.llm.toxicity import CATEGORY_CUES, fit_chain, score_toxicity, training_sample, with_cue_categories
+from newslake.llm.whitening import fit_whitening, identity_error, scaled_deviation, whiten
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
@@ -105,3 +108,50 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     shortened = remove_repeated_passages(read_documents(spark, data_dir), window=13, with_counts=True)
     checksum = F.sha2(F.array_join(words_of("text"), " "), 256).alias("kept_sha256")
     return shortened.select("doc_id", "n_words", "n_removed", checksum)
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level BPE tokens line up with its SentencePiece ones, and how usual its links are."""
+    paths = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_BPE_FILE, SENTENCEPIECE_FILE))
+    aligned = align_tokens(read_documents(spark, data_dir), *paths)
+    checksum = F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("")
+    described = spell_groups(aligned).withColumn("groups_sha256", checksum)
+    supported = described.join(link_support(aligned, count_links(aligned)), "alignment_id")
+    return supported.select("doc_id", *SIZES, "n_best", "count_sum", "groups_sha256")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from every document for a mix of 150% of the corpus, in which none is read more than twice.
+
+    The sources weigh 3, 1 and 2 in turn.
+    """
+    weights = cycled_weights(read_table(spark, data_dir, "documents"), (3, 1, 2))
+    plan = plan_mix(read_documents(spark, data_dir), weights, volume=1.5, max_epochs=2)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's first 16 whitened coordinates, one per row, with figures by which to check the fit.
+
+    Entries are stored in fixed point, as steps of 1/64 above a million. Equal vectors count once in the fit. One with
+    an entry beyond 64 bits is dropped like a non-finite one, and a ``deviation`` beyond them is null.
+    """
+    steps = quantize(F.col("embedding"), scale=64)
+    fixed_point = F.transform(steps, lambda x: F.try_add(x.try_cast("long"), F.lit(1_000_000)))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", fixed_point.alias("vector"))
+    with stepwise(spark) as scratch:
+        different = scratch.save(vectors.select("vector").distinct())
+        model = fit_whitening(different, components=16)
+        error = identity_error(scratch.save(whiten(different, model).select("whitened")))
+    measured = whiten(vectors, model).withColumn("deviation", scaled_deviation("vector", model.moments))
+    # The plain form would add a filter that projects every vector a second time.
+    listed = measured.select("vec_id", "deviation", F.posexplode_outer("whitened")).where("pos is not null")
+    return listed.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

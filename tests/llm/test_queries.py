@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, rows_of, values_of
 
 STATED_IN_SQL = ["near_duplicate_groups", "passage_removals", "nearest_neighbours"]
 OTHERS = ["toxicity_scores", "quality_verdicts", "packed_pieces", "shard_manifest", "secret_findings"]
+OTHERS += ["sentencepiece_ids", "token_alignments", "source_mix", "whitened_embeddings"]
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
@@ -23,7 +24,7 @@ def test_results_match_their_sql(spark, sample_dir, name):
     assert_same_rows(getattr(queries, name)(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("name", [*STATED_IN_SQL, *OTHERS, "sentencepiece_ids"])
+@pytest.mark.parametrize("name", [*STATED_IN_SQL, *OTHERS])
 def test_empty_tables_give_empty_results(spark, tmp_path, name):
     assert rows_of(getattr(queries, name)(spark, write_corpus(tmp_path))) == []
 
