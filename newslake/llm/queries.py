@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.llm.alignment import SIZES, align_tokens, count_links, link_support, spell_groups
+from newslake.llm.chat import audit_examples, expand_prefix_targets
 from newslake.llm.columns import words_of
 from newslake.llm.mixing import cycled_weights, plan_mix
 from newslake.llm.near_duplicates import Similarity, near_duplicate_components
@@ -18,7 +19,7 @@ from newslake.llm.secret_scan import BASE_KINDS, scan_secrets
 from newslake.llm.sharding import assign_shards, even_layout, shard_of
 from newslake.llm.substrings import remove_repeated_passages
 from newslake.llm.tables import read_documents, read_table, stepwise, tokenizer_file
-from newslake.llm.toxicity import CATEGORY_CUES, fit_chain, score_toxicity, training_sample, with_cue_categories
+from newslake.llm.toxicity import fit_chain, score_toxicity, training_sample
 from newslake.llm.whitening import fit_whitening, identity_error, scaled_deviation, whiten
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -26,9 +27,9 @@ SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a chain of the cue categories and then ``toxic`` on the labelled documents, and score all documents."""
+    """Train a chain of three learned kinds of abuse and then ``toxic`` on the labelled documents, and score all."""
     sample = training_sample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    chain = fit_chain(with_cue_categories(sample), [*CATEGORY_CUES, "toxic"])
+    chain = fit_chain(sample, ["toxic"], kinds=3)
     return score_toxicity(read_documents(spark, data_dir), chain)
 
 
@@ -44,6 +45,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def chat_audit(spark: SparkSession, data_dir: str, extra_turns: DataFrame | None = None) -> DataFrame:
+    """Format all conversations and any ``extra_turns``, and read each one's turns and trained text back."""
+    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    turns = turns if extra_turns is None else turns.unionByName(extra_turns)
+    return audit_examples(expand_prefix_targets(turns, keep_tail=True))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by four-word shingles of which 80% agree."""
     return near_duplicate_components(read_documents(spark, data_dir), Similarity(shingle_words=4))

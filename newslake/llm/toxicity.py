@@ -2,10 +2,11 @@
 
 There is one logistic regression for each category. It sees a text's words, their beginnings and the text's length,
 and also the probabilities of all earlier categories. In training those come from models that never saw the row, so
-that a later model trusts them only as far as they hold on new text.
+that a later model trusts them only as far as they hold on new text. Where the labels tell no kinds of abuse apart,
+kinds are learned by clustering the abusive texts, in whatever languages they are written.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,23 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslake.functions.text import any_of
+from newslake.llm.clustering import cluster_rows
 from newslake.llm.columns import or_empty
 from newslake.llm.logistic import SparseMatrix, fit_lasso, sigmoid
 from newslake.llm.ragged import Ragged, bounded
 from newslake.llm.tables import stepwise
 from newslake.llm.words import Words
 
-# Everyday words that tell which kind of abuse a text holds, once it is known to be abusive.
-CATEGORY_CUES = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("beat you", "hurt you", "kill you", "shoot you", "watch your back"),
-}
-
 # Word beginnings of these sizes stand in for stems, so that one form of a word teaches the others.
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _BATCH_BYTES = 2 << 20
 _FILTER_BITS = 20
+# Kinds are told apart by the commonest terms of which flagged texts have at least this share.
+_KIND_TERMS = 512
+_KIND_TERM_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -100,15 +98,6 @@ def training_sample(
     return texts.groupBy("doc_id", *columns).agg(F.min("text").alias("text"))
 
 
-def with_cue_categories(
-    sample: DataFrame, label: str = "toxic", cues: Mapping[str, Sequence[str]] = CATEGORY_CUES
-) -> DataFrame:
-    """Derive category labels where only an overall one exists: a text has a category if it has the label and a cue."""
-    patterns = {name: "|".join(rf"\Q{cue}\E" for cue in words) for name, words in cues.items()}
-    has_cue = {name: or_empty("text").rlike(rf"(?iU)\b(?:{pattern})\b") for name, pattern in patterns.items()}
-    return sample.withColumns({name: F.col(label).cast("boolean") & found for name, found in has_cue.items()})
-
-
 def _screened_terms(examples: DataFrame, folds: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """The terms that flagged texts use more than chance explains, and for each held-out fold which of them do.
 
@@ -156,14 +145,36 @@ def _training_matrix(examples: DataFrame, terms: np.ndarray) -> tuple[SparseMatr
     return SparseMatrix(np.searchsorted(rows["id"].to_numpy(), ids), columns, values, shape), rows
 
 
+def _learned_kinds(features: SparseMatrix, terms: int, flagged: np.ndarray, count: int, min_size: int) -> np.ndarray:
+    """A row of labels for each of up to ``count`` kinds. Every flagged text has one kind, and every kind has texts."""
+    used = features.where(features.columns < terms)
+    abusive = used.where(flagged[used.rows])
+    in_all, in_flagged = (np.bincount(cells.columns, minlength=terms) for cells in (used, abusive))
+    telling = np.flatnonzero(in_flagged >= _KIND_TERM_SHARE * in_all)
+    telling = np.sort(telling[np.argsort(-in_flagged[telling], kind="stable")[:_KIND_TERMS]])
+    cells, matrix = abusive.where(np.isin(abusive.columns, telling)), np.zeros((len(flagged), len(telling)))
+    matrix[cells.rows, np.searchsorted(telling, cells.columns)] = cells.values
+    kind = np.full(len(flagged), -1)
+    kind[flagged] = cluster_rows(matrix[flagged], count, min_size)
+    return kind == np.unique(kind[flagged])[:, None]
+
+
 def fit_chain(
-    sample: DataFrame, categories: Sequence[str], folds: int = 3, penalty: float = 0.5, min_evidence: float = 2.5
+    sample: DataFrame,
+    categories: Sequence[str],
+    kinds: int = 0,
+    folds: int = 3,
+    penalty: float = 0.5,
+    min_evidence: float = 2.5,
 ) -> Chain:
     """Train a chain on a ``training_sample`` that has a label column for each category, in the chain's order.
 
+    Up to ``kinds`` further categories, ``kind_1`` and so on, are learned from the texts that have any label, and open
+    the chain. None is made without examples.
+
     Spark counts the sample's terms and screens them, separately for every fold. Only the features that pass come to
-    this process, where the models are fitted with an L1 ``penalty``. A null label is a no, and a category without a
-    single example gets a probability near 0 for every text.
+    this process, where the models are fitted with an L1 ``penalty``. A null label is a no, and a given category without
+    a single example gets a probability near 0 for every text.
     """
     if folds < 2:
         raise ValueError("out-of-fold predictions need at least two folds")
@@ -180,8 +191,11 @@ def fit_chain(
         terms, usable = _screened_terms(examples, folds, min_evidence)
         features, rows = _training_matrix(examples, terms)
 
+    given = Ragged.of_lists(rows["labels"]).values.reshape(-1, len(categories)).T
+    learned = _learned_kinds(features, len(terms), given.any(axis=0), kinds, folds) if kinds else []
+    categories = [*(f"kind_{number}" for number in range(1, len(learned) + 1)), *categories]
     fold, fitted = rows["fold"].to_numpy(), []
-    for truth in Ragged.of_lists(rows["labels"]).values.reshape(-1, len(categories)).T:
+    for truth in [*learned, *given]:
         unseen = np.zeros(len(rows))
         for held_out in range(folds + 1):
             penalties = np.append(np.where(usable[held_out], penalty, np.inf), [0] + [penalty] * (1 + len(fitted)))

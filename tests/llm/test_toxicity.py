@@ -1,18 +1,24 @@
 """The classifier chain, by held-out accuracy. The abusive texts are made up for the test."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from newslake.llm import toxicity
 from newslake.llm.logistic import SparseMatrix, fit_lasso, sigmoid
+from newslake.llm.queries import toxicity_scores
+from newslake.llm.ragged import Ragged
 from newslake.llm.tables import CORPUS_TABLES
-from newslake.llm.toxicity import CATEGORY_CUES, fit_chain, score_toxicity, training_sample, with_cue_categories
-from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, with_clashes
+from newslake.llm.toxicity import fit_chain, score_toxicity, training_sample
+from newslake.llm.words import Words
+from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, table_rows, with_clashes, write_corpus
 from tests.support import frame, rows_of, values_of
 
-CATEGORIES = [*CATEGORY_CUES, "toxic"]
+CATEGORIES = ["insult", "contempt", "threat", "toxic"]
 
 
 def made_up(rng, kind):
@@ -28,14 +34,15 @@ def made_up(rng, kind):
 def labelled(spark, seed, count):
     rng = random.Random(seed)
     kinds = rng.choices(["clean", "insult", "contempt", "slur"], [12, 1, 1, 1], k=count)
-    labels = frame(spark, CORPUS_TABLES["labels"], [(n, 1, int(kind != "clean")) for n, kind in enumerate(kinds)])
+    rows = [(n, *(kind == name for name in CATEGORIES[:-1]), kind != "clean") for n, kind in enumerate(kinds)]
+    labels = frame(spark, "doc_id long, " + ", ".join(f"{name} boolean" for name in CATEGORIES), rows)
     return with_clashes(documents(spark, [made_up(rng, kind) for kind in kinds]), "toxic", "fold"), labels, kinds
 
 
 @pytest.fixture(scope="module")
 def chain(spark):
     docs, labels, _ = labelled(spark, 1, 600)
-    return fit_chain(with_cue_categories(training_sample(docs, labels)), CATEGORIES)
+    return fit_chain(training_sample(docs, labels, CATEGORIES), CATEGORIES)
 
 
 def test_unseen_texts_get_the_right_categories(spark, chain):
@@ -51,6 +58,44 @@ def test_unseen_texts_get_the_right_categories(spark, chain):
     assert (chain.weights[-1][-3:-1] > 0).all(), "the last model should rely on the first two"
 
 
+def test_kinds_learned_from_one_label_are_the_true_ones(spark):
+    docs, labels, _ = labelled(spark, 1, 600)
+    learned = fit_chain(training_sample(docs, labels), ["toxic"], kinds=3)
+    assert learned.categories == ("kind_1", "kind_2", "kind_3", "toxic")
+    docs, _, kinds = labelled(spark, 2, 600)
+    rows = values_of(score_toxicity(docs, learned))
+    assert [toxic for _, toxic, *_ in rows] == [kind != "clean" for kind in kinds]
+    matches = {(kinds[doc_id], np.argmax(chances[:3])) for doc_id, toxic, *chances in rows if toxic}
+    assert sorted(number for _, number in matches) == [0, 1, 2]
+
+
+def test_scores_equal_those_of_a_chain_applied_word_by_word(spark, chain):
+    def hashed(data: bytes) -> int:
+        return Words.of(Ragged.of_lengths(np.frombuffer(data, np.uint8), [len(data)])).hashes().view(np.int64)[0]
+
+    rng = random.Random(6)
+    texts = [made_up(rng, kind) for kind in ["clean", "insult", "contempt", "slur"] * 2]
+    for text, (_, _, *found) in zip(texts, values_of(score_toxicity(documents(spark, texts), chain)), strict=True):
+        words = [word.encode() for word in re.findall(r"[^\W_]+", text.lower())]
+        counts = Counter(map(hashed, words))
+        counts.update(~hashed(word[:size]) for word in words for size in range(4, min(len(word), 8) + 1))
+        inputs = [*(math.log2(1 + counts[term]) for term in chain.terms), 1, math.log10(1 + len(words) / 100)]
+        for weights in chain.weights:
+            inputs.append(1 / (1 + math.exp(-sum(x * weight for x, weight in zip(inputs, weights, strict=True)))))
+        assert found == pytest.approx(inputs[-len(CATEGORIES) :])
+
+
+def test_the_query_finds_the_samples_held_out_abuse(spark, sample_dir, tmp_path):
+    labels = table_rows(sample_dir, "labels")
+    known = [row for number, row in enumerate(labels) if number % 4]
+    scored = toxicity_scores(spark, write_corpus(tmp_path, documents=table_rows(sample_dir, "documents"), labels=known))
+    rows = {row["doc_id"]: row for row in rows_of(scored)}
+    outcomes = Counter((bool(row["toxic"]), rows[row["doc_id"]]["toxic"]) for row in labels[::4])
+    assert outcomes[True, True] >= 3 * outcomes[True, False] and outcomes[False, False] >= 30 * outcomes[False, True]
+    for name in ("p_kind_1", "p_kind_2", "p_kind_3", "p_toxic"):
+        assert min(row[name] for row in rows.values()) < 0.1 and max(row[name] for row in rows.values()) > 0.5
+
+
 def test_odd_repeated_and_very_long_rows_are_scored(spark, chain):
     long = prose(random.Random(3), 300_000)
     texts = [*ODD_TEXTS, long, long + " idiot scum moron trash stupid", "idiot moron", "idiot moron"]
@@ -69,7 +114,7 @@ def test_later_models_are_trained_on_predictions_for_unseen_rows(spark, monkeypa
 
     monkeypatch.setattr(toxicity, "_fit_link", recording)
     docs, labels, _ = labelled(spark, 4, 200)
-    fit_chain(with_cue_categories(training_sample(docs, labels)), ["insult", "toxic"], folds=3)
+    fit_chain(training_sample(docs, labels, CATEGORIES), ["insult", "toxic"], folds=3)
     later = fits[-1][0]
     handed_on = later.values[later.columns == later.shape[1] - 1]
     assert sum(~training for _, training, _ in fits[:3]).tolist() == [1] * 200
@@ -87,7 +132,8 @@ def test_the_sample_is_bounded_and_has_each_labelled_document_once(spark):
 
 def test_without_labels_nothing_is_toxic(spark):
     docs, labels, _ = labelled(spark, 5, 30)
-    untrained = fit_chain(with_cue_categories(training_sample(docs, labels.limit(0))), CATEGORIES)
+    untrained = fit_chain(training_sample(docs, labels.limit(0)), ["toxic"], kinds=3)
+    assert untrained.categories == ("toxic",)
     assert values_of(score_toxicity(docs, untrained), "toxic") == [(False,)] * 30
 
 
