@@ -1,8 +1,8 @@
 """Grouping documents whose word shingles mostly agree.
 
 1. Every text is sketched, and of texts with equal shingle sets only the first goes on.
-2. Sketches that agree in a band share a *bucket*. Each member is checked against the bucket's first, on the full
-   sets. That is linear, and it connects nearly all copies, however many there are.
+2. Sketches that agree in a band share a *bucket*. Its members are checked against its first, on the full sets and
+   in groups of bounded size. That is linear, and it connects nearly all copies, however many there are.
 3. Buckets that still span several components are finished exactly. Members with too few shingles in common with
    any other component cannot have a further link, which clears the buckets that boilerplate fills. The rest are
    compared block against block inside tasks, which return only the links that join components.
@@ -106,11 +106,22 @@ def _verified(tiles: DataFrame, percent: int) -> DataFrame:
     return tiles.select(*_SIDES).mapInArrow(verify, "a long, b long")
 
 
-def _side_by_side(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The two lists of sets for each pair of blocks ``a`` and ``b``. They meet by pair, which spreads a hot block."""
-    wanted = pairs.selectExpr("a", "b", "stack(2, 'left', a, 'right', b) as (side, block)")
+def _side_by_side(wanted: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The two lists of sets of each ``tile``, from the blocks that are ``wanted`` on each ``side`` of it."""
     sides = (F.flatten(F.collect_list(F.expr(f"if(side = '{side}', sets, null)"))).alias(side) for side in _SIDES)
-    return lookup(wanted, blocks.toDF("block", "sets"), ["block"]).groupBy("a", "b").agg(*sides)
+    return lookup(wanted, blocks.toDF("block", "sets"), ["block"]).groupBy("tile").agg(*sides)
+
+
+def _beside_firsts(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
+    """Tiles of a bucket's first document and some of its members, who meet it once however many buckets they share.
+
+    A bucket is salted by its ``total`` size, so its first set is sent once per tile and not once per member.
+    """
+    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("total") / block_shingles))
+    tile = F.max_by(F.xxhash64("bucket", salt), F.struct("total", "bucket")).alias("tile")
+    pairs = members.groupBy("doc_id", "first").agg(tile)
+    wanted = pairs.selectExpr("tile", "stack(2, 'left', doc_id, 'right', first) as (side, block)").distinct()
+    return _side_by_side(wanted, sets.selectExpr("doc_id", "array(struct(doc_id as node, shingles))"))
 
 
 def _in_components(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
@@ -161,7 +172,8 @@ def _remaining_links(members: DataFrame, sets: DataFrame, similarity: Similarity
     pairs = meetings.selectExpr("least(block, other) as a", "greatest(block, other) as b").distinct()
     contents = sets.join(placed.selectExpr("doc_id", "component as node", "block").distinct(), "doc_id")
     blocks = contents.groupBy("block").agg(F.collect_list(F.struct("node", "shingles")))
-    return _verified(_side_by_side(pairs, blocks), similarity.percent)
+    wanted = pairs.selectExpr("(a, b) as tile", "stack(2, 'left', a, 'right', b) as (side, block)")
+    return _verified(_side_by_side(wanted, blocks), similarity.percent)
 
 
 def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -172,22 +184,22 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
 
     A null or wordless text has no shingles and no links; a long one is used whole. Rows that share an id are one
     document, which is linked through any of its texts and reports the largest. Rows without an id are left out.
-    Only ``doc_id`` and ``text`` are read.
+    An empty table gives no rows. Only ``doc_id`` and ``text`` are read.
     """
     texts = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) as doc_id", "text")
     with stepwise(docs.sparkSession) as scratch:
         sketched = scratch.save(_sketched(texts, similarity))
         worded = sketched.where("n_shingles > 0")
-        originals = worded.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("keys"))
-        entries = originals.select("doc_id", F.explode("keys").alias("bucket"))
-        ends = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        members = scratch.save(lookup(entries, ends.where("first < last"), ["bucket"]).where("doc_id > first"))
+        shared = (F.first(name).alias(name) for name in ("n_shingles", "buckets"))
+        originals = worded.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *shared)
+        entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+        ends = entries.groupBy("bucket").agg(F.min("doc_id"), F.max("doc_id"), F.sum("n_shingles"))
+        crowded = ends.toDF("bucket", "first", "last", "total").where("first < last")
+        members = scratch.save(lookup(entries, crowded, ["bucket"]).where("doc_id > first"))
 
         candidates = members.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct()
         sets = scratch.save(_full_sets(texts.join(candidates, "doc_id", "left_semi").distinct(), similarity))
-        pairs = members.selectExpr("doc_id as a", "first as b").distinct()
-        singles = sets.selectExpr("doc_id", "array(struct(doc_id as node, shingles))")
-        links = _verified(_side_by_side(pairs, singles), similarity.percent)
+        links = _verified(_beside_firsts(members, sets, similarity.block_shingles), similarity.percent)
         components = lowest_reachable(links.union(star_edges(worded, ["fingerprint"], "doc_id")))
 
         members = _in_components(members.select("bucket", "doc_id"), "doc_id", components)

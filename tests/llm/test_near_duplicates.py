@@ -65,6 +65,20 @@ def test_neither_many_copies_nor_shared_boilerplate_are_compared_pairwise(spark,
     assert 0 < sum(compared) < 10 * 1000
 
 
+def test_the_first_of_a_large_family_is_sent_once_per_tile_and_not_once_per_copy(spark, monkeypatch):
+    rng, largest, side_by_side = random.Random(2), [], near_duplicates._side_by_side
+
+    def measuring(wanted, blocks):
+        largest.append([wanted.groupBy(key).count().agg({"count": "max"}).first()[0] for key in ("block", "tile")])
+        return side_by_side(wanted, blocks)
+
+    monkeypatch.setattr(near_duplicates, "_side_by_side", measuring)
+    shared = invented_words(rng, 100)
+    docs = documents(spark, [" ".join(shared + invented_words(rng, 1)) for _ in range(3000)])
+    assert near_duplicate_components(docs, Similarity(block_shingles=10_000)).where("kept").count() == 1
+    assert max(largest[0]) < 150
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     texts = ["a b c", "a b c", "A  B C", "other", "another", "another", None, "", "a b c"]
     docs = with_clashes(documents(spark, texts, doc_id=[1, 1, 2, 3, 3, 4, 5, 6, None]), "kept", "row", "component")
