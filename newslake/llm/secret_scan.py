@@ -2,7 +2,7 @@
 
 A key from a tutorial turns up in the repositories of many unrelated owners, while a leaked one stays with one owner
 however often that owner copies it. So every candidate is hashed, and its distinct repositories and owners are
-counted over the whole corpus. Only hashes and positions are stored or counted, never the candidates themselves.
+counted over the whole corpus. Only hashes are counted, and no result holds a candidate itself.
 """
 
 import operator
@@ -12,21 +12,27 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslake.llm.columns import bind, or_empty, running
+from newslake.llm.columns import bind, or_empty, running, words_of
 from newslake.llm.tables import unused_name, with_text
+from newslake.operators.cleaning import union_batches
 from newslake.operators.keys import lookup
 from newslake.sources.folders import materialize
 
 
 class Kind(NamedTuple):
-    """A form of credential: the ``group`` that ends a match of ``pattern``, if it has ``min_length`` characters."""
+    """A form of credential: the ``group`` that ends a match of ``pattern``, if it has ``min_length`` characters.
+
+    It ``is_certain`` if its surroundings prove it a credential, whether or not it looks generated.
+    """
 
     name: str
-    pattern: str
+    pattern: str | Column
     group: int = 0
     min_length: int = 1
+    is_certain: bool = False
 
 
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 # Reported wherever they occur: assignments to a telling name, cloud access key ids and long hexadecimal strings.
 BASE_KINDS = (
     Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -38,14 +44,19 @@ BASE_KINDS = (
 FURTHER_KINDS = (
     Kind("vendor", r"(?<![\w-])(?:gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|sk-|AIza|npm_|hf_)[\w-]{16,}"),
     Kind("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
-    Kind("url", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 1, 8),
-    Kind("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]++-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Kind("url", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 1, 4, is_certain=True),
+    Kind("private_key", rf"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))++-----END {_KEY_LABEL}", is_certain=True),
     Kind("opaque", r"(?<!\w)(?=\w{24})(?=\w*[A-Z])(?=\w*[a-z])(?=\w*\d)\w+"),
 )
 KINDS = BASE_KINDS + FURTHER_KINDS
+# What an edit has left of a credential, once the text that gave it away is gone.
+REMNANT = "remnant"
+_RANKS = [*(kind.name for kind in KINDS), REMNANT]
 
 # What people write where a credential belongs.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|xxxxx|12345678"
+# What stands for a password in a template: a variable, a row of stars, or just the word.
+_TEMPLATE = r"\A(?:[$%]?[<{(].*[>})]s?|\$[A-Z_]+|\*+|(?i:pass(?:word|wd)?|secret))\z"
 _MIN_DIFFERENT_CHARACTERS = 6
 _SPAN = "struct<start: int, rank: int, end: int, kind: string, verdict: string>"
 
@@ -71,31 +82,31 @@ def _matches(text: Column, kind: Kind) -> Column:
         return F.when(F.size(values) > 0, F.filter(found, lambda span: F.length(span["value"]) >= kind.min_length))
 
     def described(value: Column, end: Column) -> Column:
-        names = [F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind.name).alias("kind")]
+        names = [F.lit(_RANKS.index(kind.name)).alias("rank"), F.lit(kind.name).alias("kind")]
         return F.struct(*names, (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
 
     return bind(F.regexp_extract_all(text, pattern, kind.group), located)
 
 
-def _looks_live(value: Column) -> Column:
+def _looks_live(value: Column, kind: Column) -> Column:
     varied = F.size(F.array_distinct(F.split(value, ""))) >= _MIN_DIFFERENT_CHARACTERS
-    return varied & value.rlike("[A-Za-z]") & value.rlike("[0-9A-Z]") & ~value.rlike(_PLACEHOLDER)
-
+    generated = varied & value.rlike("[A-Za-z]") & value.rlike("[0-9A-Z]")
+    is_certain = kind.isin([certain.name for certain in KINDS if certain.is_certain])
+    return F.when(is_certain, ~value.rlike(_TEMPLATE)).otherwise(generated) & ~value.rlike(_PLACEHOLDER)
 
-def secret_candidates(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
-    """Every match of ``KINDS``, with the corpus-wide ``repositories`` and ``owners`` of its ``secret_hash``.
 
-    The ``verdict`` is ``example`` if it is widely copied, else ``live`` if it looks generated, else ``unlikely``.
-    ``start`` and ``end`` count code points from 0, and ``version`` tells apart the texts of rows that share an id.
-    Null counts as one owner, and as one repository of each owner; repeated rows add to neither count.
-    """
+def _found(docs: DataFrame, ownership: Ownership) -> DataFrame:
+    """One row for every match of ``KINDS``."""
     found = F.flatten(F.array_compact(F.array(*(_matches(or_empty("text"), kind) for kind in KINDS))))
     origin = [F.col(ownership.repository).alias("repository"), F.col(ownership.owner).alias("owner")]
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), *origin, "text")
-    hashed = {"secret_hash": F.unhex(F.sha2("value", 256)), "looks_live": _looks_live(F.col("value"))}
-    candidates = materialize(texts.select("*", F.inline(found)).withColumns(hashed).drop("text", "value"))
+    hashed = {"secret_hash": F.unhex(F.sha2("value", 256)), "looks_live": _looks_live(F.col("value"), F.col("kind"))}
+    return texts.select("*", F.inline(found)).withColumns(hashed).drop("text")
+
 
-    holders = candidates.select("secret_hash", "owner", "repository").distinct()
+def _judged(candidates: DataFrame, corpus: DataFrame, ownership: Ownership) -> DataFrame:
+    """Add to some matches how widely those of the ``corpus`` spread them, and the verdict."""
+    holders = corpus.select("secret_hash", "owner", "repository").distinct()
     by_owner = holders.groupBy("secret_hash", "owner").count()
     spread = by_owner.groupBy("secret_hash").agg(F.sum("count").alias("repositories"), F.count("*").alias("owners"))
     copied = (F.col("repositories") >= ownership.example_repositories) & (F.col("owners") >= ownership.example_owners)
@@ -103,21 +114,66 @@ def secret_candidates(docs: DataFrame, ownership: Ownership = Ownership()) -> Da
     return lookup(candidates, spread, ["secret_hash"]).withColumn("verdict", verdict).drop("looks_live")
 
 
-def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership(), column: str = "secrets") -> DataFrame:
+def secret_candidates(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
+    """Every match of ``KINDS``, with the corpus-wide ``repositories`` and ``owners`` of its ``secret_hash``.
+
+    The ``verdict`` is ``example`` if it is widely copied, else ``live`` if it looks real, else ``unlikely``.
+    ``start`` and ``end`` count code points from 0, and ``version`` tells apart the texts of rows that share an id.
+    Null counts as one owner, and as one repository of each owner; repeated rows add to neither count.
+    """
+    candidates = materialize(_found(docs, ownership).drop("value"))
+    return _judged(candidates, candidates, ownership)
+
+
+def _against_originals(docs: DataFrame, originals: DataFrame, ownership: Ownership) -> DataFrame:
+    """The judged matches of edited documents, and as ``lost`` each word of a match that only their originals have."""
+    current, earlier = materialize(_found(docs, ownership).drop("value")), materialize(_found(originals, ownership))
+    both = union_batches([current, earlier])
+    surplus = F.sum(F.when(F.isnotnull("value"), 1).otherwise(-1)).alias("surplus")
+    balance = both.groupBy("doc_id", "secret_hash", "rank", "looks_live").agg(surplus, F.max("value").alias("value"))
+    versions = docs.select("doc_id", F.xxhash64("text").alias("version")).distinct()
+    lost = balance.where("surplus > 0").join(versions, "doc_id").withColumn("lost", F.explode(words_of("value")))
+    return _judged(union_batches([current, lost.drop("value")]), both, ownership)
+
+
+def _remnants(text: Column, words: Column) -> Column:
+    """The spans at which any of the words stands. Of two that begin alike, the longer is tried first."""
+    escaped = F.transform(F.sort_array(words, asc=False), lambda word: F.regexp_replace(word, r"\p{Punct}", r"\\$0"))
+
+    def span(match: Column) -> Column:
+        return F.struct(match["start"], match["rank"], match["end"], match["kind"], F.lit("live")).cast(_SPAN)
+
+    return F.transform(bind(F.array_join(escaped, "|"), lambda pattern: _matches(text, Kind(REMNANT, pattern))), span)
+
+
+def scan_secrets(
+    docs: DataFrame, ownership: Ownership = Ownership(), column: str = "secrets", originals: DataFrame | None = None
+) -> DataFrame:
     """Add the reported spans of each ``text`` as ``column``, by start and then in the order of ``KINDS``.
 
     A span has ``start``, ``end``, ``kind`` and ``verdict`` as in ``secret_candidates``. Those of ``BASE_KINDS`` are
     always reported, and those of ``FURTHER_KINDS`` if they are live.
 
+    If documents have been dropped or had words cut, pass the corpus from before as ``originals``. Owners are then
+    counted there too, and a credential that has lost the words that gave it away is reported as a ``remnant``. Only
+    for that do the originals' credentials pass through scratch space.
+
     Every row is returned, repeated ones and those without an id too. A null or empty text has no spans, and a long
     one is searched whole. An empty table stays empty. A column of the same name is replaced; others pass through.
     """
-    reported = secret_candidates(docs, ownership).where(f"rank < {len(BASE_KINDS)} or verdict = 'live'")
-    listed = F.sort_array(F.collect_set(F.struct("start", "rank", "end", "kind", "verdict")))
-    version, spans = unused_name(docs, f"{column}_version"), unused_name(docs, f"{column}_found")
-    by_text = reported.groupBy("doc_id", "version").agg(listed).toDF("doc_id", version, spans)
-    marked = lookup(docs.withColumn(version, F.xxhash64("text")), by_text, ["doc_id", version], "left")
-    return marked.withColumn(column, F.coalesce(spans, F.array().cast(f"array<{_SPAN}>"))).drop(version, spans)
+    if originals is None:
+        judged = secret_candidates(docs, ownership).withColumn("lost", F.lit(None).cast("string"))
+    else:
+        judged = _against_originals(docs, originals, ownership)
+    reported = judged.where(f"rank < {len(BASE_KINDS)} or verdict = 'live'")
+    listed = F.collect_set(F.when(F.isnull("lost"), F.struct("start", "rank", "end", "kind", "verdict")))
+    version, spans, lost = (unused_name(docs, f"{column}_{name}") for name in ("version", "found", "lost"))
+    by_text = reported.groupBy("doc_id", "version").agg(listed, F.collect_set("lost"))
+    keyed = docs.withColumn(version, F.xxhash64("text"))
+    marked = lookup(keyed, by_text.toDF("doc_id", version, spans, lost), ["doc_id", version], "left")
+    remnants = F.when(F.size(lost) > 0, _remnants(or_empty("text"), F.col(lost)))
+    every_span = F.sort_array(F.flatten(F.array_compact(F.array(spans, remnants))))
+    return marked.withColumn(column, every_span).drop(version, spans, lost)
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
@@ -136,7 +192,9 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     return F.when(F.size(spans) > 0, bind(F.encode(F.make_valid_utf8(text), "UTF-32"), joined)).otherwise(text)
 
 
-def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, ownership: Ownership = Ownership(), mask: str = "[REDACTED]", originals: DataFrame | None = None
+) -> DataFrame:
     """Mask in ``text`` every span that ``scan_secrets`` reports, except for widely copied examples.
 
     Spans that overlap or touch get one mask. All rows and columns are returned, and a null text stays null.
@@ -144,4 +202,4 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: st
     spans = unused_name(docs, "secrets")
     private = F.filter(spans, lambda span: span["verdict"] != "example")
     masked = bind(private, lambda found: _masked(F.col("text"), found, mask))
-    return with_text(scan_secrets(docs, ownership, spans), masked).drop(spans)
+    return with_text(scan_secrets(docs, ownership, spans, originals), masked).drop(spans)
