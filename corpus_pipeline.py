@@ -14,9 +14,9 @@ from newslake.llm.quality import drop_low_quality
 from newslake.llm.queries import BYTE_BPE_FILE
 from newslake.llm.secret_scan import redact_secrets
 from newslake.llm.substrings import remove_repeated_passages
-from newslake.llm.tables import read_table, tokenizer_file
+from newslake.llm.tables import read_documents, read_table, tokenizer_file
 from newslake.operators.sizing import spread
-from newslake.sources.folders import Scratch, removing_scratch
+from newslake.sources.folders import Scratch, exists, removing_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 13 or more words that an earlier document has, and drop documents that have no word left.
 
-    Null and empty texts go too. Rows without an id are not cut, and rows that share one do not cut each other.
+    A short remainder stays: it passed the quality rules within its whole text, no other document has its words, and
+    packing wastes no room on it. Null and empty texts go. Rows without an id are not cut, and rows that share one do
+    not cut each other.
     """
     return remove_repeated_passages(spread(docs), window=13).where(F.col("text").rlike(r"\S"))
 
@@ -47,9 +49,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials, except for examples that many sources share.
 
+    The earlier stages remove the copies by which an example is known, and can cut ``password =`` from its value. So
+    the folder's ``documents``, if it has any, are searched too, and what they give away is masked wherever it survives.
     Every row stays, repeated ones too. A null text stays null, and null sources count as one.
     """
-    return redact_secrets(spread(docs))
+    originals = read_documents(spark, sf_dir) if exists(spark, f"{sf_dir}/documents.parquet") else None
+    return redact_secrets(spread(docs), originals=originals)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
