@@ -114,6 +114,9 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     ``n_turns`` and ``turns_sha256`` describe the turns parsed from its longest example, each as role and text with
     a line break after both. ``loss_chars`` and ``loss_sha256`` describe all trained text, unescaped and in order.
     ``formatted_chars`` is the length of all its examples together.
+
+    It takes the rows of ``expand_prefix_targets``, which have no null text, and reads long ones whole. A null id is one
+    conversation, and a repeated example counts each time. An empty table gives no rows. Other columns are not read.
     """
     trained = unescape(F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
     replies = F.sort_array(F.collect_list(F.struct("n_turns", trained.alias("reply"))))["reply"]

@@ -131,7 +131,9 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, padded to ``capacity``, and the ``lengths`` of its pieces in order.
 
-    The lengths tell a trainer where attention must stop.
+    The lengths tell a trainer where attention must stop. It takes the rows of ``pack_documents`` for the same
+    ``capacity``, of whose columns it reads none that can be null; each must come once, and no two of a sequence tie in
+    ``offset``. An empty table gives no sequences. Other columns are not read.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate(parts["ids"], F.lit(b""), lambda done, piece: F.concat(done, piece))

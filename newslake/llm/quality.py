@@ -231,7 +231,7 @@ def judge_quality(
 
     A null text is empty, and a long one is measured whole. A distance is null, and rejects nothing, if the text is
     too short or its ``lang`` has no such profile. A value equal to its limit passes. Repeated rows and rows without
-    an id are judged like any other. Only ``doc_id``, ``text`` and ``lang`` are read.
+    an id are judged like any other. An empty table gives no rows. Only ``doc_id``, ``text`` and ``lang`` are read.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = _judged(docs, rules, profiles)

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
 from newslake.llm.ragged import Ragged
@@ -140,7 +141,7 @@ def top_k_search(
 
     left = queries.select("*", own(blocks).alias("block"), every(shards).alias("shard")).groupBy("block", "shard")
     right = candidates.select("*", every(blocks).alias("block"), own(shards).alias("shard")).groupBy("block", "shard")
-    found = left.cogroup(right).applyInArrow(search, "query_id long, shard long, vec_id long, score long, excess binary")
+    found = left.cogroup(right).applyInArrow(search, from_arrow_schema(_MATCH))
 
     lists = found.selectExpr("query_id", "shard", "array(struct(-score as loss, excess, vec_id)) as best")
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")

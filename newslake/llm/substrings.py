@@ -310,7 +310,7 @@ def remove_repeated_passages(
 
     Every row is returned. Null, empty and short texts stay as they are, and a long one is handled whole. A row
     without an id neither loses words nor costs another any. Rows that share an id are each cut on their own and
-    take nothing from one another.
+    take nothing from one another. An empty table stays empty.
     """
     with stepwise(docs.sparkSession), default_settings(docs.sparkSession, _SMALL_ARROW_BATCHES):
         found = repeated_spans(docs, window, bucket_bytes, max_fan_out).groupBy("doc_id", "version")

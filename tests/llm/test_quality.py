@@ -2,8 +2,10 @@
 
 import math
 import random
+import unicodedata
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +86,39 @@ def test_verdicts_agree_with_the_labels(spark, sample_dir):
     outcomes = Counter((good, row["kept"]) for good, row in labelled if not row["base_failed"])
     assert outcomes[1, False] <= 0.005 * outcomes[1, True]
     assert outcomes[0, False] >= 5 * outcomes[0, True]
+
+
+def character_shares(text):
+    marks = {"punctuation": ".,;:'\"…。、，", "emphasis": "!?¡¿！？", "space": " \t\n\v\f\r"}
+    kinds = {"punctuation": ("Pd", "Ps", "Pe", "Pi", "Pf"), "capital": ("Lu", "Lt"), "digit": "N", "letter": ("L", "M")}
+    counts = dict.fromkeys([*marks, *kinds, "other"], 0)
+    for character, count in Counter(text).items():
+        listed = [name for name in marks if character in marks[name]]
+        classed = [name for name in kinds if unicodedata.category(character).startswith(kinds[name])]
+        counts[[*listed, *classed, "other"][0]] += count
+    return np.array(list(counts.values())) / len(text)
+
+
+def distance(left, right):
+    shares = [np.array(counts) / sum(counts) for counts in (left, right)]
+    return math.sqrt(sum(p * math.log2(2 * p / both) for own in shares for p, both in zip(own, sum(shares)) if p) / 2)
+
+
+def test_the_samples_profiles_distances_and_verdicts_equal_those_of_plain_python(spark, sample_dir):
+    long = [row for row in table_rows(sample_dir, "documents") if len(words_of(row["text"])) >= 50]
+    found = {row["doc_id"]: row for row in rows_of(quality_verdicts(spark, sample_dir))}
+    for lang in {row["lang"] for row in long}:
+        texts, weights = {row["doc_id"]: row["text"] for row in long if row["lang"] == lang}, Counter()
+        for words in map(words_of, texts.values()):
+            weights.update({word: n / len(words) / len(texts) for word, n in Counter(words).items() if word.isalpha()})
+        common = dict(weights.most_common(20))
+        typical = np.median([character_shares(text).round(4) for text in texts.values()], axis=0)
+        for doc_id, text in texts.items():
+            words, row = Counter(words_of(text)), found[doc_id]
+            uses = [words[word] for word in common]
+            by_words = distance([*uses, words.total() - sum(uses)], [*common.values(), 1 - sum(common.values())])
+            by_characters, chance = distance(character_shares(text), typical), 1 / (4 * math.log(2) * words.total())
+            assert row["character_distance"] == pytest.approx(by_characters, abs=2e-4)
+            assert row["word_distance"] == pytest.approx(by_words, abs=2e-4)
+            is_near = by_characters**2 <= 0.15**2 + 6 * chance and by_words**2 <= 0.2**2 + 20 * chance
+            assert row["kept"] == (is_near and not row["base_failed"])

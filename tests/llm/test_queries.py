@@ -1,19 +1,31 @@
 """The whole-table queries against their SQL, and the pipeline from end to end."""
 
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from newslake.llm import queries, queries_sql
 from newslake.llm.tables import tokenizer_file
 from newslake.sources.folders import materialize
-from tests.llm.corpus import ODD_TEXTS, corpus_sql_rows, document_rows, documents, prose, with_clashes, write_corpus
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    corpus_sql_rows,
+    document_rows,
+    documents,
+    prose,
+    table_rows,
+    with_clashes,
+    write_corpus,
+)
 from tests.support import assert_same_rows, rows_of, values_of
 
-STATED_IN_SQL = ["near_duplicate_groups", "passage_removals", "nearest_neighbours"]
+STATED_IN_SQL = ["near_duplicate_groups", "passage_removals", "nearest_neighbours", "chat_audit"]
 OTHERS = ["toxicity_scores", "quality_verdicts", "packed_pieces", "shard_manifest", "secret_findings"]
 OTHERS += ["sentencepiece_ids", "token_alignments", "source_mix", "whitened_embeddings"]
 
@@ -33,6 +45,32 @@ def test_the_pipeline_accepts_an_empty_table(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
 
 
+def decoded(pieces) -> dict[int, str]:
+    tokenizer, ids = Tokenizer.from_file(tokenizer_file(queries.BYTE_BPE_FILE)), {}
+    for doc_id, _, piece in values_of(pieces, "doc_id", "start", "ids"):
+        ids[doc_id] = ids.get(doc_id, []) + np.frombuffer(piece, "<u4").tolist()
+    return {doc_id: tokenizer.decode(row[:-1]) for doc_id, row in ids.items()}
+
+
+def test_packed_pieces_carry_the_checksums_of_the_samples_ids(spark, sample_dir):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file(queries.BYTE_BPE_FILE)), []
+    for row in table_rows(sample_dir, "documents"):
+        ids = np.array([*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 0], "<u4")
+        pieces = {start: ids[start : start + 1024] for start in range(0, len(ids), 1024)}
+        expected += [(row["doc_id"], start, len(piece), zlib.crc32(piece), len(ids)) for start, piece in pieces.items()]
+    found, filled = values_of(queries.packed_pieces(spark, sample_dir)), Counter()
+    assert [row[:5] for row in found] == sorted(expected)
+    for _, _, length, _, _, sequence, offset in sorted(found, key=lambda row: row[5:]):
+        assert offset == filled[sequence] <= 1024 - length
+        filled[sequence] += length
+
+
+def test_sentencepiece_ids_of_the_sample_decode_with_the_usual_library(spark, sample_dir):
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(queries.SENTENCEPIECE_FILE))
+    found = {row["doc_id"]: model.decode(row["ids"]) for row in rows_of(queries.sentencepiece_ids(spark, sample_dir))}
+    assert found == {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
+
+
 def test_every_stage_of_the_pipeline_shows_in_the_packed_ids(spark, tmp_path):
     rng = random.Random(1)
     clean, own = [prose(rng, 240) for _ in range(40)], [prose(rng, 120) for _ in range(2)]
@@ -40,23 +78,31 @@ def test_every_stage_of_the_pipeline_shows_in_the_packed_ids(spark, tmp_path):
     # Made up for the test: junk, an exact and a near copy, a quoted passage, a mere excerpt, and a credential.
     spoiled = [prose(rng, 200).upper(), clean[0], clean[1] + " More.", f"{passage}\n{own[0]}", passage]
     spoiled += [f"{own[1]} token=MadeUp4ThisTest99", *ODD_TEXTS]
-    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=document_rows(clean + spoiled)))
-
-    tokenizer, ids = Tokenizer.from_file(tokenizer_file(queries.BYTE_BPE_FILE)), {}
-    for doc_id, _, piece in values_of(pieces, "doc_id", "start", "ids"):
-        ids[doc_id] = ids.get(doc_id, []) + np.frombuffer(piece, "<u4").tolist()
+    rows = document_rows(clean + spoiled)
     expected = dict(enumerate(clean)) | {43: own[0], 45: f"{own[1]} token=[REDACTED]"}
-    assert {doc_id: tokenizer.decode(row[:-1]) for doc_id, row in ids.items()} == expected
+
+    # Also made up: two passwords behind the same instruction, and a tutorial's key that six sources have copied.
+    instruction, texts = f"{prose(rng, 14)} password =", [prose(rng, 200) for _ in range(3)]
+    tutorial = f"{texts[2]} token=MadeUp4EveryTutorial"
+    rows += document_rows([f"{instruction} madeupvalue{n} {texts[n]}" for n in (0, 1)], doc_id=[100, 101])
+    rows += document_rows([tutorial] * 12, doc_id=range(200, 212), source=list("abcdef" * 2))
+    expected |= {100: f"{instruction} [REDACTED] {texts[0]}", 101: f"[REDACTED] {texts[1]}", 200: tutorial}
+    assert decoded(corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows))) == expected
 
 
 @pytest.mark.parametrize(
-    "name, rows", [("quality_rules", 3), ("near_dedup", 12), ("substring_dedup", 11), ("secret_scan", 14)]
+    "name, rows",
+    [("quality_rules", 4), ("near_dedup", 13), ("substring_dedup", 12), ("secret_scan", 15), ("packing", 15)],
 )
-def test_each_stage_takes_odd_rows_and_returns_their_columns(spark, name, rows):
+def test_each_stage_takes_odd_rows_and_a_very_long_text(spark, name, rows):
     rng = random.Random(2)
-    texts = [*ODD_TEXTS, *2 * [prose(rng, 100)], prose(rng, 100)]
-    nulls, ids = [None] * len(texts), [*range(len(ODD_TEXTS)), 20, 20, None]
+    texts = [*ODD_TEXTS, *2 * [prose(rng, 100)], prose(rng, 100), prose(rng, 100_000)]
+    nulls, ids = [None] * len(texts), [*range(len(ODD_TEXTS)), 20, 20, None, 21]
     docs = documents(spark, texts, doc_id=ids, lang=nulls, source=nulls, n_chars=nulls)
     docs = materialize(with_clashes(docs, "kept", "row", "words", "spans", "secrets", "version", "n_words", "a.b"))
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
-    assert result.dtypes == docs.dtypes and len(rows_of(result)) == rows
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))
+    if name == "packing":
+        assert result.where("start = 0").count() == rows and decoded(result.where("doc_id = 21")) == {21: texts[-1]}
+    else:
+        assert result.dtypes == docs.dtypes and len(rows_of(result)) == rows
+        assert values_of(result.where("doc_id = 21"), "text") == [(texts[-1],)]

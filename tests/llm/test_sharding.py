@@ -1,10 +1,13 @@
 """Balance, movement and numbering of the weighted hash tree."""
 
+import json
+import math
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from newslake.llm.queries import shard_manifest
@@ -77,3 +80,21 @@ def test_the_manifest_describes_odd_and_very_long_texts(spark, tmp_path):
 def test_impossible_layouts_are_refused(spark, layout):
     with pytest.raises(ValueError):
         assign_shards(documents(spark, []), layout)
+
+
+def descend(key, layout):
+    def draw(path):
+        hashed = xxhash.xxh64_intdigest(json.dumps(path).encode(), xxhash.xxh64_intdigest(str(key).encode(), 42))
+        weight = sum(leaf.weight for leaf in layout if leaf[: len(path)] == path)
+        return -math.log(((hashed >> 11) + 1) / 2**53) / weight
+
+    path = ()
+    while len(path) < 3:
+        path = min({leaf[: len(path) + 1] for leaf in layout if leaf[: len(path)] == path}, key=draw)
+    return path[-1]
+
+
+def test_the_samples_shards_equal_a_descent_by_hand_and_keep_the_key_law(spark, sample_dir):
+    rows = values_of(shard_manifest(spark, sample_dir), "doc_id", "law", "shard", "grown_shard")
+    assert rows == [(key, "key", descend(key, even_layout(16)), descend(key, even_layout(17))) for key, *_ in rows]
+    assert {grown for *_, shard, grown in rows if grown != shard} == {16}
