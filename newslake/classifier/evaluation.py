@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from newslake.classifier.model import (
     DESK_PREFIX,
     SMOOTHING,
     WORD_SLOTS,
+    SectionModel,
     count_tokens,
     fit_to_counts,
     is_desk_token,
@@ -102,7 +102,7 @@ def choose_features(store: Store, results: Database, cutoff: datetime = DEFAULT_
         if not (train_count and test_count):
             return report
 
-        def trial(features: tuple[str, ...]) -> tuple[PipelineModel, float]:
+        def trial(features: tuple[str, ...]) -> tuple[SectionModel, float]:
             model = fit_to_counts(counts, features)
             correct = F.count_if(F.col("section_name") == F.col("predicted_section_name"))
             return model, predict_section(model, later).agg(correct).first()[0] / test_count

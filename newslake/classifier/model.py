@@ -2,20 +2,19 @@
 
 Naive Bayes needs nothing of the articles but how often each token occurs in each section. So training reads
 the text once, to count, and any number of models can then be fitted to those counts. Every token counts, however
-rare. A model has a weight for each section and each hashed slot in use, so no vocabulary can make it outgrow them.
+rare. The model is a table with a row for each slot and section that occur together, and articles are scored by a
+join and a sum. Only a few numbers per section come to this process.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslake.operators.cleaning import no_rows, union_batches
+from newslake.operators.keys import MAX_BROADCAST_ROWS, join_common_in_place, lookup
 from newslake.sources.database import Database
 from newslake.sources.folders import materialize
 
@@ -29,8 +28,55 @@ SMOOTHING = 0.3
 DESK_PREFIX = "desk:"
 
 # The range adds nothing to the class, but spares most characters the slow test for a Unicode letter.
-_WORDS = r"regexp_extract_all(lower(concat_ws(' ', abstract, lead_paragraph)), r'(?U)[a-z\w]+', 0)"
+WORDS_SQL = r"regexp_extract_all(lower(concat_ws(' ', abstract, lead_paragraph)), r'(?U)[a-z\w]+', 0)"
 _PREDICTION = "predicted_section_name string, probability double, probabilities map<string,double>"
+# A slot that every article has once, and whose weights are the sections' log priors.
+_PRIOR_SLOT = -1 - DESK_SLOTS
+# Scoring sums weights per label. Sections are labelled from 0, and two more labels merely count.
+_ARTICLES, _KNOWN_TOKENS = -2, -1
+
+
+@dataclass(frozen=True)
+class SectionModel:
+    """A table of ``weights``, with the ascending ``sections``, their ``articles`` and ``tokens``, and its ``slots``.
+
+    A row holds the ``occurrences`` of a ``slot`` in a ``section_name``, the ``slot_occurrences`` in all sections, and
+    the ``weight`` by which its log likelihood exceeds the section's floor. One more row per slot has no section.
+    """
+
+    weights: DataFrame
+    sections: tuple[str, ...]
+    articles: tuple[int, ...]
+    tokens: tuple[int, ...]
+    slots: int
+
+    @classmethod
+    def of(cls, weights: DataFrame) -> "SectionModel | None":
+        """The model of a written table of weights; ``None`` if it is empty."""
+        desks = F.sum(F.when(F.col("slot") < 0, F.col("occurrences")))
+        totals = weights.groupBy("section_name").agg(desks, F.sum("occurrences"), F.count("*"))
+        by_name = {name: numbers for name, *numbers in totals.collect()}
+        if not by_name:
+            return None
+        *_, slots = by_name.pop(None)
+        articles, tokens, _ = zip(*(by_name[name] for name in sorted(by_name)))
+        return cls(weights, tuple(sorted(by_name)), articles, tokens, slots)
+
+    @property
+    def settings(self) -> dict:
+        """The ``features`` and ``word_slots`` of the training, which travel in the table's schema."""
+        return self.weights.schema["slot"].metadata
+
+    @property
+    def log_priors(self) -> list[float]:
+        """Each section's smoothed log share of the articles."""
+        total = sum(self.articles) + SMOOTHING * len(self.sections)
+        return [math.log((articles + SMOOTHING) / total) for articles in self.articles]
+
+    @property
+    def log_floors(self) -> list[float]:
+        """Each section's log likelihood of a slot that only other sections have."""
+        return [math.log(SMOOTHING / (tokens + SMOOTHING * self.slots)) for tokens in self.tokens]
 
 
 def tokens_sql(features: Sequence[str] = ALL_FEATURES) -> str:
@@ -40,13 +86,13 @@ def tokens_sql(features: Sequence[str] = ALL_FEATURES) -> str:
     a model of no features at all guesses the commonest section.
     """
     desk = "coalesce(news_desk, '')" if "desk" in features else "''"
-    return f"concat({_WORDS if 'text' in features else 'array()'}, array('{DESK_PREFIX}' || {desk}))"
+    return f"concat({WORDS_SQL if 'text' in features else 'array()'}, array('{DESK_PREFIX}' || {desk}))"
 
 
 def slot_sql(word_slots: int = WORD_SLOTS) -> str:
-    """The SQL expression for the name of the slot in which the model keeps the weight of a ``token``."""
+    """The SQL expression for the slot in which the model keeps the weight of a ``token``."""
     desk, word = f"-1 - pmod(xxhash64(token), {DESK_SLOTS})", f"pmod(xxhash64(token), {word_slots})"
-    return f"string(if(startswith(token, '{DESK_PREFIX}'), {desk}, {word}))"
+    return f"if(startswith(token, '{DESK_PREFIX}'), {desk}, {word})"
 
 
 def is_desk_token() -> Column:
@@ -54,13 +100,17 @@ def is_desk_token() -> Column:
     return F.col("token").startswith(DESK_PREFIX)
 
 
+def _labelled_tokens(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull("section_name")).withColumn("token", F.explode(F.expr(tokens_sql())))
+
+
 def count_tokens(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``occurrences`` of each ``token`` per ``section_name`` and ``by``, computed once.
 
     Rows without a section name are skipped.
     """
-    tokens = rows.where(F.isnotnull("section_name")).withColumn("token", F.explode(F.expr(tokens_sql())))
-    return materialize(tokens.groupBy(*by, "section_name", "token").agg(F.count("*").alias("occurrences")))
+    tokens = _labelled_tokens(rows).groupBy(*by, "section_name", "token")
+    return materialize(tokens.agg(F.count("*").alias("occurrences")))
 
 
 def section_sizes(counts: DataFrame) -> dict[str, int]:
@@ -70,75 +120,94 @@ def section_sizes(counts: DataFrame) -> dict[str, int]:
 
 def fit_to_counts(
     counts: DataFrame, features: Sequence[str] = ALL_FEATURES, word_slots: int = WORD_SLOTS
-) -> PipelineModel | None:
-    """The model of the articles behind some rows of ``count_tokens``; ``None`` if there are none.
-
-    It learns from one mean article per section, weighted by the section's size, which gives the same sums as
-    the articles themselves. The label has a name of its own, so scoring never reads a row's section name.
-    """
-    sizes = section_sizes(counts)
-    if not sizes:
-        return None
+) -> SectionModel | None:
+    """The model of the articles behind some rows of ``count_tokens``; ``None`` if there are none."""
     if "text" not in features:
         counts = counts.where(is_desk_token())
     if "desk" not in features:
         counts = counts.withColumn("token", F.when(is_desk_token(), DESK_PREFIX).otherwise(F.col("token")))
-    counts = counts.selectExpr("section_name as _section", f"array({slot_sql(word_slots)}) as _slots", "occurrences")
-
-    all_slots = word_slots + DESK_SLOTS
-    vectorizer = CountVectorizer(inputCol="_slots", outputCol="_features", vocabSize=all_slots).fit(counts)
-    indexer = StringIndexerModel.from_labels(sorted(sizes), inputCol="_section", outputCol="_label")
-    mean_articles = (
-        vectorizer.transform(counts)
-        .withColumn("articles", F.map_from_arrays(F.lit([*sizes]), F.lit([*sizes.values()]))[F.col("_section")])
-        .groupBy("_section", "articles")
-        .agg(Summarizer.sum(F.col("_features"), F.col("occurrences") / F.col("articles")).alias("_features"))
-    )
-    bayes = NaiveBayes(
-        featuresCol="_features",
-        labelCol="_label",
-        weightCol="articles",
-        probabilityCol="_probabilities",
-        predictionCol="",
-        rawPredictionCol="",
-        smoothing=SMOOTHING,
+    total = F.sum("occurrences").alias("occurrences")
+    cells = counts.groupBy(F.expr(slot_sql(word_slots)).alias("slot"), "section_name").agg(total)
+    cell = F.struct("section_name", "occurrences", F.log1p(F.col("occurrences") / SMOOTHING).alias("weight"))
+    known = F.struct(F.lit(None).cast("string").alias("section_name"), total, F.lit(1.0).alias("weight"))
+    slots = cells.groupBy("slot").agg(
+        F.sum("occurrences").alias("slot_occurrences"), F.array_append(F.collect_list(cell), known).alias("cells")
     )
-    slots = f"transform({tokens_sql(features)}, token -> {slot_sql(word_slots)})"
-    tokenizer = SQLTransformer(statement=f"SELECT *, {slots} AS _slots FROM __THIS__")
-    return PipelineModel([tokenizer, vectorizer, indexer, bayes.fit(indexer.transform(mean_articles))])
+    slot = F.col("slot").alias("slot", metadata={"features": list(features), "word_slots": word_slots})
+    return SectionModel.of(materialize(slots.select(slot, "slot_occurrences", F.inline("cells"))))
 
 
 def train_classifier(
     rows: DataFrame, features: Sequence[str] = ALL_FEATURES, word_slots: int = WORD_SLOTS
-) -> PipelineModel | None:
+) -> SectionModel | None:
     """Learn ``section_name`` from the rows that have one; ``None`` if there are no such rows."""
-    return fit_to_counts(count_tokens(rows), features, word_slots)
+    return fit_to_counts(_labelled_tokens(rows).withColumn("occurrences", F.lit(1)), features, word_slots)
 
 
-def save_classifier(results: Database, model: PipelineModel) -> None:
+def save_classifier(results: Database, model: SectionModel) -> None:
     """Make ``model`` the saved one. The earlier model stays in use until this one is complete."""
-    results.publish(MODEL, model.save)
+    results.replace(MODEL, model.weights)
 
 
-def load_classifier(results: Database) -> PipelineModel:
+def load_classifier(results: Database) -> SectionModel:
     """The saved model."""
-    if not results.has(MODEL):
-        raise FileNotFoundError(f"no {MODEL} in {results.path}")
-    return PipelineModel.load(*results.locations(MODEL))
+    return SectionModel.of(Database(results.spark, results.path).read(MODEL))
 
 
-def predict_section(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Score a table or a stream. Null text and unseen words or desks are fine.
+def _labelled_weights(model: SectionModel) -> DataFrame:
+    """The weights by ``slot`` and ``label``, and those of ``_PRIOR_SLOT``, which has every label."""
+    label = F.coalesce(F.array_position(F.lit(list(model.sections)), F.col("section_name")) - 1, F.lit(_KNOWN_TOKENS))
+    priors = model.weights.sparkSession.range(1, numPartitions=1).select(
+        F.lit(_PRIOR_SLOT).alias("slot"),
+        F.lit(sum(model.articles)).alias("slot_occurrences"),
+        F.posexplode(F.lit([1.0, 0.0, *model.log_priors])).alias("label", "weight"),
+    )
+    learned = model.weights.select("slot", "slot_occurrences", label.alias("label"), "weight")
+    return learned.unionByName(priors.withColumn("label", F.col("label") + _ARTICLES))
+
+
+def _with_probabilities(sums: DataFrame, model: SectionModel) -> DataFrame:
+    """Turn the ``sums`` of each label into ``chances`` by section."""
+
+    def each(value: Column) -> Column:
+        return F.array_repeat(value, len(model.sections))
+
+    articles, known_tokens, raised = F.col("sums")[0], F.col("sums")[1], F.slice("sums", 3, len(model.sections))
+    scores = F.zip_with(raised, F.lit(model.log_floors), lambda total, floor: (total + known_tokens * floor) / articles)
+    return (
+        sums.withColumn("scores", scores)
+        .withColumn("odds", F.zip_with("scores", each(F.array_max("scores")), lambda score, top: F.exp(score - top)))
+        .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
+        .withColumn("chances", F.zip_with("odds", each(F.col("total")), lambda odds, total: odds / total))
+    )
+
+
+def predict_section(
+    model: SectionModel | None, rows: DataFrame, max_broadcast_weights: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Score a table, which is read more than once. Null text and unseen words or desks are fine.
 
     Adds ``probabilities`` by section, the likeliest as ``predicted_section_name``, and its ``probability``.
     Without a model the result has those columns and no rows.
+
+    Up to ``max_broadcast_weights`` weights of the commonest slots are added up where the text lies, and only rarer
+    tokens are shuffled to theirs. Rows find their sums by a 128-bit hash of their features, so equal ones score alike.
     """
     if model is None:
         return union_batches([rows.limit(0), no_rows(rows.sparkSession, _PREDICTION)])
-    _, _, indexer, _ = model.stages
-    sections = F.lit(list(indexer.labelsArray[0]))
-    scored = model.transform(rows).select(*rows.columns, vector_to_array("_probabilities").alias("_chances"))
-    best = F.array_max("_chances")
+    features = F.concat_ws(" ", "abstract", "lead_paragraph"), F.concat_ws(" ", "news_desk")
+    hashes = {f"_features_{seed}": F.xxhash64(F.lit(seed), *features) for seed in range(2)}
+    keyed, keys = rows.withColumns(hashes), list(hashes)
+
+    # A null token stands for the prior.
+    tokens = keyed.selectExpr(*keys, f"explode({tokens_sql(model.settings['features'])} || array(null)) as token")
+    slots = tokens.selectExpr(*keys, f"nvl2(token, {slot_sql(model.settings['word_slots'])}, {_PRIOR_SLOT}) as slot")
+    weighed = join_common_in_place(slots, _labelled_weights(model), "slot", "slot_occurrences", max_broadcast_weights)
+    by_label = weighed.groupBy(*keys, "label").agg(F.sum("weight").alias("weight"))
+    sums = by_label.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("label", "weight"))).weight.alias("sums"))
+
+    sections, best = F.lit(list(model.sections)), F.array_max("_chances")
+    scored = lookup(keyed, _with_probabilities(sums, model).select(*keys, F.col("chances").alias("_chances")), keys)
     return scored.select(
         *rows.columns,
         F.element_at(sections, F.array_position("_chances", best).cast("int")).alias("predicted_section_name"),

@@ -2,11 +2,10 @@
 
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslake.classifier.model import load_classifier, predict_section, save_classifier, train_classifier
+from newslake.classifier.model import SectionModel, load_classifier, predict_section, save_classifier, train_classifier
 from newslake.functions.text import is_filled
 from newslake.operators.sizing import spread
 from newslake.plans import views
@@ -66,7 +65,7 @@ def best_predicted_first(metrics: DataFrame) -> DataFrame:
     return metrics.orderBy(F.desc("correct_predictions"), "group_name")
 
 
-def retrain(results: Database, training: DataFrame) -> PipelineModel | None:
+def retrain(results: Database, training: DataFrame) -> SectionModel | None:
     """Train a model and make it the saved one. With no labelled row there is none, and nothing is saved."""
     model = train_classifier(training)
     if model:
@@ -74,16 +73,13 @@ def retrain(results: Database, training: DataFrame) -> PipelineModel | None:
     return model
 
 
-def store_predictions(results: Database, model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+def store_predictions(results: Database, model: SectionModel | None, rows: DataFrame) -> DataFrame:
     """Replace the results table with the labelled rows and the model's predictions for them."""
     return results.replace(RESULTS, unpack_predictions(predict_section(model, rows.where(F.isnotnull("section_name")))))
 
 
 def retrain_and_score(results: Database, training: DataFrame) -> DataFrame:
-    """Replace the saved model, its predictions for the training rows, and their metrics, which are returned.
-
-    Saving a model is a string of tiny jobs, so it runs beside the scoring.
-    """
+    """Replace the saved model, its predictions for the training rows, and their metrics, which are returned."""
     model = train_classifier(training)
     saving = [partial(save_classifier, results, model)] if model else []
     predictions, *_ = run_together(results.spark, [partial(store_predictions, results, model, training), *saving])

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.functions.text import all_of, any_of
-from newslake.operators.sizing import estimated_bytes
+from newslake.operators.sizing import estimated_bytes, lowest_count_within
 
+MAX_BROADCAST_ROWS = 1_000_000
 _DWARFS = 20
 _NEGLIGIBLE_BYTES = 1 << 19
 _MAX_PROBED_VALUES = 500
@@ -33,6 +34,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def join_common_in_place(
+    rows: DataFrame, table: DataFrame, key: str, frequency: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """An inner join to a narrow table of any size, whose column ``frequency`` tells how common each key is.
+
+    The table's rows for the commonest keys are counted and broadcast, at most ``max_broadcast_rows`` of them. Only
+    the ``rows`` with other keys are shuffled; those are few, and none of their keys is hot.
+    """
+    lowest = lowest_count_within(table, frequency, max_broadcast_rows)
+    common, rare = table.where(F.col(frequency) >= lowest), table.where(F.col(frequency) < lowest)
+    in_place = rows.join(F.broadcast(common), key)
+    if lowest == 1:
+        return in_place
+    return in_place.unionByName(rows.join(F.broadcast(common.select(key)), key, "left_anti").join(rare, key))
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows that share each row's key, without gathering the group in one task."""
     return lookup(rows, rows.groupBy(*keys).agg(F.count("*").alias(name)), keys)

@@ -88,6 +88,20 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def metric_values(result: DataFrame, step: str, metric: str) -> list[int]:
+    """A metric of each step with the given name in the plan of a query that has been collected."""
+
+    def below(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = [node.metrics().apply(metric).value()] if node.nodeName().startswith(step) else []
+        return own + [value for at in range(node.children().size()) for value in below(node.children().apply(at))]
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def files_under(folder: Path | str) -> set[str]:
     """All files below a folder."""
     return {str(path) for path in Path(folder).rglob("*") if path.is_file()}

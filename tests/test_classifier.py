@@ -16,10 +16,11 @@ from newslake.jobs.sequences import month_end_run
 from newslake.jobs.sequences_sql import MONTH_END_COUNTS
 from newslake.plans.reports_sql import TRAINING_ROWS
 from newslake.session import run_together
+from newslake.sources.folders import materialize
 from newslake.sources.store import Store
 from newslake.streaming.alerts import stream_predict_sections
 from newslake.streaming.alerts_sql import UNSTORED_FEED_ARTICLES
-from tests.support import assert_same_rows, frame, rows_of, sql_rows, values_of, write_tables
+from tests.support import assert_same_rows, frame, metric_values, rows_of, sql_rows, values_of, write_tables
 
 FEATURES = "section_name string, abstract string, lead_paragraph string, news_desk string"
 LABELLED_TRAINING_ROWS = f"SELECT _id, section_name, news_desk FROM ({TRAINING_ROWS}) WHERE section_name NOT NULL"
@@ -184,14 +185,14 @@ def test_feed_articles_are_scored_once_and_well(spark, sample_dir):
 @pytest.mark.parametrize("word_slots", [model.WORD_SLOTS, 100])
 def test_telling_features_carry_the_models_own_weights(spark, sample_dir, word_slots):
     trained = model.train_classifier(scoring.sectioned_articles(Store(spark, sample_dir)), word_slots=word_slots)
-    _, vectorizer, indexer, bayes = trained.stages
-    sections, slots, weights = list(indexer.labelsArray[0]), vectorizer.vocabulary, bayes.theta.toArray()
+    floors = dict(zip(trained.sections, trained.log_floors))
+    weights = {(row["section_name"], row["slot"]): row["weight"] for row in rows_of(trained.weights)}
     telling = evaluation.classifier_telling_features(spark, sample_dir, word_slots=word_slots)
     tokens = telling.selectExpr("*", f"if(feature_kind = 'desk', '{model.DESK_PREFIX}', '') || feature as token")
     rows = rows_of(tokens.selectExpr("*", f"{model.slot_sql(word_slots)} as slot"))
-    assert {row["section_name"] for row in rows} == set(sections)
+    assert {row["section_name"] for row in rows} == set(trained.sections)
     for row in rows:
-        weight = weights[sections.index(row["section_name"]), slots.index(row["slot"])]
+        weight = floors[row["section_name"]] + weights[row["section_name"], row["slot"]]
         assert row["log_likelihood"] == pytest.approx(weight)
 
 
@@ -200,11 +201,34 @@ def test_rare_words_and_desks_count_beside_a_huge_vocabulary(spark):
     large = spark.range(1200).selectExpr("'Large'", words, "null", "'Metro'")
     small = frame(spark, FEATURES, [("Small", "quoits skittles boules croquet", None, "Lawn")])
     trained = model.train_classifier(small.union(large))
-    assert sum(slot.startswith("-") for slot in trained.stages[1].vocabulary) == 2
+    assert trained.weights.where("slot < 0").select("slot").distinct().count() == 2
     scored = model.predict_section(trained, small.union(large.limit(3)))
     assert values_of(scored, "section_name", "predicted_section_name") == [("Large",) * 2] * 3 + [("Small",) * 2]
 
 
+def test_the_broadcast_limit_changes_no_probability(spark, awkward_dir):
+    articles = materialize(scoring.sectioned_articles(Store(spark, awkward_dir)))
+    trained = model.train_classifier(articles)
+    whole, *limited = (
+        dict(model.predict_section(trained, articles, limit).select("_id", "probabilities").collect())
+        for limit in (10**6, trained.weights.count() // 2, 0)
+    )
+    assert len(whole) == articles.count()
+    assert all(found[name] == pytest.approx(chances) for found in limited for name, chances in whole.items())
+
+
+def test_a_model_of_many_sections_and_words_stays_a_sparse_table(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    words = "array_join(transform(sequence(1, 1000), n -> 'w' || (id * 1000 + n)), ' ')"
+    articles = frame(spark, FEATURES, []).union(spark.range(600).selectExpr("'S' || id % 200", words, "'the'", "null"))
+    trained = model.train_classifier(articles, word_slots=1 << 30)
+    assert len(trained.sections) == 200 and trained.slots > 500_000 and trained.weights.count() < 3 * trained.slots
+
+    correct = model.predict_section(trained, articles, 10_000).where("section_name = predicted_section_name")
+    assert len(correct.collect()) == 600
+    assert 0 < max(metric_values(correct, "BroadcastExchange", "numOutputRows")) <= 10_000
+
+
 @pytest.mark.parametrize(
     "query",
     [
