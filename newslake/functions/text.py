@@ -4,6 +4,7 @@ import operator
 import unicodedata
 from collections.abc import Iterable
 from functools import cache, reduce
+from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,22 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted_name(name: str) -> str:
+    """A name of a column or table as SQL, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def distinct_names(names: Iterable[str | None]) -> list[str]:
+    """Names that can stand in one table: a blank one is ``column``, and a repeat, in any case, gets a number."""
+    taken: dict[str, str] = {}
+    for name in names:
+        stem = name or "column"
+        choices = chain([stem], (f"{stem}_{number}" for number in count(2)))
+        free = next(choice for choice in choices if choice.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())
+
+
 def is_filled(text: Column | str) -> Column:
     """True for text that is neither null nor empty; never null itself. Spaces count as text."""
     text = as_column(text)

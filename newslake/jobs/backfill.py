@@ -17,7 +17,7 @@ from newslake.operators.sizing import spread
 from newslake.plans.audits import require_integrity
 from newslake.plans.loads import added_articles
 from newslake.schemas import AUTHOR_NAMES, DOCUMENT_FIELDS, HEADLINE_FIELDS, KEYWORD_FIELDS, SECTION_NAMES
-from newslake.sources.csv_files import read_history_csv, write_history_csv
+from newslake.sources.csv_files import HeadedCsv, history_rows, read_history_csv, write_history_csv
 from newslake.sources.database import Database
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.folders import Scratch
@@ -31,10 +31,17 @@ def load_history(store: Store, rows: DataFrame) -> str | None:
     return load_documents(store, rows.withColumn("arrival", F.col("row_no")), HISTORY, decode=history_documents)
 
 
-def backfill_store(spark: SparkSession, csv_path: str, store_path: str, id_column: str = "_id") -> Store:
-    """Create the store if it is absent, load the history CSV, keyed by ``id_column``, and check the result."""
-    store = Store.create_if_absent(spark, store_path)
-    load = load_history(store, read_history_csv(spark, csv_path, id_column))
+def backfill_store(
+    spark: SparkSession, csv_path: str, store_path: str, id_column: str = "_id", quarantine: bool = False
+) -> Store:
+    """Create the store if it is absent, load the history CSV, keyed by ``id_column``, and check the result.
+
+    A damaged record fails the job, or with ``quarantine`` goes to the table ``history_rejects`` beside the store's.
+    """
+    store, csv = Store.create_if_absent(spark, store_path), HeadedCsv.read(spark, csv_path)
+    if quarantine:
+        log.info("set aside %d records of %s", store.replace("history_rejects", csv.damaged()).count(), csv_path)
+    load = load_history(store, history_rows(csv, id_column, skip_damaged=quarantine))
     require_integrity(store, [load])
     return store
 

@@ -1,92 +1,121 @@
-"""CSV inputs: the history file with its header, and the positional exports of an older system.
+"""CSV inputs: files with a header, such as the history, and the positional exports of an older system.
 
 Cells may hold line breaks, for which Spark's own reader gives a whole file to one task. Here files are read as
 plain lines, in splits of the usual size, and the lines of a record are joined again. Whether a line continues a
-record depends on all lines before it, but only through one bit: inside quotes or not. So each split is summarized
-by what it does to that bit, and a pass over the summaries tells every split how it begins.
+record depends on all lines before it, but only through one bit: inside quotes or not. So each split is counted
+both ways, and the counts tell every split how it begins. Only records that cross a split's border are shuffled.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import chain, islice
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.functions.serialized import csv_fields, from_whole_csv
-from newslake.functions.text import strip_last_character
-from newslake.operators.cleaning import conform
+from newslake.functions.text import distinct_names, strip_last_character
 from newslake.operators.sizing import spread
 from newslake.schemas import DELIVERY_TABLES
-from newslake.sources.folders import materialize
+from newslake.sources.splits import Blocks, Split, joined_text, map_splits, outline_splits, read_pieces
 
 # A quote inside a field is doubled, a backslash is plain text, and no space is trimmed.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
-_ENDS_IN_QUOTES = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_ENDS_IN_QUOTES = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
+_OPENS_QUOTES = re.compile(_ENDS_IN_QUOTES.encode())
 # For a line that begins inside quotes: whether it also ends inside some, or else ends its record properly.
-_STAYS_IN_QUOTES = rf'\A{_QUOTED_TEXT}(?:\z|",{_ENDS_IN_QUOTES})'
-_CLOSES_RECORD = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
-_SPLIT = ["file", "split"]
-
-
-def _classified_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its place, whether it ``opens`` quotes if it begins a record, and its ``ending`` if not.
-
-    The ending is true if the line closes the record, null if the record goes on and false if it cannot be part of one.
-    """
-    text = F.col("value")
-    stays = text.rlike(_STAYS_IN_QUOTES)
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        text.rlike(rf"\A{_ENDS_IN_QUOTES}").alias("opens"),
-        F.when(~stays, text.rlike(_CLOSES_RECORD)).alias("ending"),
-        text.alias("text"),
-    )
-
-
-def _with_state(steps: DataFrame, order: WindowSpec, **initial: Column) -> DataFrame:
-    """Add whether quotes are open after each step, for each named state before the first step.
-
-    A step leaves them open ``if_closed`` or ``if_open`` before it. So it sets the state, keeps it or flips it.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    flipped = F.count_if(F.col("if_closed") & ~F.col("if_open")).over(so_far) % 2 == 1
-    sets = F.when(F.col("if_closed") == F.col("if_open"), F.col("if_open") != F.col("flipped"))
-    settled = F.last(sets, ignorenulls=True).over(so_far)
-    states = {name: F.coalesce(settled, before) != F.col("flipped") for name, before in initial.items()}
-    return steps.withColumn("flipped", flipped).withColumns(states)
-
-
-def _line_states(lines: DataFrame, **initial: Column) -> DataFrame:
-    """``_with_state`` for the lines of each split. Quotes that no later line closes properly are not opened."""
-    next_ending = F.expr("lead(ending) ignore nulls over (partition by file, split order by place)")
-    if_closed = F.col("opens") & F.coalesce(next_ending, "later_ending", F.lit(False))
-    steps = lines.withColumns({"if_closed": if_closed, "if_open": F.isnull("ending")})
-    return _with_state(steps, Window.partitionBy(*_SPLIT).orderBy("place"), **initial)
-
-
-def _split_beginnings(lines: DataFrame) -> DataFrame:
-    """For every split: whether it ``begins_open``, the ``earlier_records`` of all files and the ``later_ending``."""
-    first_ending = F.min_by("ending", F.when(F.isnotnull("ending"), F.col("place"))).alias("ending")
-    later_ending = F.expr("lead(ending) ignore nulls over (partition by file order by split) as later_ending")
-    ahead = lines.groupBy(*_SPLIT).agg(first_ending).select(*_SPLIT, later_ending)
-
-    both = _line_states(lines.drop("text").join(ahead, _SPLIT), from_closed=F.lit(False), from_open=F.lit(True))
-    summaries = both.groupBy(*_SPLIT, "later_ending").agg(
-        *(F.max_by(f"from_{state}", "place").alias(f"if_{state}") for state in ("closed", "open")),
-        *(F.count_if(~F.col(f"from_{state}")).alias(f"records_if_{state}") for state in ("closed", "open")),
-    )
-    # One row per split, and every file ends outside quotes. Keyed by a column, all the windows share one shuffle.
-    in_order = Window.partitionBy("together").orderBy(*_SPLIT)
-    ended = _with_state(summaries.withColumn("together", F.isnull("file")), in_order, ends_open=F.lit(False))
-    begun = ended.withColumn("begins_open", F.lag("ends_open", default=False).over(in_order))
-    records = F.expr("if(begins_open, records_if_open, records_if_closed)")
-    counted = begun.withColumn("earlier_records", F.sum(records).over(in_order) - records)
-    first_record = F.max(F.when(F.col("split") == 0, F.col("earlier_records") + 1)).over(in_order)
-    return counted.select(*_SPLIT, "later_ending", "begins_open", "earlier_records", first_record.alias("first_record"))
+_STAYS_IN_QUOTES = re.compile(rf'{_QUOTED_TEXT}(?:",{_ENDS_IN_QUOTES})?'.encode())
+_CLOSES_RECORD = re.compile(rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?'.encode())
+
+
+def _closes(line: bytes) -> bool | None:
+    """Whether a line closes a record whose quotes are open, or cannot be part of one; ``None`` if it goes on."""
+    return None if _STAYS_IN_QUOTES.fullmatch(line) else bool(_CLOSES_RECORD.fullmatch(line))
+
+
+@dataclass
+class _Joiner:
+    """Counts the ``records`` that lines make, and has ``held`` those of one whose quotes are still open."""
+
+    records: int = 0
+    held: list[bytes] = field(default_factory=list)
+
+    def add(self, line: bytes) -> list[bytes]:
+        """The records that are complete with this line. Held lines that it cannot continue are one each."""
+        closes = _closes(line) if self.held else False
+        if closes is None:
+            done = []
+            self.held.append(line)
+        elif closes:
+            done, self.held = [b"\n".join([*self.held, line])], []
+        elif _OPENS_QUOTES.fullmatch(line):
+            done, self.held = self.held, [line]
+        else:
+            done, self.held = [*self.held, line], []
+        self.records += len(done)
+        return done
+
+
+class _Outline(NamedTuple):
+    """A split's ``lines``, whether their ``head`` would close a record from before, and their counts in both cases."""
+
+    lines: int
+    head: int
+    closes: int | None
+    records: int
+    held: int
+    records_after_head: int
+    held_after_head: int
+
+    @classmethod
+    def of(cls, _: Split, blocks: Blocks) -> "_Outline":
+        fresh, resumed, lines, head, closes = _Joiner(), _Joiner(), 0, 0, None
+        for lines, line in enumerate(chain.from_iterable(blocks), start=1):
+            fresh.add(line)
+            if closes is None:
+                head, closes = lines, _closes(line)
+            elif closes:
+                resumed.add(line)
+        verdict = None if closes is None else int(closes)
+        return cls(lines, head, verdict, fresh.records, len(fresh.held), resumed.records, len(resumed.held))
+
+
+class _Share(NamedTuple):
+    """The ``numbers`` of the records that begin in a split, and those of its ``lines`` that make ``whole`` records."""
+
+    numbers: range
+    lines: int
+    whole: range
+
+
+def _shares(lines: DataFrame) -> dict[Split, _Share]:
+    outlines = {split: _Outline(*numbers) for split, numbers in outline_splits(lines, _Outline.of).items()}
+    closed_later, closes = {}, False
+    for split, outline in reversed(outlines.items()):
+        closed_later[split] = closes
+        closes = split.start > 0 and (closes if outline.closes is None else outline.closes)
+
+    shares, number, is_open = {}, 1, False
+    for split, outline in outlines.items():
+        resumed = outline.head, outline.records_after_head, outline.held_after_head
+        head, records, held = resumed if is_open else (0, outline.records, outline.held)
+        tail = held if closed_later[split] else 0
+        numbers = range(number, number + records + (1 if tail else held))
+        shares[split] = _Share(numbers, outline.lines, range(head, outline.lines - tail))
+        number, is_open = numbers.stop, tail > 0 or (is_open and outline.closes is None)
+    return shares
+
+
+def _joined(lines: Iterator[bytes]) -> Iterator[bytes]:
+    joiner = _Joiner()
+    for line in lines:
+        yield from joiner.add(line)
+    yield from joiner.held
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -95,14 +124,29 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     The text is the record exactly as written, without its closing line feed. ``is_first`` marks each file's first
     record. A line with a quote that is never closed properly is a record of its own and swallows no others.
     """
-    lines = materialize(_classified_lines(spark, path))
-    placed = _line_states(lines.join(materialize(_split_beginnings(lines)), _SPLIT), goes_on=F.col("begins_open"))
-    in_split = Window.partitionBy(*_SPLIT).orderBy("place")
-    ended = F.count_if(~F.col("goes_on")).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = placed.withColumn("line_no", F.col("earlier_records") + ended + 1)
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"], "\n")
-    is_first = (F.col("line_no") == F.col("first_record")).alias("is_first")
-    return numbered.groupBy("line_no", is_first).agg(text.alias("line_text"))
+    lines = read_pieces(spark, path, "\n")
+    shares = _shares(lines)
+    shared = spark.sparkContext.broadcast(shares)
+
+    def whole_records(split: Split, blocks: Blocks) -> Iterator[tuple]:
+        numbers, _, whole = shared.value[split]
+        for number, text in zip(numbers, _joined(islice(chain.from_iterable(blocks), whole.start, whole.stop))):
+            yield number, split.start == 0 and number == numbers.start, text
+
+    def cut_records(split: Split, blocks: Blocks) -> Iterator[tuple]:
+        (numbers, _, whole), own = shared.value[split], chain.from_iterable(blocks)
+        if whole.start:
+            yield numbers.start - 1, False, b"\n".join(islice(own, whole.start)), split.start
+        if tail := list(islice(own, len(whole), None)):
+            yield numbers[-1], split.start == 0 and len(numbers) == 1, b"\n".join(tail), split.start
+
+    schema = "line_no long, is_first boolean, line_text binary"
+    records = map_splits(lines, whole_records, schema).withColumn("line_text", F.col("line_text").cast("string"))
+    if starts := {split.start for split, share in shares.items() if len(share.whole) < share.lines}:
+        cut = lines.where(f"start in ({', '.join(map(str, starts))})")
+        parts = map_splits(cut, cut_records, f"{schema}, start long").groupBy("line_no", "is_first")
+        records = records.union(parts.agg(joined_text("start", "line_text", "\n")))
+    return records
 
 
 def _without_return(line: str) -> Column:
@@ -110,26 +154,73 @@ def _without_return(line: str) -> Column:
     return F.when(F.col(line).endswith("\r"), strip_last_character(line)).otherwise(F.col(line))
 
 
-def read_history_csv(spark: SparkSession, path: str, id_column: str = "_id") -> DataFrame:
-    """The history CSV as text cells, picked by the names in its header. Empty and missing cells are null.
-
-    ``row_no`` is the files' own column of that name or, if they have none, rises in file order from 1. A damaged
-    record, or a file with another header, fails the read rather than lose an article.
+@dataclass(frozen=True)
+class HeadedCsv:
+    """CSV files that each begin with the same ``header``, and all their ``records`` with their ``cells``."""
+
+    path: str
+    header: list[str | None]
+    records: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "HeadedCsv":
+        """The files of a path. Without a record the header is empty."""
+        # Filters cannot be pushed below a generator, where each would parse the line again.
+        cells = F.explode(F.array(csv_fields(_without_return("line_text")))).alias("cells")
+        records = read_records(spark, path).select("*", cells)
+        [header] = records.where("is_first").select("cells").first() or [[]]
+        if header is None:
+            raise ValueError(f"the header of {path} is damaged")
+        return cls(path, header, records)
+
+    @property
+    def columns(self) -> dict[str, Column]:
+        """Each cell of a record by its name in the header. Blank and repeated names are made distinct."""
+        return {name: F.get("cells", place) for place, name in enumerate(distinct_names(self.header))}
+
+    def damaged(self) -> DataFrame:
+        """The ``line_no`` and ``line_text`` of the records that are not CSV, or have more cells than the header."""
+        return self.records.where(~self._fits()).select("line_no", "line_text")
+
+    def rows(self, skip_damaged: bool = False) -> DataFrame:
+        """The records but for the headers. Another header fails the read, and so does damage unless it is skipped."""
+        is_first = F.col("is_first")
+        is_header = F.col("cells") == F.lit(self.header).cast("array<string>")
+        fault = F.raise_error(F.format_string("record %d of %s does not fit the header", "line_no", F.lit(self.path)))
+        expected = F.when(is_first, is_header).otherwise(self._fits() | skip_damaged)
+        return self.records.where(F.when(expected, ~is_first & self._fits()).otherwise(fault))
+
+    def table(self) -> DataFrame:
+        """All records with a text column for every name in the header. Empty and missing cells are null."""
+        return self.rows().select(*(cell.alias(name) for name, cell in self.columns.items()))
+
+    def _fits(self) -> Column:
+        return F.coalesce(F.array_size("cells") <= len(self.header), F.lit(False))
+
+
+def history_rows(
+    csv: HeadedCsv, id_column: str = "_id", keep_undeclared: bool = False, skip_damaged: bool = False
+) -> DataFrame:
+    """The history's declared columns as text cells, picked by name, and then any others if they are to be kept.
+
+    ``row_no`` is the files' own column of that name or, if they have none, rises in file order from 1.
     """
-    first_line = spark.read.text(path, lineSep="\n").select(csv_fields(_without_return("value"))).first()
-    header = first_line[0] if first_line else [id_column]
-    if id_column not in (header or []):
-        raise ValueError(f"the header of {path} has no column {id_column}")
-    parsed = F.explode(F.array(csv_fields(_without_return("line_text")))).alias("cells")
-    is_header = F.col("cells") == F.lit(header).cast("array<string>")
-    sound = F.when(F.col("is_first"), is_header).otherwise(F.array_size("cells") <= len(header))
-    fault = F.raise_error(F.format_string("record %d of %s does not fit the header", "line_no", F.lit(path)))
-    records = read_records(spark, path).select("*", parsed).where(F.when(sound, ~F.col("is_first")).otherwise(fault))
-
-    cells = {"row_no": F.col("line_no") - 1} | {name: F.get("cells", place) for place, name in enumerate(header)}
+    cells = {"row_no": F.col("line_no") - 1} | csv.columns
+    if csv.header and id_column not in cells:
+        raise ValueError(f"the header of {csv.path} has no column {id_column}")
+    declared = {"_id": cells.pop(id_column, F.lit(None))}
     schema = DELIVERY_TABLES["archive_rows"]
-    wanted = {name: cells[name] for name in schema.names if name in cells} | {"_id": cells[id_column]}
-    return conform(records.withColumns(wanted), schema)
+    declared |= {name: cells.pop(name, F.lit(None)) for name in schema.names if name != "_id"}
+    others = cells if keep_undeclared else {}
+    columns = [*(declared[column.name].cast(column.dataType) for column in schema), *others.values()]
+    return csv.rows(skip_damaged).select(*columns).toDF(*distinct_names([*schema.names, *others]))
+
+
+def read_history_csv(
+    spark: SparkSession, path: str, id_column: str = "_id", keep_undeclared: bool = False
+) -> DataFrame:
+    """``history_rows`` of a path. A damaged record fails the read rather than lose an article."""
+    return history_rows(HeadedCsv.read(spark, path), id_column, keep_undeclared)
 
 
 def write_history_csv(rows: DataFrame, path: str) -> None:

@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_HIDDEN = ("_", ".")
 _MADE_IN_BLOCK: ContextVar[list["Scratch"]] = ContextVar("made_in_block")
 
 
@@ -28,7 +29,31 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
+def file_sizes(spark: SparkSession, folders: Iterable[str]) -> dict[str, int]:
+    """The size in bytes of each visible file directly inside the folders, by its path."""
+    located = (_locate(spark, folder) for folder in folders)
+    files = (status for system, location in located for status in system.listStatus(location) if status.isFile())
+    visible = (status for status in files if not status.getPath().getName().startswith(_HIDDEN))
+    return {status.getPath().toString(): status.getLen() for status in visible}
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small, new text file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; ``None`` if it is missing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -9,12 +9,14 @@ from itertools import groupby
 
 import pytest
 
+from newslake.jobs.backfill import backfill_store
 from newslake.jobs.exports import Exports, import_articles, import_keywords
 from newslake.sources.archive import Month, land_archive, landed_months, read_archive_month
 from newslake.sources.csv_files import read_history_csv, read_records, write_history_csv
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.feed import feed_documents, land_in_waves
-from tests.support import assert_same_rows, frame, rows_of, values_of
+from newslake.sources.folders import shared_folder
+from tests.support import assert_same_rows, files_under, frame, metric_values, rows_of, values_of
 
 
 def response(*ids: str, **layout) -> str:
@@ -114,6 +116,27 @@ def test_records_are_the_same_however_the_files_are_split(spark, configure, tmp_
     assert found == [(number, *row) for number, row in enumerate(expected, start=1)]
 
 
+def test_only_records_that_cross_a_split_are_shuffled_and_no_text_is_saved(spark, configure, tmp_path):
+    (tmp_path / "1.csv").write_text("".join(f'{n},"a longer cell\nof two lines"\nplain\n' for n in range(3000)))
+    configure({"spark.sql.files.maxPartitionBytes": "10000"})
+    saved = files_under(shared_folder(spark).removeprefix("file:"))
+    records = read_records(spark, str(tmp_path))
+    assert len(records.collect()) == 6000 and files_under(shared_folder(spark).removeprefix("file:")) == saved
+    assert 0 < sum(metric_values(records, "Exchange", "shuffleRecordsWritten")) <= 24
+
+
+def test_undeclared_history_columns_can_be_kept_and_damaged_records_set_aside(spark, tmp_path):
+    path = tmp_path / "history.csv"
+    path.write_text("_id,multimedia,abstract,Abstract\na,[],one,other\n")
+    kept = read_history_csv(spark, str(path), keep_undeclared=True)
+    assert values_of(kept, "_id", "abstract", *kept.columns[-2:]) == [("a", "one", "[]", "other")]
+
+    path.write_text('_id,abstract\na,one\nb,"never closed\nc,too,many\nd,four\n')
+    store = backfill_store(spark, str(path), str(tmp_path / "store"), quarantine=True)
+    assert values_of(store.read("articles"), "_id") == [("a",), ("d",)]
+    assert values_of(store.read("history_rejects")) == [(3, 'b,"never closed'), (4, "c,too,many")]
+
+
 def test_a_history_file_keeps_its_line_ends_inside_cells_and_fails_on_damage(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(b'_id,abstract,snippet\r\na,"one\r\ntwo",x\r\nb,short\r\n')
     cells = values_of(read_history_csv(spark, str(tmp_path)), "_id", "abstract", "snippet")
