@@ -3,15 +3,19 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from newslake.operators.cleaning import no_rows
+from newslake.operators.cleaning import no_rows, union_batches
+from newslake.operators.keys import lookup
 from newslake.schemas import DOCUMENT, LONG, response_of
-from newslake.sources.folders import exists, list_names
+from newslake.sources.folders import exists, file_sizes, list_names
+from newslake.sources.responses import read_responses
 
 _NUMBERED_DOCUMENT = StructType([StructField("doc_seq", LONG), *DOCUMENT.fields])
+# Parsed as one value, a response takes several times its size in memory.
+_MAX_RESPONSE_BYTES = 16 << 20
 
 
 class Month(NamedTuple):
@@ -47,24 +51,32 @@ def landed_months(spark: SparkSession, landing: str) -> dict[Month, str]:
     return dict(sorted(folders))
 
 
+def _month_of(path: str, prefix: str = "") -> list[Column]:
+    return [F.regexp_extract(path, rf".*/{part}=(\d+)/", 1).cast("int").alias(prefix + part) for part in Month._fields]
+
+
 def _read_responses(spark: SparkSession, folders: list[str], multi_line: bool) -> DataFrame:
-    responses = spark.read.json(folders, response_of(_NUMBERED_DOCUMENT), multiLine=multi_line, mode="FAILFAST")
-    path = F.col("_metadata.file_path")
-    month = (F.regexp_extract(path, rf".*/{part}=(\d+)/", 1).cast("int").alias(part) for part in Month._fields)
-    line = F.monotonically_increasing_id().alias("line")
-    place = F.struct(*month, "_metadata.file_name", "_metadata.file_block_start", line)
-    return (
-        responses.select(place.alias("place"), "response")
-        .select("place", F.posexplode("response.docs").alias("position", "doc"))
-        .selectExpr("struct(doc.doc_seq, if(doc.doc_seq is null, place, null) as place, position) as arrival", "doc.*")
-    )
+    """Files that are each small enough for one task are left to Spark's own reader, which needs a single pass."""
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if max(file_sizes(spark, folders).values(), default=0) > min(task_bytes, _MAX_RESPONSE_BYTES):
+        place = F.struct(*_month_of("file"), "file", "response").alias("place")
+        entries = read_responses(spark, folders, _NUMBERED_DOCUMENT).select(place, "position", "doc")
+    else:
+        responses = spark.read.json(folders, response_of(_NUMBERED_DOCUMENT), multiLine=multi_line, mode="FAILFAST")
+        line = F.monotonically_increasing_id().alias("line")
+        place = F.struct(*_month_of("_metadata.file_path"), "_metadata.file_name", "_metadata.file_block_start", line)
+        placed = responses.select(place.alias("place"), "response")
+        entries = placed.select("place", F.posexplode("response.docs").alias("position", "doc"))
+    arrival = "struct(doc.doc_seq, if(doc.doc_seq is null, place, null) as place, position) as arrival"
+    return entries.selectExpr(arrival, "doc.*")
 
 
 def read_archive_month(spark: SparkSession, landing: str, month: Month, multi_line: bool = False) -> DataFrame:
     """The documents of one month, which must have landed. No other month's files are listed or read.
 
-    A file holds one response per line, or with ``multi_line`` a single one in any layout. ``arrival``
-    orders the documents by their ``doc_seq`` or, where they carry none, by file name and place in the file.
+    A file holds one response per line, or with ``multi_line`` a single one in any layout; a large one is read by
+    many tasks. ``arrival`` orders the documents by their ``doc_seq`` or, where they carry none, by file name and
+    place in the file.
     """
     folder = landed_months(spark, landing).get(month)
     if folder is None:
@@ -80,6 +92,48 @@ def read_archive(spark: SparkSession, landing: str, multi_line: bool = False) ->
     return _read_responses(spark, folders, multi_line)
 
 
+def read_whole_months(spark: SparkSession, landing: str) -> DataFrame:
+    """The documents of all landed months with their ``archive_year``, ``archive_month`` and ``position``, from 1.
+
+    Each month must be a single response, which no task has to hold.
+    """
+    folders = list(landed_months(spark, landing).values())
+    if not folders:
+        place = StructType.fromDDL("archive_year int, archive_month int, position long")
+        return no_rows(spark, StructType(place.fields + DOCUMENT.fields))
+    for folder in folders:
+        if len(list_names(spark, folder)) > 1:
+            raise ValueError(f"{folder} holds more than one response")
+    repeated = F.raise_error(F.format_string("%s holds more than one response", "file"))
+    position = F.when(F.col("response") == 1, F.col("position")).otherwise(repeated).alias("position")
+    return read_responses(spark, folders, DOCUMENT).select(*_month_of("file", "archive_"), position, "doc.*")
+
+
+def land_whole_months(documents: DataFrame, landing: str) -> None:
+    """Write recorded archive documents back out as the archive sends them: a month is one response on one line.
+
+    The documents stream into the file one by one, so the response is never held whole.
+    """
+    fields = documents.drop("doc_seq", "archive_year", "archive_month").columns
+    texts = documents.select("archive_year", "archive_month", "doc_seq", F.to_json(F.struct(*fields)))
+    texts = texts.toDF(*Month._fields, "doc_seq", "json")
+    months = texts.groupBy(*Month._fields).agg(F.min("doc_seq").alias("first"))
+    listed = F.concat(F.when(F.col("doc_seq") > F.col("first"), ",").otherwise(""), "json")
+    parts = [
+        months.withColumn("text", F.lit('{"response": {"docs": [')),
+        lookup(texts, months, Month._fields).withColumn("text", listed),
+        months.withColumn("text", F.lit("]}}")),
+    ]
+    (
+        union_batches(rows.withColumn("part", F.lit(part)) for part, rows in enumerate(parts))
+        .repartition(*Month._fields)
+        .sortWithinPartitions(*Month._fields, "part", "doc_seq")
+        .select(*Month._fields, "text")
+        .write.partitionBy(*Month._fields)
+        .text(landing, lineSep=" ")
+    )
+
+
 def land_archive(documents: DataFrame, landing: str, page_size: int = 100) -> None:
     """Write recorded archive documents back out as responses of up to ``page_size`` documents each."""
     (
