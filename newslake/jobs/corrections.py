@@ -12,6 +12,7 @@ from newslake.plans.audits import REVISABLE_FIELDS
 from newslake.schemas import AUTHOR_NAMES
 from newslake.sources.archive import read_archive
 from newslake.sources.folders import Scratch, materialize
+from newslake.sources.months import MONTH, MonthTable
 from newslake.sources.store import Store
 
 
@@ -19,18 +20,20 @@ def correct_articles(store: Store, landing: str, multi_line: bool = False) -> Da
     """Overwrite the revisable fields of each stored article with those of its latest edition in the archive.
 
     A delivered null overwrites too. Returns the ``_id`` of each article that changed, its number of
-    ``changed_fields`` and the edition's ``doc_seq``. If there are none, the table is not rewritten.
+    ``changed_fields`` and the edition's ``doc_seq``. Only their publication months are rewritten, along with any
+    loads that have yet to be divided by month. If there are none, nothing is.
     """
     store.recover()
-    articles = store.read("articles")
+    articles = MonthTable(store)
     edition = F.max_by(F.struct("doc_seq", *REVISABLE_FIELDS), "arrival").alias("edition")
-    latest = read_archive(store.spark, landing, multi_line).groupBy("_id").agg(edition)
+    latest = materialize(read_archive(store.spark, landing, multi_line).groupBy("_id").agg(edition))
     differences = sum((~F.equal_null(name, f"edition.{name}")).cast("int") for name in REVISABLE_FIELDS)
-    compared = articles.join(latest, "_id").select("_id", "edition", differences.alias("changed_fields"))
-    changes = materialize(compared.where("changed_fields > 0"))
-    if not changes.isEmpty():
+    compared = articles.read(articles.months_holding(latest)).join(latest, "_id")
+    changes = compared.select("_id", MONTH, "edition", differences.alias("changed_fields")).where("changed_fields > 0")
+    changes = materialize(changes)
+    if months := [month for [month] in changes.select(MONTH).distinct().collect()]:
         revised = {name: F.expr(f"if(edition is null, {name}, edition.{name})") for name in REVISABLE_FIELDS}
-        store.replace("articles", articles.join(changes, "_id", "left").withColumns(revised))
+        articles.revise(months, lambda rows: rows.join(changes, "_id", "left").withColumns(revised))
     return changes.select("_id", "changed_fields", "edition.doc_seq")
 
 

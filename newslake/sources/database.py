@@ -1,21 +1,37 @@
 """A namespace of Parquet tables in one folder."""
 
+import hashlib
+import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from newslake.sources.folders import Scratch, exists, list_names, move_folder
+from newslake.operators.cleaning import no_rows
+from newslake.sources.folders import Scratch, exists, list_names, move_folder, read_note, write_note
 
 log = logging.getLogger(__name__)
 
+_KEPT_FOLDERS = "_kept_folders.json"
+
 
 def sequence_label(number: int) -> str:
     """A folder name that sorts in the order of its number."""
     return f"{number:08d}"
 
 
+def mark_of(folders: Sequence[str]) -> str:
+    """A short name for a table's state. Written folders never change, so their paths stand for their rows."""
+    return f"{len(folders)}.{hashlib.sha256(json.dumps(folders).encode()).hexdigest()[:24]}"
+
+
+def added_since(folders: list[str], mark: str) -> list[str] | None:
+    """The folders that a table has gained since an earlier ``mark_of``; ``None`` if it has also lost some."""
+    covered = int(mark.partition(".")[0])
+    return folders[covered:] if mark_of(folders[:covered]) == mark else None
+
+
 class Database:
     """Named tables, each kept as ``<path>/<table>/<version>/<batch>/*.parquet``.
 
@@ -46,19 +62,32 @@ class Database:
     def locations(self, table: str) -> list[str]:
         """The paths that hold the table's current rows."""
         version = self._version(table)
-        written = list(self._batch_folders(table, version).values())
+        written = self._contents(self._batch_folders(table, version))
         return written if version else self._initial_locations(table) + written
 
     def superseded(self, table: str) -> list[str]:
-        """The folders of earlier versions. Nothing here removes them; that is left to a retention policy."""
-        return [self._version_folder(table, version) for version in self._versions(table)[:-1]]
+        """The folders that only earlier versions use. Nothing here removes them; that is left to a retention policy."""
+        current = self.locations(table)
+
+        def unused(folder: str) -> list[str]:
+            if any(location.startswith(f"{folder}/") for location in current):
+                return [found for name in list_names(self.spark, folder) for found in unused(f"{folder}/{name}")]
+            return [] if folder in current else [folder]
+
+        return [found for old in self._versions(table)[:-1] for found in unused(self._version_folder(table, old))]
 
     def read(self, table: str, batches: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or only the given batches of it. Later writes do not change the result."""
         if batches is None:
             return self._scan(table, self.locations(table))
         folders = self._batch_folders(table, self._version(table))
-        return self._scan(table, [folder for batch, folder in folders.items() if batch in batches])
+        return self._scan(table, self._contents({batch: folders[batch] for batch in folders if batch in batches}))
+
+    def read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's ``locations``, or in none."""
+        if folders:
+            return self._scan(table, folders)
+        return no_rows(self.spark, self._schemas[table]) if table in self._schemas else self.read(table).limit(0)
 
     def create_views(self, tables: Iterable[str]) -> None:
         """Let SQL in this session read the tables, as they are now, by their names."""
@@ -95,6 +124,24 @@ class Database:
         self.publish(table, lambda folder: self._write(table, rows, folder, partition_by), batch)
         return self.read(table)
 
+    def replace_folders(self, table: str, folders: Iterable[str], rows: DataFrame, partition_by: str) -> None:
+        """Replace the rows in some of the table's ``locations``, with a new one for each value of ``partition_by``.
+
+        The new version lists the other locations instead of copying them. The partition column is not stored.
+        """
+        replaced = set(folders)
+        kept = [folder for folder in self.locations(table) if folder not in replaced]
+        listed = [(folder.startswith(f"{self.path}/"), folder.removeprefix(f"{self.path}/")) for folder in kept]
+
+        def write(batch_folder: str) -> None:
+            self._write(table, rows, batch_folder, [partition_by])
+            self._schemas[table] = StructType([field for field in self._schemas[table] if field.name != partition_by])
+            if not kept and not list_names(self.spark, batch_folder):
+                self._write(table, no_rows(self.spark, self._schemas[table]), f"{batch_folder}/empty")
+            write_note(self.spark, f"{batch_folder}/{_KEPT_FOLDERS}", json.dumps(listed))
+
+        self.publish(table, write, sequence_label(0))
+
     def publish(self, name: str, write: Callable[[str], None], batch: str | None = None) -> None:
         """Make whatever ``write`` puts into the folder it is given, a model for one, the next version."""
         with self._pending() as pending:
@@ -115,6 +162,17 @@ class Database:
         folder = self._version_folder(table, version)
         return {batch: f"{folder}/{batch}" for batch in list_names(self.spark, folder)}
 
+    def _contents(self, batch_folders: dict[str, str]) -> list[str]:
+        """A batch is one folder, unless ``replace_folders`` has made it."""
+        contents = []
+        for batch, folder in batch_folders.items():
+            if batch == sequence_label(0) and (note := read_note(self.spark, f"{folder}/{_KEPT_FOLDERS}")):
+                contents += [f"{self.path}/{path}" if is_own else path for is_own, path in json.loads(note)]
+                contents += [f"{folder}/{name}" for name in list_names(self.spark, folder)]
+            else:
+                contents.append(folder)
+        return contents
+
     def _initial_locations(self, table: str) -> list[str]:
         delivered = f"{self.path}/{table}.parquet"
         return [delivered] if exists(self.spark, delivered) else []

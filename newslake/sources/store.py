@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newslake.operators.cleaning import conform, no_rows
 from newslake.schemas import LOOKUP_COLUMNS, STORE_TABLES
@@ -14,13 +15,13 @@ from newslake.sources.database import Database, sequence_label
 from newslake.sources.folders import Scratch, exists, list_names, make_folder, move_folder
 
 
-def _write_declared(table: str, rows: DataFrame, folder: str) -> None:
+def _write_declared(table: str, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows of one of the eight tables, with a Bloom filter on the column by which loads look them up."""
-    writer = conform(rows, STORE_TABLES[table]).write
+    writer = conform(rows, StructType([*STORE_TABLES[table], *(rows.schema[name] for name in partition_by)])).write
     if column := LOOKUP_COLUMNS.get(table):
         settings = {f"enabled#{column}": True, f"fpp#{column}": 0.0001, "adaptive.enabled": True}
         writer = writer.options(**{f"parquet.bloom.filter.{name}": value for name, value in settings.items()})
-    writer.parquet(folder)
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
 
 
 @dataclass(frozen=True)
@@ -137,7 +138,7 @@ class Store(Database):
 
     def _write(self, table: str, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         if table in STORE_TABLES:
-            _write_declared(table, rows, folder)
+            _write_declared(table, rows, folder, partition_by)
         else:
             super()._write(table, rows, folder, partition_by)
 
