@@ -1,4 +1,7 @@
-"""The nine editorial reports, as functions of a store. ``newslake.jobs.refresh`` writes them as tables."""
+"""The nine editorial reports, as functions of a store. ``newslake.jobs.refresh`` writes them as tables.
+
+They take a published ``Namespace`` just as well. Joins by article come first, since its buckets spare those a shuffle.
+"""
 
 from collections.abc import Callable
 
@@ -80,10 +83,11 @@ def region_mentions(store: Store, normal_form: Callable[[Column], Column] = lamb
 def section_terms(store: Store) -> DataFrame:
     """The distinct pairs of ``section_name`` and ``keyword_value``: ``section_keywords`` in long form."""
     return (
-        views.named_facts(store)
-        .select("article_id", "section_name")
+        store.read("article_facts")
+        .select("article_id", "section_id")
         .distinct()
         .join(store.read("article_keywords"), "article_id")
+        .join(store.read("sections"), "section_id")
         .select("section_name", "keyword_id")
         .distinct()
         .join(store.read("keywords"), "keyword_id")
@@ -113,11 +117,12 @@ def top_author_per_desk(store: Store) -> DataFrame:
 
     Repeated facts and links multiply. The facts are counted before the join, so that product is never built.
     """
-    facts = views.named_facts(store).where(F.isnotnull("news_desk"))
     counts = (
-        facts.groupBy(F.col("article_id").alias("articleid"), "news_desk")
+        store.read("article_facts")
+        .groupBy(F.col("article_id").alias("articleid"), "section_id")
         .agg(F.count("*").alias("num_articles"))
         .join(store.read("article_authors"), "articleid")
+        .join(store.read("sections").where(F.isnotnull("news_desk")), "section_id")
         .groupBy("news_desk", "authorid")
         .agg(F.sum("num_articles").alias("num_articles"))
         .join(store.read("authors"), "authorid")
