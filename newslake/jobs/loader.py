@@ -17,6 +17,7 @@ from newslake.operators.numbering import assign_sequential_ids
 from newslake.schemas import AUTHOR_NAMES, HEADLINE_FIELDS, KEYWORD_FIELDS, SECTION_NAMES, TERM
 from newslake.session import run_together
 from newslake.sources.folders import Scratch
+from newslake.sources.key_tables import store_keys
 from newslake.sources.store import PendingLoad, Store
 
 log = logging.getLogger(__name__)
@@ -82,7 +83,8 @@ def add_articles(load: Load) -> None:
 def add_authors(load: Load) -> None:
     """The names that the store lacks, and one link per article and author."""
     persons = load.route.credited_persons(load.documents)
-    authors = resolve_authors(persons, load.store.read("authors"), load.pending.label, load.scratch)
+    stored = store_keys(load.store, "authors").candidates(persons)
+    authors = resolve_authors(persons, stored, load.pending.label, load.scratch)
     credits = persons.groupBy(F.col("_id").alias("articleid"), *AUTHOR_NAMES).agg(load.route.ranking().alias("ranking"))
     load.add(authors=authors.where("is_new"), article_authors=lookup(credits, authors, AUTHOR_NAMES))
 
@@ -100,7 +102,8 @@ def add_keyword_uses(load: Load, uses: DataFrame) -> None:
     if key is None:
         keywords = links = assign_sequential_ids(uses, "keyword_id", ["arrival"], load.scratch, after)
     else:
-        stored = load.route.with_defaults(probe(load.store.read("keywords"), uses, "keyword_value"), text)
+        candidates = store_keys(load.store, "keywords").candidates(uses)
+        stored = load.route.with_defaults(probe(candidates, uses, "keyword_value"), text)
         described = uses.select("arrival", *dict.fromkeys((*key, "major")))
         resolved = resolve_numbered(described, stored, key, "keyword_id", after, load.scratch)
         keywords = resolved.where("is_new")
@@ -151,7 +154,8 @@ def load_documents(
     """
     label = store.next_load()
     with Scratch(store.spark) as scratch:
-        new = scratch.save(decode(new_rows_only(first_editions(documents, "arrival"), store.read("articles"), "_id")))
+        stored = store_keys(store, "articles").candidates(documents)
+        new = scratch.save(decode(new_rows_only(first_editions(documents, "arrival"), stored, "_id")))
         if new.isEmpty():
             log.info("no article is new to %s", store.path)
             return None

@@ -2,13 +2,12 @@
 
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from newslake.classifier.model import load_classifier, predict_section
+from newslake.classifier.model import SectionModel, load_classifier, predict_section
 from newslake.classifier.scoring import retrain, sectioned_articles
 from newslake.functions.dates import iso_instant, utc_month
 from newslake.operators.cleaning import conform, no_rows, union_batches
@@ -17,6 +16,7 @@ from newslake.operators.keys import new_rows_only
 from newslake.sources.database import Database
 from newslake.sources.feed import feed_documents, read_page_stream
 from newslake.sources.folders import materialize
+from newslake.sources.key_tables import KeyTable
 from newslake.sources.store import Store
 from newslake.streaming.batches import new_articles, replay_feed, start_appending, start_table
 
@@ -44,7 +44,7 @@ def start_late_articles(results: Database, landing: str, checkpoint: str, hours:
 
 
 def start_predictions(
-    model: PipelineModel, store: Store, results: Database, landing: str, checkpoint: str
+    model: SectionModel, store: Store, results: Database, landing: str, checkpoint: str
 ) -> StreamingQuery:
     """Append to ``feed_predictions`` the likeliest section of each feed article that the store lacks.
 
@@ -54,10 +54,13 @@ def start_predictions(
     table, fields = "feed_predictions", ["_id", "abstract", "lead_paragraph", "news_desk", "section_name"]
 
     def write(pages: DataFrame, label: str, is_first: bool) -> None:
-        known = [store.read("articles")] if is_first else [store.read("articles"), results.read(table)]
+        known = [KeyTable(store, "articles")]
+        if not is_first:
+            known.append(KeyTable(results, table))
+            known[-1].refresh()
         firsts = materialize(first_editions(feed_documents(pages, fields), "arrival"))
-        new = new_rows_only(firsts, union_batches(rows.select("_id") for rows in known), "_id")
-        scored = conform(predict_section(model, new), StructType.fromDDL(_PREDICTION))
+        new = new_rows_only(firsts, union_batches(keys.candidates(firsts) for keys in known), "_id")
+        scored = conform(predict_section(model, materialize(new)), StructType.fromDDL(_PREDICTION))
         (results.replace if is_first else results.append)(table, scored, label)
 
     return start_table(read_page_stream(results.spark, landing), results, table, checkpoint, write)

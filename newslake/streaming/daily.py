@@ -9,14 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from newslake.functions.dates import iso_instant
 from newslake.jobs.loader import DAILY, load_documents
 from newslake.plans.loads import added_articles
-from newslake.schemas import SECTION_NAMES
+from newslake.schemas import LOOKUP_COLUMNS, SECTION_NAMES
 from newslake.sources.feed import feed_documents, read_page_stream
+from newslake.sources.key_tables import store_keys
 from newslake.sources.store import Store
 from newslake.streaming.batches import replay_feed, start_batches
 
 
 def load_pages(store: Store, pages: DataFrame) -> str | None:
     """Load feed pages with the daily keys, stamping the added rows with the time. Failed polls are skipped."""
+    store.recover()
+    for table in LOOKUP_COLUMNS:
+        store_keys(store, table).refresh()
     documents = feed_documents(pages).withColumn("pub_date", iso_instant("pub_date"))
     return load_documents(store, documents, DAILY, loaded_at=datetime.now(UTC))
 

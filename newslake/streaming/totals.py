@@ -19,6 +19,7 @@ from newslake.schemas import AUTHOR_NAMES, TERM
 from newslake.sources.database import Database
 from newslake.sources.feed import page_documents, read_page_stream
 from newslake.sources.folders import Scratch, materialize
+from newslake.sources.key_tables import KeyTable
 from newslake.sources.store import Store
 from newslake.streaming.batches import first_arrivals, new_articles, replay_feed, start_table
 
@@ -76,7 +77,9 @@ def start_articles_by_month(store: Store, results: Database, landing: str, check
         return tallied(counted, "pub_date", "stored_articles")
 
     def uncounted(batch: DataFrame) -> DataFrame:
-        fed = new_rows_only(materialize(batch), results.read("counted_articles"), "_id")
+        batch, counted = materialize(batch), KeyTable(results, "counted_articles")
+        counted.refresh()
+        fed = new_rows_only(batch, counted.candidates(batch), "_id")
         return tallied(fed, iso_instant("pub_date"), "fed_articles")
 
     return _start_totals(
