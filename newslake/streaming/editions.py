@@ -1,84 +1,99 @@
 """A dated history of every edition of each feed article.
 
-The history is kept as a log to which a batch appends only the editions that it opens, closes or delivers again.
-``read_editions`` merges an edition's rows, so no batch rewrites what came before it.
+Each article's current edition is keyed state of the stream. A batch appends to a log only the editions that it
+opens, closes or delivers again, and never reads that log. ``read_editions`` merges an edition's rows.
 """
 
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
 from functools import partial
+from itertools import chain, repeat
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from newslake.functions.text import is_filled
-from newslake.operators.cleaning import union_batches
-from newslake.operators.keys import lookup
+from newslake.schemas import INT, record
 from newslake.sources.database import Database
 from newslake.sources.feed import feed_documents, read_page_stream
-from newslake.sources.folders import materialize
-from newslake.streaming.batches import replay_feed, start_table
+from newslake.streaming.batches import replay_feed, start_appending
 
 LOG = "article_editions"
 _OWN_FIELDS = ("abstract", "lead_paragraph", "word_count", "type_of_material", "section_name")
 CONTENT = (*_OWN_FIELDS, "main")
-_POLLS_PER_STRETCH = 64
-
-
-def _merge_repeats(deliveries: DataFrame, *group: str) -> DataFrame:
-    """One row for each ``run``, counted from 1, of equal content among a group's deliveries in order of arrival."""
-    in_order, content = Window.partitionBy(*group).orderBy("arrival"), F.struct(*CONTENT)
-    compared = deliveries.withColumn("changed", ~content.eqNullSafe(F.lag(content).over(in_order)))
-    runs = compared.withColumn("run", F.count_if("changed").over(in_order)).groupBy(*group, "run", *CONTENT)
-    opening = F.min(F.struct("arrival", "valid_from"))
-    return runs.agg(
-        opening["arrival"].alias("arrival"),
-        opening["valid_from"].alias("valid_from"),
-        F.sum("num_deliveries").alias("num_deliveries"),
-    )
-
-
-def changed_editions(pages: DataFrame, log: DataFrame | None) -> DataFrame:
-    """The editions that some pages open, close or deliver again, as they stand afterwards.
-
-    Repeats are first merged within short stretches of polls, so an article that every page repeats reaches its
-    final ordering as a few rows.
-    """
+_DELIVERY = ("poll_id", "position", "fetched")
+_EDITION = "edition_no int, content string, valid_from string, valid_to string, num_deliveries long"
+
+
+@dataclass
+class _Edition:
+    """Content is JSON and instants are microseconds as text, so that pandas changes no null and no time zone."""
+
+    number: int
+    content: str
+    valid_from: str | None
+    valid_to: str | None = None
+    deliveries: int = 0
+
+
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each content of an article once per batch of rows, so a repeat costs only three small values."""
+    for batch in batches:
+        grouped = pa.table(batch).group_by(["_id", "content"], use_threads=False)
+        yield from grouped.aggregate([(name, "list") for name in _DELIVERY]).to_batches()
+
+
+def _advance(key: tuple[str], bundles: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take an article through its new deliveries, and give all editions that they touch."""
+    rows = chain.from_iterable(part.to_numpy() for part in bundles)
+    deliveries = chain.from_iterable(zip(*lists, repeat(content)) for _, content, *lists in rows)
+    editions = [_Edition(*state.get)] if state.exists else []
+    for _, _, fetched, content in sorted(deliveries, key=itemgetter(0, 1)):
+        if not editions:
+            editions.append(_Edition(1, content, fetched))
+        elif content != editions[-1].content:
+            editions[-1].valid_to = fetched
+            editions.append(_Edition(editions[-1].number + 1, content, fetched))
+        editions[-1].deliveries += 1
+    state.update(astuple(editions[-1]))
+    yield pd.DataFrame([(*key, *astuple(edition)) for edition in editions], dtype=object)
+
+
+def changed_editions(pages: DataFrame) -> DataFrame:
+    """For a stream of pages, the editions that each batch opens, closes or delivers again, as they stand afterwards."""
     documents = feed_documents(pages, ["_id", *_OWN_FIELDS, "headline"]).where(is_filled("_id"))
-    deliveries = documents.selectExpr(
-        "_id",
-        "arrival",
-        *_OWN_FIELDS,
-        "headline.main",
-        "fetched_at as valid_from",
-        "1L as num_deliveries",
-        f"poll_id div {_POLLS_PER_STRETCH} as stretch",
+    content = F.to_json(F.struct(*_OWN_FIELDS, "headline.main"), {"ignoreNullFields": "true"}).alias("content")
+    fetched = F.unix_micros("fetched_at").cast("string").alias("fetched")
+    lists = "poll_id_list array<long>, position_list array<int>, fetched_list array<string>"
+    bundles = documents.select("_id", content, "poll_id", "position", fetched).mapInArrow(
+        _bundle, f"_id string, content string, {lists}"
+    )
+    editions = bundles.groupBy("_id").applyInPandasWithState(
+        _advance, f"_id string, {_EDITION}", _EDITION, "update", GroupStateTimeout.NoTimeout
     )
-    fresh = materialize(_merge_repeats(deliveries, "_id", "stretch"))
-    log = fresh.limit(0).withColumn("edition_no", F.lit(1)) if log is None else log
-    latest = F.max(F.struct("edition_no", "num_deliveries", "valid_from", *CONTENT)).alias("latest")
-    touched = lookup(log, fresh.select("_id"), ["_id"], "left_semi")
-    current = materialize(touched.groupBy("_id").agg(latest).select("_id", "latest.*"))
-
-    # The current edition has no arrival, which puts it first.
-    runs = _merge_repeats(union_batches([fresh, current]), "_id")
-    return runs.join(current.select("_id", "edition_no"), "_id", "left").select(
+    return editions.withColumn("content", F.from_json("content", record(CONTENT, word_count=INT))).select(
         "_id",
-        (F.coalesce("edition_no", F.lit(1)) + F.col("run") - 1).cast("int").alias("edition_no"),
-        *CONTENT,
-        "valid_from",
-        F.lead("valid_from").over(Window.partitionBy("_id").orderBy("run")).alias("valid_to"),
+        "edition_no",
+        "content.*",
+        *(F.timestamp_micros(F.col(name).cast("long")).alias(name) for name in ("valid_from", "valid_to")),
         "num_deliveries",
     )
 
 
-def start_editions(results: Database, landing: str, checkpoint: str) -> StreamingQuery:
-    """Keep the history: a delivery opens an edition if any of ``CONTENT`` differs from the delivery before it."""
+def start_editions(
+    results: Database, landing: str, checkpoint: str, max_bytes_per_batch: int | None = None
+) -> StreamingQuery:
+    """Keep the history: a delivery opens an edition if any of ``CONTENT`` differs from the delivery before it.
 
-    def write(pages: DataFrame, label: str, is_first: bool) -> None:
-        changed = changed_editions(pages, None if is_first else results.read(LOG))
-        (results.replace if is_first else results.append)(LOG, changed, label)
-
-    return start_table(read_page_stream(results.spark, landing), results, LOG, checkpoint, write)
+    One task puts an article's deliveries of a batch in order. ``max_bytes_per_batch`` bounds them in a long backlog.
+    """
+    pages = read_page_stream(results.spark, landing, max_bytes_per_batch=max_bytes_per_batch)
+    return start_appending(changed_editions(pages), results, LOG, checkpoint)
 
 
 def read_editions(results: Database) -> DataFrame:

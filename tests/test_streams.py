@@ -76,6 +76,15 @@ def test_an_edition_runs_on_across_batches_and_restored_values_open_a_new_one(sp
     assert history == [(1, None, 3), (2, "", 3), (3, None, 1)]
 
 
+def test_editions_continue_from_the_streams_state_without_their_log(spark, tmp_path, folders):
+    for poll_id, abstract in enumerate(["first", "second"]):
+        land(spark, folders[0], poll_id, *[{"_id": "a", "abstract": abstract}] * 15_000)
+        elsewhere = Database(spark, tmp_path / abstract)
+        editions.start_editions(elsewhere, *folders).awaitTermination()
+    history = values_of(editions.read_editions(elsewhere), "edition_no", "abstract", "num_deliveries")
+    assert history == [(1, "first", 15_000), (2, "second", 15_000)]
+
+
 def test_the_monthly_counts_stay_right_while_the_feed_is_also_loaded(spark, store, results, folders):
     for poll_id, ids in enumerate(["a", "ab", "bc"]):
         land(spark, folders[0], poll_id, *({"_id": article} for article in ids))
