@@ -74,6 +74,16 @@ def from_whole_json(text: Column | str, data_type: DataType, mistyped: Column |
     return _enclosed_value(_enclose(text, "null"), data_type, _STRICT_JSON, mistyped)
 
 
+def whole_variant(text: Column | str) -> Column:
+    """The text as a variant, with whatever fields it has, if it is one complete JSON value."""
+
+    def parse(enclosed: Column) -> Column:
+        is_whole = F.json_object_keys(enclosed) == F.lit(["value", "_after_value"])
+        return F.when(is_whole, F.try_parse_json(text))
+
+    return _once(_enclose(text, "null"), parse)
+
+
 def _json_escape(piece: Column) -> Column:
     """A Python escape sequence in JSON's spelling. Plain runs and the escapes that both share pass through."""
     digits = F.substring(piece, 3, 8)
