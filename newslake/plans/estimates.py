@@ -16,8 +16,6 @@ _DISTINCT_SKETCH_BITS = 15
 _QUANTILE_ACCURACY = 10_000
 # The links are summarized in up to this many parts, so that no task has to merge a sketch from every other.
 _SKETCHES = 256
-# A keyword id with more links than this is passed on with its count instead of link by link.
-_LONG_TAIL_LINKS = 8
 
 
 def _approx_distinct(column: str) -> Column:
@@ -57,17 +55,16 @@ def approx_frequent_keywords(spark: SparkSession, data_dir: str, min_share: floa
     Every term with ``min_share`` of the links is reported, and none with less than half of that: the sketches
     are sized to be off by under a quarter of ``min_share`` together, and the cut lies at three quarters.
 
-    Links are counted per id before the join, so a hot id arrives as one row. Only the long tail of little-used ids
-    goes through the sketches, which spares shuffling their terms.
+    Links are counted per id before the join, so a hot id arrives as one row. Only the ids with a single link, of
+    which the history has one per use, go through the sketches. That spares shuffling their terms.
     """
     store = Store(spark, data_dir)
     terms = store.read("keywords").select("keyword_id", F.to_json(F.struct(*TERM)).alias("term"))
     tracked = int(24 / min_share)
     links = materialize(store.read("article_keywords").groupBy("keyword_id").count().join(terms, "keyword_id"))
-    in_tail = F.col("count") <= _LONG_TAIL_LINKS
+    in_tail = F.col("count") == 1
     sketches = (
         links.where(in_tail)
-        .select(F.explode(F.array_repeat("term", F.col("count").cast("int"))).alias("term"))
         .withColumn("part", F.spark_partition_id() % _SKETCHES)
         .groupBy("part")
         .agg(F.expr(f"approx_top_k(term, {tracked}, {tracked})").alias("frequent"))
