@@ -3,25 +3,30 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 from functools import partial
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newslake.classifier.scoring import retrain_and_score
-from newslake.jobs import corrections, exports, maintenance
+from newslake.classifier.tagging import propose_keywords
+from newslake.jobs import archive, corrections, discovery, exports, maintenance
 from newslake.jobs.backfill import backfill_store
 from newslake.jobs.catalog import publish_catalog
 from newslake.jobs.handover import write_exports
+from newslake.jobs.join_reports import update_join_reports
+from newslake.jobs.lookups import publish_collated_authors
 from newslake.jobs.monthly import load_all_months, load_previous_month
 from newslake.jobs.refresh import refresh_all_reports
 from newslake.jobs.sequences import run_month_end
 from newslake.plans.audits import require_integrity
+from newslake.schemas import DELIVERY_TABLES
 from newslake.session import build_session
-from newslake.sources.archive import read_archive
+from newslake.sources.archive import Month, read_archive
 from newslake.sources.database import Database
 from newslake.sources.folders import removing_scratch
+from newslake.sources.namespace import Namespace
 from newslake.sources.store import Store
 from newslake.streaming import alerts, totals
 from newslake.streaming.daily import start_daily_load
@@ -41,6 +46,11 @@ OPTIONS = {
     "source": {"required": True, "help": "the file or folder in which the input has landed"},
     "target": {"required": True, "help": "the folder that receives the files"},
     "id_column": {"default": "_id", "help": "the header's name for the article id"},
+    "quarantine": {"action": "store_true", "help": "set damaged records aside instead of failing"},
+    "table": {"required": True, "help": "the name of the table to replace"},
+    "namespace": {"required": True, "help": "the namespace in Spark's catalog"},
+    "buckets": {"type": int, "help": "default: by the size of the largest table"},
+    "cutoff": {"required": True, "type": date.fromisoformat, "help": "learn before this day, and measure from it on"},
     "checkpoint": {"required": True, "help": "the folder in which the stream records its progress"},
     "plan": {"required": True, "type": _named_plan, "help": "a module and function, such as keywords.keyword_pairs"},
     "run_date": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today in UTC"},
@@ -49,9 +59,14 @@ OPTIONS = {
 }
 
 
-def backfill(spark: SparkSession, store: str, source: str, id_column: str) -> None:
+def backfill(spark: SparkSession, store: str, source: str, id_column: str, quarantine: bool) -> None:
     """Load the history CSV."""
-    backfill_store(spark, source, store, id_column)
+    backfill_store(spark, source, store, id_column, quarantine)
+
+
+def load_csv(spark: SparkSession, results: str, source: str, table: str) -> None:
+    """Load any CSV with a header, inferring each column's type."""
+    discovery.load_typed_csv(Database(spark, results), table, source)
 
 
 def import_exports(spark: SparkSession, store: str, results: str, source: str) -> None:
@@ -76,6 +91,22 @@ def catch_up(spark: SparkSession, store: str, source: str, multi_line: bool) ->
     load_all_months(Store.create_if_absent(spark, store), source, multi_line)
 
 
+def ingest_archive(spark: SparkSession, results: str, source: str) -> None:
+    """Store the documents of every landed month's response, of any size, with their positions."""
+    archive.ingest_responses(Database(spark, results), source)
+
+
+def sync_months(spark: SparkSession, store: str, target: str, source: str, run_date: date, multi_line: bool) -> None:
+    """Apply the archive, from the month before the run date on, to a copy of the articles divided by month."""
+    archive.sync_archive(Store(spark, store), Database(spark, target), source, Month.before(run_date), multi_line)
+
+
+def discover_feed(spark: SparkSession, results: str, source: str, file_format: str) -> None:
+    """List every field that the feed's pages hold, and flatten their documents."""
+    pages = spark.read.load(source, file_format, DELIVERY_TABLES["daily_pages"])
+    discovery.discover_fields(Database(spark, results), pages)
+
+
 def load_feed(spark: SparkSession, store: str, source: str, checkpoint: str, file_format: str) -> None:
     """Load the feed pages that have landed since the checkpoint."""
     start_daily_load(Store.create_if_absent(spark, store), source, checkpoint, file_format).awaitTermination()
@@ -102,6 +133,16 @@ def refresh(spark: SparkSession, store: str, results: str) -> None:
     refresh_all_reports(Store(spark, store), Database(spark, results))
 
 
+def update_reports(spark: SparkSession, store: str, results: str) -> None:
+    """Bring the section, author and top-author reports up to date from the loads since the last run."""
+    update_join_reports(Store(spark, store), Database(spark, results))
+
+
+def suggest_keywords(spark: SparkSession, store: str, results: str, cutoff: date) -> None:
+    """Propose terms for the articles that have none, and measure the proposals on recent articles."""
+    propose_keywords(Store(spark, store), Database(spark, results), datetime.combine(cutoff, time(), UTC))
+
+
 def classify(spark: SparkSession, results: str) -> None:
     """Retrain and measure the classifier on the refreshed training table."""
     database = Database(spark, results)
@@ -118,6 +159,16 @@ def catalog(spark: SparkSession, store: str, results: str) -> None:
     publish_catalog(Store(spark, store), Database(spark, results))
 
 
+def publish(spark: SparkSession, store: str, namespace: str, target: str, buckets: int | None) -> None:
+    """Publish the eight tables, bucketed, in a namespace of Spark's catalog."""
+    Namespace(spark, namespace, target).publish(Store(spark, store), buckets)
+
+
+def collate_authors(spark: SparkSession, store: str, results: str) -> None:
+    """Write a copy of the authors whose names compare without case and accents."""
+    publish_collated_authors(Store(spark, store), Database(spark, results))
+
+
 def analyse(spark: SparkSession, store: str, results: str, plan: Callable[[SparkSession, str], DataFrame]) -> None:
     """Run one analysis of newslake.plans and replace the table of its name."""
     Database(spark, results).replace(plan.__name__, plan(spark, store))
@@ -147,16 +198,24 @@ def check(spark: SparkSession, store: str) -> None:
 
 COMMANDS = (
     backfill,
+    load_csv,
     import_exports,
     export,
     load_month,
     catch_up,
+    ingest_archive,
+    sync_months,
+    discover_feed,
     load_feed,
     watch_feed,
     refresh,
+    update_reports,
+    suggest_keywords,
     classify,
     month_end,
     catalog,
+    publish,
+    collate_authors,
     analyse,
     repair,
     correct,

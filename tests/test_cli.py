@@ -1,11 +1,14 @@
 """The command line, from landed files to reports."""
 
+from functools import partial
+
 import pytest
 
 from newslake.cli import main
 from newslake.jobs.sequences_sql import REBUILD_STORE_FROM_ALL_ROUTES
 from newslake.plans.audits import IntegrityError
-from newslake.sources.archive import land_archive
+from newslake.session import run_together
+from newslake.sources.archive import land_archive, land_whole_months
 from newslake.sources.csv_files import write_history_csv
 from newslake.sources.database import Database
 from newslake.sources.deliveries import read_deliveries
@@ -35,6 +38,24 @@ def test_a_store_is_built_repaired_and_reported_on(spark, awkward_dir, tmp_path)
     assert_same_rows(catalog.select("_id"), sql_rows(awkward_dir, f"SELECT _id FROM ({REBUILD_STORE_FROM_ALL_ROUTES})"))
 
 
+def test_each_further_job_writes_its_table(spark, awkward_dir, results, tmp_path):
+    write_history_csv(read_deliveries(spark, awkward_dir, "archive_rows"), f"{tmp_path}/history")
+    land_whole_months(read_deliveries(spark, awkward_dir, "monthly_docs"), f"{tmp_path}/archive")
+    store, into, archive = f"--store={awkward_dir}", f"--results={results.path}", f"--source={tmp_path}/archive"
+    jobs = {
+        "history": ["load-csv", into, f"--source={tmp_path}/history", "--table=history"],
+        "archive_documents": ["ingest-archive", into, archive],
+        "articles": ["sync-months", store, f"--target={results.path}", archive, "--run-date=2024-05-01"],
+        "feed_flat_documents": ["discover-feed", into, f"--source={awkward_dir}/daily_pages.parquet"],
+        "live_author_stats": ["update-reports", store, into],
+        "keyword_rules": ["suggest-keywords", store, into, "--cutoff=2024-01-01"],
+        "collated_authors": ["collate-authors", store, into],
+        "sql/authors": ["publish", store, "--namespace=scheduled", f"--target={results.path}/sql", "--buckets=2"],
+    }
+    run_together(spark, [partial(main, arguments, spark) for arguments in jobs.values()])
+    assert [table for table in jobs if results.read(table).isEmpty()] == []
+
+
 def test_an_analysis_is_published_under_its_name(spark, awkward_dir, results, capsys):
     arguments = ["analyse", "--store", awkward_dir, "--results", results.path, "--plan"]
     main([*arguments, "audits.key_high_water"], spark)

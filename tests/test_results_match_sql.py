@@ -6,6 +6,8 @@ import pytest
 
 from newslake.classifier import evaluation, evaluation_sql
 from newslake.jobs import (
+    archive,
+    archive_sql,
     backfill,
     backfill_sql,
     catalog,
@@ -20,10 +22,16 @@ from newslake.jobs import (
     handover_sql,
     incremental,
     incremental_sql,
+    join_reports,
+    join_reports_sql,
+    lookups,
+    lookups_sql,
     maintenance,
     maintenance_sql,
     monthly,
     monthly_sql,
+    publishing,
+    publishing_sql,
     refresh,
     relational,
     relational_sql,
@@ -50,6 +58,8 @@ from tests.support import assert_same_rows, rows_of, sql_rows
 
 STATED_IN_SQL = {
     alerts.stream_late_articles: alerts_sql.STREAM_LATE_ARTICLES,
+    archive.ingest_archive_responses: archive_sql.INGEST_ARCHIVE_RESPONSES,
+    archive.sync_article_months: archive_sql.SYNC_ARTICLE_MONTHS,
     audits.byline_link_audit: audits_sql.BYLINE_LINK_AUDIT,
     audits.foreign_key_audit: audits_sql.FOREIGN_KEY_AUDIT,
     audits.key_high_water: audits_sql.KEY_HIGH_WATER,
@@ -92,12 +102,15 @@ STATED_IN_SQL = {
     exports.section_export_rejects: exports_sql.SECTION_EXPORT_REJECTS,
     handover.export_store_files: handover_sql.EXPORT_STORE_FILES,
     incremental.incremental_report_refresh: incremental_sql.INCREMENTAL_REPORT_REFRESH,
+    join_reports.maintain_join_reports: join_reports_sql.MAINTAIN_JOIN_REPORTS,
     keywords.keyword_pairs: keywords_sql.KEYWORD_PAIRS,
     keywords.keyword_story_groups: keywords_sql.KEYWORD_STORY_GROUPS,
     keywords.monthly_rising_keywords: keywords_sql.MONTHLY_RISING_KEYWORDS,
     keywords.related_by_rare_keywords: keywords_sql.RELATED_BY_RARE_KEYWORDS,
     keywords.section_keyword_profile: keywords_sql.SECTION_KEYWORD_PROFILE,
     keywords.top_keywords_by_articles: keywords_sql.TOP_KEYWORDS_BY_ARTICLES,
+    lookups.feed_store_overlap: lookups_sql.FEED_STORE_OVERLAP,
+    lookups.resolve_byline_names: lookups_sql.RESOLVE_BYLINE_NAMES,
     maintenance.clean_headlines: maintenance_sql.CLEAN_HEADLINES,
     maintenance.compact_keywords: maintenance_sql.COMPACT_KEYWORDS,
     maintenance.compact_sections: maintenance_sql.COMPACT_SECTIONS,
@@ -108,6 +121,7 @@ STATED_IN_SQL = {
     monthly.monthly_load_facts: monthly_sql.MONTHLY_LOAD_FACTS,
     monthly.monthly_load_keywords: monthly_sql.MONTHLY_LOAD_KEYWORDS,
     monthly.monthly_stage_documents: monthly_sql.MONTHLY_STAGE_DOCUMENTS,
+    publishing.publish_store_catalog: publishing_sql.PUBLISH_STORE_CATALOG,
     refresh.articles_by_month: reports_sql.ARTICLES_BY_MONTH,
     refresh.articles_by_section: reports_sql.ARTICLES_BY_SECTION,
     refresh.articles_by_type: reports_sql.ARTICLES_BY_TYPE,
