@@ -34,11 +34,11 @@ _EDITION = "edition_no int, content string, valid_from string, valid_to string,
 class _Edition:
     """Content is JSON and instants are microseconds as text, so that pandas changes no null and no time zone."""
 
-    number: int
+    edition_no: int
     content: str
     valid_from: str | None
     valid_to: str | None = None
-    deliveries: int = 0
+    num_deliveries: int = 0
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,10 +58,10 @@ def _advance(key: tuple[str], bundles: Iterator[pd.DataFrame], state: GroupState
             editions.append(_Edition(1, content, fetched))
         elif content != editions[-1].content:
             editions[-1].valid_to = fetched
-            editions.append(_Edition(editions[-1].number + 1, content, fetched))
-        editions[-1].deliveries += 1
+            editions.append(_Edition(editions[-1].edition_no + 1, content, fetched))
+        editions[-1].num_deliveries += 1
     state.update(astuple(editions[-1]))
-    yield pd.DataFrame([(*key, *astuple(edition)) for edition in editions], dtype=object)
+    yield pd.DataFrame([{"_id": key[0], **vars(edition)} for edition in editions], dtype=object)
 
 
 def changed_editions(pages: DataFrame) -> DataFrame:

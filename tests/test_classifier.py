@@ -57,7 +57,8 @@ def test_a_reloaded_model_scores_odd_rows_and_ignores_their_label(spark, results
     model.save_classifier(results, model.train_classifier(frame(spark, FEATURES, training)))
     unseen = [("", "GOAL!", None, "New"), ("Unknown", "GOAL!", None, "New")]
     unseen += [(None, None, None, None), (None, "", "Stage", "")]
-    scored = rows_of(model.predict_section(model.load_classifier(results), frame(spark, FEATURES, unseen)))
+    predictions = model.predict_section(model.load_classifier(results), frame(spark, FEATURES, unseen))
+    scored = rows_of(predictions.orderBy("abstract", ascending=False))
     assert [row["predicted_section_name"] for row in scored if row["abstract"] is not None] == ["Sports", "Sports", ""]
     assert scored[0]["probabilities"] == scored[1]["probabilities"]
     assert all(sum(dict(row["probabilities"]).values()) == pytest.approx(1) for row in scored)
