@@ -7,11 +7,11 @@ closed. These expressions add the checks that tell a whole value from a damaged
 import ast
 import json
 import warnings
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -150,27 +150,21 @@ def from_any_literal(cell: Column | str, data_type: DataType) -> Column:
     return F.from_json(as_json.asNondeterministic()(F.make_valid_utf8(cell)), data_type)
 
 
-@cache
-def _plain_value(cell: str, data_type: DataType) -> Column:
-    """``from_plain_literal``, a large expression that takes a while to build."""
-    return from_plain_literal(F.expr(cell), data_type)
-
-
-def _completed_value(plain: str, cell: str, data_type: DataType) -> Column:
-    value = F.coalesce(plain, from_any_literal(F.expr(f"if({plain} is null, {cell}, null)"), data_type))
+def _if_uniform(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
         return _once(value, lambda entries: F.when(F.forall(entries, F.isnotnull), entries))
     return value
 
 
-def with_literals(rows: DataFrame, literals: Mapping[str, tuple[str, DataType]]) -> DataFrame:
-    """Add a column for each cell, given as SQL, and type: its value if it is wholly a Python literal of that shape.
+@cache
+def plain_literal(cell: str, data_type: DataType) -> Column:
+    """``from_plain_literal`` for a cell given as SQL. A list is null if one of its entries has another shape."""
+    return _if_uniform(from_plain_literal(F.expr(cell), data_type), data_type)
 
-    Nearly all cells are plain, and are decoded in the JVM. Only the others, such as those with tuples or named
-    escapes and the damaged ones, go to Python. A list is null if one of its entries has another shape.
-    """
-    plain = rows.withColumns({name: _plain_value(*literal) for name, literal in literals.items()})
-    return plain.withColumns({name: _completed_value(name, *literal) for name, literal in literals.items()})
+
+def any_literal(cell: str, data_type: DataType) -> Column:
+    """The same by ``from_any_literal``, for such cells as have tuples, named escapes or damage."""
+    return _if_uniform(from_any_literal(F.expr(cell), data_type), data_type)
 
 
 def csv_fields(line: Column | str) -> Column:

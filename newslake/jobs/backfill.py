@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 def load_history(store: Store, rows: DataFrame) -> str | None:
     """Load history rows into all eight tables. An undecodable cell costs its own content, not its article."""
-    return load_documents(store, rows.withColumn("arrival", F.col("row_no")), HISTORY, decode=history_documents)
+    return load_documents(store, rows.withColumn("arrival", F.col("row_no")), HISTORY, save=history_documents)
 
 
 def backfill_store(
@@ -94,7 +94,7 @@ def replace_headlines(database: Database, rows: DataFrame, none_as: str | None =
 
 def _decode_and_flag(database: Database, rows: DataFrame, cell: str, scratch: Scratch) -> DataFrame:
     """Decode one column, once, and list the cells that fail in the table ``<cell>_cell_rejects``."""
-    decoded = scratch.save(decode_cells(spread(rows.select("row_no", "_id", cell)), [cell]))
+    decoded = decode_cells(spread(rows.select("row_no", "_id", cell)), [cell], scratch)
     database.replace(f"{cell}_cell_rejects", undecodable_cells(decoded))
     return decoded
 

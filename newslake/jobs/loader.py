@@ -142,12 +142,12 @@ def load_documents(
     route: Route,
     loaded_at: datetime | None = None,
     steps: Sequence[Callable[[Load], None]] = ALL_STEPS,
-    decode: Callable[[DataFrame], DataFrame] = lambda documents: documents,
+    save: Callable[[Scratch, DataFrame], DataFrame] = Scratch.save,
 ) -> str | None:
     """Add the articles that the store lacks, each from its first delivery. Stored rows never change.
 
     ``documents`` are nested documents whose ``pub_date`` is an instant and whose ``arrival`` puts them in
-    delivery order. They need that form only after ``decode``, which sees just those that will be stored.
+    delivery order. They need that form only after ``save``, which sees just those that will be stored.
 
     A load that stopped earlier is finished first, so after any failure the same call is the way to retry.
     Returns the load's label, or ``None`` if no article was new and nothing was written.
@@ -155,7 +155,7 @@ def load_documents(
     label = store.next_load()
     with Scratch(store.spark) as scratch:
         stored = store_keys(store, "articles").candidates(documents)
-        new = scratch.save(decode(new_rows_only(first_editions(documents, "arrival"), stored, "_id")))
+        new = save(scratch, new_rows_only(first_editions(documents, "arrival"), stored, "_id"))
         if new.isEmpty():
             log.info("no article is new to %s", store.path)
             return None

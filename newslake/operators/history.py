@@ -1,42 +1,48 @@
 """From the text cells of the history CSV to typed, nested documents."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from newslake.functions.dates import leading_date, utc_midnight
 from newslake.functions.numbers import rounded_count
-from newslake.functions.serialized import with_literals
-from newslake.functions.text import all_of, is_filled
+from newslake.functions.serialized import any_literal, plain_literal
+from newslake.functions.text import any_of
 from newslake.operators.cleaning import empty_to_null
 from newslake.schemas import BYLINE, DOCUMENT_FIELDS, HEADLINE, KEYWORD
+from newslake.sources.folders import Scratch
 
 SERIALIZED_CELLS = ("headline", "keywords", "byline")
 
 
-def _readings(name: str) -> dict[str, tuple[str, DataType]]:
-    """The ways to read a serialized cell, each with the text to which it applies and its shape."""
-    if name != "byline":
-        return {f"_{name}": (name, HEADLINE if name == "headline" else ArrayType(KEYWORD))}
-    return {
-        "_byline": ("if(startswith(byline, '['), null, byline)", BYLINE),
-        "_bylines": ("if(startswith(byline, '{'), null, byline)", ArrayType(BYLINE)),
-    }
-
-
-def decode_cells(rows: DataFrame, cells: Sequence[str] = SERIALIZED_CELLS) -> DataFrame:
-    """Replace serialized cells by the structures they hold. Of a list of bylines only the first counts.
-
-    A cell that cannot be decoded becomes null and keeps its row; its text goes to ``undecodable_<cell>``.
-    """
-    readings = {column: reading for name in cells for column, reading in _readings(name).items()}
-    columns = {}
+def _attempt(rows: DataFrame, cells: Sequence[str], read: Callable[[str, DataType], Column]) -> DataFrame:
+    """Move what ``read`` can decode of each ``undecodable_<cell>`` to the cell's own column."""
+    values = {}
     for name in cells:
-        columns[name] = F.coalesce("_byline", F.get("_bylines", 0)) if name == "byline" else F.col(f"_{name}")
-        columns[f"undecodable_{name}"] = F.when(is_filled(name) & all_of(map(F.isnull, _readings(name))), F.col(name))
-    return with_literals(rows, readings).withColumns(columns).drop(*readings)
+        text = f"undecodable_{name}"
+        if name == "byline":
+            several = read(f"if(startswith({text}, '{{'), null, {text})", ArrayType(BYLINE))
+            readings = [read(f"if(startswith({text}, '['), null, {text})", BYLINE), F.get(several, 0)]
+        else:
+            readings = [read(text, HEADLINE if name == "headline" else ArrayType(KEYWORD))]
+        values[name] = F.coalesce(name, *readings)
+    left_over = {f"undecodable_{name}": F.expr(f"if({name} is null, undecodable_{name}, null)") for name in cells}
+    return rows.withColumns(values).withColumns(left_over)
+
+
+def decode_cells(rows: DataFrame, cells: Sequence[str] = SERIALIZED_CELLS, scratch: Scratch | None = None) -> DataFrame:
+    """Replace serialized cells by the structures they hold, and save the rows. Of several bylines the first counts.
+
+    A cell that cannot be decoded becomes null and keeps its row; its text goes to ``undecodable_<cell>``. Nearly all
+    cells are decoded in the JVM. Only the rows with a cell that it refuses take a second pass, through Python.
+    """
+    scratch = scratch or Scratch(rows.sparkSession)
+    texts = {f"undecodable_{name}": F.expr(f"nullif({name}, '')") for name in cells}
+    tried = scratch.save(_attempt(rows.withColumns(texts | dict.fromkeys(cells, F.lit(None))), cells, plain_literal))
+    is_refused = any_of(map(F.isnotnull, texts))
+    return tried.where(~is_refused).union(scratch.save(_attempt(tried.where(is_refused), cells, any_literal)))
 
 
 def undecodable_cells(decoded: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def undecodable_cells(decoded: DataFrame) -> DataFrame:
     return listed.where(F.isnotnull("cell")).select("row_no", "column_name", "_id", "cell")
 
 
-def history_documents(rows: DataFrame) -> DataFrame:
-    """History rows as documents ready to load. They carry a day, not a time, so they date from its midnight."""
+def history_documents(scratch: Scratch, rows: DataFrame) -> DataFrame:
+    """Save history rows as documents ready to load. They carry a day, not a time, so they date from its midnight."""
     typed = {"pub_date": utc_midnight(leading_date("pub_date")), "word_count": rounded_count("word_count")}
-    return decode_cells(empty_to_null(rows, DOCUMENT_FIELDS)).withColumns(typed)
+    return decode_cells(empty_to_null(rows, DOCUMENT_FIELDS).withColumns(typed), scratch=scratch)

@@ -101,9 +101,9 @@ def test_links_to_unstored_articles_and_repeated_links_are_refused(spark, data_d
 def test_only_rows_that_will_be_stored_are_decoded(spark, store, awkward_dir, monkeypatch):
     decoded, history_documents = [], backfill.history_documents
 
-    def counting(rows):
+    def counting(scratch, rows):
         decoded.append(rows.count())
-        return history_documents(rows)
+        return history_documents(scratch, rows)
 
     monkeypatch.setattr(backfill, "history_documents", counting)
     for _ in range(2):

@@ -13,6 +13,7 @@ from datetime import UTC, date, datetime
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from newslake.functions import dates, numbers, serialized, text
@@ -38,7 +39,8 @@ def apply(spark, function, values, data_type="string"):
 
 def decoded(spark, cells, data_type=HEADLINE):
     rows = frame(spark, "n int, cell string", list(enumerate(cells)))
-    found = rows_of(serialized.with_literals(rows, {"out": ("cell", data_type)}))
+    readings = (read("cell", data_type) for read in (serialized.plain_literal, serialized.any_literal))
+    found = rows_of(rows.withColumn("out", F.coalesce(*readings)))
     return [row["out"] for row in sorted(found, key=lambda row: row["n"])]
 
 

@@ -14,12 +14,12 @@ from newslake.schemas import DELIVERY_TABLES
 from newslake.sources.csv_files import split_records
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.feed import feed_documents
-from newslake.sources.folders import materialize
+from newslake.sources.folders import Scratch, materialize
 from newslake.sources.store import Store
 from newslake.streaming.alerts import start_predictions
 from newslake.streaming.daily import start_daily_load
 from newslake.streaming.totals import start_articles_by_month
-from tests.support import final_plan, frame, values_of, write_tables
+from tests.support import final_plan, frame, metric_values, values_of, write_tables
 
 
 @pytest.fixture
@@ -153,12 +153,24 @@ def test_reports_read_only_the_article_columns_they_need(spark, sample_dir, repo
 
 
 def test_filters_do_not_make_a_text_be_parsed_twice(spark, awkward_dir):
-    pages, lines, history = (
-        read_deliveries(spark, awkward_dir, table) for table in ("daily_pages", "export_lines", "archive_rows")
-    )
+    pages, lines = (read_deliveries(spark, awkward_dir, table) for table in ("daily_pages", "export_lines"))
     assert final_plan(feed_documents(pages, ["_id"]).where("_id != ''")).count('{"value":') == 1
     assert final_plan(split_records(lines, "abcd").where("a != '' and d != ''")).count("regexp_extract_all") == 1
-    assert final_plan(undecodable_cells(decode_cells(history, ["headline"]))).count('{"value":') == 1
+
+
+def test_history_cells_are_parsed_once_and_only_refused_rows_reach_python(spark, sample_dir):
+    plans, sent = [], []
+
+    class RecordingScratch(Scratch):
+        def save(self, rows):
+            plans.append(final_plan(rows))
+            sent.extend(metric_values(rows, "ArrowEvalPython", "pythonNumRowsReceived"))
+            return super().save(rows)
+
+    history = read_deliveries(spark, sample_dir, "archive_rows")
+    rejects = undecodable_cells(decode_cells(history, ["headline"], RecordingScratch(spark)))
+    assert "".join([*plans, final_plan(rejects)]).count('{"value":') == 1
+    assert 0 < rejects.count() <= sum(sent) < 0.05 * history.count()
 
 
 def test_only_input_of_few_and_sizeable_files_is_spread(spark):
