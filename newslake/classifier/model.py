@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslake.operators.cleaning import no_rows, union_batches
-from newslake.operators.keys import MAX_BROADCAST_ROWS, join_common_in_place, lookup
+from newslake.operators.keys import join_common_in_place, lookup, narrow_to_batch
 from newslake.sources.database import Database
 from newslake.sources.folders import materialize
 
@@ -32,13 +32,16 @@ WORDS_SQL = r"regexp_extract_all(lower(concat_ws(' ', abstract, lead_paragraph))
 _PREDICTION = "predicted_section_name string, probability double, probabilities map<string,double>"
 # A slot that every article has once, and whose weights are the sections' log priors.
 _PRIOR_SLOT = -1 - DESK_SLOTS
-# Scoring sums weights per label. Sections are labelled from 0, and two more labels merely count.
-_ARTICLES, _KNOWN_TOKENS = -2, -1
+# Scoring sums weights per label. Two labels merely count, and the sections follow.
+_ARTICLES, _KNOWN_TOKENS, _FIRST_SECTION = range(3)
+# So many labels travel in one row, since a common word would otherwise be joined to a row for every section.
+_BAND = 16
+MAX_BROADCAST_WEIGHTS = 4_000_000
 
 
 @dataclass(frozen=True)
 class SectionModel:
-    """A table of ``weights``, with the ascending ``sections``, their ``articles`` and ``tokens``, and its ``slots``.
+    """A table of ``size`` weights for ``slots`` slots, and the ascending ``sections`` with their totals.
 
     A row holds the ``occurrences`` of a ``slot`` in a ``section_name``, the ``slot_occurrences`` in all sections, and
     the ``weight`` by which its log likelihood exceeds the section's floor. One more row per slot has no section.
@@ -49,6 +52,7 @@ class SectionModel:
     articles: tuple[int, ...]
     tokens: tuple[int, ...]
     slots: int
+    size: int
 
     @classmethod
     def of(cls, weights: DataFrame) -> "SectionModel | None":
@@ -59,8 +63,8 @@ class SectionModel:
         if not by_name:
             return None
         *_, slots = by_name.pop(None)
-        articles, tokens, _ = zip(*(by_name[name] for name in sorted(by_name)))
-        return cls(weights, tuple(sorted(by_name)), articles, tokens, slots)
+        articles, tokens, cells = zip(*(by_name[name] for name in sorted(by_name)))
+        return cls(weights, tuple(sorted(by_name)), articles, tokens, slots, slots + sum(cells))
 
     @property
     def settings(self) -> dict:
@@ -154,16 +158,30 @@ def load_classifier(results: Database) -> SectionModel:
     return SectionModel.of(Database(results.spark, results.path).read(MODEL))
 
 
-def _labelled_weights(model: SectionModel) -> DataFrame:
-    """The weights by ``slot`` and ``label``, and those of ``_PRIOR_SLOT``, which has every label."""
-    label = F.coalesce(F.array_position(F.lit(list(model.sections)), F.col("section_name")) - 1, F.lit(_KNOWN_TOKENS))
-    priors = model.weights.sparkSession.range(1, numPartitions=1).select(
-        F.lit(_PRIOR_SLOT).alias("slot"),
-        F.lit(sum(model.articles)).alias("slot_occurrences"),
-        F.posexplode(F.lit([1.0, 0.0, *model.log_priors])).alias("label", "weight"),
-    )
-    learned = model.weights.select("slot", "slot_occurrences", label.alias("label"), "weight")
-    return learned.unionByName(priors.withColumn("label", F.col("label") + _ARTICLES))
+def _banded_weights(model: SectionModel, slots: DataFrame) -> DataFrame:
+    """The ``weights`` per ``slot`` and ``band`` of labels that some slots need. ``_PRIOR_SLOT`` has every band."""
+    place = F.array_position(F.lit(list(model.sections)), F.col("section_name"))
+    label = F.coalesce(place - 1 + _FIRST_SECTION, F.lit(_KNOWN_TOKENS)).alias("label")
+    learned = narrow_to_batch(model.weights, slots, ["slot"]).select("slot", "slot_occurrences", label, "weight")
+    priors = F.lit(_PRIOR_SLOT), F.lit(sum(model.articles)), F.posexplode(F.lit([1.0, 0.0, *model.log_priors]))
+    labelled = learned.union(slots.sparkSession.range(1, numPartitions=1).select(*priors))
+    in_band = ", ".join(f"sum(if(label % {_BAND} = {place}, weight, 0))" for place in range(_BAND))
+    bands = labelled.groupBy("slot", "slot_occurrences", F.expr(f"label div {_BAND} as band"))
+    return bands.agg(F.expr(f"array({in_band}) as weights"))
+
+
+def _sums(model: SectionModel, rows: DataFrame, keys: list[str], max_broadcast_weights: int) -> DataFrame:
+    """For each key, the ``sums`` of its rows' weights in the order of the labels."""
+    # An empty token stands for the prior. A slot that cannot be null spares the join a filter that hashes it again.
+    tokens = rows.selectExpr(*keys, f"explode({tokens_sql(model.settings['features'])} || array('')) as token")
+    slot = f"coalesce(if(token = '', null, {slot_sql(model.settings['word_slots'])}), {_PRIOR_SLOT}) as slot"
+    slots = tokens.selectExpr(*keys, slot)
+    bands = math.ceil((_FIRST_SECTION + len(model.sections)) / _BAND)
+    size, limit = min(model.size, model.slots * bands) + bands, max_broadcast_weights // _BAND
+    weighed = join_common_in_place(slots, _banded_weights(model, slots), "slot", "slot_occurrences", size, limit)
+    in_band = ", ".join(f"sum(weights[{place}])" for place in range(_BAND))
+    by_band = weighed.groupBy(*keys, "band").agg(F.expr(f"array({in_band}) as sums"))
+    return by_band.groupBy(*keys).agg(F.expr("flatten(sort_array(collect_list((band, sums))).sums) as sums"))
 
 
 def _with_probabilities(sums: DataFrame, model: SectionModel) -> DataFrame:
@@ -172,7 +190,8 @@ def _with_probabilities(sums: DataFrame, model: SectionModel) -> DataFrame:
     def each(value: Column) -> Column:
         return F.array_repeat(value, len(model.sections))
 
-    articles, known_tokens, raised = F.col("sums")[0], F.col("sums")[1], F.slice("sums", 3, len(model.sections))
+    articles, known_tokens = F.col("sums")[_ARTICLES], F.col("sums")[_KNOWN_TOKENS]
+    raised = F.slice("sums", _FIRST_SECTION + 1, len(model.sections))
     scores = F.zip_with(raised, F.lit(model.log_floors), lambda total, floor: (total + known_tokens * floor) / articles)
     return (
         sums.withColumn("scores", scores)
@@ -183,7 +202,7 @@ def _with_probabilities(sums: DataFrame, model: SectionModel) -> DataFrame:
 
 
 def predict_section(
-    model: SectionModel | None, rows: DataFrame, max_broadcast_weights: int = MAX_BROADCAST_ROWS
+    model: SectionModel | None, rows: DataFrame, max_broadcast_weights: int = MAX_BROADCAST_WEIGHTS
 ) -> DataFrame:
     """Score a table, which is read more than once. Null text and unseen words or desks are fine.
 
@@ -198,14 +217,7 @@ def predict_section(
     features = F.concat_ws(" ", "abstract", "lead_paragraph"), F.concat_ws(" ", "news_desk")
     hashes = {f"_features_{seed}": F.xxhash64(F.lit(seed), *features) for seed in range(2)}
     keyed, keys = rows.withColumns(hashes), list(hashes)
-
-    # A null token stands for the prior.
-    tokens = keyed.selectExpr(*keys, f"explode({tokens_sql(model.settings['features'])} || array(null)) as token")
-    slots = tokens.selectExpr(*keys, f"nvl2(token, {slot_sql(model.settings['word_slots'])}, {_PRIOR_SLOT}) as slot")
-    weighed = join_common_in_place(slots, _labelled_weights(model), "slot", "slot_occurrences", max_broadcast_weights)
-    by_label = weighed.groupBy(*keys, "label").agg(F.sum("weight").alias("weight"))
-    sums = by_label.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("label", "weight"))).weight.alias("sums"))
-
+    sums = _sums(model, keyed, keys, max_broadcast_weights)
     sections, best = F.lit(list(model.sections)), F.array_max("_chances")
     scored = lookup(keyed, _with_probabilities(sums, model).select(*keys, F.col("chances").alias("_chances")), keys)
     return scored.select(

@@ -64,7 +64,7 @@ def learn_rules(articles: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
 def apply_rules(rules: DataFrame, articles: DataFrame, limit: int) -> DataFrame:
     """Each ``article_id``'s ``limit`` best ``term_id`` with their ``score`` and ``rank``."""
     cues = articles.select("article_id", F.explode("cues").alias("cue"))
-    fired = join_common_in_place(cues, rules, "cue", "articles")
+    fired = join_common_in_place(cues, rules, "cue", "articles", rules.count())
     scores = fired.groupBy("article_id", "term_id").agg(F.max("score").alias("score"))
     return top_rows(scores, ["article_id"], [F.desc("score"), "term_id"], limit, "rank")
 

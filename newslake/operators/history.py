@@ -12,9 +12,12 @@ from newslake.functions.serialized import any_literal, plain_literal
 from newslake.functions.text import any_of
 from newslake.operators.cleaning import empty_to_null
 from newslake.schemas import BYLINE, DOCUMENT_FIELDS, HEADLINE, KEYWORD
+from newslake.session import default_settings
 from newslake.sources.folders import Scratch
 
 SERIALIZED_CELLS = ("headline", "keywords", "byline")
+# Decoding costs so much per byte that less input than usual is worth a task.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k"}
 
 
 def _attempt(rows: DataFrame, cells: Sequence[str], read: Callable[[str, DataType], Column]) -> DataFrame:
@@ -40,9 +43,12 @@ def decode_cells(rows: DataFrame, cells: Sequence[str] = SERIALIZED_CELLS, scrat
     """
     scratch = scratch or Scratch(rows.sparkSession)
     texts = {f"undecodable_{name}": F.expr(f"nullif({name}, '')") for name in cells}
-    tried = scratch.save(_attempt(rows.withColumns(texts | dict.fromkeys(cells, F.lit(None))), cells, plain_literal))
+    untried = rows.withColumns(texts | dict.fromkeys(cells, F.lit(None)))
+    with default_settings(rows.sparkSession, _SMALL_TASKS):
+        tried = scratch.save(_attempt(untried, cells, plain_literal))
     is_refused = any_of(map(F.isnotnull, texts))
-    return tried.where(~is_refused).union(scratch.save(_attempt(tried.where(is_refused), cells, any_literal)))
+    refused = tried.where(is_refused).hint("rebalance")
+    return tried.where(~is_refused).union(scratch.save(_attempt(refused, cells, any_literal)))
 
 
 def undecodable_cells(decoded: DataFrame) -> DataFrame:

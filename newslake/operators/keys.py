@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslake.functions.text import all_of, any_of
+from newslake.functions.text import any_of, quoted_name
 from newslake.operators.sizing import estimated_bytes, lowest_count_within
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -30,24 +30,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     sides an exchange of their own, where it can.
     """
     theirs = {key: f"_matched_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items())
+    matches = F.expr(" and ".join(f"{quoted_name(key)} <=> {quoted_name(other)}" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def join_common_in_place(
-    rows: DataFrame, table: DataFrame, key: str, frequency: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, table: DataFrame, key: str, frequency: str, size: int, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """An inner join to a narrow table of any size, whose column ``frequency`` tells how common each key is.
+    """An inner join to a narrow table of at most ``size`` rows, whose ``frequency`` tells how common each key is.
 
-    The table's rows for the commonest keys are counted and broadcast, at most ``max_broadcast_rows`` of them. Only
-    the ``rows`` with other keys are shuffled; those are few, and none of their keys is hot.
+    The table's rows for the commonest keys are broadcast, at most ``max_broadcast_rows`` of them. Only the ``rows``
+    with other keys are shuffled; those are few, and none of their keys is hot.
     """
-    lowest = lowest_count_within(table, frequency, max_broadcast_rows)
-    common, rare = table.where(F.col(frequency) >= lowest), table.where(F.col(frequency) < lowest)
-    in_place = rows.join(F.broadcast(common), key)
-    if lowest == 1:
-        return in_place
-    return in_place.unionByName(rows.join(F.broadcast(common.select(key)), key, "left_anti").join(rare, key))
+    if size <= max_broadcast_rows:
+        return rows.join(F.broadcast(table), key)
+    is_common = F.col(frequency) >= lowest_count_within(table, frequency, max_broadcast_rows)
+    common = F.broadcast(table.where(is_common))
+    return rows.join(common, key).union(rows.join(common, key, "left_anti").join(table.where(~is_common), key))
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -57,8 +56,8 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's row with the lowest ``order``. Repeats are reduced in every task before the shuffle."""
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first")).select(*keys, "_first.*")
+    others = ", ".join(quoted_name(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(F.expr(f"min_by(struct({others}), {order}) as _first")).select(*keys, "_first.*")
 
 
 def _dwarfs(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> bool:

@@ -29,7 +29,7 @@ _STORE_KEYS = {
 class _Snapshot(NamedTuple):
     """The ``folder`` of the partitions, the ``bits`` of their prefixes, and the table's more ``recent`` folders."""
 
-    folder: str | None
+    folder: str
     bits: int
     recent: list[str]
 
@@ -52,16 +52,16 @@ class KeyTable:
 
     def candidates(self, batch: DataFrame) -> DataFrame:
         """The stored keys and ids, or at least those whose ``column`` the batch has. Null counts as ``''``."""
-        folder, bits, recent = self._snapshot()
-        if folder is None:
-            return self.database.read(self.table).select(*self._columns)
+        if not (snapshot := self._snapshot()):
+            return self.database.read(self.table).selectExpr(*self._columns)
+        folder, bits, recent = snapshot
         wanted = {f"{_PREFIX}={prefix}" for [prefix] in batch.select(self._prefix(bits)).distinct().collect()}
         partitions = [f"{folder}/{name}" for name in sorted(wanted)]
         return self._keys([partition for partition in partitions if exists(self.database.spark, partition)] + recent)
 
     def refresh(self) -> None:
         """Take a new snapshot once reading the recent folders batch after batch has cost about as much as that."""
-        _, bits, recent = self._snapshot()
+        _, bits, recent = self._snapshot() or (None, 0, self.database.locations(self.table))
         if recent and (partitions := self._partitions(recent)) > 1 and partitions * len(recent) > 1 << bits:
             self.rebuild()
 
@@ -78,20 +78,19 @@ class KeyTable:
             f"{self.table}_keys", in_order.write.partitionBy(_PREFIX).parquet, f"{mark_of(folders)}-{bits}"
         )
 
-    def _snapshot(self) -> _Snapshot:
-        folders = self.database.locations(self.table)
+    def _snapshot(self) -> _Snapshot | None:
         for folder in self.database.locations(f"{self.table}_keys"):
             mark, bits = folder.rpartition("/")[2].split("-")
-            if (recent := added_since(folders, mark)) is not None:
+            if (recent := added_since(self.database.locations(self.table), mark)) is not None:
                 return _Snapshot(folder, int(bits), recent)
-        return _Snapshot(None, 0, folders)
+        return None
 
     @property
     def _columns(self) -> list[str]:
         return [*self.key, self.id_column] if self.id_column else list(self.key)
 
     def _keys(self, folders: list[str]) -> DataFrame:
-        return self.database.read_folders(self.table, folders).select(*self._columns)
+        return self.database.read_folders(self.table, folders).selectExpr(*self._columns)
 
     def _partitions(self, folders: list[str]) -> float:
         partition_bytes = int(self.database.spark.conf.get(PARTITION_BYTES, str(_DEFAULT_PARTITION_BYTES)))

@@ -212,7 +212,7 @@ def test_the_broadcast_limit_changes_no_probability(spark, awkward_dir):
     trained = model.train_classifier(articles)
     whole, *limited = (
         dict(model.predict_section(trained, articles, limit).select("_id", "probabilities").collect())
-        for limit in (10**6, trained.weights.count() // 2, 0)
+        for limit in (10**6, 8 * trained.slots, 0)
     )
     assert len(whole) == articles.count()
     assert all(found[name] == pytest.approx(chances) for found in limited for name, chances in whole.items())
