@@ -162,7 +162,8 @@ def _banded_weights(model: SectionModel, slots: DataFrame) -> DataFrame:
     """The ``weights`` per ``slot`` and ``band`` of labels that some slots need. ``_PRIOR_SLOT`` has every band."""
     place = F.array_position(F.lit(list(model.sections)), F.col("section_name"))
     label = F.coalesce(place - 1 + _FIRST_SECTION, F.lit(_KNOWN_TOKENS)).alias("label")
-    learned = narrow_to_batch(model.weights, slots, ["slot"]).select("slot", "slot_occurrences", label, "weight")
+    needed = narrow_to_batch(model.weights, slots.select("slot").distinct(), ["slot"])
+    learned = needed.select("slot", "slot_occurrences", label, "weight")
     priors = F.lit(_PRIOR_SLOT), F.lit(sum(model.articles)), F.posexplode(F.lit([1.0, 0.0, *model.log_priors]))
     labelled = learned.union(slots.sparkSession.range(1, numPartitions=1).select(*priors))
     in_band = ", ".join(f"sum(if(label % {_BAND} = {place}, weight, 0))" for place in range(_BAND))
@@ -181,6 +182,8 @@ def _sums(model: SectionModel, rows: DataFrame, keys: list[str], max_broadcast_w
     weighed = join_common_in_place(slots, _banded_weights(model, slots), "slot", "slot_occurrences", size, limit)
     in_band = ", ".join(f"sum(weights[{place}])" for place in range(_BAND))
     by_band = weighed.groupBy(*keys, "band").agg(F.expr(f"array({in_band}) as sums"))
+    if bands == 1:
+        return by_band
     return by_band.groupBy(*keys).agg(F.expr("flatten(sort_array(collect_list((band, sums))).sums) as sums"))
 
 
@@ -219,8 +222,9 @@ def predict_section(
     keyed, keys = rows.withColumns(hashes), list(hashes)
     sums = _sums(model, keyed, keys, max_broadcast_weights)
     sections, best = F.lit(list(model.sections)), F.array_max("_chances")
-    scored = lookup(keyed, _with_probabilities(sums, model).select(*keys, F.col("chances").alias("_chances")), keys)
-    return scored.select(
+    chances = _with_probabilities(sums, model).select(*keys, F.col("chances").alias("_chances"))
+    # Compressed text looks smaller than it is, and would otherwise be broadcast to the few tasks that hold the sums.
+    return lookup(keyed, chances.hint("merge"), keys).select(
         *rows.columns,
         F.element_at(sections, F.array_position("_chances", best).cast("int")).alias("predicted_section_name"),
         best.alias("probability"),
