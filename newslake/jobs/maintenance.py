@@ -15,6 +15,7 @@ from newslake.operators.cleaning import empty_to_null
 from newslake.operators.keys import enforce_primary_key, lookup
 from newslake.schemas import AUTHOR_NAMES, HEADLINE_FIELDS, LOOKUP_COLUMNS, SECTION_NAMES, STORE_TABLES, TERM
 from newslake.sources.folders import Scratch, materialize
+from newslake.sources.months import MonthTable
 from newslake.sources.store import Store
 
 
@@ -136,10 +137,16 @@ def merge_batches(store: Store, max_batches: int = 32) -> None:
     """Rewrite each table that loads have split into more than ``max_batches`` folders as evenly sized files.
 
     A table in which loads look rows up is sorted by that column, so that a lookup reads a few pages of one file.
+    Articles that a correction has divided by month stay so, and only the months that the loads hold are rewritten.
     """
     store.recover()
     for table in STORE_TABLES:
-        if len(store.locations(table)) > max_batches:
+        months = MonthTable(store, table)
+        if len(months.undivided()) <= max_batches:
+            continue
+        if months.undivided() != store.locations(table):
+            months.divide()
+        else:
             rows, column = store.read(table), LOOKUP_COLUMNS.get(table)
             store.replace(table, rows.orderBy(column) if column else rows.hint("rebalance"))
 

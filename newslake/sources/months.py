@@ -19,6 +19,10 @@ def publication_month(pub_date: Column | str = "pub_date") -> Column:
     return month_label(utc_date(pub_date)).alias(MONTH)
 
 
+def _months_of(articles: DataFrame) -> set[str | None]:
+    return {month for [month] in articles.select(publication_month()).distinct().collect()}
+
+
 @dataclass(frozen=True)
 class MonthTable:
     """A table with ``_id`` and ``pub_date``, whose folders each hold one month or are still undivided.
@@ -35,8 +39,7 @@ class MonthTable:
 
     def months_holding(self, ids: DataFrame) -> set[str | None]:
         """The months in which any ``_id`` of ``ids`` is stored, found by a scan of just two columns."""
-        held = self.database.read(self.table).join(ids.select("_id"), "_id", "left_semi")
-        return {month for [month] in held.select(publication_month()).distinct().collect()}
+        return _months_of(self.database.read(self.table).join(ids.select("_id"), "_id", "left_semi"))
 
     def read(self, months: Collection[str | None]) -> DataFrame:
         """The articles of some months, with their ``publication_month``. Other months' files are not even listed."""
@@ -52,6 +55,15 @@ class MonthTable:
         folders = self._folders(months)
         self._replace(folders, edit(self.database.read_folders(self.table, folders)))
 
+    def undivided(self) -> list[str]:
+        """The folders that may hold any month."""
+        return self._folders([])
+
+    def divide(self) -> None:
+        """Merge the undivided folders into those of the months that they hold."""
+        rows = self.database.read_folders(self.table, self.undivided())
+        self.revise(_months_of(rows), lambda unchanged: unchanged)
+
     def _folders(self, months: Collection[str | None]) -> list[str]:
         wanted = {f"{MONTH}={month or _NULL_FOLDER}" for month in months}
         names = {folder: folder.rpartition("/")[2] for folder in self.database.locations(self.table)}

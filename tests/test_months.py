@@ -8,6 +8,7 @@ import pytest
 
 from newslake.jobs.archive import sync_documents
 from newslake.jobs.corrections import correct_articles
+from newslake.jobs.maintenance import merge_batches
 from newslake.jobs.monthly import load_archive_documents
 from newslake.sources import database
 from newslake.sources.database import Database
@@ -84,3 +85,8 @@ def test_a_correction_rewrites_only_its_month_of_the_store(spark, store, tmp_pat
     after = correct(article("b", 2, "third"))
     assert after["2024-01"] == before["2024-01"] and after["2024-02"] != before["2024-02"]
     assert values_of(store.read("articles"), "_id", "abstract") == [("a", "second"), ("b", "third"), ("c", "first")]
+
+    load_archive_documents(store, archive_documents(spark, article("d", 3)))
+    merge_batches(store, max_batches=0)
+    assert len(store.locations("articles")) == 3 and store.read("articles").count() == 4
+    assert files_by_month(MonthTable(store))["2024-01"] == before["2024-01"]
