@@ -6,6 +6,7 @@ record depends on all lines before it, but only through one bit: inside quotes o
 both ways, and the counts tell every split how it begins. Only records that cross a split's border are shuffled.
 """
 
+import csv
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -23,6 +24,7 @@ from newslake.sources.splits import Blocks, Split, joined_text, map_splits, outl
 
 # A quote inside a field is doubled, a backslash is plain text, and no space is trimmed.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_MAX_HEADER_LINES = 64
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
@@ -165,13 +167,12 @@ class HeadedCsv:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "HeadedCsv":
         """The files of a path. Without a record the header is empty."""
+        lines = spark.read.text(path, lineSep="\n").take(_MAX_HEADER_LINES)
+        first = islice(_joined(line.encode() for [line] in lines), 1)
+        header = [name or None for name in next(csv.reader(map(bytes.decode, first)), [])]
         # Filters cannot be pushed below a generator, where each would parse the line again.
         cells = F.explode(F.array(csv_fields(_without_return("line_text")))).alias("cells")
-        records = read_records(spark, path).select("*", cells)
-        [header] = records.where("is_first").select("cells").first() or [[]]
-        if header is None:
-            raise ValueError(f"the header of {path} is damaged")
-        return cls(path, header, records)
+        return cls(path, header, read_records(spark, path).select("*", cells))
 
     @property
     def columns(self) -> dict[str, Column]:
@@ -199,21 +200,21 @@ class HeadedCsv:
 
 
 def history_rows(
-    csv: HeadedCsv, id_column: str = "_id", keep_undeclared: bool = False, skip_damaged: bool = False
+    files: HeadedCsv, id_column: str = "_id", keep_undeclared: bool = False, skip_damaged: bool = False
 ) -> DataFrame:
     """The history's declared columns as text cells, picked by name, and then any others if they are to be kept.
 
     ``row_no`` is the files' own column of that name or, if they have none, rises in file order from 1.
     """
-    cells = {"row_no": F.col("line_no") - 1} | csv.columns
-    if csv.header and id_column not in cells:
-        raise ValueError(f"the header of {csv.path} has no column {id_column}")
+    cells = {"row_no": F.col("line_no") - 1} | files.columns
+    if files.header and id_column not in cells:
+        raise ValueError(f"the header of {files.path} has no column {id_column}")
     declared = {"_id": cells.pop(id_column, F.lit(None))}
     schema = DELIVERY_TABLES["archive_rows"]
     declared |= {name: cells.pop(name, F.lit(None)) for name in schema.names if name != "_id"}
     others = cells if keep_undeclared else {}
     columns = [*(declared[column.name].cast(column.dataType) for column in schema), *others.values()]
-    return csv.rows(skip_damaged).select(*columns).toDF(*distinct_names([*schema.names, *others]))
+    return files.rows(skip_damaged).select(*columns).toDF(*distinct_names([*schema.names, *others]))
 
 
 def read_history_csv(

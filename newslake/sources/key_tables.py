@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newslake.operators.sizing import estimated_bytes
 from newslake.schemas import AUTHOR_NAMES, KEYWORD_FIELDS, LOOKUP_COLUMNS
 from newslake.sources.database import Database, added_since, mark_of
-from newslake.sources.folders import exists
+from newslake.sources.folders import exists, list_names
 
 # The session setting for the size of a partition.
 PARTITION_BYTES = "spark.newslake.keys.partitionBytes"
@@ -56,8 +56,11 @@ class KeyTable:
             return self.database.read(self.table).selectExpr(*self._columns)
         folder, bits, recent = snapshot
         wanted = {f"{_PREFIX}={prefix}" for [prefix] in batch.select(self._prefix(bits)).distinct().collect()}
-        partitions = [f"{folder}/{name}" for name in sorted(wanted)]
-        return self._keys([partition for partition in partitions if exists(self.database.spark, partition)] + recent)
+        if 2 * len(wanted) > 2**bits:
+            present = wanted.intersection(list_names(self.database.spark, folder))
+        else:
+            present = {name for name in wanted if exists(self.database.spark, f"{folder}/{name}")}
+        return self._keys([f"{folder}/{name}" for name in sorted(present)] + recent)
 
     def refresh(self) -> None:
         """Take a new snapshot once reading the recent folders batch after batch has cost about as much as that."""

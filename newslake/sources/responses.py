@@ -5,8 +5,8 @@ a string is open. Each split is summarized by what it does to those two, which t
 
 The text is then cut into *segments*: the entries of each container at the depth of ``response.docs``, and the text
 around those containers. That outer text, with each list's entries replaced by their first and last number, is a small
-JSON value of its own, which shows which entries are the documents. Only the few entries that lie across the border
-of a split are shuffled; all others are parsed where they are read.
+JSON value of its own, which shows which entries are the documents. It and the few entries that lie across the border
+of a split are the *landmarks*, which are shuffled and numbered. All other entries are parsed where they are read.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,8 @@ from newslake.sources.splits import Blocks, Split, joined_text, map_splits, outl
 # Every document has one, and no escape sequence does, so no piece is long or begins inside an escape.
 _SEPARATOR = "{"
 _ENTRY_DEPTH = 3
+# There are two places for each split, so this serves about 16 TB. Beyond it the entries are shuffled to their places.
+_MAX_BROADCAST_PLACES = 250_000
 _IS_MARK = np.array([byte in b'"{}[],' for byte in range(256)])
 _DEPTH_STEP = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)])
 # A segment begins with a split, a response, a container's opening bracket, a comma in it, or its closing bracket.
@@ -157,6 +159,7 @@ def read_responses(spark: SparkSession, folders: list[str], document: StructType
     listed = landmarks.join(_document_ranges(landmarks), ["file", "response"]).where("first <= number and number < end")
     place = ["file", "response", "number - first + 1 as position", "end - first as entries"]
     places = scratch.save(listed.selectExpr(*key, *place))
+    places = F.broadcast(places) if places.count() <= _MAX_BROADCAST_PLACES else places
 
     whole = map_splits(pieces, find_whole_entries, "split long, part long, distance long, text binary")
     whole = whole.join(places, key).selectExpr("file", "response", "position + distance", "entries", "string(text)")
