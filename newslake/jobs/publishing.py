@@ -1,6 +1,8 @@
 """Publishing the store for SQL users, with a dictionary of its columns."""
 
-import uuid
+import re
+from itertools import starmap
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +26,13 @@ def column_dictionary(namespace: Namespace) -> DataFrame:
     Each table is read once, and all columns share one shuffle of their distinct values.
     """
     tables = {table: namespace.read(table) for table in namespace.tables()}
-    cells = union_batches(
-        rows.select(F.lit(table), F.posexplode(F.array(*(_comparable_text(*typed) for typed in rows.dtypes)))).toDF(
-            "table_name", "offset", "value"
-        )
-        for table, rows in tables.items()
-    )
-    counts = cells.groupBy(*cells.columns).count().groupBy("table_name", (F.col("offset") + 1).alias("position")).agg(
+
+    def cells(table: str, rows: DataFrame) -> DataFrame:
+        values = F.array(*(_comparable_text(*typed) for typed in rows.dtypes))
+        return rows.select(F.lit(table).alias("table_name"), F.posexplode(values).alias("offset", "value"))
+
+    by_value = union_batches(starmap(cells, tables.items())).groupBy("table_name", "offset", "value").count()
+    counts = by_value.groupBy("table_name", (F.col("offset") + 1).alias("position")).agg(
         F.sum("count").alias("row_count"),
         F.expr("sum(count) filter (where value is null) as null_count"),
         F.expr("sum(count) filter (where value = '') as empty_count"),
@@ -48,7 +50,11 @@ def column_dictionary(namespace: Namespace) -> DataFrame:
 
 
 def publish_store_catalog(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    """Publish the eight tables in the namespace ``name``, or else in a new one in scratch space, and describe them."""
-    namespace = Namespace(spark, name) if name else Namespace(spark, f"store_{uuid.uuid4().hex}", Scratch(spark).path)
-    namespace.publish(Store(spark, data_dir).working_copy())
+    """Publish the eight tables in the namespace ``name``, and describe their columns.
+
+    Without a name it is a trial: the namespace is named after the folder, and its files lie in scratch space.
+    """
+    trial = re.sub(r"(?a)\W", "_", f"trial_{PurePosixPath(data_dir).name}")
+    namespace = Namespace(spark, name) if name else Namespace(spark, trial, Scratch(spark).path)
+    namespace.publish(Store(spark, data_dir))
     return materialize(column_dictionary(namespace))
