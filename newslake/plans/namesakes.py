@@ -103,18 +103,31 @@ def _company(works: DataFrame, bodies: DataFrame, evidence: Evidence) -> DataFra
     return union_batches([listed, coauthors(met_again), met_once.where("times > 0")])
 
 
-def _traits(store: Store, works: DataFrame, company: DataFrame) -> DataFrame:
-    """Each work once for every ``trait`` of it: its desk, its year, its company and each term."""
+def _traits(store: Store, works: DataFrame, bodies: DataFrame, company: DataFrame) -> DataFrame:
+    """Each work of a name with a body once for every ``trait`` of it: its desk, its year, its company and each term."""
 
     def listed(rows: DataFrame, *kinds: str) -> DataFrame:
         traits = F.map_from_arrays(F.lit(list(kinds)), F.array(*(F.col(kind).cast("string") for kind in kinds)))
         return rows.select(*_BODY, "article_id", F.explode(traits).alias("kind", "trait")).where(is_filled("trait"))
 
-    terms = lookup(works, views.article_terms(store, ["keyword_value"]), ["article_id"])
+    works = lookup(works, bodies.select("name"), ["name"], "left_semi")
+    their_terms = views.article_terms(store, ["keyword_value"], within=works.select("article_id").distinct())
+    terms = lookup(works, their_terms, ["article_id"])
     traits = union_batches([listed(works, "news_desk", "year"), company, listed(terms, "keyword_value")])
     return traits.fillna(1, ["times"])
 
 
+def _trait_totals(store: Store, works: DataFrame) -> DataFrame:
+    """How many works have each coauthor and term ``everywhere``, which the lengths of the bylines tell.
+
+    An author is a trait of everyone else's work on each of their bylines, and a term of all its articles' works.
+    """
+    as_coauthor = works.selectExpr("'coauthor' as kind", "name as trait", "authors - 1 as times")
+    terms = views.article_terms(store, ["keyword_value"], within=works.select("article_id", "authors").distinct())
+    uses = as_coauthor.union(terms.selectExpr("'keyword_value'", "keyword_value", "authors"))
+    return uses.groupBy("kind", "trait").agg(F.sum("times").alias("everywhere"))
+
+
 def _substantial_bodies(works: DataFrame, evidence: Evidence) -> DataFrame:
     """The sections and eras, with their ``size``, in which a name has more articles than straying explains.
 
@@ -129,17 +142,14 @@ def _substantial_bodies(works: DataFrame, evidence: Evidence) -> DataFrame:
     return lookup(sizes, sections, ["section_name"]).where(F.col("own") >= least).select(*_BODY, "size")
 
 
-def _circles(works: DataFrame, traits: DataFrame, bodies: DataFrame, evidence: Evidence) -> DataFrame:
+def _circles(store: Store, works: DataFrame, traits: DataFrame, bodies: DataFrame, evidence: Evidence) -> DataFrame:
     """The works of those bodies that fall into several circles, each with its ``circle``.
 
     A circle is what regular coauthors and terms connect, and it needs both. A trait is regular if it recurs in
-    the body, and at least twice as often as in all other works. An author is a trait of everyone else's work on
-    each of their bylines, so the lengths of those tell how common they are.
+    the body, and at least twice as often as in all other works.
     """
     habits = traits.where(F.col("kind").isin("coauthor", "keyword_value"))
-    as_coauthor = works.selectExpr("'coauthor' as kind", "name as trait", "authors - 1 as times")
-    uses = union_batches([traits.where(F.col("kind") == "keyword_value"), as_coauthor])
-    everywhere = uses.groupBy("kind", "trait").agg(F.sum("times").alias("everywhere"))
+    everywhere = _trait_totals(store, works)
     habit = [*_BODY, "kind", "trait"]
     recurring = habits.groupBy(*habit).count().where(F.col("count") >= evidence.min_articles).join(bodies, _BODY)
     elsewhere = (F.col("everywhere") - F.col("count")) / (works.select(F.count("*")).scalar() - F.col("size") + 1)
@@ -153,9 +163,8 @@ def _circles(works: DataFrame, traits: DataFrame, bodies: DataFrame, evidence: E
     return lookup(tied, several, ["circle"]).select(*_BODY, "article_id", "circle").distinct()
 
 
-def _contested_works(works: DataFrame, traits: DataFrame, bodies: DataFrame, evidence: Evidence) -> DataFrame:
+def _contested_works(works: DataFrame, bodies: DataFrame, circles: DataFrame) -> DataFrame:
     """The articles of the names with several candidates, each with its ``candidate`` number if it is in one."""
-    circles = materialize(_circles(works, traits, bodies, evidence))
     key = [*_BODY, "circle"]
     divided = circles.groupBy(*key).agg(F.count("*").alias("size"))
     number = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("size"), *key))
@@ -212,8 +221,9 @@ def split_namesake_authors(spark: SparkSession, data_dir: str, evidence: Evidenc
     credits = materialize(_named_credits(store))
     works = materialize(_works(credits, evidence))
     bodies = materialize(_substantial_bodies(works, evidence))
-    traits = materialize(_traits(store, works, _company(works, bodies, evidence)))
-    works = materialize(_contested_works(works, traits, bodies, evidence))
+    traits = materialize(_traits(store, works, bodies, _company(works, bodies, evidence)))
+    circles = materialize(_circles(store, works, traits, bodies, evidence))
+    works = materialize(_contested_works(works, bodies, circles))
     traits = traits.join(works.select("name", "article_id", "candidate", "size"), ["name", "article_id"])
     profiles = (
         traits.where(F.isnotnull("candidate"))
