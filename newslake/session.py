@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, generated code compiles more slowly, and again for every run of a stream.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     # Tables become visible by a rename, so nothing reads the marker file of a finished write.
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
