@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType
 from newslake.functions.dates import leading_date, utc_midnight
 from newslake.functions.numbers import rounded_count
 from newslake.functions.serialized import any_literal, plain_literal
-from newslake.functions.text import any_of
+from newslake.functions.text import all_of, any_of
 from newslake.operators.cleaning import empty_to_null
 from newslake.schemas import BYLINE, DOCUMENT_FIELDS, HEADLINE, KEYWORD
 from newslake.session import default_settings
@@ -20,19 +20,25 @@ SERIALIZED_CELLS = ("headline", "keywords", "byline")
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k"}
 
 
+def _readings(name: str) -> dict[str, tuple[str, DataType]]:
+    """The ways to read a cell that is still undecodable, each with the text to which it applies and its shape."""
+    text = f"undecodable_{name}"
+    if name != "byline":
+        return {f"_{name}": (text, HEADLINE if name == "headline" else ArrayType(KEYWORD))}
+    return {
+        "_byline": (f"if(startswith({text}, '['), null, {text})", BYLINE),
+        "_bylines": (f"if(startswith({text}, '{{'), null, {text})", ArrayType(BYLINE)),
+    }
+
+
 def _attempt(rows: DataFrame, cells: Sequence[str], read: Callable[[str, DataType], Column]) -> DataFrame:
     """Move what ``read`` can decode of each ``undecodable_<cell>`` to the cell's own column."""
-    values = {}
+    readings = {column: read(*reading) for name in cells for column, reading in _readings(name).items()}
+    columns = {}
     for name in cells:
-        text = f"undecodable_{name}"
-        if name == "byline":
-            several = read(f"if(startswith({text}, '{{'), null, {text})", ArrayType(BYLINE))
-            readings = [read(f"if(startswith({text}, '['), null, {text})", BYLINE), F.get(several, 0)]
-        else:
-            readings = [read(text, HEADLINE if name == "headline" else ArrayType(KEYWORD))]
-        values[name] = F.coalesce(name, *readings)
-    left_over = {f"undecodable_{name}": F.expr(f"if({name} is null, undecodable_{name}, null)") for name in cells}
-    return rows.withColumns(values).withColumns(left_over)
+        columns[name] = F.coalesce(name, f"_{name}", *([F.get("_bylines", 0)] if name == "byline" else []))
+        columns[f"undecodable_{name}"] = F.when(all_of(map(F.isnull, _readings(name))), F.col(f"undecodable_{name}"))
+    return rows.withColumns(readings).withColumns(columns).drop(*readings)
 
 
 def decode_cells(rows: DataFrame, cells: Sequence[str] = SERIALIZED_CELLS, scratch: Scratch | None = None) -> DataFrame:
