@@ -16,7 +16,7 @@ from newslake.operators.keys import new_rows_only
 from newslake.sources.database import Database
 from newslake.sources.feed import feed_documents, read_page_stream
 from newslake.sources.folders import materialize
-from newslake.sources.key_tables import KeyTable
+from newslake.sources.key_tables import KeyTable, store_keys
 from newslake.sources.store import Store
 from newslake.streaming.batches import new_articles, replay_feed, start_appending, start_table
 
@@ -52,12 +52,11 @@ def start_predictions(
     articles reach the model.
     """
     table, fields = "feed_predictions", ["_id", "abstract", "lead_paragraph", "news_desk", "section_name"]
+    stored_keys, scored_keys = store_keys(store, "articles"), KeyTable(results, table)
+    scored_keys.refresh()
 
     def write(pages: DataFrame, label: str, is_first: bool) -> None:
-        known = [KeyTable(store, "articles")]
-        if not is_first:
-            known.append(KeyTable(results, table))
-            known[-1].refresh()
+        known = [stored_keys] if is_first else [stored_keys, scored_keys]
         firsts = materialize(first_editions(feed_documents(pages, fields), "arrival"))
         new = new_rows_only(firsts, union_batches(keys.candidates(firsts) for keys in known), "_id")
         scored = conform(predict_section(model, materialize(new)), StructType.fromDDL(_PREDICTION))

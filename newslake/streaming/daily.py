@@ -10,6 +10,7 @@ from newslake.functions.dates import iso_instant
 from newslake.jobs.loader import DAILY, load_documents
 from newslake.plans.loads import added_articles
 from newslake.schemas import LOOKUP_COLUMNS, SECTION_NAMES
+from newslake.session import run_together
 from newslake.sources.feed import feed_documents, read_page_stream
 from newslake.sources.key_tables import store_keys
 from newslake.sources.store import Store
@@ -18,9 +19,6 @@ from newslake.streaming.batches import replay_feed, start_batches
 
 def load_pages(store: Store, pages: DataFrame) -> str | None:
     """Load feed pages with the daily keys, stamping the added rows with the time. Failed polls are skipped."""
-    store.recover()
-    for table in LOOKUP_COLUMNS:
-        store_keys(store, table).refresh()
     documents = feed_documents(pages).withColumn("pub_date", iso_instant("pub_date"))
     return load_documents(store, documents, DAILY, loaded_at=datetime.now(UTC))
 
@@ -31,8 +29,11 @@ def start_daily_load(
     """Load the pages that have landed since the checkpoint.
 
     The store's own articles are the record of what has been seen. So the stream keeps no state, no article
-    is too late, and a batch that comes again after a failure adds nothing twice.
+    is too late, and a batch that comes again after a failure adds nothing twice. Key tables that are due are
+    rebuilt before it starts, so that no batch has to.
     """
+    store.recover()
+    run_together(store.spark, [store_keys(store, table).refresh for table in LOOKUP_COLUMNS])
     pages = read_page_stream(store.spark, landing, file_format, max_bytes_per_batch)
     return start_batches(pages, checkpoint, lambda batch, _: load_pages(store, batch))
 

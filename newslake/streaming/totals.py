@@ -67,6 +67,8 @@ def start_articles_by_month(store: Store, results: Database, landing: str, check
     The store is counted when the checkpoint is new, and its ids are kept in ``counted_articles``. Batches are
     compared with those, so an article that the daily load stores meanwhile still counts, once, as fed.
     """
+    counted_keys = KeyTable(results, "counted_articles")
+    counted_keys.refresh()
 
     def tallied(articles: DataFrame, published: Column | str, name: str) -> DataFrame:
         month = month_label(utc_date(published)).alias("publication_month")
@@ -77,9 +79,8 @@ def start_articles_by_month(store: Store, results: Database, landing: str, check
         return tallied(counted, "pub_date", "stored_articles")
 
     def uncounted(batch: DataFrame) -> DataFrame:
-        batch, counted = materialize(batch), KeyTable(results, "counted_articles")
-        counted.refresh()
-        fed = new_rows_only(batch, counted.candidates(batch), "_id")
+        batch = materialize(batch)
+        fed = new_rows_only(batch, counted_keys.candidates(batch), "_id")
         return tallied(fed, iso_instant("pub_date"), "fed_articles")
 
     return _start_totals(
