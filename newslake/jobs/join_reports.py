@@ -56,7 +56,7 @@ def _named(gains: DataFrame, sections: DataFrame, authors: DataFrame) -> DataFra
     sections = sections.selectExpr("section_id", "section_name", "news_desk", "true as has_section")
     authors = narrow_to_batch(authors, gains, ["authorid"]).selectExpr("authorid", *_NAME, "true as has_author")
     named = lookup(lookup(gains, sections, ["section_id"], "left"), authors, ["authorid"], "left")
-    lacking = "section_id is not null and has_section is null or authorid is not null and has_author is null"
+    lacking = f"report != '{BY_AUTHOR}' and has_section is null or report != '{BY_SECTION}' and has_author is null"
     return named.withColumn("is_waiting", F.expr(lacking)).drop("has_section", "has_author")
 
 

@@ -38,7 +38,8 @@ class Database:
     Appending adds a batch folder and replacing adds a version folder. Either is written aside and renamed
     into place when complete, so a failed write changes nothing, a table can be replaced by a query on
     itself, and running readers keep their files. A table that arrived as a single ``<path>/<table>.parquet``
-    is its version 0. One writer per table is assumed.
+    is its version 0. A version made by ``replace_folders`` goes on using some folders of earlier ones.
+    One writer per table is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -52,8 +52,8 @@ def test_late_rows_complete_old_links_and_change_a_desks_leader(spark, store, re
         1,
         sections="(1, 'World', 'Foreign') t(section_id, section_name, news_desk)",
         authors="('1', 'Lim') t(authorid, lastname)",
-        article_facts="('a', 1), ('b', 2), ('c', 2) t(article_id, section_id)",
-        article_authors="('a', '1'), ('b', '2'), ('c', '2') t(articleid, authorid)",
+        article_facts="('a', 1), ('b', 2), ('c', 2), ('a', null) t(article_id, section_id)",
+        article_authors="('a', '1'), ('b', '2'), ('c', '2'), ('c', null) t(articleid, authorid)",
     )
     assert values_of(kept["top_author_per_desk"]) == [("Foreign", None, "Lim", 1)] and kept["author_stats"].isEmpty()
     kept = load(
