@@ -122,3 +122,9 @@ def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "te
         starts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+
+
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed, which an idle worker would otherwise keep from the JVM beside it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -131,8 +131,7 @@ def _against_originals(docs: DataFrame, originals: DataFrame, ownership: Ownersh
     both = union_batches([current, earlier])
     surplus = F.sum(F.when(F.isnotnull("value"), 1).otherwise(-1)).alias("surplus")
     balance = both.groupBy("doc_id", "secret_hash", "rank", "looks_live").agg(surplus, F.max("value").alias("value"))
-    versions = docs.select("doc_id", F.xxhash64("text").alias("version")).distinct()
-    lost = balance.where("surplus > 0").join(versions, "doc_id").withColumn("lost", F.explode(words_of("value")))
+    lost = balance.where("surplus > 0 and doc_id is not null").withColumn("lost", F.explode(words_of("value")))
     return _judged(union_batches([current, lost.drop("value")]), both, ownership)
 
 
@@ -165,15 +164,22 @@ def scan_secrets(
         judged = secret_candidates(docs, ownership).withColumn("lost", F.lit(None).cast("string"))
     else:
         judged = _against_originals(docs, originals, ownership)
+
+    def own_text(version: Column) -> Column:
+        """What a row must match besides its id. An original concerns whatever text now has its id."""
+        return version if originals is None else F.when(F.isnull("doc_id"), version)
+
+    key, spans, lost = (unused_name(docs, f"{column}_{name}") for name in ("key", "found", "lost"))
     reported = judged.where(f"rank < {len(BASE_KINDS)} or verdict = 'live'")
-    listed = F.collect_set(F.when(F.isnull("lost"), F.struct("start", "rank", "end", "kind", "verdict")))
-    version, spans, lost = (unused_name(docs, f"{column}_{name}") for name in ("version", "found", "lost"))
-    by_text = reported.groupBy("doc_id", "version").agg(listed, F.collect_set("lost"))
-    keyed = docs.withColumn(version, F.xxhash64("text"))
-    marked = lookup(keyed, by_text.toDF("doc_id", version, spans, lost), ["doc_id", version], "left")
+    span = F.struct("version", F.struct("start", "rank", "end", "kind", "verdict").alias("span"))
+    by_text = reported.groupBy("doc_id", own_text(F.col("version")).alias(key)).agg(
+        F.collect_set(F.when(F.isnull("lost"), span)).alias(spans), F.collect_set("lost").alias(lost)
+    )
+    marked = lookup(docs.withColumn(key, own_text(F.xxhash64("text"))), by_text, ["doc_id", key], "left")
+    matched = bind(F.xxhash64("text"), lambda version: F.filter(spans, lambda found: found.version == version).span)
     remnants = F.when(F.size(lost) > 0, _remnants(or_empty("text"), F.col(lost)))
-    every_span = F.sort_array(F.flatten(F.array_compact(F.array(spans, remnants))))
-    return marked.withColumn(column, every_span).drop(version, spans, lost)
+    every_span = F.sort_array(F.flatten(F.array_compact(F.array(matched, remnants))))
+    return marked.withColumn(column, every_span).drop(key, spans, lost)
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslake.llm.ragged import Ragged, bounded, ranges
+from newslake.llm.ragged import Ragged, bounded, ranges, release_memory
 from newslake.llm.tables import stepwise, text_bytes, unused_name, with_text
 from newslake.llm.words import Words, is_white_space, scrambled, sequence_hashes
 from newslake.operators.keys import lookup
@@ -278,6 +278,7 @@ def repeated_spans(
     def judge(held: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spans in _judged_buckets(list(_parcels(_Runs.unpacked(held), tasks, buckets, buckets)), window):
             yield pa.record_batch(list(spans.T), _SPAN_COLUMNS)
+        release_memory()
 
     parcels = _delivered(texts.mapInArrow(send, _PARCELS), addresses[0], tasks)
     for before, after in pairwise(addresses):
@@ -319,7 +320,9 @@ def remove_repeated_passages(
     @F.arrow_udf("text string, n_words long, n_removed long")
     def shorten(texts: pa.Array, spans: pa.Array) -> pa.Array:
         batch = pa.record_batch({"text": texts, "spans": spans})
-        return pa.concat_arrays([_without_spans(part) for part in bounded([batch], _BATCH_BYTES)])
+        shortened = pa.concat_arrays([_without_spans(part) for part in bounded([batch], _BATCH_BYTES)])
+        release_memory()
+        return shortened
 
     version, cut = unused_name(docs, "version"), unused_name(docs, "cut")
     versioned = docs.withColumn(version, F.hash("text").cast("long"))
