@@ -2,7 +2,7 @@
 
 A text is split into the pieces with the highest sum of log scores. It is first cut into *words*, between any two
 bytes that no piece has side by side, such as a letter and a space. A task then runs Viterbi's algorithm once for
-each different word of a batch, on all those words in step.
+each different word of a batch, on all those words in step. The few that outlast the others are finished one by one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,12 +25,47 @@ _FALLBACK_PENALTY = 10.0
 _FALLBACK = -1
 _BATCH_BYTES = 2 << 20
 _DECODED_ROWS = 1000
+# An array operation on fewer items than this is slower than a loop over them.
+_MIN_IN_STEP = 48
 
 
 def _opens_character(data: np.ndarray) -> np.ndarray:
     return (data & 0xC0) != 0x80
 
 
+def _last_edges(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, steps: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` positions, the edge that ends the best path from the beginning of its word to there."""
+    best, last_edge = np.full(size, -np.inf), np.zeros(size, np.int64)
+    wide_steps = steps[: np.flatnonzero(np.diff(steps) >= _MIN_IN_STEP).max(initial=0) + 2].tolist()
+    for first, end in pairwise(wide_steps):
+        total = scores[first:end] + (best[starts[first:end]] if first else 0.0)
+        better = np.flatnonzero(total > best[ends[first:end]])
+        reached = ends[first:end][better]
+        best[reached], last_edge[reached] = total[better], first + better
+
+    done, best_at, edge_at = max(wide_steps, default=0), memoryview(best), memoryview(last_edge)
+    remaining = zip(*(memoryview(column[done:]) for column in (starts, ends, scores)))
+    for edge, (start, end, score) in enumerate(remaining, start=done):
+        if (total := score + best_at[start]) > best_at[end]:
+            best_at[end], edge_at[end] = total, edge
+    return last_edge
+
+
+def _best_paths(starts: np.ndarray, last_edge: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The edges of the best paths in order, followed back from the end of each word."""
+    on_path = np.zeros(len(last_edge), bool)
+    at, origin = offsets[1:], offsets[:-1]
+    while len(at) >= _MIN_IN_STEP:
+        on_path[at] = True
+        at = starts[last_edge[at]]
+        at, origin = at[at > origin], origin[at > origin]
+    for position, beginning in zip(at, origin):
+        while position > beginning:
+            on_path[position] = True
+            position = starts[last_edge[position]]
+    return last_edge[on_path]
+
+
 @dataclass(frozen=True)
 class UnigramModel:
     """A vocabulary: the ``trie`` of its pieces, their log ``scores``, the bytes of every id and the id of every byte.
@@ -122,21 +157,8 @@ class UnigramModel:
     def _segment(self, words: Ragged) -> Ragged:
         """The best path through each word's lattice. Of equal ones, that with the longer last piece wins."""
         starts, ends, pieces, steps = self._lattice(words)
-        best, last_edge = np.full(len(words.values) + 1, -np.inf), np.zeros(len(words.values) + 1, np.int64)
-        for first, end in pairwise(steps.tolist()):
-            total = self.scores[pieces[first:end]] + (best[starts[first:end]] if first else 0.0)
-            better = np.flatnonzero(total > best[ends[first:end]])
-            reached = ends[first:end][better]
-            best[reached], last_edge[reached] = total[better], first + better
-
-        on_path = np.zeros(len(best), bool)
-        at, origin = words.offsets[1:], words.offsets[:-1]
-        while len(at):
-            on_path[at] = True
-            at = starts[last_edge[at]]
-            at, origin = at[at > origin], origin[at > origin]
-        path = last_edge[on_path]
-
+        last_edge = _last_edges(starts, ends, self.scores[pieces], steps, len(words.values) + 1)
+        path = _best_paths(starts, last_edge, words.offsets)
         counts = np.where(pieces[path] == _FALLBACK, ends[path] - starts[path], 1)
         ids = np.repeat(pieces[path], counts)
         ids = np.where(ids == _FALLBACK, self.byte_ids[words.values[ranges(starts[path], counts)]], ids)

@@ -2,6 +2,7 @@
 
 import random
 import struct
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -65,17 +66,20 @@ def test_the_trie_finds_exactly_the_keys_at_each_position(keys, noise):
     st.dictionaries(st.text("▁abé", min_size=1, max_size=4), st.integers(-6, -1), min_size=1),
     st.lists(st.text("abé😀 \n", max_size=14), max_size=5),
 )
-def test_small_vocabularies_with_many_ties_encode_as_the_library_does(vocabulary, texts):
+@pytest.mark.parametrize("min_in_step", [1, 3, 1000], ids=["in_step", "mixed", "one_by_one"])
+def test_small_vocabularies_with_many_ties_encode_as_the_library_does(min_in_step, vocabulary, texts):
     vocabulary = {SPACE_MARKER: -3} | vocabulary
     pieces, scores = ["<unk>", *BYTES, *vocabulary], [None] * 257 + [*vocabulary.values()]
-    assert encoded(UnigramModel.of(pieces, scores), texts) == library_unigram(pieces, scores).encode(texts)
+    with patch("newslake.llm.pieces._MIN_IN_STEP", min_in_step):
+        assert encoded(UnigramModel.of(pieces, scores), texts) == library_unigram(pieces, scores).encode(texts)
 
 
 def test_the_whole_vocabulary_encodes_as_the_library_does(model, library, sample_dir):
     # In eighths, scores add up exactly in the library's single precision.
     scores = [round(8 * score) / 8 if score else None for score in model.scores[:-1]]
     pieces = library.id_to_piece(list(range(len(scores))))
-    texts = [row["text"] for row in table_rows(sample_dir, "documents")]
+    unbroken = ["a" * 100_000, "".join(random.Random(2).choices("etaoinsé", k=100_000))]
+    texts = [row["text"] for row in table_rows(sample_dir, "documents")] + unbroken
     assert encoded(UnigramModel.of(pieces, scores), texts) == library_unigram(pieces, scores).encode(texts)
     assert library.decode(encoded(model, texts)) == texts
 
