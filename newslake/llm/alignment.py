@@ -112,6 +112,36 @@ def spell_groups(alignments: DataFrame) -> DataFrame:
     return alignments.mapInArrow(spell, others.withColumn("groups", F.lit("")).schema)
 
 
+def list_links(alignments: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """One row for each link of ``align_tokens`` with the same two files, by which to join values from token to token.
+
+    Beside ``doc_id`` and ``alignment_id`` it has its ``group`` and its tokens' places ``a_index`` and ``b_index``, all
+    from 0 in the document, their ``a_id`` and ``b_id``, and the ``start`` and ``end`` of the bytes that they share, of
+    which the added space is the first. A document without tokens has no rows. Nothing is shuffled.
+    """
+    files = TokenizerFile.read(a_path), TokenizerFile.read(b_path)
+    keys, places = ["doc_id", "alignment_id"], ["group", "a_index", "b_index", "a_id", "b_id", "start", "end"]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, _BATCH_LINKS, "steps"):
+            found, (a, b) = Alignments.of_rows(batch), map(load_vocabulary, files)
+            (in_a, in_b), owners = linked_tokens(found.steps.values), found.steps.owners
+            first, groups = found.steps.offsets[owners], np.cumsum(found.steps.values == NEXT_BOTH)
+            bounds = np.append(0, np.minimum(a.ends(found.a_ids)[in_a], b.ends(found.b_ids)[in_b]))
+            columns = [
+                *(counter - counter[first] for counter in (groups, in_a, in_b)),
+                found.a_ids.values[in_a],
+                found.b_ids.values[in_b],
+                bounds[:-1] - bounds[first],
+                bounds[1:] - bounds[first],
+            ]
+            numbers = (column.astype(np.int64) for column in columns)
+            yield pa.record_batch([*batch.select(keys).take(owners).columns, *numbers], keys + places)
+
+    schema = ", ".join(f"{name} long" for name in keys + places)
+    return alignments.select(*keys, *Alignments._fields).mapInArrow(unpack, schema)
+
+
 def count_links(alignments: DataFrame) -> DataFrame:
     """The ``count`` of links between each ``a_id`` and ``b_id``, computed once.
 
