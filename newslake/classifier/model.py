@@ -122,25 +122,35 @@ def section_sizes(counts: DataFrame) -> dict[str, int]:
     return dict(counts.where(is_desk_token()).groupBy("section_name").sum("occurrences").collect())
 
 
-def fit_to_counts(
-    counts: DataFrame, features: Sequence[str] = ALL_FEATURES, word_slots: int = WORD_SLOTS
-) -> SectionModel | None:
-    """The model of the articles behind some rows of ``count_tokens``; ``None`` if there are none."""
+def _in_slots(counts: DataFrame, features: Sequence[str], word_slots: int) -> DataFrame:
+    """The counts of the tokens that are features, with each one's ``slot`` in its place."""
     if "text" not in features:
         counts = counts.where(is_desk_token())
     if "desk" not in features:
         counts = counts.withColumn("token", F.when(is_desk_token(), DESK_PREFIX).otherwise(F.col("token")))
+    return counts.select(F.expr(slot_sql(word_slots)).alias("slot"), "section_name", "occurrences")
+
+
+def _fit_to_slots(counts: DataFrame, settings: dict) -> SectionModel | None:
     total = F.sum("occurrences").alias("occurrences")
-    cells = counts.groupBy(F.expr(slot_sql(word_slots)).alias("slot"), "section_name").agg(total)
+    cells = counts.groupBy("slot", "section_name").agg(total).where("occurrences > 0")
     cell = F.struct("section_name", "occurrences", F.log1p(F.col("occurrences") / SMOOTHING).alias("weight"))
     known = F.struct(F.lit(None).cast("string").alias("section_name"), total, F.lit(1.0).alias("weight"))
     slots = cells.groupBy("slot").agg(
         F.sum("occurrences").alias("slot_occurrences"), F.array_append(F.collect_list(cell), known).alias("cells")
     )
-    slot = F.col("slot").alias("slot", metadata={"features": list(features), "word_slots": word_slots})
+    slot = F.col("slot").alias("slot", metadata=settings)
     return SectionModel.of(materialize(slots.select(slot, "slot_occurrences", F.inline("cells"))))
 
 
+def fit_to_counts(
+    counts: DataFrame, features: Sequence[str] = ALL_FEATURES, word_slots: int = WORD_SLOTS
+) -> SectionModel | None:
+    """The model of the articles behind some rows of ``count_tokens``; ``None`` if there are none."""
+    settings = {"features": list(features), "word_slots": word_slots}
+    return _fit_to_slots(_in_slots(counts, **settings), settings)
+
+
 def train_classifier(
     rows: DataFrame, features: Sequence[str] = ALL_FEATURES, word_slots: int = WORD_SLOTS
 ) -> SectionModel | None:
@@ -148,14 +158,26 @@ def train_classifier(
     return fit_to_counts(_labelled_tokens(rows).withColumn("occurrences", F.lit(1)), features, word_slots)
 
 
+def revise_classifier(model: SectionModel, forgotten: DataFrame, learned: DataFrame) -> SectionModel | None:
+    """The model that training would give without the rows to be ``forgotten`` and with those to be ``learned``.
+
+    Its table holds the counts behind its weights, so no other row is read again. Only rows that it has learned can be
+    forgotten. A slot or section that is left without an occurrence goes, and if all do the result is ``None``.
+    """
+    signed = forgotten.withColumn("occurrences", F.lit(-1)), learned.withColumn("occurrences", F.lit(1))
+    changes = _in_slots(_labelled_tokens(union_batches(signed)), **model.settings)
+    known = model.weights.where(F.isnotnull("section_name")).select(*changes.columns)
+    return _fit_to_slots(known.union(changes), model.settings)
+
+
 def save_classifier(results: Database, model: SectionModel) -> None:
     """Make ``model`` the saved one. The earlier model stays in use until this one is complete."""
     results.replace(MODEL, model.weights)
 
 
-def load_classifier(results: Database) -> SectionModel:
-    """The saved model."""
-    return SectionModel.of(Database(results.spark, results.path).read(MODEL))
+def load_classifier(results: Database, table: str = MODEL) -> SectionModel:
+    """A saved model."""
+    return SectionModel.of(Database(results.spark, results.path).read(table))
 
 
 def _banded_weights(model: SectionModel, slots: DataFrame) -> DataFrame:

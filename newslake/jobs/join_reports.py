@@ -71,11 +71,7 @@ def _log_gains(store: Store, results: Database) -> None:
     elif not any(added.values()):
         return
 
-    def growth(table: str) -> Growth:
-        before = folders[table][: len(folders[table]) - len(added[table])]
-        return Growth(store.read_folders(table, before), store.read_folders(table, added[table]))
-
-    grown = {table: growth(table) for table in SOURCES}
+    grown = {table: store.growth(table, folders[table], added[table]) for table in SOURCES}
     waiting = [results.read(GAINS, [step]).where("is_waiting").select(*_IDS, *_SUMS) for step in steps[-1:]]
     label = "-".join([sequence_label(len(steps) + 1), *map(mark_of, folders.values())])
     with Scratch(store.spark) as scratch:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newslake.operators.cleaning import no_rows
+from newslake.operators.deltas import Growth
 from newslake.sources.folders import Scratch, exists, list_names, move_folder, read_note, write_note
 
 log = logging.getLogger(__name__)
@@ -90,6 +91,10 @@ class Database:
             return self._scan(table, folders)
         return no_rows(self.spark, self._schemas[table]) if table in self._schemas else self.read(table).limit(0)
 
+    def growth(self, table: str, folders: list[str], added: list[str]) -> Growth:
+        """The rows in the table's ``folders``, apart from and in the last ones, which were ``added_since`` a mark."""
+        return Growth(self.read_folders(table, folders[: len(folders) - len(added)]), self.read_folders(table, added))
+
     def create_views(self, tables: Iterable[str]) -> None:
         """Let SQL in this session read the tables, as they are now, by their names."""
         for table in tables:

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from newslake.schemas import DELIVERY_TABLES, STORE_TABLES
+from newslake.sources.store import Store
 
 ALL_TABLES = DELIVERY_TABLES | STORE_TABLES
 
@@ -38,6 +39,13 @@ def archive_documents(spark: SparkSession, *documents: dict) -> DataFrame:
     return frame(spark, DELIVERY_TABLES["monthly_docs"], rows).selectExpr("*", "doc_seq as arrival")
 
 
+def add_load(store: Store, **tables: list[dict]) -> None:
+    """Add rows to some of the store's tables as one load."""
+    with store.new_load(store.next_load()) as pending:
+        for table, rows in tables.items():
+            pending.add(table, frame(store.spark, STORE_TABLES[table], rows).coalesce(1))
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     """A result as dicts, with instants in UTC."""
     return result.toArrow().to_pylist()
