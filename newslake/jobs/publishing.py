@@ -1,4 +1,4 @@
-"""Publishing the store for SQL users, with a dictionary of its columns."""
+"""Publishing the store for SQL users, with a dictionary of its columns, and keeping it current after a load."""
 
 import re
 from itertools import starmap
@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.functions.text import quoted_name
-from newslake.operators.cleaning import union_batches
+from newslake.jobs.monthly import load_archive_documents, recorded_documents
+from newslake.operators.cleaning import count_rows, union_batches
 from newslake.sources.folders import Scratch, materialize
 from newslake.sources.namespace import Namespace
 from newslake.sources.store import Store
@@ -49,12 +50,30 @@ def column_dictionary(namespace: Namespace) -> DataFrame:
     return described.select(*declared.columns, *counts.columns[2:]).fillna(0)
 
 
+def _trial_namespace(spark: SparkSession, prefix: str, data_dir: str) -> Namespace:
+    return Namespace(spark, re.sub(r"(?a)\W", "_", f"{prefix}_{PurePosixPath(data_dir).name}"), Scratch(spark).path)
+
+
 def publish_store_catalog(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Publish the eight tables in the namespace ``name``, and describe their columns.
 
     Without a name it is a trial: the namespace is named after the folder, and its files lie in scratch space.
     """
-    trial = re.sub(r"(?a)\W", "_", f"trial_{PurePosixPath(data_dir).name}")
-    namespace = Namespace(spark, name) if name else Namespace(spark, trial, Scratch(spark).path)
+    namespace = Namespace(spark, name) if name else _trial_namespace(spark, "trial", data_dir)
     namespace.publish(Store(spark, data_dir))
     return materialize(column_dictionary(namespace))
+
+
+def update_store_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the store, load the archive and pass that load on, and count what each table has gained by its name."""
+    store, namespace = Store(spark, data_dir).working_copy(), _trial_namespace(spark, "updated", data_dir)
+
+    def sizes(name: str) -> DataFrame:
+        return materialize(count_rows({table: namespace.read(table) for table in namespace.tables()}, name))
+
+    namespace.publish(store)
+    before = sizes("rows_before")
+    load_archive_documents(store, recorded_documents(spark, data_dir))
+    namespace.update(store)
+    compared = before.join(sizes("rows_after"), "table_name")
+    return compared.selectExpr("table_name", "rows_before", "rows_after - rows_before as rows_added")

@@ -1,5 +1,6 @@
-"""The result of ``publishing`` in plain DuckDB SQL."""
+"""The results of ``publishing`` in plain DuckDB SQL."""
 
+from newslake.jobs.drills_sql import MONTHLY_LOAD_RESTART
 from newslake.schemas import STORE_TABLES
 
 PUBLISH_STORE_CATALOG = "UNION ALL".join(
@@ -13,3 +14,5 @@ PUBLISH_STORE_CATALOG = "UNION ALL".join(
     for table, schema in STORE_TABLES.items()
     for position, column in enumerate(schema, start=1)
 )
+
+UPDATE_STORE_CATALOG = f"SELECT table_name, rows_before, rows_added FROM ({MONTHLY_LOAD_RESTART})"

@@ -84,6 +84,14 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the visible files of a folder into another, one by one. After a stop, the same call moves the rest."""
+    for name in list_names(spark, source):
+        (system, origin), (_, destination) = _locate(spark, f"{source}/{name}"), _locate(spark, f"{target}/{name}")
+        if system.exists(destination) or not system.rename(origin, destination):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     master = spark.sparkContext.master

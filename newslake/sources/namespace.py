@@ -12,7 +12,8 @@ from newslake.operators.cleaning import conform
 from newslake.operators.sizing import estimated_bytes
 from newslake.schemas import STORE_TABLES
 from newslake.session import run_together
-from newslake.sources.database import Database
+from newslake.sources.database import Database, added_since, mark_of, sequence_label
+from newslake.sources.folders import Scratch, list_names, make_folder, move_files, move_folder
 from newslake.sources.store import Store
 
 # The column by which each table is mostly joined. ``sections`` does not grow, and has no buckets.
@@ -27,6 +28,8 @@ BUCKET_COLUMNS = {
 }
 _BUCKET_BYTES = 512 << 20
 _LABEL_PREFIX = "buckets-"
+# Beside a table's files, and hidden from readers: a folder for each step, named for how much of the store it covers.
+_STEPS = "_steps"
 
 
 class Namespace:
@@ -59,14 +62,21 @@ class Namespace:
         for table in STORE_TABLES:
             self._require_replaceable(table)
         store.recover()
-        tables = {table: store.read(table) for table in STORE_TABLES}
-        largest = max(map(estimated_bytes, tables.values()))
-        buckets = buckets or 1 << math.ceil(math.log2(max(largest / _BUCKET_BYTES, 8)))
+        if not buckets:
+            largest = max(estimated_bytes(store.read(table)) for table in STORE_TABLES)
+            buckets = 1 << math.ceil(math.log2(max(largest / _BUCKET_BYTES, 8)))
+        run_together(self.spark, [partial(self._replace, store, table, buckets) for table in STORE_TABLES])
+        self.register()
 
-        def replace(table: str) -> None:
-            self.files.publish(table, partial(self._write, table, tables[table], buckets), f"{_LABEL_PREFIX}{buckets}")
+    def update(self, store: Store) -> None:
+        """Bring published tables up to date, writing only the rows that the store has gained since, into their buckets.
 
-        run_together(self.spark, [partial(replace, table) for table in tables])
+        A table that a repair or correction has rewritten is published anew, and so loses any rows that were appended
+        to it by name; all others keep their files. A reader may see part of an update while its files move in. One that
+        stopped is finished by the next, and no row is added twice.
+        """
+        store.recover()
+        run_together(self.spark, [partial(self._update, store, table) for table in STORE_TABLES])
         self.register()
 
     def register(self) -> None:
@@ -92,6 +102,31 @@ class Namespace:
         if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
             raise FileExistsError(f"{name} is not an external table, so replacing it would destroy it")
 
+    def _replace(self, store: Store, table: str, buckets: int) -> None:
+        sources = store.locations(table)
+
+        def write(folder: str) -> None:
+            self._write(table, store.read_folders(table, sources), buckets, folder)
+            make_folder(self.spark, f"{folder}/{_STEPS}/{sequence_label(0)}-{mark_of(sources)}")
+
+        self.files.publish(table, write, f"{_LABEL_PREFIX}{buckets}")
+
+    def _update(self, store: Store, table: str) -> None:
+        """New files are written aside. One rename records them as a step, and only then do they move into the table."""
+        buckets, [folder], sources = self._buckets(table), self.files.locations(table), store.locations(table)
+        steps, added = list_names(self.spark, f"{folder}/{_STEPS}"), None
+        if steps:
+            move_files(self.spark, f"{folder}/{_STEPS}/{steps[-1]}", folder)
+            added = added_since(sources, steps[-1].partition("-")[2])
+        if added is None:
+            self._replace(store, table, buckets)
+        elif added:
+            step = f"{folder}/{_STEPS}/{sequence_label(len(steps))}-{mark_of(sources)}"
+            with Scratch(self.spark, parent=f"{self.files.path}/_pending") as pending:
+                self._write(table, store.read_folders(table, added), buckets, pending.folder(table))
+                move_folder(self.spark, pending.folder(table), step)
+            move_files(self.spark, step, folder)
+
     def _write(self, table: str, rows: DataFrame, buckets: int, folder: str) -> None:
         """Spark writes buckets only as a table, so the files pass through an external one of their own."""
         writer, staging = _by_bucket(rows, table, buckets).write, self._qualified(f"staging_{uuid.uuid4().hex}")

@@ -6,9 +6,10 @@ import pytest
 
 from newslake.plans import reports, reports_sql
 from newslake.schemas import STORE_TABLES
+from newslake.sources import folders
 from newslake.sources.namespace import Namespace
 from newslake.sources.store import Store
-from tests.support import assert_same_rows, files_under, final_plan, rows_of, sql_rows, values_of
+from tests.support import add_load, assert_same_rows, files_under, final_plan, rows_of, sql_rows, values_of
 
 ARTICLE_JOINS = {
     reports.author_stats: reports_sql.AUTHOR_STATS,
@@ -72,3 +73,43 @@ def test_a_managed_table_of_the_same_name_is_not_destroyed(spark, store):
     with pytest.raises(FileExistsError):
         namespace.publish(store)
     assert spark.table("occupied.authors").count() == 3
+
+
+def test_an_update_writes_only_the_new_rows_and_can_stop_between_files(spark, store, configure, monkeypatch, tmp_path):
+    def credited_articles(numbers: range) -> dict[str, list[dict]]:
+        return {
+            "articles": [{"_id": f"a{number}", "word_count": number} for number in numbers],
+            "article_authors": [{"articleid": f"a{number}", "authorid": "staff"} for number in numbers],
+        }
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    namespace = Namespace(spark, "current", str(tmp_path / "published"))
+    with pytest.raises(FileNotFoundError, match="has not been published"):
+        namespace.update(store)
+    add_load(store, **credited_articles(range(10)), authors=[{"authorid": "staff", "lastname": "Misspelt"}])
+    namespace.publish(store, buckets=4)
+    first_files = {table: set(namespace.read(table).inputFiles()) for table in STORE_TABLES}
+
+    add_load(store, **credited_articles(range(10, 30)))
+    store.replace("authors", store.read("authors").replace("Misspelt", "Mended"))
+    list_names = folders.list_names
+
+    def stop_after_one_file(*arguments):
+        for name in list_names(*arguments):
+            yield name
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "list_names", stop_after_one_file)
+        namespace.update(store)
+    add_load(store, **credited_articles(range(30, 41)))
+    namespace.update(store)
+
+    assert values_of(reports.author_stats(namespace)) == [(None, "Mended", 41, 20.0)]
+    assert not BY_ARTICLE.search(final_plan(reports.author_stats(namespace)))
+    files = {table: set(namespace.read(table).inputFiles()) for table in STORE_TABLES}
+    assert [table for table in STORE_TABLES if not first_files[table] <= files[table]] == ["authors"]
+    assert spark.read.parquet(*files["articles"] - first_files["articles"]).count() == 31
+    written = files_under(tmp_path / "published")
+    namespace.update(store)
+    assert files_under(tmp_path / "published") == written
