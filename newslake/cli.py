@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newslake.classifier.scoring import retrain_and_score
 from newslake.classifier.tagging import propose_keywords
+from newslake.classifier.updating import update_classifier
 from newslake.jobs import archive, corrections, discovery, exports, maintenance
 from newslake.jobs.backfill import backfill_store
 from newslake.jobs.catalog import publish_catalog
@@ -149,6 +150,11 @@ def classify(spark: SparkSession, results: str) -> None:
     retrain_and_score(database, database.read("classification_input"))
 
 
+def update_model(spark: SparkSession, store: str, results: str) -> None:
+    """Bring the classifier of all labelled articles up to date from the loads since the last run."""
+    update_classifier(Store(spark, store), Database(spark, results))
+
+
 def month_end(spark: SparkSession, store: str, results: str, source: str, run_date: date, multi_line: bool) -> None:
     """Run load-month, refresh and classify in turn."""
     run_month_end(Store.create_if_absent(spark, store), Database(spark, results), source, run_date, multi_line)
@@ -164,6 +170,11 @@ def publish(spark: SparkSession, store: str, namespace: str, target: str, bucket
     Namespace(spark, namespace, target).publish(Store(spark, store), buckets)
 
 
+def update_published(spark: SparkSession, store: str, namespace: str, target: str) -> None:
+    """Add the loads since the last run to the buckets of the published tables."""
+    Namespace(spark, namespace, target).update(Store(spark, store))
+
+
 def collate_authors(spark: SparkSession, store: str, results: str) -> None:
     """Write a copy of the authors whose names compare without case and accents."""
     publish_collated_authors(Store(spark, store), Database(spark, results))
@@ -212,9 +223,11 @@ COMMANDS = (
     update_reports,
     suggest_keywords,
     classify,
+    update_model,
     month_end,
     catalog,
     publish,
+    update_published,
     collate_authors,
     analyse,
     repair,

@@ -48,11 +48,13 @@ def test_each_further_job_writes_its_table(spark, awkward_dir, results, tmp_path
         "articles": ["sync-months", store, f"--target={results.path}", archive, "--run-date=2024-05-01"],
         "feed_flat_documents": ["discover-feed", into, f"--source={awkward_dir}/daily_pages.parquet"],
         "live_author_stats": ["update-reports", store, into],
+        "live_section_classifier": ["update-model", store, into],
         "keyword_rules": ["suggest-keywords", store, into, "--cutoff=2024-01-01"],
         "collated_authors": ["collate-authors", store, into],
         "sql/authors": ["publish", store, "--namespace=scheduled", f"--target={results.path}/sql", "--buckets=2"],
     }
     run_together(spark, [partial(main, arguments, spark) for arguments in jobs.values()])
+    main(["update-published", store, "--namespace=scheduled", f"--target={results.path}/sql"], spark)
     assert [table for table in jobs if results.read(table).isEmpty()] == []
 
 

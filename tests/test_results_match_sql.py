@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from newslake.classifier import evaluation, evaluation_sql
+from newslake.classifier import evaluation, evaluation_sql, updating, updating_sql
 from newslake.jobs import (
     archive,
     archive_sql,
@@ -14,6 +14,8 @@ from newslake.jobs import (
     catalog_sql,
     corrections,
     corrections_sql,
+    discovery,
+    discovery_sql,
     drills,
     drills_sql,
     exports,
@@ -89,6 +91,8 @@ STATED_IN_SQL = {
     deliveries.explode_bylines: deliveries_sql.EXPLODE_BYLINES,
     deliveries.flatten_daily_feed: deliveries_sql.FLATTEN_DAILY_FEED,
     deliveries.union_article_sources: deliveries_sql.UNION_ARTICLE_SOURCES,
+    discovery.discover_feed_fields: discovery_sql.DISCOVER_FEED_FIELDS,
+    discovery.infer_archive_types: discovery_sql.INFER_ARCHIVE_TYPES,
     drills.daily_load_restart: drills_sql.DAILY_LOAD_RESTART,
     drills.monthly_load_restart: drills_sql.MONTHLY_LOAD_RESTART,
     editions.stream_article_editions: editions_sql.STREAM_ARTICLE_EDITIONS,
@@ -122,6 +126,7 @@ STATED_IN_SQL = {
     monthly.monthly_load_keywords: monthly_sql.MONTHLY_LOAD_KEYWORDS,
     monthly.monthly_stage_documents: monthly_sql.MONTHLY_STAGE_DOCUMENTS,
     publishing.publish_store_catalog: publishing_sql.PUBLISH_STORE_CATALOG,
+    publishing.update_store_catalog: publishing_sql.UPDATE_STORE_CATALOG,
     refresh.articles_by_month: reports_sql.ARTICLES_BY_MONTH,
     refresh.articles_by_section: reports_sql.ARTICLES_BY_SECTION,
     refresh.articles_by_type: reports_sql.ARTICLES_BY_TYPE,
@@ -139,6 +144,7 @@ STATED_IN_SQL = {
     totals.stream_daily_section_counts: totals_sql.STREAM_DAILY_SECTION_COUNTS,
     totals.stream_feed_health: totals_sql.STREAM_FEED_HEALTH,
     totals.stream_top_keywords: totals_sql.STREAM_TOP_KEYWORDS,
+    updating.update_section_classifier: updating_sql.UPDATE_SECTION_CLASSIFIER,
 }
 
 
