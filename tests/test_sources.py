@@ -15,7 +15,6 @@ from newslake.sources.archive import Month, land_archive, landed_months, read_ar
 from newslake.sources.csv_files import read_history_csv, read_records, write_history_csv
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.feed import feed_documents, land_in_waves
-from newslake.sources.folders import shared_folder
 from tests.support import assert_same_rows, files_under, frame, metric_values, rows_of, values_of
 
 
@@ -116,12 +115,13 @@ def test_records_are_the_same_however_the_files_are_split(spark, configure, tmp_
     assert found == [(number, *row) for number, row in enumerate(expected, start=1)]
 
 
-def test_only_records_that_cross_a_split_are_shuffled_and_no_text_is_saved(spark, configure, tmp_path):
+def test_only_records_that_cross_a_split_are_shuffled_and_no_text_is_saved(spark, configure, monkeypatch, tmp_path):
     (tmp_path / "1.csv").write_text("".join(f'{n},"a longer cell\nof two lines"\nplain\n' for n in range(3000)))
     configure({"spark.sql.files.maxPartitionBytes": "10000"})
-    saved = files_under(shared_folder(spark).removeprefix("file:"))
+    # The session's own shared folder would also show what other applications write meanwhile.
+    monkeypatch.setattr("newslake.sources.folders.shared_folder", lambda _: str(tmp_path / "_shared"))
     records = read_records(spark, str(tmp_path))
-    assert len(records.collect()) == 6000 and files_under(shared_folder(spark).removeprefix("file:")) == saved
+    assert len(records.collect()) == 6000 and files_under(tmp_path) == {str(tmp_path / "1.csv")}
     assert 0 < sum(metric_values(records, "Exchange", "shuffleRecordsWritten")) <= 24
 
 
