@@ -176,9 +176,13 @@ def scan_secrets(
         F.collect_set(F.when(F.isnull("lost"), span)).alias(spans), F.collect_set("lost").alias(lost)
     )
     marked = lookup(docs.withColumn(key, own_text(F.xxhash64("text"))), by_text, ["doc_id", key], "left")
-    matched = bind(F.xxhash64("text"), lambda version: F.filter(spans, lambda found: found.version == version).span)
-    remnants = F.when(F.size(lost) > 0, _remnants(or_empty("text"), F.col(lost)))
-    every_span = F.sort_array(F.flatten(F.array_compact(F.array(matched, remnants))))
+    if originals is None:
+        # Nothing after the join reads the text, so it is not shuffled unless the caller keeps it.
+        parts = [F.col(spans)["span"]]
+    else:
+        matched = bind(F.xxhash64("text"), lambda version: F.filter(spans, lambda found: found.version == version).span)
+        parts = [matched, F.when(F.size(lost) > 0, _remnants(or_empty("text"), F.col(lost)))]
+    every_span = F.sort_array(F.flatten(F.array_compact(F.array(*parts))))
     return marked.withColumn(column, every_span).drop(key, spans, lost)
 
 
