@@ -5,9 +5,12 @@ name is a candidate for a person of its own, and so is each of several circles w
 coauthor or term in common. Candidates of different sections that look alike in their desks, coauthors and terms
 are joined again, and every remaining article goes to the candidate that it resembles most. A name may have any
 number of candidates. Articles are only ever compared with those, never with each other.
+
+Authors, names, articles and terms travel as numbers, since their ids and texts would make up most of every shuffle.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from newslake.sources.folders import materialize
 from newslake.sources.store import Store
 
 _BODY = ["name", "era", "section_name"]
+_HABIT = [*_BODY, "kind", "trait"]
 
 
 @dataclass(frozen=True)
@@ -46,32 +50,57 @@ class Evidence:
     same_person: float = 0.5
 
 
-def _named_credits(store: Store) -> DataFrame:
-    """The credits on stored articles. ``name`` is the lowest author id that has the same three names.
+class _Numbered(NamedTuple):
+    """What each ``author``, ``name``, ``article`` and ``term`` number stands for. No result depends on their order."""
+
+    authors: DataFrame
+    names: DataFrame
+    articles: DataFrame
+    terms: DataFrame
+
+
+def _with_number(rows: DataFrame, column: str) -> DataFrame:
+    return materialize(rows.withColumn(column, F.monotonically_increasing_id()))
+
+
+def _numbered_links(store: Store) -> tuple[DataFrame, _Numbered]:
+    """The credits with an ``author`` and ``name`` for their author id, and the tables of all numbers.
+
+    A name's ``name_id`` is the lowest author id that has the same three names.
+    """
+    stored = store.read("authors").fillna("", AUTHOR_NAMES).select("authorid", *AUTHOR_NAMES)
+    lowest = stored.groupBy(*AUTHOR_NAMES).agg(F.min("authorid").alias("name_id"))
+    names = _with_number(lowest.select("name_id").distinct(), "name")
+    authors = _with_number(lookup(stored, lowest.join(names, "name_id"), AUTHOR_NAMES), "author")
+    links = materialize(views.credits(store).join(authors, "authorid").select("article_id", "author", "name", "leads"))
+    articles = _with_number(links.groupBy("article_id").agg(F.bool_or("leads").alias("is_led")), "article")
+    terms = _with_number(store.read("keywords").select("keyword_value").distinct(), "term")
+    return links, _Numbered(authors, names, articles, terms)
+
+
+def _named_credits(store: Store, links: DataFrame, numbered: _Numbered) -> DataFrame:
+    """The credits on stored articles.
 
     People also work for the sections without a name, so those count as one called ``''``; null is no section.
     A ``guest`` credit is one on an article that someone else leads.
     """
-    authors = store.read("authors").fillna("", AUTHOR_NAMES).select("authorid", *AUTHOR_NAMES)
-    names = lookup(authors, authors.groupBy(*AUTHOR_NAMES).agg(F.min("authorid").alias("name")), AUTHOR_NAMES)
     sections = views.article_sections(store).fillna("", ["section_name"])
     articles = views.articles(store, "pub_date").join(sections, "article_id", "left")
-    led = views.credits(store).groupBy("article_id").agg(F.bool_or("leads").alias("is_led"))
-    credits = lookup(views.credits(store), articles.join(led, "article_id"), ["article_id"]).join(names, "authorid")
+    credits = lookup(links, articles.join(numbered.articles, "article_id"), ["article_id"])
     described = {"year": utc_year("pub_date"), "guest": F.col("is_led") & ~F.col("leads")}
     return credits.withColumns(described).drop("leads", "is_led", "pub_date")
 
 
 def _works(credits: DataFrame, evidence: Evidence) -> DataFrame:
     """Each name's articles, with their number of ``authors`` and the ``era`` that counts the long silences before."""
-    work = ["name", "article_id", "section_name", "news_desk", "year"]
-    works = credits.groupBy(*work).agg(F.bool_and("guest").alias("guest"))
     by_year = Window.partitionBy("name").orderBy("year")
     after_silence = F.col("year") - F.lag("year").over(by_year) - 1 >= evidence.max_silence
-    years = works.select("name", "year").dropna().distinct().withColumn("after_silence", after_silence)
+    years = credits.select("name", "year").dropna().distinct().withColumn("after_silence", after_silence)
     eras = years.select("name", "year", F.count_if("after_silence").over(by_year).alias("era"))
-    bylines = works.groupBy("article_id").agg(F.count("*").alias("authors"))
-    return lookup(lookup(works, eras, ["name", "year"], "left"), bylines, ["article_id"])
+    work = ["name", "article", "section_name", "news_desk", "year", "era"]
+    dated = credits.join(materialize(eras), ["name", "year"], "left")
+    works = materialize(dated.groupBy(*work).agg(F.bool_and("guest").alias("guest")))
+    return with_group_size(works, ["article"], "authors")
 
 
 def _company(works: DataFrame, bodies: DataFrame, evidence: Evidence) -> DataFrame:
@@ -81,86 +110,129 @@ def _company(works: DataFrame, bodies: DataFrame, evidence: Evidence) -> DataFra
     coauthors whom the name has elsewhere. The rest of it can neither recur nor match another work, so only their
     number matters: they become one trait that counts that many ``times``.
     """
-    shared = works.where("authors > 1").withColumns({"group": F.col("article_id"), "member": F.col("name")})
+    shared = works.where("authors > 1").withColumns({"group": F.col("article"), "member": F.col("name")})
     wanted = lookup(shared, bodies.select("name"), ["name"], "left_semi")
 
     def coauthors(pairs: DataFrame) -> DataFrame:
-        return pairs.selectExpr(*_BODY, "article_id", "'coauthor' as kind", "b as trait", "1L as times")
+        return pairs.selectExpr(*_BODY, "article", "'coauthor' as kind", "b as trait", "1L as times")
 
-    longest = top_rows(wanted.where(F.col("authors") > BLOCK_SIZE), ["name"], [F.desc("authors"), "article_id"], 1)
+    longest = top_rows(wanted.where(F.col("authors") > BLOCK_SIZE), ["name"], [F.desc("authors"), "article"], 1)
     # Where a single article makes a coauthor regular, each of them matters by name.
     if evidence.min_articles < 2 or (held_back := materialize(longest)).isEmpty():
         return coauthors(with_partners(wanted, shared))
 
-    work = ["name", "article_id"]
+    work = ["name", "article"]
     listed = materialize(coauthors(with_partners(wanted.join(held_back, work, "left_anti"), shared)))
     known = listed.selectExpr("name", "trait as b").distinct().join(held_back, "name")
-    met_again = known.join(shared.selectExpr("article_id", "name as b"), ["article_id", "b"], "left_semi")
+    met_again = known.join(shared.selectExpr("article", "name as b"), ["article", "b"], "left_semi")
     counted = held_back.join(met_again.groupBy(*work).agg(F.count("*").alias("again")), work, "left")
     met_once = counted.selectExpr(
-        *_BODY, "article_id", "'met_once' as kind", "article_id as trait", "authors - 1 - coalesce(again, 0) as times"
+        *_BODY, "article", "'met_once' as kind", "article as trait", "authors - 1 - coalesce(again, 0) as times"
     )
     return union_batches([listed, coauthors(met_again), met_once.where("times > 0")])
 
 
-def _traits(store: Store, works: DataFrame, bodies: DataFrame, company: DataFrame) -> DataFrame:
-    """Each work of a name with a body once for every ``trait`` of it: its desk, its year, its company and each term."""
+def _terms(store: Store, works: DataFrame, numbered: _Numbered) -> DataFrame:
+    """Each distinct ``term`` of every ``article`` among the works, with that article's number of ``authors``."""
+    bylines = works.select("article", "authors").distinct().join(numbered.articles.drop("is_led"), "article")
+    return views.article_terms(store, ["keyword_value"], within=bylines, numbers=numbered.terms)
 
-    def listed(rows: DataFrame, *kinds: str) -> DataFrame:
-        traits = F.map_from_arrays(F.lit(list(kinds)), F.array(*(F.col(kind).cast("string") for kind in kinds)))
-        return rows.select(*_BODY, "article_id", F.explode(traits).alias("kind", "trait")).where(is_filled("trait"))
 
+def _traits(works: DataFrame, bodies: DataFrame, company: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each work of a name with a body once for every numbered ``trait`` of it: its company and each term."""
     works = lookup(works, bodies.select("name"), ["name"], "left_semi")
-    their_terms = views.article_terms(store, ["keyword_value"], within=works.select("article_id").distinct())
-    terms = lookup(works, their_terms, ["article_id"])
-    traits = union_batches([listed(works, "news_desk", "year"), company, listed(terms, "keyword_value")])
-    return traits.fillna(1, ["times"])
+    about = lookup(works, terms.drop("authors"), ["article"])
+    return company.union(about.selectExpr(*_BODY, "article", "'keyword_value'", "term", "1L"))
+
+
+def _contested_traits(traits: DataFrame, works: DataFrame) -> DataFrame:
+    """The traits of the contested works, among them now their desk and year, each with the work's ``candidate``."""
+    kinds = ["news_desk", "year"]
+    values = F.map_from_arrays(F.lit(kinds), F.array(*(F.col(kind).cast("string") for kind in kinds)))
+    own = works.select(*_BODY, "article", F.explode(values).alias("kind", "trait")).where(is_filled("trait"))
+    traits = union_batches([traits.withColumn("trait", F.col("trait").cast("string")), own]).fillna(1, ["times"])
+    return traits.join(works.select("name", "article", "candidate", "size"), ["name", "article"])
 
 
-def _trait_totals(store: Store, works: DataFrame) -> DataFrame:
+def _trait_totals(works: DataFrame, terms: DataFrame) -> DataFrame:
     """How many works have each coauthor and term ``everywhere``, which the lengths of the bylines tell.
 
     An author is a trait of everyone else's work on each of their bylines, and a term of all its articles' works.
     """
     as_coauthor = works.selectExpr("'coauthor' as kind", "name as trait", "authors - 1 as times")
-    terms = views.article_terms(store, ["keyword_value"], within=works.select("article_id", "authors").distinct())
-    uses = as_coauthor.union(terms.selectExpr("'keyword_value'", "keyword_value", "authors"))
+    uses = as_coauthor.union(terms.selectExpr("'keyword_value'", "term", "authors"))
     return uses.groupBy("kind", "trait").agg(F.sum("times").alias("everywhere"))
 
 
 def _substantial_bodies(works: DataFrame, evidence: Evidence) -> DataFrame:
     """The sections and eras, with their ``size``, in which a name has more articles than straying explains.
 
-    Guest credits are no evidence, since they follow the section of whoever leads.
+    Guest credits are no evidence, since they follow the section of whoever leads. ``joint`` works have a coauthor.
     """
-    counted = works.groupBy(*_BODY).agg(F.count("*").alias("size"), F.count_if(~F.col("guest")).alias("own"))
+    own, joint = F.count_if(~F.col("guest")).alias("own"), F.count_if(F.col("authors") > 1).alias("joint")
+    counted = works.groupBy(*_BODY).agg(F.count("*").alias("size"), own, joint)
     sizes = counted.dropna(subset=_BODY).withColumn("in_era", F.sum("own").over(Window.partitionBy("name", "era")))
     sections = sizes.groupBy("section_name").agg(F.sum("own").alias("in_section"))
     others_share = (F.col("in_section") - F.col("own")) / (sizes.select(F.sum("own")).scalar() - F.col("in_era") + 1)
     strays = evidence.stray_share * F.col("in_era") * others_share
     least = F.greatest(strays + evidence.min_surprise * F.sqrt(strays + 1), F.lit(evidence.min_articles))
-    return lookup(sizes, sections, ["section_name"]).where(F.col("own") >= least).select(*_BODY, "size")
+    return lookup(sizes, sections, ["section_name"]).where(F.col("own") >= least).select(*_BODY, "size", "joint")
 
 
-def _circles(store: Store, works: DataFrame, traits: DataFrame, bodies: DataFrame, evidence: Evidence) -> DataFrame:
-    """The works of those bodies that fall into several circles, each with its ``circle``.
+def _divisible(bodies: DataFrame, evidence: Evidence) -> DataFrame:
+    """The bodies of the names that can have two candidates: by a second body, or by joint works for two circles."""
+    has_others = F.count("*").over(Window.partitionBy("name")) > 1
+    marked = bodies.withColumn("is_divisible", has_others | (F.col("joint") >= 2 * evidence.min_articles))
+    return marked.where("is_divisible").select(*_BODY, "size")
 
-    A circle is what regular coauthors and terms connect, and it needs both. A trait is regular if it recurs in
-    the body, and at least twice as often as in all other works.
+
+def _regular_habits(
+    works: DataFrame, terms: DataFrame, traits: DataFrame, bodies: DataFrame, evidence: Evidence
+) -> tuple[DataFrame, DataFrame]:
+    """The coauthors and terms of the works that may fall into circles, and which of those are regular in a body.
+
+    A trait is regular if it recurs in the body, and at least twice as often as in all other works. Two circles take
+    two recurring coauthors, so the terms of a name without those are not looked at.
     """
-    habits = traits.where(F.col("kind").isin("coauthor", "keyword_value"))
-    everywhere = _trait_totals(store, works)
-    habit = [*_BODY, "kind", "trait"]
-    recurring = habits.groupBy(*habit).count().where(F.col("count") >= evidence.min_articles).join(bodies, _BODY)
+
+    def recurring(habits: DataFrame) -> DataFrame:
+        return habits.groupBy(*_HABIT).count().where(F.col("count") >= evidence.min_articles).join(bodies, _BODY)
+
+    partners = recurring(traits.where("kind = 'coauthor'")).groupBy(*_BODY).count()
+    names = materialize(partners.where("count > 1").select("name"))
+    habits = lookup(traits.where(F.col("kind").isin("coauthor", "keyword_value")), names, ["name"], "left_semi")
     elsewhere = (F.col("everywhere") - F.col("count")) / (works.select(F.count("*")).scalar() - F.col("size") + 1)
-    regular = lookup(recurring, everywhere, ["kind", "trait"]).where(F.col("count") / F.col("size") >= 2 * elsewhere)
+    compared = lookup(recurring(habits), _trait_totals(works, terms), ["kind", "trait"])
+    return habits, compared.where(F.col("count") / F.col("size") >= 2 * elsewhere)
+
+
+def _circles(habits: DataFrame, regular: DataFrame) -> DataFrame:
+    """The works of those bodies that fall into several circles, with each regular trait and its ``component``.
 
-    ends = {"a": F.xxhash64("name", "article_id"), "b": F.xxhash64(*habit)}
-    ties = materialize(lookup(habits, regular.select(*habit), habit, "left_semi").withColumns(ends))
-    tied = ties.join(connected_components(ties).toDF("a", "circle"), "a")
-    whole = tied.groupBy(*_BODY, "circle").agg((F.min("kind") < F.max("kind")).alias("has_both")).where("has_both")
-    several = with_group_size(whole, _BODY, "circles").where("circles > 1").select("circle")
-    return lookup(tied, several, ["circle"]).select(*_BODY, "article_id", "circle").distinct()
+    A circle is what regular coauthors and terms connect, and it needs both. Only those are nodes of the graph: a work
+    ties its traits to the commonest of them, so a body's works mostly repeat the same few edges.
+    """
+    nodes = _with_number(regular.select(*_HABIT, "count"), "node")
+    ties = materialize(lookup(habits, nodes, _HABIT).select("name", "article", "count", "node"))
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "node")), asc=False)["node"]
+    tied = ties.groupBy("name", "article").agg(commonest_first.alias("nodes"))
+    placed = nodes.join(connected_components(tied.selectExpr("explode(nodes) as a", "nodes[0] as b")), "node")
+    kinds = placed.groupBy(*_BODY, "component").agg((F.min("kind") < F.max("kind")).alias("has_both"))
+    several = with_group_size(kinds.where("has_both"), _BODY, "circles").where("circles > 1").select("component")
+    return ties.select("article", "node").join(materialize(lookup(placed, several, ["component"], "left_semi")), "node")
+
+
+def _labelled(circles: DataFrame, numbered: _Numbered) -> DataFrame:
+    """Each work of the circles once, with the lowest hash among its component's works and traits as ``circle``.
+
+    That orders circles of equal size, so ids and texts are hashed rather than numbers, which differ from run to run.
+    """
+    coauthors = numbered.names.selectExpr("'coauthor' as kind", "name as trait", "name_id as spelled")
+    spellings = coauthors.union(numbered.terms.selectExpr("'keyword_value'", "term", "keyword_value"))
+    spelled = circles.join(numbered.articles, "article").join(numbered.names, "name").join(spellings, ["kind", "trait"])
+    hashes = F.xxhash64("name_id", "article_id"), F.xxhash64("name_id", "era", "section_name", "kind", "spelled")
+    labels = spelled.groupBy("component").agg(F.min(F.least(*hashes)).alias("circle"))
+    return lookup(circles, labels, ["component"]).select(*_BODY, "article", "circle").distinct()
 
 
 def _contested_works(works: DataFrame, bodies: DataFrame, circles: DataFrame) -> DataFrame:
@@ -170,7 +242,7 @@ def _contested_works(works: DataFrame, bodies: DataFrame, circles: DataFrame) ->
     number = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("size"), *key))
     candidates = union_batches([divided, bodies.join(divided, _BODY, "left_anti")]).withColumn("candidate", number)
     contested = lookup(works, candidates.where(F.col("candidate") == 2).select("name"), ["name"], "left_semi")
-    return lookup(contested.join(circles, [*_BODY, "article_id"], "left"), candidates, key, "left")
+    return lookup(contested.join(circles, [*_BODY, "article"], "left"), candidates, key, "left")
 
 
 def _people(profiles: DataFrame, works: DataFrame, evidence: Evidence) -> DataFrame:
@@ -202,11 +274,11 @@ def _closest_candidates(traits: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each work outside the candidates, the one among whose articles its traits are most common."""
     return (
         traits.where(F.isnull("candidate"))
-        .select("name", "article_id", "kind", "trait")
+        .select("name", "article", "kind", "trait")
         .join(profiles, ["name", "kind", "trait"])
-        .groupBy("name", "article_id", "candidate")
+        .groupBy("name", "article", "candidate")
         .agg((F.sum("count") / F.first("size")).alias("affinity"))
-        .groupBy("name", "article_id")
+        .groupBy("name", "article")
         .agg(F.min_by("candidate", F.struct(-F.col("affinity"), "candidate")).alias("closest"))
     )
 
@@ -218,27 +290,30 @@ def split_namesake_authors(spark: SparkSession, data_dir: str, evidence: Evidenc
     across names. Without enough evidence a name stays one person.
     """
     store = Store(spark, data_dir)
-    credits = materialize(_named_credits(store))
+    links, numbered = _numbered_links(store)
+    credits = materialize(_named_credits(store, links, numbered))
     works = materialize(_works(credits, evidence))
-    bodies = materialize(_substantial_bodies(works, evidence))
-    traits = materialize(_traits(store, works, bodies, _company(works, bodies, evidence)))
-    circles = materialize(_circles(store, works, traits, bodies, evidence))
-    works = materialize(_contested_works(works, bodies, circles))
-    traits = traits.join(works.select("name", "article_id", "candidate", "size"), ["name", "article_id"])
-    profiles = (
+    bodies = materialize(_divisible(_substantial_bodies(works, evidence), evidence))
+    terms = materialize(_terms(store, works, numbered))
+    traits = materialize(_traits(works, bodies, _company(works, bodies, evidence), terms))
+    circles = materialize(_circles(*_regular_habits(works, terms, traits, bodies, evidence)))
+    works = materialize(_contested_works(works, bodies, materialize(_labelled(circles, numbered))))
+    traits = materialize(_contested_traits(traits, works))
+    profiles = materialize(
         traits.where(F.isnotnull("candidate"))
         .groupBy(*_BODY, "candidate", "size", "kind", "trait", "times")
         .count()
         .withColumn("share", F.col("count") / F.col("size"))
     )
     assigned = (
-        works.join(_closest_candidates(traits, profiles), ["name", "article_id"], "left")
-        .select("name", "article_id", F.coalesce("candidate", "closest", F.lit(1)).alias("candidate"))
+        works.join(_closest_candidates(traits, profiles), ["name", "article"], "left")
+        .select("name", "article", F.coalesce("candidate", "closest", F.lit(1)).alias("candidate"))
         .transform(lookup, _people(profiles, works, evidence), ["name", "candidate"])
     )
     return (
-        credits.join(assigned, ["name", "article_id"], "left")
+        credits.join(assigned, ["name", "article"], "left")
         .fillna(1, ["person_no", "namesakes"])
-        .withColumn("person_id", F.concat_ws("#", "name", "person_no"))
+        .join(numbered.authors.drop("name"), "author")
+        .withColumn("person_id", F.concat_ws("#", "name_id", "person_no"))
         .selectExpr("authorid", "article_id as articleid", *AUTHOR_NAMES, "person_id", "person_no", "namesakes")
     )

@@ -32,16 +32,21 @@ def article_sections(store: Store) -> DataFrame:
     return lowest.join(store.read("sections"), "section_id").select("article_id", "section_name", "news_desk")
 
 
-def article_terms(store: Store, term: Sequence[str] = TERM, within: DataFrame | None = None) -> DataFrame:
+def article_terms(
+    store: Store, term: Sequence[str] = TERM, within: DataFrame | None = None, numbers: DataFrame | None = None
+) -> DataFrame:
     """Each article's distinct terms, under whichever ids they are stored. A term with an empty part is none.
 
     ``within``, one row per ``article_id``, restricts the articles and adds its columns. It is joined while
-    the links are still two narrow ids.
+    the links are still two narrow ids. With ``numbers``, one row per term, no text travels further: its other columns
+    then stand for the term, and those of ``within`` for the ``article_id``.
     """
     links = store.read("article_keywords").select("article_id", "keyword_id")
     if within is not None:
         links = lookup(links, within, ["article_id"])
     keywords = drop_incomplete_rows(store.read("keywords"), term).select("keyword_id", *term)
+    if numbers is not None:
+        links, keywords = links.drop("article_id"), lookup(keywords, numbers, term).drop(*term)
     return links.join(keywords, "keyword_id").drop("keyword_id").distinct()
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
+from hashlib import shake_128
 from math import comb
 from statistics import mean
 from string import ascii_lowercase
@@ -120,6 +121,28 @@ def test_coauthors_met_once_weigh_the_same_whether_listed_or_counted(spark, tmp_
     assert {person for person in found if "like" in person} == {"alike#1", "unlike#1", "unlike#2"}
 
 
+def test_long_ids_are_not_shuffled_with_every_trait(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    count, id_length = 400, 4000
+    beats = [("golf", ["two", "caddie", "coach", "pro"], 1), ("chess", ["two", "second", "judge", "rival"], 2)]
+    articles = [
+        (f"{beat} {shake_128(f'{beat}{n}'.encode()).hexdigest(id_length // 2)}", names, 0, 2020, term)
+        for beat, names, term in beats
+        for n in range(count // 2)
+    ]
+    articles += [(f"news{n}", ["staff"], 1, 2020, None) for n in range(10 * count)]
+
+    def shuffled() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = shuffled()
+    found = people_behind(spark, tmp_path, SECTIONS, articles)
+    assert sorted(sorted({i.split()[0] for i in found[f"two#{n}"]}) for n in (1, 2)) == [["chess"], ["golf"]]
+    assert 0 < shuffled() - before < 25 * count * id_length
+
+
 def test_authors_of_different_sections_who_are_given_one_name_come_apart(spark, sample_dir, tmp_path):
     regulars = sql_rows(
         sample_dir,
