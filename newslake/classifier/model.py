@@ -2,19 +2,22 @@
 
 Naive Bayes needs nothing of the articles but how often each token occurs in each section. So training reads
 the text once, to count, and any number of models can then be fitted to those counts. Every token counts, however
-rare. The model is a table with a row for each slot and section that occur together, and articles are scored by a
-join and a sum. Only a few numbers per section come to this process.
+rare. The model is a table with a row for each slot and section that occur together. Articles are scored where they
+lie, with a bounded broadcast of its commonest slots; the weights of any others reach them by a join.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslake.operators.cleaning import no_rows, union_batches
-from newslake.operators.keys import join_common_in_place, lookup, narrow_to_batch
+from newslake.operators.keys import lookup, narrow_to_batch
+from newslake.operators.sizing import lowest_count_within
 from newslake.sources.database import Database
 from newslake.sources.folders import materialize
 
@@ -30,12 +33,9 @@ DESK_PREFIX = "desk:"
 # The range adds nothing to the class, but spares most characters the slow test for a Unicode letter.
 WORDS_SQL = r"regexp_extract_all(lower(concat_ws(' ', abstract, lead_paragraph)), r'(?U)[a-z\w]+', 0)"
 _PREDICTION = "predicted_section_name string, probability double, probabilities map<string,double>"
-# A slot that every article has once, and whose weights are the sections' log priors.
-_PRIOR_SLOT = -1 - DESK_SLOTS
-# Scoring sums weights per label. Two labels merely count, and the sections follow.
-_ARTICLES, _KNOWN_TOKENS, _FIRST_SECTION = range(3)
-# So many labels travel in one row, since a common word would otherwise be joined to a row for every section.
-_BAND = 16
+# Scoring sums weights per label. The sections are numbered from 1, and this label merely counts.
+_KNOWN_TOKENS = 0
+_CELLS = "array<struct<label: long, weight: double>>"
 MAX_BROADCAST_WEIGHTS = 4_000_000
 
 
@@ -180,50 +180,59 @@ def load_classifier(results: Database, table: str = MODEL) -> SectionModel:
     return SectionModel.of(Database(results.spark, results.path).read(table))
 
 
-def _banded_weights(model: SectionModel, slots: DataFrame) -> DataFrame:
-    """The ``weights`` per ``slot`` and ``band`` of labels that some slots need. ``_PRIOR_SLOT`` has every band."""
+def _labelled_weights(model: SectionModel, slots: DataFrame) -> DataFrame:
+    """The ``weight`` per ``slot`` and ``label`` that some slots need."""
     place = F.array_position(F.lit(list(model.sections)), F.col("section_name"))
-    label = F.coalesce(place - 1 + _FIRST_SECTION, F.lit(_KNOWN_TOKENS)).alias("label")
     needed = narrow_to_batch(model.weights, slots.select("slot").distinct(), ["slot"])
-    learned = needed.select("slot", "slot_occurrences", label, "weight")
-    priors = F.lit(_PRIOR_SLOT), F.lit(sum(model.articles)), F.posexplode(F.lit([1.0, 0.0, *model.log_priors]))
-    labelled = learned.union(slots.sparkSession.range(1, numPartitions=1).select(*priors))
-    in_band = ", ".join(f"sum(if(label % {_BAND} = {place}, weight, 0))" for place in range(_BAND))
-    bands = labelled.groupBy("slot", "slot_occurrences", F.expr(f"label div {_BAND} as band"))
-    return bands.agg(F.expr(f"array({in_band}) as weights"))
-
-
-def _sums(model: SectionModel, rows: DataFrame, keys: list[str], max_broadcast_weights: int) -> DataFrame:
-    """For each key, the ``sums`` of its rows' weights in the order of the labels."""
-    # An empty token stands for the prior. A slot that cannot be null spares the join a filter that hashes it again.
-    tokens = rows.selectExpr(*keys, f"explode({tokens_sql(model.settings['features'])} || array('')) as token")
-    slot = f"coalesce(if(token = '', null, {slot_sql(model.settings['word_slots'])}), {_PRIOR_SLOT}) as slot"
-    slots = tokens.selectExpr(*keys, slot)
-    bands = math.ceil((_FIRST_SECTION + len(model.sections)) / _BAND)
-    size, limit = min(model.size, model.slots * bands) + bands, max_broadcast_weights // _BAND
-    weighed = join_common_in_place(slots, _banded_weights(model, slots), "slot", "slot_occurrences", size, limit)
-    in_band = ", ".join(f"sum(weights[{place}])" for place in range(_BAND))
-    by_band = weighed.groupBy(*keys, "band").agg(F.expr(f"array({in_band}) as sums"))
-    if bands == 1:
-        return by_band
-    return by_band.groupBy(*keys).agg(F.expr("flatten(sort_array(collect_list((band, sums))).sums) as sums"))
-
-
-def _with_probabilities(sums: DataFrame, model: SectionModel) -> DataFrame:
-    """Turn the ``sums`` of each label into ``chances`` by section."""
-
-    def each(value: Column) -> Column:
-        return F.array_repeat(value, len(model.sections))
-
-    articles, known_tokens = F.col("sums")[_ARTICLES], F.col("sums")[_KNOWN_TOKENS]
-    raised = F.slice("sums", _FIRST_SECTION + 1, len(model.sections))
-    scores = F.zip_with(raised, F.lit(model.log_floors), lambda total, floor: (total + known_tokens * floor) / articles)
-    return (
-        sums.withColumn("scores", scores)
-        .withColumn("odds", F.zip_with("scores", each(F.array_max("scores")), lambda score, top: F.exp(score - top)))
-        .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
-        .withColumn("chances", F.zip_with("odds", each(F.col("total")), lambda odds, total: odds / total))
-    )
+    return needed.select("slot", "slot_occurrences", F.coalesce(place, F.lit(_KNOWN_TOKENS)).alias("label"), "weight")
+
+
+def _scorer(model: SectionModel, common: DataFrame) -> Callable[[Column, Column], Column]:
+    """A function from a row's slots, and the cells of those that are not ``common``, to its chances by section.
+
+    The common weights are broadcast as sparse as they are stored, so a word of one section takes up two of them.
+    """
+    collected = common.select("slot", "label", "weight").toArrow().sort_by("label")
+    slot, label, weight = (column.to_numpy() for column in collected.columns)
+    distinct, place = np.unique(slot, return_inverse=True)
+    cuts = np.searchsorted(label, 1 + np.arange(len(model.sections)))
+    by_label = list(zip(np.split(place.astype(np.int32), cuts), np.split(weight, cuts)))
+    shared = common.sparkSession.sparkContext.broadcast((distinct, by_label))
+    priors, floors = np.array(model.log_priors), np.array(model.log_floors)
+
+    def chances(slots: pa.Array, rare: pa.Array) -> pa.Array:
+        known, columns = shared.value
+        tokens, owners = slots.flatten().to_numpy(), slots.value_parent_indices().to_numpy()
+        places = np.where(np.isin(tokens, known), np.searchsorted(known, tokens), len(known))
+        sums = np.empty((len(slots), len(columns)))
+        for number, cells in enumerate(columns):
+            sums[:, number] = np.bincount(owners, np.bincount(*cells, len(known) + 1)[places], len(slots))
+        labels, weights = (part.to_numpy() for part in rare.flatten().flatten())
+        np.add.at(sums, (rare.value_parent_indices().to_numpy(), labels), weights)
+
+        known_tokens, raised = np.hsplit(sums, [1])
+        scores = raised + priors + known_tokens * floors
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        offsets = np.arange(0, odds.size + 1, len(priors), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=1, keepdims=True)).ravel())
+
+    # Otherwise a filter on the prediction would be pushed below it, and score every row a second time.
+    return F.arrow_udf(chances, "array<double>").asNondeterministic()
+
+
+def _with_rare_cells(rows: DataFrame, slots: Column, common: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add as ``_rare`` the label and weight of every cell that the ``rare`` weights hold for a row's ``slots``.
+
+    Rows find their cells by a 128-bit hash of their features, so equal ones share a single list.
+    """
+    features = F.concat_ws(" ", "abstract", "lead_paragraph"), F.concat_ws(" ", "news_desk")
+    hashes = {f"_features_{seed}": F.xxhash64(F.lit(seed), *features) for seed in range(2)}
+    keyed, keys = rows.withColumns(hashes), list(hashes)
+    at_hand = F.broadcast(common.where(F.col("label") == _KNOWN_TOKENS).select("slot"))
+    tokens = keyed.select(*keys, F.posexplode(slots).alias("position", "slot")).join(at_hand, "slot", "left_anti")
+    weighed = tokens.distinct().join(rare, "slot")
+    cells = weighed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("label", "weight"))).alias("_rare"))
+    return lookup(keyed, cells, keys, "left")
 
 
 def predict_section(
@@ -234,19 +243,23 @@ def predict_section(
     Adds ``probabilities`` by section, the likeliest as ``predicted_section_name``, and its ``probability``.
     Without a model the result has those columns and no rows.
 
-    Up to ``max_broadcast_weights`` weights of the commonest slots are added up where the text lies, and only rarer
-    tokens are shuffled to theirs. Rows find their sums by a 128-bit hash of their features, so equal ones score alike.
+    Up to ``max_broadcast_weights`` weights of the commonest slots are added up where the text lies, so a model of that
+    size shuffles no row. With a larger one the rarer tokens are shuffled to their weights, and the rows once to meet
+    those. A row's sums, which are as many as the sections, are never shuffled.
     """
     if model is None:
         return union_batches([rows.limit(0), no_rows(rows.sparkSession, _PREDICTION)])
-    features = F.concat_ws(" ", "abstract", "lead_paragraph"), F.concat_ws(" ", "news_desk")
-    hashes = {f"_features_{seed}": F.xxhash64(F.lit(seed), *features) for seed in range(2)}
-    keyed, keys = rows.withColumns(hashes), list(hashes)
-    sums = _sums(model, keyed, keys, max_broadcast_weights)
+    tokens, slot = tokens_sql(model.settings["features"]), slot_sql(model.settings["word_slots"])
+    slots = F.expr(f"transform({tokens}, token -> {slot})")
+    weights = _labelled_weights(model, rows.select(F.explode(slots).alias("slot")))
+    if model.size <= max_broadcast_weights:
+        common, supplied = weights, rows.withColumn("_rare", F.lit(None).cast(_CELLS))
+    else:
+        is_common = F.col("slot_occurrences") >= lowest_count_within(weights, "slot_occurrences", max_broadcast_weights)
+        common = weights.where(is_common)
+        supplied = _with_rare_cells(rows, slots, common, weights.where(~is_common))
     sections, best = F.lit(list(model.sections)), F.array_max("_chances")
-    chances = _with_probabilities(sums, model).select(*keys, F.col("chances").alias("_chances"))
-    # Compressed text looks smaller than it is, and would otherwise be broadcast to the few tasks that hold the sums.
-    return lookup(keyed, chances.hint("merge"), keys).select(
+    return supplied.withColumn("_chances", _scorer(model, common)(slots, F.col("_rare"))).select(
         *rows.columns,
         F.element_at(sections, F.array_position("_chances", best).cast("int")).alias("predicted_section_name"),
         best.alias("probability"),

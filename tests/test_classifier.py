@@ -230,6 +230,17 @@ def test_a_model_of_many_sections_and_words_stays_a_sparse_table(spark, configur
     assert 0 < max(metric_values(correct, "BroadcastExchange", "numOutputRows")) <= 10_000
 
 
+@pytest.mark.parametrize("limit", [10**6, 500])
+def test_scoring_shuffles_no_sum_per_section(spark, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    count, sections = 3000, 100
+    texts = spark.range(count).selectExpr(f"'S' || id % {sections}", "'the word' || id", "null", "null")
+    articles = materialize(frame(spark, FEATURES, []).union(texts))
+    scored = model.predict_section(model.train_classifier(articles, word_slots=1 << 30), articles, limit)
+    assert sum(row.section_name == row.predicted_section_name for row in scored.collect()) == count
+    assert sum(metric_values(scored, "Exchange", "dataSize")) < count * sections * 8 / 1.5
+
+
 @pytest.mark.parametrize(
     "query",
     [
