@@ -88,7 +88,7 @@ def _named_credits(store: Store, links: DataFrame, numbered: _Numbered) -> DataF
     articles = views.articles(store, "pub_date").join(sections, "article_id", "left")
     credits = lookup(links, articles.join(numbered.articles, "article_id"), ["article_id"])
     described = {"year": utc_year("pub_date"), "guest": F.col("is_led") & ~F.col("leads")}
-    return credits.withColumns(described).drop("leads", "is_led", "pub_date")
+    return credits.withColumns(described).drop("article_id", "leads", "is_led", "pub_date")
 
 
 def _works(credits: DataFrame, evidence: Evidence) -> DataFrame:
@@ -229,7 +229,7 @@ def _labelled(circles: DataFrame, numbered: _Numbered) -> DataFrame:
     """
     coauthors = numbered.names.selectExpr("'coauthor' as kind", "name as trait", "name_id as spelled")
     spellings = coauthors.union(numbered.terms.selectExpr("'keyword_value'", "term", "keyword_value"))
-    spelled = circles.join(numbered.articles, "article").join(numbered.names, "name").join(spellings, ["kind", "trait"])
+    spelled = circles.join(numbered.names, "name").join(spellings, ["kind", "trait"]).join(numbered.articles, "article")
     hashes = F.xxhash64("name_id", "article_id"), F.xxhash64("name_id", "era", "section_name", "kind", "spelled")
     labels = spelled.groupBy("component").agg(F.min(F.least(*hashes)).alias("circle"))
     return lookup(circles, labels, ["component"]).select(*_BODY, "article", "circle").distinct()
@@ -314,6 +314,7 @@ def split_namesake_authors(spark: SparkSession, data_dir: str, evidence: Evidenc
         credits.join(assigned, ["name", "article"], "left")
         .fillna(1, ["person_no", "namesakes"])
         .join(numbered.authors.drop("name"), "author")
+        .join(numbered.articles, "article")
         .withColumn("person_id", F.concat_ws("#", "name_id", "person_no"))
         .selectExpr("authorid", "article_id as articleid", *AUTHOR_NAMES, "person_id", "person_no", "namesakes")
     )
