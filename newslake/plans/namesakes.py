@@ -64,7 +64,7 @@ def _with_number(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _numbered_links(store: Store) -> tuple[DataFrame, _Numbered]:
-    """The credits with an ``author`` and ``name`` for their author id, and the tables of all numbers.
+    """The credits with an ``article``, ``author`` and ``name`` for their two ids, and the tables of all numbers.
 
     A name's ``name_id`` is the lowest author id that has the same three names.
     """
@@ -72,8 +72,9 @@ def _numbered_links(store: Store) -> tuple[DataFrame, _Numbered]:
     lowest = stored.groupBy(*AUTHOR_NAMES).agg(F.min("authorid").alias("name_id"))
     names = _with_number(lowest.select("name_id").distinct(), "name")
     authors = _with_number(lookup(stored, lowest.join(names, "name_id"), AUTHOR_NAMES), "author")
-    links = materialize(views.credits(store).join(authors, "authorid").select("article_id", "author", "name", "leads"))
-    articles = _with_number(links.groupBy("article_id").agg(F.bool_or("leads").alias("is_led")), "article")
+    articles = _with_number(store.read("article_authors").selectExpr("articleid as article_id").distinct(), "article")
+    credits = views.credits(store, numbers=articles).join(authors, "authorid")
+    links = materialize(credits.select("article", "author", "name", "leads"))
     terms = _with_number(store.read("keywords").select("keyword_value").distinct(), "term")
     return links, _Numbered(authors, names, articles, terms)
 
@@ -86,9 +87,11 @@ def _named_credits(store: Store, links: DataFrame, numbered: _Numbered) -> DataF
     """
     sections = views.article_sections(store).fillna("", ["section_name"])
     articles = views.articles(store, "pub_date").join(sections, "article_id", "left")
-    credits = lookup(links, articles.join(numbered.articles, "article_id"), ["article_id"])
+    led = links.groupBy("article").agg(F.bool_or("leads").alias("is_led"))
+    credited = articles.join(numbered.articles, "article_id").drop("article_id").join(led, "article")
+    credits = lookup(links, credited, ["article"])
     described = {"year": utc_year("pub_date"), "guest": F.col("is_led") & ~F.col("leads")}
-    return credits.withColumns(described).drop("article_id", "leads", "is_led", "pub_date")
+    return credits.withColumns(described).drop("leads", "is_led", "pub_date")
 
 
 def _works(credits: DataFrame, evidence: Evidence) -> DataFrame:
@@ -134,7 +137,7 @@ def _company(works: DataFrame, bodies: DataFrame, evidence: Evidence) -> DataFra
 
 def _terms(store: Store, works: DataFrame, numbered: _Numbered) -> DataFrame:
     """Each distinct ``term`` of every ``article`` among the works, with that article's number of ``authors``."""
-    bylines = works.select("article", "authors").distinct().join(numbered.articles.drop("is_led"), "article")
+    bylines = works.select("article", "authors").distinct().join(numbered.articles, "article")
     return views.article_terms(store, ["keyword_value"], within=bylines, numbers=numbered.terms)
 
 

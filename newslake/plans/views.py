@@ -50,8 +50,13 @@ def article_terms(
     return links.join(keywords, "keyword_id").drop("keyword_id").distinct()
 
 
-def credits(store: Store) -> DataFrame:
-    """The distinct pairs of ``article_id`` and known ``authorid``; ``leads`` if any of their links ranks first."""
-    pairs = store.read("article_authors").groupBy(F.col("articleid").alias("article_id"), "authorid")
-    distinct = pairs.agg(F.bool_or(F.col("ranking").eqNullSafe(1)).alias("leads"))
-    return distinct.join(store.read("authors"), "authorid", "left_semi").select("article_id", "authorid", "leads")
+def credits(store: Store, numbers: DataFrame | None = None) -> DataFrame:
+    """The distinct pairs of ``article_id`` and known ``authorid``; ``leads`` if any of their links ranks first.
+
+    With ``numbers``, one row per ``article_id``, that id travels no further: its other columns then stand for it.
+    """
+    links, article = store.read("article_authors").withColumnRenamed("articleid", "article_id"), ["article_id"]
+    if numbers is not None:
+        links, article = lookup(links, numbers, article), numbers.drop(*article).columns
+    distinct = links.groupBy(*article, "authorid").agg(F.bool_or(F.col("ranking").eqNullSafe(1)).alias("leads"))
+    return distinct.join(store.read("authors"), "authorid", "left_semi").select(*article, "authorid", "leads")
