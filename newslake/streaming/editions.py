Convert less to pandas per article in stream_article_editions

Symptom: stream_article_editions spent 85 of its 98 CPU seconds in Python, on 17 MB of pages.
Evidence: The three stateful stages took 92 of 100 task seconds. For each article they converted five columns to pandas, three of them lists, and built the result frame from dicts.
Fix: Hand the state function each bundle as one JSON text, and build its result from one array with a shared column index. The state's key and schema are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1336 -> 1001 s, shuffle 0.28 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 38 -> 31 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6376 -> 4974 s, shuffle 1.68 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 4.12 GB, longest task 168 -> 142 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1269 -> 1107 s, shuffle 0.28 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -4,12 +4,13 @@ Each article's current edition is keyed state of the stream. A batch appends to
 opens, closes or delivers again, and never reads that log. ``read_editions`` merges an edition's rows.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, fields
 from functools import partial
 from itertools import chain, repeat
-from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,9 @@ class _Edition:
     num_deliveries: int = 0
 
 
+_OUTPUT_COLUMNS = pd.Index(["_id", *(field.name for field in fields(_Edition))])
+
+
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each content of an article once per batch of rows, so a repeat costs only three small values."""
     for batch in batches:
@@ -48,12 +52,22 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from grouped.aggregate([(name, "list") for name in _DELIVERY]).to_batches()
 
 
+def _arrival(delivery: tuple) -> tuple:
+    """Deliveries sort by poll and position. Those of a poll without an id come last."""
+    poll_id, position, *_ = delivery
+    return poll_id is None, poll_id, position
+
+
 def _advance(key: tuple[str], bundles: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take an article through its new deliveries, and give all editions that they touch."""
-    rows = chain.from_iterable(part.to_numpy() for part in bundles)
-    deliveries = chain.from_iterable(zip(*lists, repeat(content)) for _, content, *lists in rows)
+    """Take an article through its new deliveries, and give all editions that they touch.
+
+    This runs once per article, where converting a column to or from pandas costs far more than the work itself. So a
+    bundle comes as one JSON text, and the result is made from one array and a shared column index.
+    """
+    rows = (json.loads(bundle).values() for part in bundles for _, bundle in part.to_numpy())
+    deliveries = chain.from_iterable(zip(*lists, repeat(content)) for content, *lists in rows)
     editions = [_Edition(*state.get)] if state.exists else []
-    for _, _, fetched, content in sorted(deliveries, key=itemgetter(0, 1)):
+    for _, _, fetched, content in sorted(deliveries, key=_arrival):
         if not editions:
             editions.append(_Edition(1, content, fetched))
         elif content != editions[-1].content:
@@ -61,7 +75,8 @@ def _advance(key: tuple[str], bundles: Iterator[pd.DataFrame], state: GroupState
             editions.append(_Edition(editions[-1].edition_no + 1, content, fetched))
         editions[-1].num_deliveries += 1
     state.update(astuple(editions[-1]))
-    yield pd.DataFrame([{"_id": key[0], **vars(edition)} for edition in editions], dtype=object)
+    touched = np.array([(*key, *astuple(edition)) for edition in editions], dtype=object)
+    yield pd.DataFrame(touched, columns=_OUTPUT_COLUMNS, dtype=object)
 
 
 def changed_editions(pages: DataFrame) -> DataFrame:
@@ -73,7 +88,9 @@ def changed_editions(pages: DataFrame) -> DataFrame:
     bundles = documents.select("_id", content, "poll_id", "position", fetched).mapInArrow(
         _bundle, f"_id string, content string, {lists}"
     )
-    editions = bundles.groupBy("_id").applyInPandasWithState(
+    bundle = F.to_json(F.struct("content", *(f"{name}_list" for name in _DELIVERY))).alias("bundle")
+    by_article = bundles.select("_id", bundle).groupBy("_id")
+    editions = by_article.applyInPandasWithState(
         _advance, f"_id string, {_EDITION}", _EDITION, "update", GroupStateTimeout.NoTimeout
     )
     return editions.withColumn("content", F.from_json("content", record(CONTENT, word_count=INT))).select(

@@ -12,7 +12,7 @@ from newslake.schemas import DELIVERY_TABLES
 from newslake.sources.database import Database
 from newslake.sources.deliveries import read_deliveries
 from newslake.sources.deliveries_sql import FEED
-from newslake.sources.feed import land_in_waves
+from newslake.sources.feed import land_in_waves, read_page_stream
 from newslake.streaming import alerts, alerts_sql, editions, editions_sql, totals, totals_sql
 from newslake.streaming.batches import replay_feed
 from newslake.streaming.daily import start_daily_load
@@ -31,7 +31,7 @@ class LosingDatabase(Database):
         raise InterruptedError
 
 
-def land(spark, landing: str, poll_id: int, *documents: dict) -> None:
+def land(spark, landing: str, poll_id: int | None, *documents: dict) -> None:
     """Land one made-up page."""
     page = {"poll_id": poll_id, "body": json.dumps({"response": {"docs": documents}})}
     frame(spark, DELIVERY_TABLES["daily_pages"], [page]).write.mode("append").parquet(landing)
@@ -85,6 +85,28 @@ def test_editions_continue_from_the_streams_state_without_their_log(spark, tmp_p
     assert history == [(1, "first", 15_000), (2, "second", 15_000)]
 
 
+def test_only_two_text_columns_are_converted_to_pandas_for_each_article(spark, tmp_path):
+    step = editions.changed_editions(read_page_stream(spark, str(tmp_path)))._jdf.queryExecution().analyzed()
+    while step.nodeName() != "FlatMapGroupsInPandasWithState":
+        step = step.child()
+    assert step.child().schema().simpleString() == "struct<_id:string,bundle:string>"
+
+
+def test_editions_keep_odd_text_and_count_pages_without_an_id_or_a_time(spark, results, folders):
+    # Made up for the test: text that JSON has to escape.
+    odd = 'a "quote", \\n \\u00e9 \\\n\r\0\u2028 e\u0301 \U0001f4f0 '
+    land(spark, folders[0], 2**62 + 1, {"_id": odd, "abstract": "null"}, {"_id": "b"})
+    land(spark, folders[0], 2**62, {"_id": None}, {"_id": ""}, *[{"_id": odd, "abstract": odd}] * 2, {"_id": odd})
+    land(spark, folders[0], None, {"_id": "b"}, {"_id": "b"})
+    editions.start_editions(results, *folders).awaitTermination()
+    assert values_of(editions.read_editions(results), "_id", "edition_no", "abstract", "num_deliveries") == [
+        (odd, 1, odd, 2),
+        (odd, 2, None, 1),
+        (odd, 3, "null", 1),
+        ("b", 1, None, 3),
+    ]
+
+
 def test_the_monthly_counts_stay_right_while_the_feed_is_also_loaded(spark, store, results, folders):
     for poll_id, ids in enumerate(["a", "ab", "bc"]):
         land(spark, folders[0], poll_id, *({"_id": article} for article in ids))
