@@ -1,15 +1,27 @@
 """Consecutive integer ids for tables of any size."""
 
+import re
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslake.sources.folders import Scratch
+from newslake.sources.folders import Scratch, rows_per_file
 
 # ``monotonically_increasing_id`` holds the record number in this many low bits, and the partition above them.
 _RECORD_BITS = 33
+# Spark names each file after the partition that wrote it.
+_PARTITION_OF_FILE = re.compile(r"part-(\d+)[^/]*$")
+
+
+def _range_sizes(placed: DataFrame) -> Counter[int]:
+    """The number of rows that each partition saved, in however many files."""
+    sizes: Counter[int] = Counter()
+    for file, count in rows_per_file(placed).items():
+        sizes[int(_PARTITION_OF_FILE.search(file)[1])] += count
+    return sizes
 
 
 def assign_sequential_ids(
@@ -19,11 +31,11 @@ def assign_sequential_ids(
 
     A window over the whole table would run in one task. Here a distributed sort numbers each of its ranges
     separately, and the result is saved so that a lost executor cannot change it. If there are several ranges,
-    one count for each then tells how far to shift its numbers.
+    the row counts of their files then tell how far to shift the numbers of each.
     """
     placed = scratch.save(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
     own_range, in_range = F.shiftright("_slot", _RECORD_BITS).cast("int"), F.col("_slot") % (1 << _RECORD_BITS)
-    sizes = dict(placed.groupBy(own_range).count().collect()) if len(placed.inputFiles()) > 1 else {}
+    sizes = _range_sizes(placed) if len(placed.inputFiles()) > 1 else {}
     rows_before = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
     offset = F.lit(rows_before)[own_range] if sizes else 0
     return placed.withColumn(id_column, in_range + offset + after + 1).drop("_slot")

@@ -6,11 +6,14 @@ from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 _HIDDEN = ("_", ".")
+# The driver opens files one after another, so more than these are left to the executors.
+_MAX_FOOTERS = 256
 _MADE_IN_BLOCK: ContextVar[list["Scratch"]] = ContextVar("made_in_block")
 
 
@@ -48,6 +51,24 @@ def file_sizes(spark: SparkSession, folders: Iterable[str]) -> dict[str, int]:
     return {status.getPath().toString(): status.getLen() for status in visible}
 
 
+def rows_per_file(scan: DataFrame) -> dict[str, int]:
+    """The number of rows in each file of an unfiltered Parquet scan, by its URI. Files without rows are left out.
+
+    A file's footer states that number, so no row is read and no job is run unless the files are very many.
+    """
+    spark, files, counts = scan.sparkSession, scan.inputFiles(), {}
+    if len(files) > _MAX_FOOTERS:
+        return dict(scan.groupBy("_metadata.file_path").count().collect())
+    parquet, (_, configuration) = spark._jvm.org.apache.parquet.hadoop, _hadoop(spark.sparkContext)
+    for file in files:
+        _, location = _locate(spark, unquote(file))
+        source = parquet.util.HadoopInputFile.fromPath(location, configuration)
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            if count := reader.getRecordCount():
+                counts[file] = count
+    return counts
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small, new text file."""
     system, location = _locate(spark, path)

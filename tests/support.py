@@ -1,6 +1,9 @@
 """Writing small tables, running DuckDB over them and comparing rows."""
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -110,6 +113,22 @@ def metric_values(result: DataFrame, step: str, metric: str) -> list[int]:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds the metrics of every stage that ran in it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, ids))
+    stages += [attempt for attempt in attempts if attempt.numCompleteTasks()]
+
+
 def files_under(folder: Path | str) -> set[str]:
     """All files below a folder."""
     return {str(path) for path in Path(folder).rglob("*") if path.is_file()}

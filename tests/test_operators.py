@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from newslake.operators import cleaning, keys, numbering, ranking
+from newslake.sources import folders
 from newslake.sources.folders import Scratch
-from tests.support import frame, values_of
+from tests.support import frame, recorded_stages, values_of
 
 
 def test_conform_picks_by_name_casts_and_fills(spark):
@@ -54,6 +55,25 @@ def test_ids_are_consecutive_in_order_however_the_rows_are_split(spark, configur
         assert values_of(numbered, "id", "key") == list(enumerate(clustered, start=2**40 + 1))
 
 
+def test_numbering_does_not_read_back_the_rows_that_it_saved(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = frame(spark, "key int", [(key,) for key in range(100)])
+    with Scratch(spark) as scratch, recorded_stages(spark) as stages:
+        assert len(numbering.assign_sequential_ids(rows, "id", ["key"], scratch).inputFiles()) > 1
+    assert stages and sum(stage.inputRecords() for stage in stages) == 0
+
+
+@pytest.mark.parametrize("max_footers", [1, 256], ids=["counted", "from footers"])
+@pytest.mark.parametrize("values", [[], [None, None, *[0] * 9, *range(40)]], ids=["empty", "null and repeated"])
+def test_ids_have_no_gaps_if_a_range_fills_many_files(spark, configure, monkeypatch, tmp_path, max_footers, values):
+    configure({"spark.sql.files.maxRecordsPerFile": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(folders, "_MAX_FOOTERS", max_footers)
+    rows = frame(spark, "key int", [(key,) for key in reversed(values)])
+    with Scratch(spark, str(tmp_path / "part-7 100%20+")) as scratch:
+        numbered = numbering.assign_sequential_ids(rows, "id", ["key"], scratch)
+        assert values_of(numbered, "id", "key") == list(enumerate(values, start=1))
+
+
 def test_all_ties_at_the_last_place_stay(spark):
     rows = frame(spark, "kind string, n bigint", [(None, n) for n in (9, 8, 7, 6, 5, 5, 4)] + [("flat", 1)] * 7)
     expected = [(None, 5, 5), (None, 5, 5), (None, 6, 4), (None, 7, 3), (None, 8, 2), (None, 9, 1)]
