@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from newslake.session import run_together
 from newslake.sources.archive import Month, land_archive, landed_months, read_archive_month
 from newslake.sources.database import Database
 from newslake.sources.deliveries import read_deliveries
-from newslake.sources.folders import Scratch, make_folder
+from newslake.sources.folders import Scratch, make_folder, rows_per_file
 from newslake.sources.store import Store
 
 DEFAULT_RUN_DATE = date(2024, 5, 1)
@@ -86,14 +87,17 @@ def monthly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store from nothing, month by month, and count what each month delivered and added per table."""
     store, landing = Store.temporary(spark), land_recorded_archive(spark, data_dir)
     months = ["archive_year", "archive_month"]
-    tallied = [recorded_documents(spark, data_dir).select(*months, F.lit("delivered").alias("tally"))]
-    for month, load in load_all_months(store, landing).items():
-        tallied += [
-            rows.select(*map(F.lit, (*month, f"added_{table}"))).toDF(*months, "tally")
-            for table, rows in snapshot(store, [load]).items()
-        ]
-    tallies = ["delivered", *(f"added_{table}" for table in STORE_TABLES)]
-    return union_batches(tallied).groupBy(*months).pivot("tally", tallies).count().fillna(0).orderBy(*months)
+    delivered = recorded_documents(spark, data_dir).select(*months, F.lit(1).alias("delivered"))
+    gains = [
+        dict(zip(months, month))
+        | {f"added_{table}": sum(rows_per_file(rows).values()) for table, rows in snapshot(store, [load]).items()}
+        for month, load in load_all_months(store, landing).items()
+    ]
+    added = [f"added_{table}" for table in STORE_TABLES]
+    schema = pa.schema(dict.fromkeys(months, pa.int32()) | dict.fromkeys(added, pa.int64()))
+    tallied = union_batches([delivered, spark.createDataFrame(pa.Table.from_pylist(gains, schema))])
+    totals = [F.sum(tally).alias(tally) for tally in ("delivered", *added)]
+    return tallied.groupBy(*months).agg(*totals).fillna(0).orderBy(*months)
 
 
 def monthly_stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _HIDDEN = ("_", ".")
 # The driver opens files one after another, so more than these are left to the executors.
@@ -51,24 +53,56 @@ def file_sizes(spark: SparkSession, folders: Iterable[str]) -> dict[str, int]:
     return {status.getPath().toString(): status.getLen() for status in visible}
 
 
+@lru_cache(maxsize=1)
+def _parquet_opener(context: SparkContext):
+    """Opens a Parquet file by its URI. Finding the classes takes far longer than reading a footer."""
+    (path_class, configuration), parquet = _hadoop(context), context._jvm.org.apache.parquet
+    input_file, open_file = parquet.hadoop.util.HadoopInputFile.fromPath, parquet.hadoop.ParquetFileReader.open
+    options = parquet.HadoopReadOptions.builder
+
+    def open_parquet(uri: str):
+        return closing(open_file(input_file(path_class(unquote(uri)), configuration), options(configuration).build()))
+
+    return open_parquet
+
+
 def rows_per_file(scan: DataFrame) -> dict[str, int]:
     """The number of rows in each file of an unfiltered Parquet scan, by its URI. Files without rows are left out.
 
     A file's footer states that number, so no row is read and no job is run unless the files are very many.
     """
-    spark, files, counts = scan.sparkSession, scan.inputFiles(), {}
+    files, counts = scan.inputFiles(), {}
     if len(files) > _MAX_FOOTERS:
         return dict(scan.groupBy("_metadata.file_path").count().collect())
-    parquet, (_, configuration) = spark._jvm.org.apache.parquet.hadoop, _hadoop(spark.sparkContext)
     for file in files:
-        _, location = _locate(spark, unquote(file))
-        source = parquet.util.HadoopInputFile.fromPath(location, configuration)
-        with closing(parquet.ParquetFileReader.open(source)) as reader:
+        with _parquet_opener(scan.sparkSession.sparkContext)(file) as reader:
             if count := reader.getRecordCount():
                 counts[file] = count
     return counts
 
 
+def _stated_maxima(scan: DataFrame, column: str) -> Iterator[int | None]:
+    """The highest value in each row group, or ``None`` where the footer states none."""
+    for file in scan.inputFiles():
+        with _parquet_opener(scan.sparkSession.sparkContext)(file) as reader:
+            groups = reader.getRowGroups()
+        # Py4J ends a loop over a Java list with a costly exception, but not one over an array.
+        for chunks in (group.getColumns().toArray() for group in groups.toArray()):
+            own = (chunk.getStatistics() for chunk in chunks if chunk.getPath().toDotString() == column)
+            yield next((int(statistics.maxAsString()) for statistics in own if statistics.hasNonNullValue()), None)
+
+
+def highest_value(scan: DataFrame, column: str) -> int | None:
+    """The highest value of an integer column in an unfiltered Parquet scan; ``None`` if it has none.
+
+    The footers state it for each row group. Rows are read only if one of them does not, or the groups are very many.
+    """
+    stated = list(islice(_stated_maxima(scan, column), _MAX_FOOTERS + 1))
+    if len(stated) > _MAX_FOOTERS or None in stated:
+        return scan.agg(F.max(column)).first()[0]
+    return max(stated, default=None)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small, new text file."""
     system, location = _locate(spark, path)

@@ -6,13 +6,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newslake.operators.cleaning import conform, no_rows
 from newslake.schemas import LOOKUP_COLUMNS, STORE_TABLES
 from newslake.sources.database import Database, sequence_label
-from newslake.sources.folders import Scratch, exists, list_names, make_folder, move_folder
+from newslake.sources.folders import Scratch, exists, highest_value, list_names, make_folder, move_folder
 
 
 def _write_declared(table: str, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -106,7 +105,7 @@ class Store(Database):
         """The id after which the table's new ones start; 0 if it is empty.
 
         Written folders never change, so the answer is noted under a digest of their paths. The next call finds
-        the note and reads only the folders that have been added since.
+        the note and looks only at the folders that have been added since.
         """
         locations, digest, notes = self.locations(table), hashlib.sha256(), []
         for location in locations:
@@ -116,7 +115,8 @@ class Store(Database):
         while known and not (highest := [int(name) for name in list_names(self.spark, notes[known - 1])]):
             known -= 1
         if known < len(notes):
-            highest += self._scan(table, locations[known:]).agg(F.max(id_column)).dropna().first() or []
+            if (added := highest_value(self._scan(table, locations[known:]), id_column)) is not None:
+                highest.append(added)
             if highest:
                 make_folder(self.spark, f"{notes[-1]}/{max(highest)}")
         return max(highest, default=0)

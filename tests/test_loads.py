@@ -2,6 +2,8 @@
 
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from newslake.jobs import loader, monthly, monthly_sql
@@ -11,7 +13,15 @@ from newslake.plans.audits import IntegrityError, integrity_faults, require_inte
 from newslake.plans.loads import added_articles, snapshot
 from newslake.schemas import AUTHOR_NAMES, STORE_TABLES
 from newslake.sources.store import Store
-from tests.support import archive_documents, assert_same_rows, files_under, sql_rows, values_of, write_tables
+from tests.support import (
+    archive_documents,
+    assert_same_rows,
+    files_under,
+    recorded_stages,
+    sql_rows,
+    values_of,
+    write_tables,
+)
 
 
 def contents(store: Store) -> dict[str, list[tuple]]:
@@ -48,6 +58,41 @@ def test_a_replay_writes_nothing(spark, store, awkward_dir):
     assert files_under(store.path) == files
 
 
+def test_catching_up_counts_each_months_gains_without_scanning_the_store(spark, tmp_path):
+    tagged = {"_id": "a", "keywords": [{"value": "Rain"}, None, {"value": "Rain"}, {}], "byline": byline(("Ada",))}
+    delivered = [(1, tagged), (1, tagged), (1, {"_id": None}), (2, tagged), (2, {"_id": ""}), (3, {"_id": "b"})]
+    documents = [
+        {"doc_seq": number, "archive_year": 2024, "archive_month": month, **document}
+        for number, (month, document) in enumerate(delivered)
+    ]
+    report = monthly.monthly_catch_up(spark, write_tables(tmp_path, monthly_docs=documents))
+    assert values_of(report) == [
+        (2024, 1, 3, 1, 1, 1, 1, 1, 1, 2, 2),
+        (2024, 2, 2, 0, 0, 0, 0, 0, 0, 0, 0),
+        (2024, 3, 1, 1, 0, 1, 1, 0, 0, 0, 0),
+    ]
+    assert [kind for _, kind in report.dtypes] == ["int"] * 2 + ["bigint"] * 9
+    assert all(file.endswith("monthly_docs.parquet") for file in report.inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("ids", "statistics", "highest", "reads_rows"),
+    [
+        ([3, None, 2**40, 2**40, -1], True, 2**40, False),
+        ([3, None, 2**40, 2**40, -1], False, 2**40, True),
+        ([None, None, -4], True, -4, True),
+        ([None], True, 0, True),
+    ],
+    ids=["stated", "no statistics", "a group of nulls", "only nulls"],
+)
+def test_the_highest_id_comes_from_footers_that_state_it(spark, tmp_path, ids, statistics, highest, reads_rows):
+    sections = pa.table({"news_desk": ["Metro"] * len(ids), "section_id": pa.array(ids, pa.int64())})
+    pq.write_table(sections, tmp_path / "sections.parquet", row_group_size=2, write_statistics=statistics)
+    with recorded_stages(spark) as stages:
+        assert Store(spark, tmp_path).highest_id("sections", "section_id") == highest
+    assert bool(stages) == reads_rows
+
+
 def test_known_keys_take_their_lowest_id_and_new_ones_follow_the_highest(spark, tmp_path):
     stored = [{"keyword_id": i, "keyword_name": "subject", "keyword_value": "Rain"} for i in (8, 3)]
     store = Store(spark, write_tables(tmp_path, keywords=stored))
