@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newslake.functions.dates import utc_text
@@ -52,9 +52,16 @@ KEYWORDS = ExportFile("keywords.csv", KEYWORD_LAYOUT, "keyword_id", has_header=T
 
 
 def _article_records(store: Store, scratch: Scratch) -> DataFrame:
-    """The articles, numbered by ``_id``, each with the lowest known section among its facts."""
-    facts = views.named_facts(store).groupBy(F.col("article_id").alias("_id"))
-    articles = store.read("articles").join(facts.agg(F.min("section_id").alias("section_id")), "_id", "left")
+    """The articles, numbered by ``_id``, each with the lowest known section among its facts.
+
+    An article meets its section in the range in which it is numbered. A join would shuffle all text a second time,
+    and would run twice, because a sort samples its input first.
+    """
+    facts = views.named_facts(store).where(F.isnotnull("article_id")).groupBy(F.col("article_id").alias("_id"))
+    stored = store.read("articles").withColumn("is_article", F.lit(True))
+    ranges = union_batches([stored, facts.agg(F.min("section_id").alias("section_id"))]).repartitionByRange("_id")
+    section = F.min("section_id").over(Window.partitionBy("_id"))
+    articles = ranges.withColumn("section_id", section).where("is_article").drop("is_article")
     dated = articles.withColumn("pub_date", F.regexp_replace(utc_text("pub_date"), "T(.*)Z", " $1+00:00"))
     return assign_sequential_ids(dated, "article_id", ["_id"], scratch)
 
